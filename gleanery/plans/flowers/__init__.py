@@ -1 +1,25 @@
 """Telling flower species apart: preparing features, and random forests."""
+
+from gleanery.plans.flowers.forests import (
+    flower_forest_job,
+    forest_cross_validation,
+    forest_score_unlabelled,
+    forest_with_categories,
+)
+from gleanery.plans.flowers.preparation import (
+    feature_leak_check,
+    label_encode,
+    one_hot_encode,
+    train_test_split,
+)
+
+__all__ = [
+    "feature_leak_check",
+    "flower_forest_job",
+    "forest_cross_validation",
+    "forest_score_unlabelled",
+    "forest_with_categories",
+    "label_encode",
+    "one_hot_encode",
+    "train_test_split",
+]

@@ -1 +1,5 @@
 """Submitted forms: postal code lookups and purchases."""
+
+from gleanery.plans.forms.answers import postal_lookup, purchase_totals
+
+__all__ = ["postal_lookup", "purchase_totals"]

@@ -1 +1,22 @@
 """The inbox of files: downloads, scans, recordings and notes, with their model responses."""
+
+from gleanery.plans.inbox.downloads import binary_glob_scan, csv_raw_landing, csv_typed_scan
+from gleanery.plans.inbox.pdf_pages import pdf_page_names, pdf_page_split
+from gleanery.plans.inbox.recognition import scan_text_recognition, video_transcription
+from gleanery.plans.inbox.scans import ocr_page_text, ocr_text_export
+from gleanery.plans.inbox.summaries import document_summary_job, summary_requests, transcript_export
+
+__all__ = [
+    "binary_glob_scan",
+    "csv_raw_landing",
+    "csv_typed_scan",
+    "document_summary_job",
+    "ocr_page_text",
+    "ocr_text_export",
+    "pdf_page_names",
+    "pdf_page_split",
+    "scan_text_recognition",
+    "summary_requests",
+    "transcript_export",
+    "video_transcription",
+]

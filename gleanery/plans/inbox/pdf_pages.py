@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.paths import page_folder, page_path
-from gleanery.sources.files import read_inbox
+from gleanery.operators.pdf import split_pages
+from gleanery.sources.files import read_inbox, write_files
+from gleanery.sources.sinks import write_table
+from gleanery.sources.workspace import scratch_path
 
 
 def pdf_page_names(spark: SparkSession, source: str) -> DataFrame:
@@ -18,3 +21,21 @@ def pdf_page_names(spark: SparkSession, source: str) -> DataFrame:
         page_folder(path).alias("folder"),
         page_path(path, F.col("page_no")).alias("page_path"),
     )
+
+
+def pdf_page_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Write every page of every PDF as a file of its own, in a folder named after the document.
+
+    The files lie below `pages` and are listed, with size and hash, in `manifest`. PDFs that give no
+    page, because they are empty, broken or of a kind that can't be taken apart, go to `quarantine`.
+    """
+    output = output or scratch_path(spark, "pdf_page_split")
+    path = F.col("file_path")
+    pdfs = read_inbox(spark, source).where(path.endswith(".pdf"))
+    pages = split_pages(pdfs).join(pdfs.select("file_id", path), "file_id")
+    named = pages.withColumn("page_path", page_path(path, F.col("page_no"))).drop(path)
+    receipts = write_files(named, f"{output}/pages", "page_path", "content")
+    manifest = write_table(receipts, f"{output}/manifest")
+    unsplit = pdfs.select("file_id", path).join(manifest, "file_id", "left_anti")
+    write_table(unsplit.withColumn("reason", F.lit("no_readable_pages")), f"{output}/quarantine")
+    return manifest

@@ -33,8 +33,8 @@ def with_pages(files: DataFrame) -> DataFrame:
     return parsed.withColumn("pages", page_texts(path, F.col("document")))
 
 
-def document_texts(files: DataFrame) -> DataFrame:
-    """One row per scan: its page counts, and the text of all its pages joined by line feeds."""
+def document_texts(files: DataFrame, *columns: str) -> DataFrame:
+    """Per scan: its page counts, all its text joined by line feeds, and the named columns."""
     n_text_pages = F.array_size(F.array_compact("pages"))
     return with_pages(files).select(
         "file_id",
@@ -42,6 +42,7 @@ def document_texts(files: DataFrame) -> DataFrame:
         F.array_size("pages").alias("n_pages"),
         n_text_pages.alias("n_text_pages"),
         F.when(n_text_pages > 0, F.array_join("pages", "\n")).alias("text"),
+        *columns,
     )
 
 

@@ -1 +1,28 @@
 """Product searches: reports, price statistics and a current catalogue."""
+
+from gleanery.plans.products.catalog import product_catalog_upsert, product_price_changes
+from gleanery.plans.products.reports import (
+    cheapest_per_keyword,
+    product_preview,
+    product_price_order,
+    product_search_report,
+)
+from gleanery.plans.products.statistics import (
+    distinct_items_approx,
+    product_describe,
+    product_describe_approx,
+    shop_price_describe,
+)
+
+__all__ = [
+    "cheapest_per_keyword",
+    "distinct_items_approx",
+    "product_catalog_upsert",
+    "product_describe",
+    "product_describe_approx",
+    "product_preview",
+    "product_price_changes",
+    "product_price_order",
+    "product_search_report",
+    "shop_price_describe",
+]

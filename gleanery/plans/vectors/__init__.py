@@ -1 +1,5 @@
 """Classifying wide feature vectors."""
+
+from gleanery.plans.vectors.classification import gaussian_nb_wide
+
+__all__ = ["gaussian_nb_wide"]
