@@ -12,7 +12,8 @@ MERCATOR_LIMIT = 85.0511
 
 def is_on_earth(lat: Column, lon: Column) -> Column:
     """Whether both coordinates are in range. False, never null, for null and NaN."""
-    return lat.isNotNull() & lon.isNotNull() & lat.between(-90, 90) & lon.between(-180, 180)
+    # Plain bounds would be checked against Parquet statistics, which say nothing about NaN.
+    return lat.isNotNull() & lon.isNotNull() & (F.abs(lat) <= 90) & (F.abs(lon) <= 180)
 
 
 def pixel_x(lon: Column, zoom: int) -> Column:

@@ -58,3 +58,14 @@ SELECT station, run_date, count(*) AS n_rooms, median(rent_yen) AS median_rent,
 FROM rooms WHERE station IS NOT NULL AND rent_yen IS NOT NULL AND area_m2 > 0
 GROUP BY station, run_date
 """
+
+HELD_OUT_ROOMS = f"""
+WITH {READ_SHEET},
+    rooms AS (
+        SELECT * FROM sheet WHERE detail_url <> ''
+        QUALIFY row_number() OVER (PARTITION BY detail_url ORDER BY sheet_row) = 1
+    )
+SELECT detail_url, rent_yen FROM rooms
+WHERE rent_yen + area_m2 + age_years + walk_minutes IS NOT NULL
+QUALIFY row_number() OVER (ORDER BY md5('77:' || detail_url)) <= ceil(count(*) OVER () / 5)
+"""

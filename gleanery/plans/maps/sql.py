@@ -34,7 +34,7 @@ def _metres(a: str, b: str) -> str:
             * sin(radians({a}.lon - {b}.lon) / 2) ** 2))))"""
 
 
-_ON_EARTH = "lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
+_ON_EARTH = "isfinite(lat + lon) AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
 
 ROUTE_SUMMARIES = f"""
 WITH {RESPONSES}

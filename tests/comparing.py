@@ -1,7 +1,10 @@
 """Comparing query results with expected rows, in any order."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +38,24 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text of a query's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def csv_records(folder: str) -> tuple[set[tuple], list[list[str]]]:
+    """The distinct headers of the CSV files in a folder, and all the records below them."""
+    headers, records = set(), []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(encoding="utf-8", newline="") as file:
+            header, *rows = csv.reader(file)
+        headers.add(tuple(header))
+        records += rows
+    return headers, records
+
+
 def _plain(value: object) -> object:
     if isinstance(value, dict):
         value = list(value.values())
