@@ -23,11 +23,11 @@ Fields = Mapping[str, tuple[str, JsonType]]
 
 
 def _integer(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    return F.when(type_code(value) == INTEGER_CODE, value.try_cast("bigint"))
 
 
 def _number(value: Column) -> Column:
-    return F.when(type_name(value) == "number", value.try_cast("double"))
+    return F.when(type_code(value).isin(*_NUMBER_CODES), value.try_cast("double"))
 
 
 def _sent_string(value: Column) -> Column:
@@ -42,13 +42,11 @@ NUMBER = JsonType("variant", _number)
 # Null if the key is absent; otherwise a struct whose `value` is the string or null.
 SENT_STRING = JsonType("variant", _sent_string)
 
-# JSON's name for each kind of value, by how the name of its variant type begins.
-_TYPE_NAMES = {
+INTEGER_CODE = "BIG"
+_NUMBER_CODES = (INTEGER_CODE, "DEC", "DOU")
+_TYPE_NAMES = dict.fromkeys(_NUMBER_CODES, "number") | {
     "ARR": "array",
-    "BIG": "number",
     "BOO": "boolean",
-    "DEC": "number",
-    "DOU": "number",
     "OBJ": "object",
     "STR": "string",
     "VOI": "null",
@@ -107,10 +105,14 @@ def records_at(document: Column, path: str, fields: Fields) -> Column:
     return F.transform(raw_at(document, path, f"array<{_struct_type(layout)}>"), typed)
 
 
-def type_name(value: Column) -> Column:
-    """JSON's name for the type of a variant: array, boolean, null, number, object or string."""
-    names = F.create_map(*[F.lit(text) for pair in _TYPE_NAMES.items() for text in pair])
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+def type_code(value: Column) -> Column:
+    """The first three letters of a variant's type, which tell integers from other numbers too."""
+    return F.substring(F.schema_of_variant(value), 1, 3)
+
+
+def type_name(code: Column) -> Column:
+    """JSON's name for a `type_code`: array, boolean, null, number, object or string."""
+    return F.create_map(*[F.lit(text) for pair in _TYPE_NAMES.items() for text in pair])[code]
 
 
 def compact_json(value: Column) -> Column:

@@ -97,6 +97,13 @@ class GaussianNB:
             best = self._best_in_batches(features)
         return self._with_class(rows, best)
 
+    def label_of(self, features: Column) -> Column:
+        """The likeliest class of raw features as a single expression, for narrow models."""
+        scaled = self.scaler.scale(features) if self.scaler else features
+        scores = [self.score(k, scaled) for k in range(len(self.labels))]
+        scores = F.array(*scores).cast("array<double>")
+        return self._label_at(F.array_position(scores, F.array_max(scores)).cast("int") - 1)
+
     def score(self, k: int, features: Column) -> Column:
         """The joint log probability of the `k`-th class and features that are already scaled."""
         offsets = [features[i] - mean for i, mean in enumerate(self.means[k])]
@@ -107,10 +114,12 @@ class GaussianNB:
         priors = np.array(self.counts) / sum(self.counts)
         return np.log(priors) - 0.5 * np.log(2 * np.pi * np.array(self.variances)).sum(axis=1)
 
+    def _label_at(self, index: Column) -> Column:
+        return F.get(F.lit(self.labels).cast(f"array<{self.label_type}>"), index)
+
     def _with_class(self, rows: DataFrame, best: Column) -> DataFrame:
-        labels = F.lit(self.labels).cast(f"array<{self.label_type}>")
         return rows.withColumns(
-            {"predicted": F.get(labels, best["index"]), "probability": best["probability"]}
+            {"predicted": self._label_at(best["index"]), "probability": best["probability"]}
         )
 
     def _best_in_batches(self, features: Column) -> Column:

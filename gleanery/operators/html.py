@@ -27,12 +27,13 @@ from pyspark.sql.pandas.types import from_arrow_type
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
-    r"""(<(?: !--.*?(?:-->|\Z)
-            | script(?=[\s/>]).*?(?:</script\s*>|\Z)
-            | style(?=[\s/>]).*?(?:</style\s*>|\Z)
-            | [a-z](?:[^>=]+|=\s*(?:"[^"]*"?|'[^']*'?)?)*>?
-            | [!?/][^>]*>? ))""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    r"""(<(?: /[^>]*>?
+            | (?i:script(?=[\s/>]).*?(?:</script\s*>|\Z))
+            | (?i:style(?=[\s/>]).*?(?:</style\s*>|\Z))
+            | [a-zA-Z][^>=]*+(?:=\s*(?:"[^"]*"?|'[^']*'?)?[^>=]*)*+>?
+            | !--.*?(?:-->|\Z)
+            | [!?][^>]*>? ))""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
@@ -94,20 +95,19 @@ class _Page:
     def __init__(self, html: str, tags: Mapping[str, tuple]):
         self.pieces = pieces = _MARKUP.split(html)
         self.starts: dict[Kind, list[int]] = defaultdict(list)
-        self.ends: dict[int, int] = defaultdict(lambda: len(pieces))
-        open_elements, depth = [], Counter()
+        self.ends = ends = [len(pieces)] * len(pieces)
+        open_names, open_starts = [], []
         for at in range(1, len(pieces), 2):
             name, opens, closes, kinds = tags[pieces[at]]
             if opens:
-                open_elements.append((name, at))
-                depth[name] += 1
+                open_names.append(name)
+                open_starts.append(at)
                 for kind in kinds:
                     self.starts[kind].append(at)
-            while closes and depth[name]:
-                ended, start = open_elements.pop()
-                depth[ended] -= 1
-                self.ends[start] = at
-                closes = ended != name
+            if closes and open_names and (open_names[-1] == name or name in open_names):
+                while open_names.pop() != name:
+                    ends[open_starts.pop()] = at
+                ends[open_starts.pop()] = at
 
     def parents(self, parent: Kind, child: Kind) -> dict[int, int]:
         """For each child that lies in a parent, the nearest such parent."""

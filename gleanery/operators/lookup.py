@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from gleanery.sources import storage
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import local_table
-from gleanery.sources.workspace import scratch_path
+from gleanery.sources.workspace import scratch_path, stage
 
 BROADCAST_SETTING = "spark.gleanery.lookup.broadcastBytes"
 HOT_KEY_SETTING = "spark.gleanery.lookup.rowsPerKey"
-DEFAULT_BROADCAST_BYTES = 8 * 2**20
+DEFAULT_BROADCAST_BYTES = 16 * 2**20
 DEFAULT_ROWS_PER_KEY = 250_000
 # Only the hottest keys are salted. Each of the others holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -22,8 +22,8 @@ class Lookup:
     """A table that is written once and measured, and can then be joined any number of times.
 
     While its files stay within `spark.gleanery.lookup.broadcastBytes` it is broadcast. Beyond that
-    the join shuffles, and a key with more than `spark.gleanery.lookup.rowsPerKey` rows is salted
-    over as many tasks as it needs.
+    the other side is staged and counted by key, the join shuffles, and a key with more than
+    `spark.gleanery.lookup.rowsPerKey` rows is salted over as many tasks as it needs.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], path: str | None = None):
@@ -38,6 +38,7 @@ class Lookup:
         """Join `rows` to the table. `row_id` tells apart the rows of one key, for salting."""
         if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
+        rows = stage(rows)
         hot = self._hot_keys(rows)
         if hot is None:
             return rows.join(self.table.hint("merge"), self.keys, how)

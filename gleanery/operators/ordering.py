@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gleanery.sources.workspace import checkpoint
+from gleanery.sources.workspace import checkpoint, stage
 
 SLICE = "_slice"
 _CARRIED = "_carried"
@@ -20,10 +20,15 @@ _ROW_BITS = 33
 
 
 def with_position(
-    rows: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 0
+    rows: DataFrame,
+    order_by: Sequence[Column | str],
+    name: str,
+    start: int = 0,
+    stay_sorted: bool = False,
 ) -> DataFrame:
-    """Number all rows consecutively. The result's partitions and rows are in that order too."""
-    ordered = checkpoint(rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id()))
+    """Number all rows consecutively. With `stay_sorted`, partitions and rows keep that order."""
+    ordered = rows.orderBy(*order_by).withColumn(name, F.monotonically_increasing_id())
+    ordered = checkpoint(ordered) if stay_sorted else stage(ordered)
     partition = F.shiftright(name, _ROW_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
@@ -34,9 +39,9 @@ def with_position(
 def range_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Cut rows into slices of about equal size. `order_by` starts with the group's columns.
 
-    The cuts are chosen afresh by every evaluation, so the result is checkpointed.
+    The cuts are chosen afresh by every evaluation, so the result is staged.
     """
-    return checkpoint(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    return stage(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running_totals(

@@ -4,12 +4,11 @@ The text is a run of numbers: alternate steps of latitude and longitude, in 0.00
 character holds five bits of a number, lowest first, and the lowest bit of all is the sign.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gleanery.operators.partitioning import task_count
+
 STEPS_PER_DEGREE = 100_000
 MAX_CHARACTERS = 7
 NUMBER = f"[_-~]{{0,{MAX_CHARACTERS - 1}}}+[?-^]"
@@ -30,9 +29,10 @@ def decode_polylines(paths: DataFrame, path_id: str, geometry: str) -> DataFrame
         F.regexp_extract_all(geometry, F.lit(f"({NUMBER})({NUMBER})"), group).alias(name)
         for group, name in ((1, "lat"), (2, "lon"))
     )
-    kept = paths.drop(geometry).columns
-    encoded = paths.select(*kept, F.posexplode(F.arrays_zip(north, east)).alias("seq", "step"))
-    axes = ("lat", "lon")
+    kept, axes = paths.drop(geometry).columns, ("lat", "lon")
+    # Shuffling paths while they are still encoded spares shuffling their vertices.
+    by_path = paths.repartition(task_count(paths.sparkSession), path_id)
+    encoded = by_path.select(*kept, F.posexplode(F.arrays_zip(north, east)).alias("seq", "step"))
     bits = encoded.select(*kept, "seq", *[_bits(F.col("step")[axis]).alias(axis) for axis in axes])
     so_far = Window.partitionBy(path_id).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     return bits.withColumns(
@@ -40,11 +40,12 @@ def decode_polylines(paths: DataFrame, path_id: str, geometry: str) -> DataFrame
     )
 
 
-def _bits(number: Column) -> Column:
-    # `?` stands for five zero bits, so padding with it leaves the value as it is.
-    padded = F.rpad(number, MAX_CHARACTERS, "?")
-    groups = [(F.ascii(padded.substr(i + 1, 1)) - 63).bitwiseAND(31) for i in range(MAX_CHARACTERS)]
-    return reduce(add, (F.shiftleft(bits.cast("bigint"), 5 * i) for i, bits in enumerate(groups)))
+def _bits(number: Column, start: int = 1) -> Column:
+    """The bits in a number's characters from `start` on."""
+    own = (F.ascii(number.substr(start, 1)) - 63).bitwiseAND(31).cast("bigint")
+    if start == MAX_CHARACTERS:
+        return own
+    return own + F.when(F.octet_length(number) > start, 32 * _bits(number, start + 1)).otherwise(0)
 
 
 def _signed(bits: Column) -> Column:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import any_contains
 from gleanery.operators.lookup import Lookup
 
-# Keywords are indexed by at most this many characters; a hit is then checked against all of them.
-ANCHOR_LENGTH = 12
+# A keyword is indexed by the longest of these beginnings that it has, and a hit is then checked
+# against the whole keyword.
+ANCHOR_LENGTHS = (16, 8, 4, 2, 1)
 
 
 def require_columns(wanted: Iterable[str], known: Collection[str]) -> None:
@@ -38,11 +39,12 @@ def match_keywords(
 ) -> DataFrame:
     """One row per input row and `keyword` that occurs in any of its text `columns`.
 
-    No row is tried against every keyword. Its texts are cut into all substrings of the lengths
-    that keywords have, and those are looked up by equality.
+    No row is tried against every keyword. Its texts are cut into all substrings of a few lengths,
+    and those are looked up by equality.
     """
     distinct = keywords.select("keyword").where(F.col("keyword") != "").distinct()
-    anchor = F.substring("keyword", 1, ANCHOR_LENGTH)
+    fitting = F.coalesce(*[F.when(F.length("keyword") >= n, n) for n in ANCHOR_LENGTHS])
+    anchor = F.substring("keyword", 1, fitting)
     index = Lookup(distinct.withColumn("_anchor", anchor), ["_anchor"])
     lengths = index.table.agg(F.collect_set(F.length("_anchor"))).first()[0] or [1]
     pieces = [_substrings(F.col(name), length) for name in columns for length in sorted(lengths)]

@@ -1,9 +1,8 @@
 """How good the advert classifier is, and where it draws the line."""
 
-from collections.abc import Callable
-from functools import reduce
+from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.ml.metrics import confusion_counts, fold_accuracies
@@ -35,22 +34,23 @@ def nb_cross_validation(
 ) -> DataFrame:
     """The accuracy on each fold of a scaler and model that were fitted to the other folds.
 
-    Moments add up, so one pass gives every fold's model.
+    Moments add up, so one pass gives every fold's model, and a second scores all folds.
     """
     viewers = read_viewers(spark, source).select("viewer_id", "features", "purchased")
     folded = with_fold(viewers.withColumnRenamed("purchased", "actual"), "viewer_id", folds, seed)
     moments = collect_moments(moment_table(folded, ["fold", "actual"]), ["fold", "actual"])
 
-    def held_out(fold: int) -> DataFrame:
-        parts: dict[int, list] = {}
+    def prediction_for(fold: int) -> Column:
+        parts = defaultdict(list)
         for (other, label), part in moments.items():
             if other != fold:
-                parts.setdefault(label, []).append(part)
+                parts[label].append(part)
         classes = {label: pooled(groups) for label, groups in parts.items()}
         model = GaussianNB.fit(classes, "int", scaled=True)
-        return model.predict(folded.where(F.col("fold") == fold))
+        return F.when(F.col("fold") == fold, model.label_of(F.col("features")))
 
-    return fold_accuracies(reduce(DataFrame.unionByName, map(held_out, range(folds))))
+    predicted = F.coalesce(*map(prediction_for, range(folds)))
+    return fold_accuracies(folded.withColumn("predicted", predicted))
 
 
 def decision_surface(
@@ -74,8 +74,9 @@ def decision_surface(
     model = fit_classifier(split.where("NOT is_test"))
     ranges = [F.array(F.min(name), F.max(name)).alias(name) for name in FEATURES]
     bounds = {row.is_test: row for row in split.groupBy("is_test").agg(*ranges).collect()}
+    classify = grid_points if points else grid_runs
 
-    def surface(classify: Callable[..., DataFrame], is_test: bool) -> DataFrame:
+    def surface(is_test: bool) -> DataFrame:
         ages = salaries = Axis(0.0, 1.0, 0)
         if model.labels and is_test in bounds:
             ages = Axis.around(*bounds[is_test].age, age_padding, age_step)
@@ -83,8 +84,7 @@ def decision_surface(
         extent = F.lit("test" if is_test else "train").alias("extent")
         return classify(spark, model, ages, salaries).select(extent, "*")
 
-    classify = grid_points if points else grid_runs
-    both = surface(classify, False).unionByName(surface(classify, True))
+    both = surface(is_test=False).unionByName(surface(is_test=True))
     names = {"x": "age", "y": "salary", "y_from": "salary_from", "y_to": "salary_to"}
     indexes = {"i": "age_no", "j": "salary_no"}
     return both.withColumn("i", F.col("i").cast("int")).withColumnsRenamed(names | indexes)

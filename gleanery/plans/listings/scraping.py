@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.text import date_stamp, image_formula
 from gleanery.operators.html import html_records
+from gleanery.operators.nesting import unnest
 from gleanery.operators.partitioning import spread
 from gleanery.operators.search import require_columns
 from gleanery.session import side_by_side
@@ -81,7 +82,7 @@ def scrape_pages(
 def explode_rooms(scraped: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
     """One row per room, with its place `room_pos` on the page and its absolute `detail_url`."""
     page = ["page_id", "run_date", "fetched_at"]
-    rooms = scraped.select(*page, F.posexplode("rooms").alias("room_pos", "room"))
+    rooms = unnest(scraped, "rooms", "room_pos", "room")
     detail_url = F.concat(F.lit(origin), "room.link").alias("detail_url")
     return rooms.select(*page, "room_pos", "room.*", detail_url).drop("link")
 

@@ -47,8 +47,7 @@ def route_line_layer(spark: SparkSession, source: str, output: str | None = None
     """
     output = output or scratch_path(spark, "route_line_layer")
     routes = drawable_routes(spark, source, f"{output}/quarantine").drop("stated_m")
-    # Shuffling routes while they are still encoded spares shuffling their vertices.
-    vertices = decode_polylines(routes.repartition("response_id"), "response_id", "geometry")
+    vertices = decode_polylines(routes, "response_id", "geometry")
     in_order = F.sort_array(F.collect_list(F.struct("seq", F.array("lat", "lon").alias("point"))))
     lines = vertices.groupBy("response_id").agg(in_order["point"].alias("lat_lon"))
     paths = write_table(lines.withColumn("lon_lat", swap_axes(F.col("lat_lon"))), f"{output}/paths")
@@ -76,7 +75,7 @@ def route_length_check(spark: SparkSession, source: str) -> DataFrame:
 def markers_along_routes(spark: SparkSession, source: str, *, within_m: float = 100.0) -> DataFrame:
     """Count the map points near a vertex of each route, and say over which stretch they lie."""
     routes = stage(drawable_routes(spark, source).drop("stated_m"))
-    vertices = decode_polylines(routes.repartition("response_id"), "response_id", "geometry")
+    vertices = decode_polylines(routes, "response_id", "geometry")
     markers = valid_points(read_table(spark, source, "map_points"))
     near = points_near_paths(valid_points(vertices), "response_id", markers, within_m)
     n_markers = F.coalesce("n_points", F.lit(0)).alias("n_markers")

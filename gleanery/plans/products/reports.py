@@ -85,7 +85,8 @@ def product_price_order(spark: SparkSession, source: str, output: str | None = N
     items = read_records(spark, source, PRODUCT.only("item_code", "price"))
     order = [F.asc_nulls_last("price"), "response_id", "pos"]
     columns = items.select("response_id", "pos", "item_code", "price")
-    return write_table(with_position(columns, order, "position", start=1), f"{output}/items")
+    numbered = with_position(columns, order, "position", start=1, stay_sorted=True)
+    return write_table(numbered, f"{output}/items")
 
 
 def product_preview(spark: SparkSession, source: str, *, count: int = 3) -> DataFrame:

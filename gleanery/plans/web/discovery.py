@@ -6,8 +6,18 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-
-from gleanery.functions.json import raw_at, type_name
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
+
+from gleanery.functions.json import INTEGER_CODE, raw_at, type_code, type_name
 from gleanery.operators.ranking import top_per_key
 from gleanery.session import side_by_side
 from gleanery.sources.responses import SERVICES, Service, with_document
@@ -42,46 +52,45 @@ def json_record_columns(
 
 
 def record_objects(responses: DataFrame) -> DataFrame:
-    """Every record that is an object, as a map from its keys to their untyped values."""
+    """Every `record` of the usable responses that is an object, as a variant."""
 
-    def objects(service: Service) -> Column:
+    def elements(service: Service) -> Column:
         read = partial(raw_at, F.col("document"), service.records_path)
         if service.wrapper:
-            return read(f"array<struct<{service.wrapper}: map<string, variant>>>")[service.wrapper]
-        return read("array<map<string, variant>>")
+            return read(f"array<struct<{service.wrapper}: variant>>")[service.wrapper]
+        return read("array<variant>")
 
     answered = responses.where(F.col("service").isin(*SERVICES) & (F.col("status") == 200))
-    records = [F.when(F.col("service") == name, objects(own)) for name, own in SERVICES.items()]
+    records = [F.when(F.col("service") == name, elements(own)) for name, own in SERVICES.items()]
     return (
         with_document(answered)
         .select("service", "response_id", "document")
         .dropDuplicates(["response_id"])
         .select("service", "response_id", F.posexplode(F.coalesce(*records)).alias("pos", "record"))
-        .where(F.col("record").isNotNull())
+        .where(F.col("record").try_cast("struct<>").isNotNull())
     )
 
 
 def profile_keys(records: DataFrame) -> DataFrame:
     """Counts and JSON types for each service and key."""
-    entries = records.select("service", F.explode("record").alias("field", "value"))
-    kind = F.col("kind")
-    is_integer = (kind == "number") & (F.schema_of_variant("value") == "BIGINT")
+    entries = F.explode(F.col("record").cast("map<string, variant>")).alias("field", "value")
+    by_type = (
+        records.select("service", entries)
+        .groupBy("service", "field", type_code(F.col("value")).alias("code"))
+        .count()
+    )
+    kind, count = type_name(F.col("code")), F.col("count")
     seen = [F.when(F.bool_or(kind == name), name) for name in VALUE_TYPES]
-    keys = (
-        entries.withColumn("kind", type_name(F.col("value")))
-        .groupBy("service", "field")
-        .agg(
-            F.count_if(kind != "null").alias("n_values"),
-            F.count_if(kind == "null").alias("n_null"),
-            F.concat_ws(",", *seen).alias("json_types"),
-            F.bool_and((kind == "null") | is_integer).alias("all_integers"),
-        )
+    keys = by_type.groupBy("service", "field").agg(
+        F.sum(F.when(kind != "null", count).otherwise(0)).alias("n_values"),
+        F.sum(F.when(kind == "null", count).otherwise(0)).alias("n_null"),
+        F.concat_ws(",", *seen).alias("json_types"),
+        F.bool_and((kind == "null") | (F.col("code") == INTEGER_CODE)).alias("all_integers"),
     )
     one_row_per_service = F.broadcast(records.groupBy("service").count())
-    absent = F.col("count") - F.col("n_values") - F.col("n_null")
     return (
         keys.join(one_row_per_service, "service")
-        .withColumn("n_absent", absent)
+        .withColumn("n_absent", count - F.col("n_values") - F.col("n_null"))
         .select("service", "field", "n_values", "n_null", "n_absent", "json_types", "all_integers")
     )
 
@@ -90,20 +99,23 @@ def tabulate(records: DataFrame, keys: Sequence[Row], max_columns: int) -> DataF
     """A typed column per profiled key. Nested values and values of mixed types become JSON text."""
     columns = {"_response_id": F.col("response_id"), "_pos": F.col("pos")}
     if len(keys) == max_columns:
-        names = [key.field for key in keys]
-        columns["_other"] = F.to_json(F.map_filter("record", lambda name, _: ~name.isin(names)))
-    for key in keys:
+        entries, names = F.col("record").cast("map<string, variant>"), [key.field for key in keys]
+        columns["_other"] = F.to_json(F.map_filter(entries, lambda name, _: ~name.isin(names)))
+    types = [_column_type(key) for key in keys]
+    by_key = StructType([StructField(key.field, kind) for key, kind in zip(keys, types)])
+    by_index = StructType([StructField(str(i), kind) for i, kind in enumerate(types)])
+    for i, (key, kind) in enumerate(zip(keys, types)):
         # Column names are plain words, and may not differ in case alone.
         name = re.sub(r"\W", "_", key.field) or "_"
         while name.lower() in map(str.lower, columns):
             name += "_"
-        columns[name] = _typed(F.try_element_at("record", F.lit(key.field)), key)
-    return records.select(*[column.alias(name) for name, column in columns.items()])
+        value = F.col("values")[str(i)]
+        columns[name] = F.nullif(F.to_json(value), F.lit("null")) if kind == VariantType() else value
+    typed = records.withColumn("values", F.col("record").cast(by_key).cast(by_index))
+    return typed.select(*[column.alias(name) for name, column in columns.items()])
 
 
-def _typed(value: Column, key: Row) -> Column:
+def _column_type(key: Row) -> DataType:
     if key.json_types == "number":
-        return value.cast("bigint" if key.all_integers else "double")
-    if key.json_types in ("boolean", "string"):
-        return value.cast(key.json_types)
-    return F.when(~F.is_variant_null(value), F.to_json(value))
+        return LongType() if key.all_integers else DoubleType()
+    return {"boolean": BooleanType(), "string": StringType()}.get(key.json_types, VariantType())

@@ -16,6 +16,7 @@ from gleanery.functions.json import (
     records_at,
     value_at,
 )
+from gleanery.operators.nesting import unnest
 from gleanery.operators.partitioning import spread
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import read_table
@@ -162,7 +163,8 @@ def usable_responses(parsed: DataFrame, quarantine: str | None = None) -> DataFr
 
 def explode_records(parsed: DataFrame) -> DataFrame:
     """One row per record, with its index `pos` and the response that it came in."""
-    return parsed.select("response_id", "fetched_at", "search_term", F.inline("records"))
+    records = unnest(parsed, "records", "_pos", "record")
+    return records.select("response_id", "fetched_at", "search_term", "record.*")
 
 
 def read_records(

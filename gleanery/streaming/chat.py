@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ordering import with_running_totals
 from gleanery.plans.chat.histories import clears, in_slices, with_context
+from gleanery.session import side_by_side
 from gleanery.sources.tables import read_saved
 from gleanery.sources.versions import VersionedTable
 from gleanery.sources.workspace import scratch_path, stage
@@ -29,7 +30,8 @@ def chat_session_stream(
     resets the history to the greeting.
 
     The `state` is a table with a row per event rather than one value per conversation. A very long
-    conversation is thus spread over many tasks, just as in the batch jobs.
+    conversation is thus spread over many tasks, just as in the batch jobs. A batch recomputes
+    only the conversations that it touches, and carries the others over.
     """
     output = output or scratch_path(spark, "chat_session_stream")
     stream = TableStream(spark, source, "chat_events", output, pace)
@@ -39,9 +41,18 @@ def chat_session_stream(
         # The state is committed last, so a batch that got this far has written its contexts.
         if state.version() >= batch_id:
             return
-        contexts, kept = advance(state.read(), arrivals)
-        save_batch(contexts, f"{output}/contexts", batch_id)
-        state.write(kept, version=batch_id)
+        known = state.read()
+        cursors = _cursors(known, arrivals)
+        events = _in_order(known, arrivals, cursors)
+        is_new_request = ~F.col("applied") & (F.col("role") == "user")
+        contexts = with_context(events.where("ready"), is_new_request)
+        _, kept = side_by_side(
+            arrivals.sparkSession,
+            lambda: save_batch(contexts, f"{output}/contexts", batch_id),
+            lambda: _still_needed(events).select(*known.columns),
+        )
+        untouched = cursors.join(known, ["turn"], "left_anti")
+        state.write(kept.unionByName(untouched), version=batch_id)
 
     arrivals = stream.rows.where(F.col("turn") >= 0).select(
         "conv_id", "turn", "role", "text", clears().alias("clears")
@@ -50,40 +61,43 @@ def chat_session_stream(
     return read_saved(spark, f"{output}/contexts", CONTEXT_SCHEMA)
 
 
-def advance(state: DataFrame, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The contexts that the arrivals complete, and the next state.
+def _cursors(known: DataFrame, arrivals: DataFrame) -> Lookup:
+    """The conversations that have an arrival, each with its `last_applied` turn or -1."""
+    applied = known.where("applied").selectExpr("conv_id", "turn", "false AS touched")
+    touched = arrivals.selectExpr("conv_id", "-1 AS turn", "true AS touched")
+    cursors = (
+        applied.unionByName(touched)
+        .groupBy("conv_id")
+        .agg(F.max("turn").alias("last_applied"), F.bool_or("touched").alias("touched"))
+    )
+    return Lookup(cursors.where("touched").drop("touched"), ["conv_id"])
 
-    Only conversations with an arrival are shuffled and recomputed; the others are carried over.
-    """
-    touched = Lookup(arrivals.select("conv_id").distinct(), ["conv_id"])
-    fresh = arrivals.withColumns({"turns": F.lit(1), "applied": F.lit(False)})
-    events = _in_order(touched.join(state, ["turn"], "left_semi"), fresh)
 
-    is_ready = F.col("turns_so_far") == F.col("turn").cast("bigint") + 1
-    ready = events.where(is_ready)
-    contexts = with_context(ready, ~F.col("applied") & (F.col("role") == "user"))
+def _in_order(known: DataFrame, arrivals: DataFrame, cursors: Lookup) -> DataFrame:
+    """Each event of the touched conversations once, with its `epoch` and whether it is `ready`."""
+    fresh = (
+        cursors.join(arrivals.distinct(), ["turn"], "inner")
+        .where(F.col("turn") > F.col("last_applied"))
+        .withColumns({"turns": F.lit(1), "applied": F.lit(False)})
+        .drop("last_applied")
+    )
+    events = cursors.join(known, ["turn"], "left_semi").unionByName(fresh).distinct()
+    totals = {"turns_so_far": F.col("turns"), "epoch": F.col("clears")}
+    counted = with_running_totals(in_slices(events), ["conv_id"], ["turn"], totals)
+    none_missing = F.col("turns_so_far") - 1 == F.col("turn")
+    return stage(counted.withColumns({"epoch": F.col("epoch").cast("int"), "ready": none_missing}))
+
 
-    opens_history = (F.col("clears") > 0) | (F.col("turn") == 0)
-    starts = ready.where(opens_history).groupBy("conv_id").agg(F.max("turn").alias("start"))
+def _still_needed(events: DataFrame) -> DataFrame:
+    """The events from the start of each conversation's open history on, as rows of the state."""
+    opens_history = F.col("ready") & ((F.col("clears") > 0) | (F.col("turn") == 0))
+    starts = events.where(opens_history).groupBy("conv_id").agg(F.max("turn").alias("start"))
     marked = Lookup(starts, ["conv_id"]).join(events, ["turn"])
     is_first = F.col("turn") == F.col("start")
-    kept = marked.where(F.col("turn") >= F.coalesce("start", F.lit(0))).withColumns(
+    return marked.where(F.col("turn") >= F.coalesce("start", F.lit(0))).withColumns(
         {
             "turns": F.when(is_first, F.col("turns_so_far")).otherwise(F.col("turns")),
             "clears": F.when(is_first, F.col("epoch")).otherwise(F.col("clears")),
-            "applied": is_ready,
+            "applied": F.col("ready"),
         }
     )
-    untouched = touched.join(state, ["turn"], "left_anti")
-    return contexts, kept.select(*state.columns).unionByName(untouched)
-
-
-def _in_order(known: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Known and fresh events, each once, with their `epoch` and the count of `turns_so_far`."""
-    cursors = known.where("applied").groupBy("conv_id").agg(F.max("turn").alias("last_applied"))
-    checked = Lookup(cursors, ["conv_id"]).join(fresh.distinct(), ["turn"])
-    unseen = checked.where(F.col("turn") > F.coalesce("last_applied", F.lit(-1)))
-    events = known.unionByName(unseen.drop("last_applied")).distinct()
-    totals = {"turns_so_far": F.col("turns"), "epoch": F.col("clears")}
-    counted = with_running_totals(in_slices(events), ["conv_id"], ["turn"], totals)
-    return stage(counted.withColumn("epoch", F.col("epoch").cast("int")))
