@@ -12,7 +12,7 @@ from gleanery.functions.text import whole_match
 _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 

@@ -36,7 +36,7 @@ def distance_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column
 
 
 def cartesian(lat: Column, lon: Column) -> dict[str, Column]:
-    """`x`, `y` and `z` in metres from the earth's centre, where poles and date line are ordinary."""
+    """`x`, `y` and `z` in metres from the earth's centre, which makes the poles ordinary places."""
     phi, lam = F.radians(lat), F.radians(lon)
     return {
         "x": EARTH_RADIUS_M * F.cos(phi) * F.cos(lam),

@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DATE_FORMAT = "yyyy/MM/dd"
-SPACES = " 　"
+SPACES = " \N{IDEOGRAPHIC SPACE}"
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 
 
@@ -59,7 +59,7 @@ def date_stamp(date: Column) -> Column:
 
 def stamped_date(text: Column) -> Column:
     """The date that `date_stamp` writes as `text`; null for any other text."""
-    digits = whole_match(text, "([0-9]{4}/[0-9]{2}/[0-9]{2})")
+    digits = whole_match(text, "(?!0000)([0-9]{4}/[0-9]{2}/[0-9]{2})")
     return F.translate(digits, "/", "-").try_cast("date")
 
 

@@ -1,0 +1,61 @@
+"""Condensing any number of rows into a bounded set of weighted examples.
+
+Nothing is sampled. Rows are aggregated over a grid of their features, so every one of them counts.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from gleanery.sources.workspace import checkpoint
+
+# The grids to choose from, in cells per feature.
+RESOLUTIONS = [1, 2, 3, 4, 6, 8, 11, 16, 23, 32, 45, 64, 128, 256]
+# A grid spans this part of each feature. Outliers fall into the cells just beyond its ends.
+BULK = [0.005, 0.995]
+
+
+def weighted_examples(examples: DataFrame, target: str, limit: int, is_class: bool) -> DataFrame:
+    """`features`, `target` and `weight` of the examples themselves or, above `limit`, of cells.
+
+    A cell weighs as much as its rows together. Its target is their mean or their most frequent
+    class, and it stands at the centre of the rows that have this target.
+    """
+    rows = examples.select("features", F.col(target).alias("target"), F.lit(1.0).alias("weight"))
+    count, width = rows.agg(F.count("*"), F.max(F.array_size("features"))).first()
+    if count <= limit:
+        return checkpoint(rows)
+
+    values = [F.col("features")[i] for i in range(width)]
+    units = _in_bulk_units(rows, values)
+    placed = rows.withColumn("cell", _cell(units, F.lit(_finest_resolution(rows, units, limit))))
+    centre = F.array(*map(F.avg, values)).alias("features")
+    weight = F.sum("weight").alias("weight")
+    if is_class:
+        votes = placed.groupBy("cell", "target").agg(centre, weight)
+        winner = F.max_by(F.struct("features", "target"), F.struct("weight", "target"))
+        cells = votes.groupBy("cell").agg(winner.alias("won"), weight).select("won.*", "weight")
+    else:
+        cells = placed.groupBy("cell").agg(centre, F.avg("target").alias("target"), weight)
+    return checkpoint(cells.drop("cell"))
+
+
+def _in_bulk_units(rows: DataFrame, values: list[Column]) -> list[Column]:
+    """Each feature rescaled so that its bulk runs from 0 to 1."""
+    by_feature = rows.select(F.posexplode("features").alias("feature", "x")).groupBy("feature")
+    bulks = sorted(by_feature.agg(F.percentile_approx("x", BULK, 1000)).collect())
+    units = [(x - low) / ((high - low) or 1.0) for x, (_, (low, high)) in zip(values, bulks)]
+    return [F.greatest(F.least(unit, F.lit(1.0)), F.lit(-1e-9)) for unit in units]
+
+
+def _cell(units: list[Column], resolution: Column) -> Column:
+    return F.xxhash64(*[F.floor(unit * resolution) for unit in units])
+
+
+def _finest_resolution(rows: DataFrame, units: list[Column], limit: int) -> int:
+    """The finest grid of which the rows occupy no more than about `limit` cells."""
+    grids = rows.withColumn("resolution", F.explode(F.lit(RESOLUTIONS))).groupBy("resolution")
+    occupied = grids.agg(F.approx_count_distinct(_cell(units, F.col("resolution")))).collect()
+    fitting = [resolution for resolution, cells in occupied if cells <= limit]
+    if not fitting:
+        raise ValueError("the rows don't condense enough; use fewer features or a higher limit")
+    return max(fitting)

@@ -8,6 +8,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.partitioning import spread
 from gleanery.sources.sinks import write_table
 
 
@@ -44,4 +45,4 @@ def labelled_examples(
     if quarantine:
         reason = F.coalesce(*[F.when(~passed, name) for name, passed in checks.items()])
         write_table(rows.where(~usable).withColumn("reason", reason), quarantine)
-    return rows.where(usable).withColumn("features", feature_array(columns))
+    return spread(rows.where(usable), key).withColumn("features", feature_array(columns))

@@ -72,7 +72,9 @@ def explained_by_label(rows: DataFrame, candidates: Sequence[str], label: str) -
         .groupBy("candidate", label)
         .agg(F.count("x").alias("n"), F.avg("x").alias("mean"), F.var_pop("x").alias("variance"))
     )
-    blanks = local_table(rows.sparkSession, [(name, 0) for name in values], "candidate string, n long")
+    # An empty class per candidate gives the candidate its row even if the table is empty.
+    empty = [(name, 0) for name in candidates]
+    blanks = local_table(rows.sparkSession, empty, "candidate string, n bigint")
     squares = F.sum(n * mean * mean) - F.try_divide(F.sum(n * mean) ** 2, F.sum(n))
     between, within = F.greatest(squares, F.lit(0.0)), F.sum(n * F.col("variance"))
     return (

@@ -49,7 +49,9 @@ def collect_moments(table: DataFrame, group_by: Sequence[str]) -> dict[tuple, Mo
         features[tuple(row[name] for name in group_by)].append(row)
     return {
         group: Moments(
-            rows[0].n, np.array([row.mean for row in rows]), np.array([row.variance for row in rows])
+            n=rows[0].n,
+            mean=np.array([row.mean for row in rows]),
+            variance=np.array([row.variance for row in rows]),
         )
         for group, rows in features.items()
     }
@@ -62,7 +64,7 @@ def class_moments(examples: DataFrame, label: str) -> dict:
 
 
 def collect_model_rows(table: DataFrame) -> list[Row]:
-    """Collect a table whose size follows the classes rather than the data, and check that it does."""
+    """Collect a table that should grow with the classes rather than the data, if it is small."""
     rows = table.take(MAX_MODEL_ROWS + 1)
     if len(rows) > MAX_MODEL_ROWS:
         raise ValueError("there are too many classes; is the label column really a category?")

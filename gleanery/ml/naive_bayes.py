@@ -25,7 +25,7 @@ MAX_INLINE_TERMS = 48
 class GaussianNB:
     """A fitted model: for each class in label order, its size and its features' distributions.
 
-    With a `scaler` the distributions are in standard units, and raw features are scaled for scoring.
+    With a `scaler`, the distributions are in standard units and scoring scales the raw features.
     A model without classes predicts null.
     """
 
@@ -91,7 +91,8 @@ class GaussianNB:
             best = F.lit(None).cast("struct<index: int, probability: double>")
         elif len(self.labels) * len(self.means[0]) <= MAX_INLINE_TERMS:
             names = [f"_score_{k}" for k in range(len(self.labels))]
-            scored = rows.withColumns({name: self.score(k, features) for k, name in enumerate(names)})
+            scores = {name: self.score(k, features) for k, name in enumerate(names)}
+            scored = rows.withColumns(scores)
             return self._with_class(scored, _best_of([F.col(name) for name in names])).drop(*names)
         else:
             best = self._best_in_batches(features)
@@ -124,7 +125,8 @@ class GaussianNB:
 
     def _best_in_batches(self, features: Column) -> Column:
         """Score with NumPy, for models too wide for the JVM to compile as one expression."""
-        means, variances, weights = np.array(self.means), np.array(self.variances), self._log_weights()
+        means, variances = np.array(self.means), np.array(self.variances)
+        weights = self._log_weights()
 
         def best(vectors: pa.Array) -> pa.Array:
             x = np.full((len(vectors), means.shape[1]), np.nan)

@@ -76,7 +76,7 @@ def _classified(indexed: DataFrame, model: GaussianNB, first: Axis, second: Axis
 
 
 def _crossings(model: GaussianNB, x: Column) -> list[Column]:
-    """The values of the second feature at which two classes tie, or come closest, given the first."""
+    """Given the first feature, the values of the second where two classes tie or come closest."""
     scaler = model.scaler or Scaler.identity(2)
     z = (x - scaler.means[0]) / scaler.deviations[0]
     crossings = []

@@ -51,12 +51,10 @@ def _from_unreached(links: DataFrame, reached: Lookup) -> DataFrame:
 
 def _size_with_shortcuts(links: DataFrame, stride: int) -> float:
     """How many rows `_with_shortcuts` would go through, worked out from degrees alone."""
-    ends = F.array(
-        F.struct(F.col("origin").alias("node"), F.lit(0).alias("into"), F.lit(1).alias("out")),
-        F.struct("node", (F.col("length") == stride).cast("int").alias("into"), F.lit(0).alias("out")),
-    )
-    rows = (F.sum("into") + 1).cast("double") * F.sum("out")
-    per_node = links.select(F.inline(ends)).groupBy("node").agg(rows.alias("rows"))
+    leaving = links.selectExpr("origin AS node", "0 AS n_in", "1 AS n_out")
+    arriving = links.where(F.col("length") == stride).selectExpr("node", "1 AS n_in", "0 AS n_out")
+    rows = (F.sum("n_in") + 1).cast("double") * F.sum("n_out")
+    per_node = leaving.unionByName(arriving).groupBy("node").agg(rows.alias("rows"))
     return per_node.agg(F.sum("rows")).first()[0] or 0
 
 

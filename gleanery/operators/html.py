@@ -12,7 +12,7 @@ nothing. An element left open ends with its parent or the page. What is missing
 
 import re
 from bisect import bisect_right
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from html import unescape
 from html.entities import html5
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 # The elements that the HTML standard gives no end tag.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
 _MARKUP = re.compile(
     r"""(<(?: /[^>]*>?
@@ -130,7 +130,7 @@ class _Page:
             at = starts[found]
         if selector.attribute:
             return _attributes(self.pieces[at]).get(selector.attribute) if at else None
-        return "".join(map(unescape, self.pieces[at + at % 2 : self.ends[at] : 2]))
+        return "".join(map(_decoded, self.pieces[at + at % 2 : self.ends[at] : 2]))
 
 
 class _Tags(dict):
@@ -164,7 +164,15 @@ def _attributes(tag: str) -> dict[str, str]:
 
 def _entity(match: re.Match) -> str:
     """Only complete entities count in an attribute, so that `?a=1&copy=2` stays a query."""
-    return unescape(match[0]) if match[1] or match[0][1:] in html5 else match[0]
+    return _decoded(match[0]) if match[1] or match[0][1:] in html5 else match[0]
+
+
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses to read a character number that is thousands of digits long.
+        return text
 
 
 def _selector(text: str) -> _Selector:

@@ -1,7 +1,14 @@
 """Spreading work over the cluster."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from gleanery.sources import storage
+
+# Below this, one task is done sooner than a shuffle would be.
+MIN_SPREAD_BYTES = 512 * 2**10
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to ask for where a step's work is far larger than its input."""
@@ -10,12 +17,14 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame, key: Column | str) -> DataFrame:
-    """Give every core a share of a small scan before costly parsing.
+    """Give every core a share of a middling scan before costly work on its rows.
 
     Markup and JSON compress so well that a single split can hold a lot of work. A scan that
     already has a split per core is left alone, so large inputs are never shuffled for this.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    spark = scan.sparkSession
+    cores = spark.sparkContext.defaultParallelism
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
-    return scan.repartition(cores, key)
+    size = sum(storage.size_in_bytes(spark, unquote(uri)) for uri in scan.inputFiles())
+    return scan.repartition(cores, key) if size >= MIN_SPREAD_BYTES else scan

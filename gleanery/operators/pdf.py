@@ -1,6 +1,6 @@
 """Splitting PDFs into pages with joins.
 
-A PDF is a set of numbered objects that refer to each other. With one row per object, finding the
+A PDF is a set of numbered objects that link to each other. With one row per object, finding the
 pages and all that each needs is a walk along those links, and a long document spreads over many
 tasks. Objects are copied as they are. Files that hide them, by encryption or in compressed object
 streams, give no pages.
@@ -14,116 +14,118 @@ from gleanery.sources.workspace import stage
 
 # This charset maps bytes to characters one to one, so lengths are byte counts.
 _BYTES = "ISO-8859-1"
-_HEADER = "%PDF-1.7\n"
+
+# The PDF syntax that is read: an object, a link to one, and the entries of a page tree node.
 _OBJECT = r"(?s)(?<!\d)\d{1,9}\s+\d{1,5}\s+obj\b.*?(?:\bstream\r?\n.*?endstream\s*)?endobj"
 _LINK = r"(?<![\w.])(\d{1,9})\s+\d+\s+R\b"
 _KIDS = r"/Kids\s*\[([^\]]*)\]"
-_PAGE = ["file_id", "page_no"]
+_COUNT = r"/Count\s+\d+(?:\s+\d+\s+R)?"
+
+# The PDF syntax that is written: what comes before and after the objects, and one object's offset.
+_HEADER = "%PDF-1.7\n"
+_TRAILER = (
+    "xref\n0 1\n0000000000 65535 f \n%strailer\n<</Size %d/Root %s>>\nstartxref\n%d\n%%%%EOF\n"
+)
+_OFFSET_ENTRY = "%d 1\n%010d %05d n \n"
+
+_OBJECT_KEY = ["file_id", "number"]
+_PAGE_KEY = ["file_id", "page_no"]
 
 
 def split_pages(files: DataFrame) -> DataFrame:
-    """A row of `file_id`, `page_no` and one-page `content` for each page of each file's `content`."""
-    objects = stage(_objects(files))
-    pages = _pages(objects)
+    """A row of `file_id`, `page_no` and one-page `content` for each page of each `content`."""
+    objects = stage(_with_links(_objects(files)))
     # A page keeps the branch of the page tree above it, and so all that it inherits from there.
-    branches = pages.select(*_PAGE, "branch", F.posexplode("branch").alias("depth", "number"))
-    parts = branches.select(*_PAGE, "number", F.get("branch", F.col("depth") + 1).alias("only_kid"))
-    return _assemble(_with_linked(parts, objects).join(objects, ["file_id", "number"]))
+    nodes = _pages(objects).select("*", F.posexplode("branch.number").alias("depth", "number"))
+    only_kid = F.get("branch.link", F.col("depth") + 1).alias("only_kid")
+    parts = _with_linked_objects(nodes.select(*_PAGE_KEY, "number", only_kid), objects)
+    return _assemble(parts.join(objects, _OBJECT_KEY))
 
 
-def _links(text: Column) -> Column:
+def _linked_numbers(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_LINK), 1).cast("array<int>")
 
 
 def _objects(files: DataFrame) -> DataFrame:
-    """Each object's last definition, with its `kids` in the page tree and its other `links`."""
-    text, head = F.col("text"), F.col("head")
-    found = (
-        files.withColumn("text", F.decode("content", _BYTES))
-        .where(text.contains("%%EOF") & ~text.rlike(r"/(?:Encrypt|ObjStm)\b"))
-        .withColumn("root", F.get(_links(F.substring_index(text, "/Root", -1)), 0))
-        .select("file_id", "root", F.posexplode(F.regexp_extract_all(text, F.lit(_OBJECT), 0)))
-        .withColumn("number", F.regexp_substr("col", F.lit(r"\d+")).cast("int"))
-    )
-    current = found.groupBy("file_id", "root", "number").agg(F.max_by("col", "pos").alias("text"))
-    is_root = F.col("number") == F.col("root")
-    kids = F.when(is_root, F.regexp_extract(head, rf"/Pages\s+{_LINK}", 0)).otherwise(
-        F.when(head.rlike(r"/Type\s*/Pages\b"), F.regexp_extract(head, _KIDS, 1))
+    """The `text` of each object's last definition, and whether it is the document's root."""
+    whole = F.col("whole")
+    texts = F.posexplode(F.regexp_extract_all(whole, F.lit(_OBJECT), 0)).alias("pos", "text")
+    return (
+        files.withColumn("whole", F.decode("content", _BYTES))
+        .where(whole.contains("%%EOF") & ~whole.rlike(r"/(?:Encrypt|ObjStm)\b"))
+        .withColumn("root", F.get(_linked_numbers(F.substring_index(whole, "/Root", -1)), 0))
+        .select("file_id", "root", texts)
+        .withColumn("number", F.regexp_extract("text", r"\d+", 0).cast("int"))
+        .groupBy(*_OBJECT_KEY, (F.col("number") == F.col("root")).alias("is_root"))
+        .agg(F.max_by("text", "pos").alias("text"))
     )
-    return current.withColumn("head", F.split(text, r"\bstream\r?\n", 2)[0]).select(
-        "file_id",
-        "number",
-        "text",
-        is_root.alias("is_root"),
-        head.rlike(r"/Type\s*/Page\b").alias("is_page"),
-        _links(kids).alias("kids"),
-        F.when(~is_root, _links(F.regexp_replace(head, r"(?s)\A(?=.*/Count)(.*?)" + _KIDS, "$1"))).alias("links"),
+
+
+def _with_links(objects: DataFrame) -> DataFrame:
+    """Take a tree node's `kids` out of its text, and list the other objects that each `uses`."""
+    text, is_root = F.col("text"), F.col("is_root")
+    dictionary = F.split(text, r"\bstream\r?\n", 2)[0]
+    is_node = dictionary.rlike(r"/Type\s*/Pages\b")
+    top_node = F.regexp_extract(text, rf"/Pages\s+{_LINK}", 0)
+    kids = F.when(is_root, top_node).when(is_node, F.regexp_extract(text, _KIDS, 1))
+    childless = F.regexp_replace(F.regexp_replace(text, _KIDS, "/Kids[]"), _COUNT, "/Count 1")
+    return (
+        objects.withColumn("kids", _linked_numbers(kids))
+        .withColumn("is_page", dictionary.rlike(r"/Type\s*/Page\b"))
+        .withColumn("text", F.when(is_node, childless).otherwise(text))
+        .withColumn("uses", F.when(~is_root, _linked_numbers(dictionary)))
+        .withColumn("generation", F.regexp_extract(text, r"\s(\d+)", 1).cast("int"))
+        .withColumn("link", F.format_string("%d %d R", "number", "generation"))
     )
 
 
 def _pages(objects: DataFrame) -> DataFrame:
-    """Each page's `page_no`, and the `branch` of object numbers that leads to it from the root."""
-    level = objects.where("is_root").select(
-        "file_id", "kids", "is_page", F.array("number").alias("branch"), F.array(F.lit(0)).alias("place")
-    )
+    """Each page's `page_no`, and the `branch` of objects that leads to it from the root."""
+    step = F.struct("nth", "number", "link")
+    kept = ["file_id", "kids", "is_page", "branch"]
+    roots = objects.where("is_root").withColumn("nth", F.lit(0))
+    level = roots.withColumn("branch", F.array(step)).select(*kept)
     pages = level.where("is_page")
     while not level.where(F.array_size("kids") > 0).isEmpty():
-        kids = level.select("file_id", "branch", "place", F.posexplode("kids").alias("nth", "number"))
-        acyclic = kids.where(~F.array_contains("branch", F.col("number")))
-        level = stage(
-            acyclic.join(objects, ["file_id", "number"]).select(
-                "file_id",
-                "kids",
-                "is_page",
-                F.array_append("branch", F.col("number")).alias("branch"),
-                F.array_append("place", F.col("nth")).alias("place"),
-            )
-        )
+        kids = level.select("file_id", "branch", F.posexplode("kids").alias("nth", "number"))
+        acyclic = kids.where(~F.array_contains("branch.number", F.col("number")))
+        below = acyclic.join(objects, _OBJECT_KEY)
+        level = stage(below.withColumn("branch", F.array_append("branch", step)).select(*kept))
         pages = pages.unionByName(level.where("is_page"))
-    page_no = F.row_number().over(Window.partitionBy("file_id").orderBy("place")) - 1
+    page_no = F.row_number().over(Window.partitionBy("file_id").orderBy("branch")) - 1
     return pages.select("file_id", page_no.alias("page_no"), "branch")
 
 
-def _with_linked(parts: DataFrame, objects: DataFrame) -> DataFrame:
-    """Add all that a page's parts link to, directly or not, except other parts of the page tree."""
-    key = ["file_id", "number"]
+def _with_linked_objects(parts: DataFrame, objects: DataFrame) -> DataFrame:
+    """Add all that a page's parts use, directly or not, except other parts of the page tree."""
     resources = objects.where(F.col("kids").isNull() & ~F.col("is_page"))
-    links = objects.select("file_id", F.col("number").alias("user"), F.explode("links").alias("number"))
-    links = stage(links.join(resources, key, "left_semi"))
+    uses = objects.selectExpr("file_id", "number AS used_by", "explode(uses) AS number")
+    uses = stage(uses.join(resources, _OBJECT_KEY, "left_semi"))
     parts = fresh = stage(parts)
     while not fresh.isEmpty():
-        linked = fresh.withColumnRenamed("number", "user").join(links, ["file_id", "user"])
-        fresh = stage(linked.select(*_PAGE, "number").subtract(parts.select(*_PAGE, "number")))
+        used = fresh.withColumnRenamed("number", "used_by").join(uses, ["file_id", "used_by"])
+        part = [*_PAGE_KEY, "number"]
+        fresh = stage(used.select(*part).subtract(parts.select(*part)))
         parts = parts.unionByName(fresh, allowMissingColumns=True)
     return parts
 
 
 def _assemble(parts: DataFrame) -> DataFrame:
     """Write each page's objects one after the other, followed by the table of their offsets."""
-    text, number, only_kid = F.col("text"), F.col("number"), F.col("only_kid")
-    kid_link = F.regexp_substr(text, F.format_string(r"(?<![\w.])%d\s+\d+\s+R", only_kid))
-    pruned = F.regexp_replace(text, F.lit(_KIDS), F.format_string("/Kids[%s]", kid_link))
-    pruned = F.regexp_replace(pruned, r"/Count\s+\d+(?:\s+\d+\s+R)?", "/Count 1")
-    written = F.concat(F.when(only_kid.isNotNull(), pruned).otherwise(text), F.lit("\n"))
-
-    before = Window.partitionBy(*_PAGE).orderBy(number).rowsBetween(Window.unboundedPreceding, 0)
-    end = len(_HEADER) + F.sum(F.length(text)).over(before)
-    generation = F.regexp_extract(text, r"\d+\s+(\d+)", 1).cast("int")
-    entry = F.format_string("%d 1\n%010d %05d n \n", number, F.col("end") - F.length(text), generation)
-    in_order = F.sort_array(F.collect_list(F.struct(number, text, entry.alias("entry"))))
-    content = F.format_string(
-        "%s%sxref\n0 1\n0000000000 65535 f \n%strailer\n<</Size %d/Root %s>>\nstartxref\n%d\n%%%%EOF\n",
-        F.lit(_HEADER),
-        F.array_join(in_order["text"], ""),
-        F.array_join(in_order["entry"], ""),
-        F.max(number) + 1,
-        F.max(F.when(F.col("is_root"), F.format_string("%d %d R", number, generation))),
-        F.max("end"),
-    )
+    kids = F.concat(F.lit("/Kids["), "only_kid", F.lit("]"))
+    with_kid = F.replace("text", F.lit("/Kids[]"), kids)
+    so_far = Window.partitionBy(*_PAGE_KEY).orderBy("number")
+    offset = F.col("end") - F.length("text")
+    in_order = F.sort_array(F.collect_list(F.struct("number", "text", "entry")))
+    root = F.max(F.when(F.col("is_root"), F.col("link")))
+    entries = F.array_join(in_order["entry"], "")
+    trailer = F.format_string(_TRAILER, entries, F.max("number") + 1, root, F.max("end"))
+    content = F.concat(F.lit(_HEADER), F.array_join(in_order["text"], ""), trailer)
     return (
-        parts.select(*_PAGE, "number", "is_root", written.alias("text"))
-        .repartition(task_count(parts.sparkSession), *_PAGE)
-        .withColumn("end", end)
-        .groupBy(*_PAGE)
+        parts.withColumn("text", F.concat(F.coalesce(with_kid, "text"), F.lit("\n")))
+        .repartition(task_count(parts.sparkSession), *_PAGE_KEY)
+        .withColumn("end", len(_HEADER) + F.sum(F.length("text")).over(so_far))
+        .withColumn("entry", F.format_string(_OFFSET_ENTRY, "number", offset, "generation"))
+        .groupBy(*_PAGE_KEY)
         .agg(F.encode(content, _BYTES).alias("content"))
     )

@@ -13,6 +13,7 @@ this takes a handful of passes.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import reduce
 from itertools import product
 
@@ -31,7 +32,6 @@ TILE_CELLS = 32
 MARGIN_CELLS = 6
 
 _CELL = ["cell_x", "cell_y"]
-_AROUND = list(product((-1, 0, 1), repeat=2))
 
 
 def radius_clusters(points: DataFrame, radius: float) -> DataFrame:
@@ -56,10 +56,8 @@ def radius_clusters(points: DataFrame, radius: float) -> DataFrame:
     merged = F.flatten(F.collect_list("founders")).alias("founders")
     founders = Lookup(reduce(DataFrame.unionByName, passes).groupBy(*_CELL).agg(merged), _CELL)
     earlier = F.filter("founders", lambda founder: founder["point_id"] <= F.col("point_id"))
-    ranked = F.transform(
-        earlier, lambda founder: F.struct(_squared_distance(founder), founder["point_id"].alias("id"))
-    )
-    nearest = F.array_min(ranked)["id"].alias("cluster_id")
+    ranked = F.transform(earlier, lambda one: F.struct(_squared_distance(one), one.alias("of")))
+    nearest = F.array_min(ranked)["of"]["point_id"].alias("cluster_id")
     members = stage(founders.join(placed, ["point_id"]).select("point_id", nearest))
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
     sized = Lookup(sizes, ["cluster_id"]).join(members, ["point_id"])
@@ -72,10 +70,11 @@ def _squared_distance(other: Column) -> Column:
 
 
 def _by_neighbourhood(founders: DataFrame) -> DataFrame:
-    """For each cell, the founders in it or next to it. They keep their distance, so they are few."""
+    """For each cell, the founders in or next to it. They keep their distance, so they are few."""
     founder = F.struct("point_id", "x", "y")
     for axis in _CELL:
-        founders = founders.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+        neighbours = F.sequence(F.col(axis) - 1, F.col(axis) + 1)
+        founders = founders.withColumn(axis, F.explode(neighbours))
     return founders.groupBy(*_CELL).agg(F.collect_list(founder).alias("founders"))
 
 
@@ -112,20 +111,22 @@ def _settle_tile(tile: pa.Table, reach: float) -> pa.Table:
     certain = []
     values = (tile[name].to_pylist() for name in ("x", "y", "position"))
     for row, (i, j, x, y, position) in enumerate(zip(across, down, *values)):
-        around = ((i + di, j + dj) for di, dj in _AROUND)
         if position == NOMINEES:
-            around = list(around)
-            next_to_unseen.update(around)
+            next_to_unseen.update(_around(i, j))
         if _is_near(x, y, founders[i, j], reach):
             continue
         sees_all = i in in_full_view and j in in_full_view and (i, j) not in next_to_unseen
         is_founder = sees_all and not _is_near(x, y, doubtful[i, j], reach)
-        for cell in around:
+        for cell in _around(i, j):
             (founders if is_founder else doubtful)[cell].append((x, y))
         if is_founder and 0 <= i < TILE_CELLS and 0 <= j < TILE_CELLS:
             certain.append(row)
     return tile.take(pa.array(certain, pa.int64()))
 
 
+def _around(i: int, j: int) -> Iterator[tuple[int, int]]:
+    return product((i - 1, i, i + 1), (j - 1, j, j + 1))
+
+
 def _is_near(x: float, y: float, others: list[tuple[float, float]], reach: float) -> bool:
     return any((x - u) * (x - u) + (y - v) * (y - v) <= reach for u, v in others)

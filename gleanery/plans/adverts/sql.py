@@ -66,7 +66,8 @@ CONFUSION_MATRIX = f"""
 WITH {HOLD_OUT},
     labels(label) AS (SELECT actual FROM predictions UNION SELECT predicted FROM predictions)
 SELECT a.label AS actual, p.label AS predicted,
-    (SELECT count(*) FROM predictions t WHERE t.actual = a.label AND t.predicted = p.label) AS n_rows,
+    (SELECT count(*) FROM predictions t WHERE t.actual = a.label AND t.predicted = p.label)
+        AS n_rows,
     (SELECT avg(CAST(t.actual = t.predicted AS INT)) FROM predictions t) AS accuracy
 FROM labels a, labels p
 """

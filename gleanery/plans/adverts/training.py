@@ -104,7 +104,7 @@ def gaussian_nb_fit(
     test_fraction: float = TEST_FRACTION,
     seed: int = SEED,
 ) -> DataFrame:
-    """Fit the classifier to the scaled training viewers, and save and return it as table `model`."""
+    """Fit the classifier to the scaled training viewers, and save it as the table `model`."""
     output = output or scratch_path(spark, "gaussian_nb_fit")
     split = with_test_flag(read_viewers(spark, source), "viewer_id", test_fraction, seed)
     model = fit_classifier(split.where("NOT is_test"))

@@ -40,7 +40,8 @@ def chat_model_inference(
         compact_json(F.struct("model", "messages")).alias("payload"),
     )
     requests = stage(chats.unionByName(summaries))
-    service = service or replay(requests.join(_logged_replies(spark, source), ["kind", "source_id", "turn"]))
+    logged = requests.join(_logged_replies(spark, source), ["kind", "source_id", "turn"])
+    service = service or replay(logged)
     answered = with_answers(requests, service, f"{output}/answers")
     reply = reply_text(parse_document(F.col("response"))).alias("reply")
     replies = answered.select("kind", "source_id", "turn", reply, "error")

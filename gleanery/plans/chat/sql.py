@@ -40,8 +40,8 @@ SELECT conv_id, count(*) AS n_messages,
     string_agg(line, chr(10) ORDER BY turn NULLS LAST, line) AS transcript
 FROM (
     SELECT conv_id, turn,
-        concat(CASE WHEN role IN ('user', 'assistant') THEN role ELSE 'System message' END, ': ', text)
-            AS line
+        CASE WHEN role IN ('user', 'assistant') THEN role ELSE 'System message' END
+            || ': ' || coalesce(text, '') AS line
     FROM conversations
 ) GROUP BY conv_id
 """

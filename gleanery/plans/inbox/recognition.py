@@ -36,7 +36,8 @@ def scan_text_recognition(
     """
     output = output or scratch_path(spark, "scan_text_recognition")
     path = F.col("file_path")
-    media_type = F.coalesce(*[F.when(path.endswith(end), name) for end, name in MEDIA_TYPES.items()])
+    by_ending = [F.when(path.endswith(ending), name) for ending, name in MEDIA_TYPES.items()]
+    media_type = F.coalesce(*by_ending)
     content = encoded_content(F.col("content")).alias("content")
     payload = compact_json(F.struct(media_type.alias("mime_type"), content))
     scans = with_pages(read_inbox(spark, source)).withColumn("payload", payload)
@@ -51,7 +52,9 @@ def sound_tracks(videos: DataFrame, extractor: Sequence[str], timeout: float = 3
 
     def connect() -> Client:
         def extract(video: dict) -> dict:
-            done = subprocess.run(extractor, input=video["content"], capture_output=True, timeout=timeout)
+            done = subprocess.run(
+                extractor, input=video["content"], capture_output=True, timeout=timeout
+            )
             if done.returncode:
                 return {"error": f"no sound track: {done.stderr.decode(errors='replace').strip()}"}
             return {"content": done.stdout}
@@ -60,7 +63,8 @@ def sound_tracks(videos: DataFrame, extractor: Sequence[str], timeout: float = 3
 
     schema = "file_id bigint, content binary, error string"
     run = per_request(connect, schema, task_count(videos.sparkSession))
-    return run(videos.select("file_id", "content")).join(videos.select("file_id", "file_path"), "file_id")
+    tracks = run(videos.select("file_id", "content"))
+    return tracks.join(videos.select("file_id", "file_path"), "file_id")
 
 
 def video_transcription(

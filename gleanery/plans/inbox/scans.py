@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.json import STRING, parse_document, records_at, value_at
 from gleanery.functions.paths import has_ending, with_extension
+from gleanery.operators.nesting import unnest
 from gleanery.operators.partitioning import task_count
 from gleanery.operators.ranking import first_per_key
 from gleanery.sources.files import read_inbox, write_files
@@ -49,7 +50,7 @@ def document_texts(files: DataFrame, *columns: str) -> DataFrame:
 def ocr_page_text(spark: SparkSession, source: str) -> DataFrame:
     """One row per recognised page of every scan. A blank or failed page has null text."""
     scans = with_pages(read_inbox(spark, source))
-    return scans.select("file_id", F.posexplode("pages").alias("page_no", "text"))
+    return unnest(scans.select("file_id", "pages"), "pages", "page_no", "text")
 
 
 def ocr_text_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

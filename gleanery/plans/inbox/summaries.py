@@ -36,7 +36,7 @@ def read_notes(spark: SparkSession, source: str) -> DataFrame:
 
 
 def transcript_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Collect every recording's transcript in `transcripts`, and list those without in `pending`."""
+    """Collect every recording's transcript in `transcripts`, and list the rest in `pending`."""
     output = output or scratch_path(spark, "transcript_export")
     recordings = read_inbox(spark, source).where(F.col("file_path").endswith(".wav"))
     transcript = transcript_text(parse_document(F.col("response"))).alias("transcript")
@@ -64,7 +64,8 @@ def document_summary_job(
     messages = summary_messages(F.col("text"), template)
     notes = stage(read_notes(spark, source))
     undecodable = notes.where(F.col("text").isNull()).withColumn("reason", F.lit("not_utf8"))
-    documents = notes.dropna(subset="text").withColumns({"model": F.lit(model), "messages": messages})
+    readable = notes.dropna(subset="text")
+    documents = readable.withColumns({"model": F.lit(model), "messages": messages})
     requests = documents.select("file_id", "model", "messages")
     summaries = documents.select(
         "file_id",

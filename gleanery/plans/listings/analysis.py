@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions import display
 from gleanery.functions.text import stamped_date
+from gleanery.operators.partitioning import spread
 from gleanery.operators.ranking import first_per_key
 from gleanery.operators.search import filter_rows
 from gleanery.operators.statistics import describe_groups
@@ -36,7 +37,7 @@ def reading(name: str) -> Column:
 
 
 def newest_rows(sheet: DataFrame, cells: Sequence[str], per: Sequence[str] = ()) -> DataFrame:
-    """The named cells of each room's top row, which is its newest, overall or `per` other columns."""
+    """The named cells of each room's top, and so newest, row: overall or `per` other columns."""
     keys = ["detail_url", *per]
     rooms = sheet.where(F.col("detail_url") != "").select(*keys, "sheet_row", *cells)
     return first_per_key(rooms, keys, ["sheet_row"])
@@ -50,7 +51,8 @@ def listing_numeric_values(
     Writes `values`, and in `unreadable_cells.json` how many cells of each column gave null.
     """
     output = output or scratch_path(spark, "listing_numeric_values")
-    values = read_table(spark, source, "listing_sheet").select("sheet_row", *map(reading, READINGS))
+    sheet = spread(read_table(spark, source, "listing_sheet"), "sheet_row")
+    values = sheet.select("sheet_row", *map(reading, READINGS))
     value_of_cell = {cell: name for name, (cell, _) in READINGS.items()}
     counts = [F.count_if(F.isnull(name)).alias(cell) for cell, name in value_of_cell.items()]
     unreadable = Observation()

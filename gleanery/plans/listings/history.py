@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.display import yen
-from gleanery.functions.text import non_empty, typed_boolean
+from gleanery.functions.text import typed_boolean
 from gleanery.operators.ordering import with_position
 from gleanery.operators.ranking import last_per_key
 from gleanery.operators.upsert import merge_loads
@@ -56,7 +56,10 @@ def listing_history_update(
             sheet = spark.read.parquet(path)
             VersionedTable(spark, f"{output}/sheet", sheet.schema).write(sheet)
 
-    side_by_side(spark, save_sheet, lambda: replace_partitions(rooms, f"{output}/runs", ["run_date"]))
+    def save_runs() -> None:
+        replace_partitions(rooms, f"{output}/runs", ["run_date"])
+
+    side_by_side(spark, save_sheet, save_runs)
     return read_history(spark, output)
 
 
@@ -154,9 +157,7 @@ def listing_favorites_merge(
         F.when(F.col("memo") != "", F.struct("sheet_row", "memo")).alias("note"),
     )
     schema = sheet.unionByName(scraped, allowMissingColumns=True).schema.toNullable()
-    sheet, scraped = (
-        rows.where(non_empty(F.col("detail_url")).isNotNull()).to(schema) for rows in (sheet, scraped)
-    )
+    sheet, scraped = (rows.where(F.col("detail_url") != "").to(schema) for rows in (sheet, scraped))
 
     table = VersionedTable(spark, f"{output}/rooms", schema)
     unmarked = table.read().drop("sheet_row", "favorite", "note").to(schema)

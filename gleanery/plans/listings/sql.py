@@ -41,7 +41,8 @@ SAVED_SEARCH = f"""
 WITH {READ_SHEET}
 SELECT detail_url, address, layout, rent_yen + admin_fee_yen AS monthly_yen, area_m2, walk_minutes
 FROM sheet
-WHERE sheet_row IN (SELECT min(sheet_row) FROM listing_sheet WHERE detail_url <> '' GROUP BY detail_url)
+WHERE sheet_row IN (SELECT min(sheet_row) FROM listing_sheet GROUP BY detail_url)
+    AND detail_url <> ''
     AND monthly_yen BETWEEN 0 AND 100000 AND walk_minutes <= 15 AND area_m2 >= 45
     AND layout IN ('3DK', '3LDK', '4K', '4DK', '4LDK', '5K以上')
 """

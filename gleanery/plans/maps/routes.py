@@ -14,7 +14,7 @@ from gleanery.sources.workspace import scratch_path, stage
 
 
 def drawable_routes(spark: SparkSession, source: str, quarantine: str | None = None) -> DataFrame:
-    """`geometry` and `stated_m` of each response's first route, where the geometry is well formed."""
+    """`geometry` and `stated_m` of each response's first route, if the geometry is well formed."""
     route = F.get("records", 0)
     flaw = F.when(route.isNull(), "no_route").when(~is_polyline(route["geometry"]), "bad_geometry")
     parsed = read_responses(spark, source, ROUTE.only("geometry", "distance_m")).withColumns(

@@ -48,7 +48,8 @@ ROUTE_VERTICES = f"WITH {VERTICES} SELECT * FROM vertices"
 
 ROUTE_LENGTHS = f"""
 WITH {VERTICES}
-SELECT routes.response_id, CAST(count(*) AS INT) AS n_vertices, sum({_metres("a", "b")}) AS length_m,
+SELECT routes.response_id, CAST(count(*) AS INT) AS n_vertices,
+    sum({_metres("a", "b")}) AS length_m,
     stated_m, stated_m / nullif(length_m, 0) AS ratio
 FROM routes JOIN vertices a USING (response_id)
     JOIN vertices b ON a.response_id = b.response_id AND b.seq = greatest(a.seq - 1, 0)

@@ -45,7 +45,7 @@ def shop_price_describe(
 
 
 def product_describe_approx(spark: SparkSession, source: str, *, accuracy: int = 1000) -> DataFrame:
-    """Price quartiles per keyword from a mergeable sketch, off by at most `1 / accuracy` in rank."""
+    """Price quartiles per keyword from a mergeable sketch, within `1 / accuracy` in rank."""
     prices = read_records(spark, source, PRODUCT.only("price"))
     quartiles = F.percentile_approx("price", list(QUARTILES.values()), accuracy)
     return (

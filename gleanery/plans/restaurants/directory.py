@@ -60,7 +60,7 @@ def restaurant_csv_export(
 
 
 def restaurant_keyword_search(spark: SparkSession, source: str) -> DataFrame:
-    """Match every keyword that was ever searched against the name and address of every restaurant."""
+    """Match every keyword ever searched for against the name and address of every restaurant."""
     searches = read_table(spark, source, "api_responses").where(F.col("service") == RESTAURANT.name)
     keywords = searches.select(F.col("search_term").alias("keyword"))
     texts = ["name", "address"]

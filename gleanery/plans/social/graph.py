@@ -43,7 +43,8 @@ def follow_audience_approx(spark: SparkSession, source: str, *, sketch_bits: int
     circles = edges.groupBy(F.col("followee_id").alias("user_id")).agg(
         F.count("*").alias("n_followers"),
         F.hll_union(
-            F.hll_sketch_agg("follower_id", sketch_bits), F.hll_sketch_agg("followee_id", sketch_bits)
+            F.hll_sketch_agg("follower_id", sketch_bits),
+            F.hll_sketch_agg("followee_id", sketch_bits),
         ).alias("circle"),
     )
     by_user = Lookup(circles, ["user_id"])

@@ -37,8 +37,9 @@ def first_followee(spark: SparkSession, source: str) -> DataFrame:
     A follow without a time is the oldest, and ties go to the greater id.
     """
     users = read_table(spark, source, "social_users")
-    follows = read_table(spark, source, "social_follows").withColumnRenamed("follower_id", "user_id")
-    latest = last_per_key(follows, ["user_id"], ["followed_at", "followee_id"]).drop("followed_at")
+    follows = read_table(spark, source, "social_follows")
+    newest = last_per_key(follows, ["follower_id"], ["followed_at", "followee_id"])
+    latest = newest.selectExpr("follower_id AS user_id", "followee_id")
     created = users.selectExpr("user_id AS followee_id", "created_at AS followee_created_at")
     followees = Lookup(created, ["followee_id"]).join(latest, ["user_id"])
     return users.select("user_id").join(followees, "user_id", "left")

@@ -18,7 +18,7 @@ def gaussian_nb_wide(
     test_fraction: float = 0.25,
     seed: int = 0,
 ) -> DataFrame:
-    """Fit unscaled training vectors, and give each test vector its class and that class's posterior.
+    """Fit unscaled training vectors, and give each test vector a class with its posterior.
 
     Only labelled vectors with exactly `dimensions` finite values are used.
     """

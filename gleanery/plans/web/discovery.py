@@ -31,7 +31,7 @@ VALUE_TYPES = ("array", "boolean", "number", "object", "string")
 def json_record_columns(
     spark: SparkSession, source: str, output: str | None = None, *, max_columns: int = 1000
 ) -> DataFrame:
-    """Profile every key in each service's records: how often it is set, null or absent, and as what.
+    """Profile every key of each service's records: how often it is set, null or absent, and how.
 
     Also writes `records/<service>`, with one column per key. Should a service use more than
     `max_columns` keys, the rarer ones are kept together in the JSON column `_other`.
@@ -110,7 +110,8 @@ def tabulate(records: DataFrame, keys: Sequence[Row], max_columns: int) -> DataF
         while name.lower() in map(str.lower, columns):
             name += "_"
         value = F.col("values")[str(i)]
-        columns[name] = F.nullif(F.to_json(value), F.lit("null")) if kind == VariantType() else value
+        is_typed = kind != VariantType()
+        columns[name] = value if is_typed else F.nullif(F.to_json(value), F.lit("null"))
     typed = records.withColumn("values", F.col("record").cast(by_key).cast(by_index))
     return typed.select(*[column.alias(name) for name, column in columns.items()])
 

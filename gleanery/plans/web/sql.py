@@ -50,7 +50,8 @@ WITH {CHECKED_RESPONSES},
     objects AS (
         SELECT service, record, count(*) OVER (PARTITION BY service) AS n_records
         FROM (
-            SELECT service, CASE WHEN service = 'product' THEN item -> '$.Item' ELSE item END AS record
+            SELECT service,
+                CASE WHEN service = 'product' THEN item -> '$.Item' ELSE item END AS record
             FROM (SELECT service, unnest(elements) AS item FROM checked)
         ) WHERE json_type(record) = 'OBJECT'
     ),

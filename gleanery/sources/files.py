@@ -79,8 +79,9 @@ def write_files(files: DataFrame, root: str, key: str, content: str) -> DataFram
         for batch in batches:
             pairs = zip(batch[key].to_pylist(), batch[content])
             written = [_write_file(file_system, base, name, data.as_py()) for name, data in pairs]
-            receipts, kept = pa.RecordBatch.from_pylist(written, _RECEIPT), batch.drop_columns(content)
-            yield pa.record_batch(kept.columns + receipts.columns, kept.schema.names + _RECEIPT.names)
+            kept = batch.drop_columns(content)
+            columns = kept.columns + pa.RecordBatch.from_pylist(written, _RECEIPT).columns
+            yield pa.record_batch(columns, kept.schema.names + _RECEIPT.names)
 
     schema = StructType(files.drop(content).schema.fields + from_arrow_schema(_RECEIPT).fields)
     return files.withColumn(content, F.col(content).cast("binary")).mapInArrow(write, schema)

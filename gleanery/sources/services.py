@@ -13,7 +13,6 @@ from gleanery.operators.lookup import Lookup
 from gleanery.operators.ranking import first_per_key
 from gleanery.sources.http import send
 from gleanery.sources.tables import read_saved
-from gleanery.sources.workspace import stage
 
 ANSWER_SCHEMA = "request_id string, response string, error string"
 # Statuses with which a service says that the same request may succeed a little later.

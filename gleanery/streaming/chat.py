@@ -15,7 +15,8 @@ from gleanery.streaming.runner import Pace, TableStream, save_batch
 # The state is a table of events: those of each open history, and those that wait for earlier turns.
 # Once applied, a history's first event stands for all the `turns` and `clears` up to itself.
 STATE_SCHEMA = """
-    conv_id bigint, turn int, role string, text string, turns bigint, clears bigint, applied boolean"""
+    conv_id bigint, turn int, role string, text string,
+    turns bigint, clears bigint, applied boolean"""
 CONTEXT_SCHEMA = """
     conv_id bigint, turn int, epoch int, n_messages int,
     messages array<struct<role: string, content: string>>"""

@@ -36,7 +36,8 @@ def nb_scoring_stream(
     features = F.when(all_finite(FEATURES), feature_array(FEATURES))
     undecided = stream.rows.where(F.col("purchased").isNull()).withColumn("features", features)
     scored = GaussianNB.load(spark, model).predict(undecided)
-    return stream.append_to(scored.select("viewer_id", "predicted", "probability"), f"{output}/scores")
+    scores = scored.select("viewer_id", "predicted", "probability")
+    return stream.append_to(scores, f"{output}/scores")
 
 
 def nb_incremental_fit_stream(
@@ -57,5 +58,6 @@ def nb_incremental_fit_stream(
         table.write(model_rows({species: group for (species,), group in by_species.items()}))
 
     table = VersionedTable(spark, f"{output}/model", model_rows({}).schema)
-    stream.for_each_batch(moment_table(known_flowers(stream.rows), ["species"]), publish, "complete")
+    running = moment_table(known_flowers(stream.rows), ["species"])
+    stream.for_each_batch(running, publish, mode="complete")
     return table.read()

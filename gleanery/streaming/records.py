@@ -3,9 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.plans.forms.answers import UNIT_PRICE, address_book, price_purchases, resolve_addresses
+from gleanery.plans.forms.answers import (
+    UNIT_PRICE,
+    address_book,
+    price_purchases,
+    resolve_addresses,
+)
 from gleanery.plans.inbox.scans import document_texts
-from gleanery.plans.listings.scraping import SITE_ORIGIN, explode_rooms, failed_fetches, scrape_pages
+from gleanery.plans.listings.scraping import (
+    SITE_ORIGIN,
+    explode_rooms,
+    failed_fetches,
+    scrape_pages,
+)
 from gleanery.session import side_by_side
 from gleanery.sources.tables import read_saved
 from gleanery.sources.workspace import scratch_path

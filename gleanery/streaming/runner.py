@@ -13,7 +13,7 @@ from gleanery.sources import storage
 from gleanery.sources.sinks import replace_partitions
 from gleanery.sources.tables import SCHEMAS, prepare, read_saved, read_table, table_path
 
-# Without a set pace, the waiting files are worked off in this many batches, or in more if many wait.
+# Without a set pace, waiting files are worked off in this many batches, or more if many wait.
 DEFAULT_BATCHES = 3
 MAX_FILES_PER_BATCH = 1000
 _REPLAY_FILE_BYTES = 2**20

@@ -52,7 +52,8 @@ FROM ad_viewers LEFT JOIN predictions USING (viewer_id) WHERE purchased IS NULL
 
 SPECIES_MODEL = """
 WITH cells AS (
-    SELECT species, unnest(['sepal_length', 'sepal_width', 'petal_length', 'petal_width']) AS feature,
+    SELECT species,
+        unnest(['sepal_length', 'sepal_width', 'petal_length', 'petal_width']) AS feature,
         unnest([sepal_length, sepal_width, petal_length, petal_width]) AS x
     FROM flower_samples
     WHERE species IS NOT NULL AND isfinite(sepal_length) AND isfinite(sepal_width)

@@ -14,7 +14,8 @@ from gleanery.sources.versions import VersionedTable
 from gleanery.sources.workspace import scratch_path, stage
 from gleanery.streaming.runner import Pace, TableStream
 
-TIMELINE_SCHEMA = "reader_id bigint, entries array<struct<created_at: timestamp_ntz, post_id: bigint>>"
+TIMELINE_SCHEMA = """
+    reader_id bigint, entries array<struct<created_at: timestamp_ntz, post_id: bigint>>"""
 
 
 def home_timeline_stream(
@@ -39,7 +40,8 @@ def home_timeline_stream(
         fresh = timeline_entries(recent_posts(posts, length), subscriptions, length)
         both = table.read().join(fresh.withColumnRenamed("entries", "fresh"), "reader_id", "full")
         merged = newest_entries(F.array_union("entries", "fresh"), length)
-        table.write(both.select("reader_id", F.coalesce(merged, "entries", "fresh").alias("entries")))
+        entries = F.coalesce(merged, "entries", "fresh")
+        table.write(both.select("reader_id", entries.alias("entries")))
 
     stream.for_each_batch(stream.rows.drop("text"), merge)
     return table.read().selectExpr(

@@ -38,6 +38,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def job_names(cases: Iterable[tuple]) -> list[str]:
+    """Test ids for cases that each start with a job."""
+    return [job.__name__ for job, *_ in cases]
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The text of a query's physical plan."""
     with redirect_stdout(io.StringIO()) as text:

@@ -5,12 +5,12 @@ import pytest
 from gleanery.plans import chat
 from gleanery.plans.chat import sql
 from tests.building import chat_event, random_chat
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, job_names
 
 STATED = [(chat.turn_context, sql.TURN_CONTEXTS), (chat.session_epochs, sql.SESSION_EPOCHS)]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     # One conversation spans many slices, with gaps, negative turns and histories across the cuts.
     turns = [turn for turn in range(-300, 5000, 3) if not 1000 < turn < 2000]

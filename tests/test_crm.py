@@ -7,7 +7,7 @@ import pytest
 from gleanery.plans import crm
 from gleanery.plans.crm import sql
 from tests.building import at, response
-from tests.comparing import assert_matches_sql, assert_same_rows, csv_records
+from tests.comparing import assert_matches_sql, assert_same_rows, csv_records, job_names
 
 STATED = [
     (crm.crm_account_export, sql.ACCOUNT_EXPORT),
@@ -16,7 +16,7 @@ STATED = [
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, job, statement):
     assert_matches_sql(job(spark, data), statement, data)
 

@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -15,7 +14,7 @@ from gleanery.plans.flowers import sql
 from gleanery.plans.flowers.preparation import MEASUREMENTS
 from gleanery.sources.tables import local_table
 from tests.building import stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names, sql_rows
 
 STATED = [
     (flowers.train_test_split, sql.TRAIN_TEST_SPLIT),
@@ -35,7 +34,10 @@ def sample(sample_id, size, species, color=None):
 COLORS = [None, "", "a", "A", "a ", "🙂", "\uffff"]
 ODD_SAMPLES = [
     *(sample(i, float(i % 5), "ab"[i % 2], COLORS[i % 7]) for i in range(-9, 21)),
-    *(sample(50, math.nan, "a"), sample(51, None, ""), sample(52, math.inf, "b"), sample(53, 1.0, None)),
+    sample(50, math.nan, "a"),
+    sample(51, None, ""),
+    sample(52, math.inf, "b"),
+    sample(53, 1.0, None),
 ]
 
 
@@ -48,14 +50,15 @@ def share_correct(rows):
     return np.mean([row.actual == row.predicted for row in rows])
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(flower_samples=ODD_SAMPLES)):
         assert_matches_sql(job(spark, folder), statement, folder)
 
 
 @pytest.mark.parametrize(
-    "count, fraction, size", [(150, 0.2, 30), (100, 0.07, 7), (50_001, 0.25, 12_501), (9, 0, 0), (9, 1, 9)]
+    "count, fraction, size",
+    [(150, 0.2, 30), (100, 0.07, 7), (50_001, 0.25, 12_501), (9, 0, 0), (9, 1, 9)],
 )
 def test_the_test_set_is_the_exact_start_of_the_shuffled_order(spark, count, fraction, size):
     flagged = with_test_flag(spark.range(count, numPartitions=3), "id", fraction, seed=5)
@@ -71,7 +74,8 @@ def test_without_colours_there_are_no_flags(spark, tables):
 def test_the_leak_check_is_blind_to_the_size_of_ids(spark, tables):
     samples = [sample(2**62 + i, 0.1, "aabb"[i]) for i in range(4)]
     explained = flowers.feature_leak_check(spark, tables(flower_samples=samples))
-    assert_same_rows(explained, [("sample_id", 4, 0.8), *((name, 4, None) for name in MEASUREMENTS)])
+    constant = [(name, 4, None) for name in MEASUREMENTS]
+    assert_same_rows(explained, [("sample_id", 4, 0.8), *constant])
 
 
 def test_the_key_may_not_be_a_feature(spark):
@@ -89,7 +93,8 @@ def test_the_forest_names_held_out_species(spark, data, split, output):
     samples = {row["sample_id"]: row for row in stored_rows(data, "flower_samples")}
     tested = [(row.sample_id, [samples[row.sample_id][m] for m in MEASUREMENTS]) for row in rows]
     again = forest.predict(local_table(spark, tested, "sample_id bigint, features array<double>"))
-    assert_same_rows(again["sample_id", "predicted"], [(row.sample_id, row.predicted) for row in rows])
+    before = [(row.sample_id, row.predicted) for row in rows]
+    assert_same_rows(again["sample_id", "predicted"], before)
 
 
 def test_both_colour_encodings_learn_the_species(spark, data, split, output):
@@ -103,7 +108,8 @@ def test_both_colour_encodings_learn_the_species(spark, data, split, output):
 
 def test_cross_validation_predicts_every_row_from_its_fold(spark, data, split, output):
     rows = flowers.forest_cross_validation(spark, data, output, trees=TREES).collect()
-    order = sorted((row[0] for row in split), key=lambda i: hashlib.md5(f"77:{i}".encode()).digest())
+    ids = [sample_id for sample_id, *_ in split]
+    order = sorted(ids, key=lambda i: hashlib.md5(f"77:{i}".encode()).hexdigest())
     assert_same_rows([row[:2] for row in rows], [(i, place % 5) for place, i in enumerate(order)])
     assert share_correct(rows) >= 0.95
     folds = spark.read.parquet(f"{output}/accuracy").collect()
@@ -118,7 +124,8 @@ def test_unlabelled_flowers_are_scored_with_the_saved_forest(spark, tables, outp
     assert_same_rows(flowers.forest_score_unlabelled(spark, source, output, trees=TREES), expected)
 
     source = tables(flower_samples=unknown)
-    assert_same_rows(flowers.forest_score_unlabelled(spark, source, model=f"{output}/model"), expected)
+    reloaded = flowers.forest_score_unlabelled(spark, source, model=f"{output}/model")
+    assert_same_rows(reloaded, expected)
     untrained = flowers.forest_score_unlabelled(spark, source)
     assert_same_rows(untrained, [(i, None, None) for i in (100, 101, 102)])
 

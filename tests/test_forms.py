@@ -5,12 +5,12 @@ import pytest
 from gleanery.plans import forms
 from gleanery.plans.forms import sql
 from tests.building import response
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 
 STATED = [(forms.postal_lookup, sql.POSTAL_LOOKUP), (forms.purchase_totals, sql.PURCHASE_TOTALS)]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, job, statement):
     assert_matches_sql(job(spark, data), statement, data)
 

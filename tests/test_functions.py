@@ -108,13 +108,13 @@ def test_queries_are_encoded_as_the_standard_library_does(check):
 
 
 def test_origins(check):
-    cases = {"https://A.example:8/x": "https://A.example:8", "x://h?q=a://b": "x://h", "x://": "x://"}
+    cases = {"ftp://A.example:8/x": "ftp://A.example:8", "x://h?q=a://b": "x://h", "x://": "x://"}
     check(urls.origin_of, cases | {"h/x": None, None: None})
 
 
 def test_globs_match_whole_paths_without_crossing_folders(check):
     matching = ["s (1)/a/b.pdf", "s (1)//.pdf", "s (1)/a\nb/c d.pdf"]
-    others = ["s (1)/a/b/c.pdf", "s (1)/a/b.PDF", "s (1)/a/b.pdf.bak", "s 1/a/b.pdf", "s (1)/a/bxpdf"]
+    others = ["s (1)/a/b/c.pdf", "s (1)/a/b.PDF", "s (1)/a/.pdf.bak", "s 1/a/b.pdf", "s (1)/a/xpdf"]
     cases = dict.fromkeys(matching, True) | dict.fromkeys(others, False)
     check(lambda path: paths.matches_glob(path, "s (1)/*/*.pdf"), cases)
 

@@ -11,7 +11,7 @@ import pytest
 from gleanery.plans import inbox
 from gleanery.plans.inbox import sql
 from tests.building import inbox_file, stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names, physical_plan
 
 STATED = [
     (inbox.binary_glob_scan, sql.MATCHING_FILES),
@@ -33,8 +33,9 @@ def pdf_response(*pages):
     return {"responses": [{"responses": pages}]}
 
 
+THREE_PAGES = pdf_response(page("one\r\n"), {}, page(""))
 ODD_FILES = [
-    inbox_file(1, "scans/x/a.b.pdf", b"", pdf_response(page("one\r\n"), {}, page("")), page_count=2),
+    inbox_file(1, "scans/x/a.b.pdf", b"", THREE_PAGES, page_count=2),
     inbox_file(2, "scans/x/a.b.png", b"", page("loses the name")),
     inbox_file(3, "scans/x/c.pdf", b"", pdf_response(page(5), page("second")), page_count=-1),
     inbox_file(4, "d.jpg", b"", page("")),
@@ -50,7 +51,7 @@ ODD_FILES = [
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(inbox_files=ODD_FILES)):
         assert_matches_sql(job(spark, folder), statement, folder)
@@ -114,7 +115,8 @@ def test_bad_records_and_bad_files_are_quarantined(spark, tables, output):
         b"pref_name,lat,lon\n\xff,1,2",
         b'pref_name,lat,lon\na,1,2\n"b,1,2',
     ]
-    source = tables(inbox_files=[inbox_file(i, f"{i}.csv", text) for i, text in enumerate(contents)])
+    files = [inbox_file(i, f"{i}.csv", content) for i, content in enumerate(contents)]
+    source = tables(inbox_files=files)
     invalid = ("0.csv", False, None, None, None)
     scanned = inbox.csv_typed_scan(spark, source, output)
     assert_same_rows(scanned, [("0.csv", True, " a ", 10.0, None), invalid, invalid, invalid])
@@ -134,7 +136,7 @@ def test_bad_records_and_bad_files_are_quarantined(spark, tables, output):
 
 
 def objects_by_offset_table(pdf):
-    """A PDF's objects as a viewer finds them: through `startxref` and the table that it points at."""
+    """A PDF's objects as a viewer finds them: through the table that `startxref` points at."""
     table = pdf[int(re.search(rb"startxref\n(\d+)\n%%EOF\n\Z", pdf)[1]) :]
     assert table.startswith(b"xref\n")
     entries = [(int(n), int(at)) for n, at in re.findall(rb"(\d+) 1\n(\d{10}) 00000 n \n", table)]

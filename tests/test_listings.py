@@ -18,7 +18,7 @@ from gleanery.plans.listings import history, sql
 from gleanery.plans.listings.scraping import SHEET_HEADERS
 from gleanery.sources.tables import local_table
 from tests.building import listing_html, listing_page, stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, csv_records
+from tests.comparing import assert_matches_sql, assert_same_rows, csv_records, job_names
 from tests.trees import scraped_rooms
 
 STATED = [
@@ -43,7 +43,7 @@ def sheet(data):
     return [{**row, "favorite": words.get((row["favorite"] or "").lower())} for row in rows]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, job, statement):
     assert_matches_sql(job(spark, data), statement, data)
 
@@ -59,7 +59,8 @@ def test_the_scrape_equals_a_plain_tree_walk(spark, data, rooms, output):
 
 
 def test_a_room_belongs_to_its_nearest_building_on_any_site(spark, tables):
-    html = "<section><b>outer</b><p><a href=/1></p><section><b>inner</b><p></section><p></section><p>"
+    inner = "<section><b>inner</b><p></section>"
+    html = f"<section><b>outer</b><p><a href=/1></p>{inner}<p></section><p>"
     selectors = {"building": "section", "room": "p", "address": "b", "link": "a@href"}
     source = tables(listing_pages=[listing_page(1, 5, html), listing_page(2, 5, None)])
     scraped = listings.listing_scrape(spark, source, origin="x:", selectors=selectors)
@@ -76,11 +77,12 @@ def test_the_history_has_new_rows_before_old_ones(spark, data, rooms, sheet):
     assert_same_rows(listings.listing_history_update(spark, data), expected)
 
 
-def test_a_retry_replaces_only_its_own_run_and_a_failure_nothing(spark, tables, output, monkeypatch):
+def test_a_retry_replaces_only_its_run_and_a_failure_nothing(spark, tables, output, monkeypatch):
     def update(day, rent):
         pages = [listing_page(d, d, listing_html(("/a", rent))) for d in (5, 12)]
         source = tables(listing_pages=pages)
-        saved = listings.listing_history_update(spark, source, output, run_date=f"2024-02-{day:02d}")
+        run_date = f"2024-02-{day:02d}"
+        saved = listings.listing_history_update(spark, source, output, run_date=run_date)
         return [row.rent for row in sorted(saved.collect())]
 
     assert history.read_history(spark, output).isEmpty()
@@ -93,14 +95,15 @@ def test_a_retry_replaces_only_its_own_run_and_a_failure_nothing(spark, tables,
     monkeypatch.setattr(history, "in_sheet_form", lambda r: laid_out(r).withColumn("rent", failure))
     with pytest.raises(Exception, match="stopped halfway"):
         update(12, "lost")
-    assert [row.rent for row in history.read_history(spark, output).collect()] == ["retried", "first"]
+    intact = sorted(history.read_history(spark, output).collect())
+    assert [row.rent for row in intact] == ["retried", "first"]
 
 
 def test_columns_added_by_hand_stay_in_the_history(spark, tables):
     source = tables(listing_pages=[listing_page(1, 5, listing_html(("/a", "new")))])
     edited = pa.table({"seen on 2.2.": ["yes"], "rent": ["old"], "sheet_row": [7]})
     pq.write_table(edited, f"{source}/listing_sheet.parquet")
-    rows = listings.listing_history_update(spark, source).collect()
+    rows = sorted(listings.listing_history_update(spark, source).collect())
     assert [(row["rent"], row["seen on 2.2."]) for row in rows] == [("new", None), ("old", "yes")]
 
 
@@ -116,7 +119,8 @@ def test_run_changes_equal_a_plain_comparison(spark, data, rooms):
         expected += [(day, url, "new", None, new[url]) for url in new.keys() - old.keys()]
         expected += [(day, url, "gone", old[url], None) for url in old.keys() - new.keys()]
         both = [(url, old[url], new[url]) for url in old.keys() & new.keys()]
-        expected += [(day, url, "rent", a, b) for url, a, b in both if None not in (a, b) and a != b]
+        known = [(url, a, b) for url, a, b in both if None not in (a, b)]
+        expected += [(day, url, "rent", a, b) for url, a, b in known if a != b]
     assert_same_rows(listings.listing_run_changes(spark, data), expected)
 
 

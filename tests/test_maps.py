@@ -14,7 +14,7 @@ from gleanery.plans import maps
 from gleanery.plans.maps import sql
 from gleanery.sources.tables import local_table
 from tests.building import response, stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 
 STATED = [
     (maps.route_summary, sql.ROUTE_SUMMARIES),
@@ -33,11 +33,12 @@ ODD_ROUTES = [
 ]
 PLACES = [(0.0, 0.0), (0.0, 0.0), (90.0, 180.0), (-90.0, -180.0), (math.nan, 1.0), (None, 1.0)]
 ODD_POINTS = [
-    {"point_id": i, "pref_name": f"p{i}", "lat": lat, "lon": lon} for i, (lat, lon) in enumerate(PLACES)
+    {"point_id": i, "pref_name": f"p{i}", "lat": lat, "lon": lon}
+    for i, (lat, lon) in enumerate(PLACES)
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(api_responses=ODD_ROUTES, map_points=ODD_POINTS)):
         assert_matches_sql(job(spark, folder), statement, folder)
@@ -57,9 +58,9 @@ def test_layers_can_be_built_from_csv_and_read_by_zoom(spark, tmp_path, output):
     source.write_text('id,name,lat,lon\r\n1,"a,b",35,135\r\n2,c,35.1,135\r\n3,d,north,135\r\n')
     maps.map_marker_clusters(spark, str(source), output, min_zoom=3, max_zoom=12)
     assert len(list(Path(output, "clusters").glob("zoom=*"))) == 10
-    labels = {zoom: spark.read.parquet(f"{output}/clusters/zoom={zoom}")[["label"]] for zoom in (3, 12)}
-    assert_same_rows(labels[3], [(None,)])
-    assert_same_rows(labels[12], [("a,b",), ("c",)])
+    for zoom, labels in ((3, [(None,)]), (12, [("a,b",), ("c",)])):
+        layer = spark.read.parquet(f"{output}/clusters/zoom={zoom}")
+        assert_same_rows(layer.select("label"), labels)
     assert spark.read.parquet(f"{output}/markers").count() == 2
     assert spark.read.parquet(f"{output}/quarantine").first().point_id == 3
 
@@ -67,7 +68,8 @@ def test_layers_can_be_built_from_csv_and_read_by_zoom(spark, tmp_path, output):
 def added_one_by_one(points, radius):
     founders, clusters = [], {}
     for point_id, x, y in sorted(points):
-        near = min((((x - u) ** 2 + (y - v) ** 2, i) for i, u, v in founders), default=(math.inf, 0))
+        distances = [((x - u) ** 2 + (y - v) ** 2, i) for i, u, v in founders]
+        near = min(distances, default=(math.inf, None))
         if near[0] > radius**2:
             founders.append((point_id, x, y))
         clusters[point_id] = near[1] if near[0] <= radius**2 else point_id
@@ -88,7 +90,7 @@ def test_marker_clusters_equal_adding_markers_one_by_one(spark, data):
 def test_radius_clusters_cope_with_crowds_chains_and_ties(spark):
     generator = random.Random(4)
     crowd = [(generator.gauss(0, 1.5), generator.gauss(0, 1.5)) for _ in range(3000)]
-    lattice = [(float(generator.randrange(25, 40)), float(generator.randrange(9))) for _ in range(400)]
+    lattice = [(25.0 + generator.randrange(15), float(generator.randrange(9))) for _ in range(400)]
     scattered = crowd + lattice + [(0.5, 0.5)] * 1500
     generator.shuffle(scattered)
     # Along the chain each point depends on the one before, across several tiles.
@@ -107,7 +109,8 @@ def test_points_in_a_crowd_are_counted_exactly(spark, lat, lon):
         east /= math.cos(math.radians(lat))
         return np.column_stack([np.minimum(lat + north, 90), (lon + east + 180) % 360 - 180])
 
-    points = np.vstack([around(2500, 0.0006), around(300, 0.003), np.repeat(around(2, 0.001), 700, 0)])
+    crowd, outskirts, spots = around(2500, 0.0006), around(300, 0.003), around(2, 0.001)
+    points = np.vstack([crowd, outskirts, np.repeat(spots, 700, axis=0)])
     paths = [around(6, 0.002) for _ in range(25)]
     expected = []
     for path_id, path in enumerate(paths):

@@ -17,7 +17,7 @@ from gleanery.plans.adverts import sql
 from gleanery.sources.sinks import write_csv
 from gleanery.sources.tables import local_table, read_table
 from tests.building import stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names, physical_plan
 
 STATED = [
     (adverts.ad_naive_bayes_job, sql.TEST_PREDICTIONS),
@@ -29,7 +29,8 @@ STATED = [
 
 
 def viewers(*rows):
-    return [dict(zip(("viewer_id", "age", "salary", "purchased"), (i, *row))) for i, row in enumerate(rows)]
+    columns = ("viewer_id", "age", "salary", "purchased")
+    return [dict(zip(columns, (i, *row))) for i, row in enumerate(rows)]
 
 
 # A constant feature, labels that are not 0 and 1, a class of one row, and unusable rows.
@@ -55,7 +56,7 @@ def posteriors(x, y, points):
     return labels[odds.argmax(axis=0)].tolist(), (1 / odds.sum(axis=0)).tolist()
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(ad_viewers=ODD_VIEWERS)):
         assert_matches_sql(job(spark, folder), statement, folder)
@@ -91,7 +92,8 @@ def test_ties_go_to_the_smaller_label_and_probabilities_stay_numbers(spark, widt
     rows = [(label, [x] * width) for label in (7, 3) for x in (-1.0, 1.0)]
     model = GaussianNB.fit(class_moments(local_table(spark, rows, schema), "label"), "int")
     points = local_table(spark, [(0, [0.5] * width), (0, [1e200] * width), (0, None)], schema)
-    assert_same_rows(model.predict(points)["predicted", "probability"], [(3, 0.5), (3, 0.5), (None, None)])
+    predicted = model.predict(points).select("predicted", "probability")
+    assert_same_rows(predicted, [(3, 0.5), (3, 0.5), (None, None)])
 
 
 def test_wide_vectors_are_classified_as_numpy_classifies_them(spark, data, tables):
@@ -113,7 +115,8 @@ def runs_of(labels, values):
 def test_the_surface_equals_classifying_every_salary(spark, data):
     rows = [row for row in stored_rows(data, "ad_viewers") if None not in row.values()]
     usable = [row for row in rows if math.isfinite(row["age"] + row["salary"])]
-    train, test = (np.array([list(r.values()) for r in p]) for p in split_in_python(usable, "viewer_id"))
+    parts = split_in_python(usable, "viewer_id")
+    train, test = (np.array([list(row.values()) for row in part]) for part in parts)
     mean, deviation = train[:, 1:3].mean(axis=0), train[:, 1:3].std(axis=0)
     surface = sorted(adverts.decision_surface(spark, data).collect())
     for extent, part in (("train", train), ("test", test)):

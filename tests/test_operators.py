@@ -33,7 +33,7 @@ def skewed(spark):
 
 def test_positions_run_on_across_partitions(skewed, as_if_large):
     order = [F.desc_nulls_last("value"), "id"]
-    numbered = with_position(skewed, order, "position", start=1)
+    numbered = with_position(skewed, order, "position", start=1, stay_sorted=True)
     assert numbered.rdd.getNumPartitions() > 1
     expected = skewed.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     assert numbered.collect() == expected.collect()
@@ -61,7 +61,8 @@ def test_previous_values_equal_a_plain_window(skewed, as_if_large):
 def test_group_statistics_equal_those_of_pandas(skewed, as_if_large):
     keyed = skewed.dropna(subset="key")
     frame = pd.DataFrame(keyed.collect(), columns=keyed.columns)
-    expected = frame.groupby("key")["value"].describe().astype({"count": int, "min": int, "max": int})
+    described = frame.groupby("key")["value"].describe()
+    expected = described.astype({"count": int, "min": int, "max": int})
     assert_same_rows(describe_groups(keyed, ["key"], "value"), expected.itertuples())
 
 
@@ -91,7 +92,8 @@ def test_a_small_lookup_leaves_the_rows_where_they_are(spark, skewed):
 
 
 def test_bounds_are_inclusive_and_nulls_fail_them(spark):
-    rows = local_table(spark, [(1, "a"), (2, "a"), (2, "b"), (3, "a"), (None, "a")], "n int, k string")
+    values = [(1, "a"), (2, "a"), (2, "b"), (3, "a"), (None, "a")]
+    rows = local_table(spark, values, "n int, k string")
     assert filter_rows(rows, {"n": (None, 2)}, {"k": ["a"]}).collect() == [(1, "a"), (2, "a")]
 
 

@@ -8,7 +8,7 @@ import pytest
 from gleanery.plans import products
 from gleanery.plans.products import sql
 from tests.building import at, product_response, response
-from tests.comparing import assert_matches_sql, assert_same_rows, csv_records, sql_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, csv_records, job_names, sql_rows
 
 STATED = [
     (products.product_search_report, sql.PRODUCT_SEARCH_REPORT),
@@ -29,7 +29,9 @@ def item(code, price, reviews=21, name="バスローブ"):
 
 # Made-up responses, some of them deliberately broken.
 ODD_RESPONSES = [
-    product_response(1, item("a", 10000), None, item("a", 9999), item("b", "12000"), search_term="k"),
+    product_response(
+        1, item("a", 10000), None, item("a", 9999), item("b", "12000"), search_term="k"
+    ),
     *[product_response(2, item("a", 10000, 20), item(None, 20000), hours=5, search_term="k")] * 3,
     product_response(3, item("c", 15000, None), item("d", 15000.0), item("e", 15000, name=7)),
     product_response(4, item("a", 1), status=503, hours=9),
@@ -39,7 +41,7 @@ ODD_RESPONSES = [
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(api_responses=ODD_RESPONSES)):
         assert_matches_sql(job(spark, folder), statement, folder)

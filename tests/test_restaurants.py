@@ -8,7 +8,7 @@ import pytest
 from gleanery.plans import restaurants
 from gleanery.plans.restaurants import sql
 from tests.building import response
-from tests.comparing import assert_matches_sql, csv_records
+from tests.comparing import assert_matches_sql, csv_records, job_names
 
 STATED = [
     (restaurants.restaurant_csv_export, sql.RESTAURANT_EXPORT),
@@ -18,19 +18,21 @@ STATED = [
 
 
 def search(response_id, term, *shops, **other):
-    return response(response_id, "restaurant", {"results": {"shop": shops}}, search_term=term, **other)
+    body = {"results": {"shop": shops}}
+    return response(response_id, "restaurant", body, search_term=term, **other)
 
 
 # Made-up restaurants with awkward names and addresses.
+AWKWARD = {"id": "1", "name": ' a,"b"\\\r\n　', "address": "京都府", "wifi": ""}
 ODD_RESPONSES = [
-    *[search(1, "沖縄", {"id": "1", "name": ' a,"b"\\\r\n　', "address": "京都府", "wifi": ""}, None)] * 2,
+    *[search(1, "沖縄", AWKWARD, None)] * 2,
     search(2, "都府", {"id": "2", "name": "沖", "address": "縄奈川県都府", "wifi": "あり "}),
     search(3, "", {"id": "3", "name": None, "address": "沖縄県", "wifi": "あり"}, {"id": 4}),
     search(4, "b", {"id": "3", "name": "b"}, status=500, hours=1),
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(api_responses=ODD_RESPONSES)):
         assert_matches_sql(job(spark, folder), statement, folder)

@@ -9,7 +9,7 @@ from gleanery.operators import hops
 from gleanery.plans import social
 from gleanery.plans.social import sql
 from tests.building import at, stored_rows, user
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 
 STATED = [
     (social.home_timeline, sql.HOME_TIMELINES),
@@ -23,6 +23,10 @@ def follow(follower, followee, hours=None):
     return {"follower_id": follower, "followee_id": followee, "followed_at": hours and at(hours)}
 
 
+def post(post_id, author, hours, text):
+    return {"post_id": post_id, "user_id": author, "created_at": at(hours), "text": text}
+
+
 TEXTS = [None, "@Ann @ANN,@ann_ a@bob.example", "@@k é@bob @ann@bob ＠ann @", ""]
 ODD_TABLES = {
     "social_users": [
@@ -36,18 +40,18 @@ ODD_TABLES = {
         *(follow(2, 1, 5), follow(2, 1, 5), follow(2, 99), follow(3, 3, 1), follow(77, 1, 1)),
     ],
     "social_posts": [
-        {"post_id": i, "user_id": i % 90 if i % 3 else 1, "created_at": at(i % 7), "text": TEXTS[i % 4]}
+        post(i, i % 90 if i % 3 else 1, i % 7, TEXTS[i % 4])
         for i in [*range(500), *range(0, 500, 2)]
     ],
 }
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, job, statement):
     assert_matches_sql(job(spark, data), statement, data)
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_odd_rows_and_hot_accounts_match_too(spark, tables, as_if_large, job, statement):
     source = tables(**ODD_TABLES)
     assert_matches_sql(job(spark, source), statement, source)
@@ -80,7 +84,7 @@ def test_hops_equal_a_plain_search(spark, data):
 
 
 @pytest.mark.parametrize("length, budget", [(400, hops.MIN_EDGE_BUDGET), (12, 0)])
-def test_hops_follow_long_chains_with_or_without_shortcuts(spark, tables, monkeypatch, length, budget):
+def test_long_chains_with_and_without_shortcuts(spark, tables, monkeypatch, length, budget):
     monkeypatch.setattr(hops, "MIN_EDGE_BUDGET", budget)
     generator = random.Random(9)
     pairs = [(-fan, 0) for fan in range(1, 6)] + [(1000, 1001), (1001, 1000), (5, 5)]

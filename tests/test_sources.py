@@ -18,7 +18,7 @@ from tests.comparing import assert_same_rows, csv_records
 
 
 def test_csv_keeps_any_text_exactly(spark, output):
-    pieces = ["", "a", " ", "　", ",", '"', "\\", "\n", "\r", "#", "\t", "🙂", "\ufeff"]
+    pieces = ["", "a", " ", "　", ",", '"', "\\", "\n", "\r", "#", "\t", "\0", "🙂", "\ufeff"]
     texts = sorted({"".join(parts) for parts in product(pieces, repeat=3)})
     generator = random.Random(2)
     rows = [(text, generator.choice(texts), generator.choice(texts)) for text in texts]
@@ -55,7 +55,7 @@ def test_a_failed_update_leaves_the_previous_version_readable(spark, output):
     assert table.read().isEmpty()
     table.write(spark.range(3))
     with pytest.raises(Exception, match="stopped halfway"):
-        table.write(spark.range(100).where(F.assert_true(F.col("id") < 99, "stopped halfway").isNull()))
+        table.write(spark.range(100).where("assert_true(id < 99, 'stopped halfway') IS NULL"))
     assert table.read().count() == 3
     table.write(table.read().union(spark.range(2)))
     assert (table.version(), table.read().count()) == (1, 5)

@@ -14,7 +14,7 @@ from gleanery.sources.versions import VersionedTable
 from gleanery.streaming import records, sql
 from gleanery.streaming.runner import Pace
 from tests.building import listing_html, listing_page, random_chat, stored_rows, write_rows
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 from tests.trees import scraped_rooms
 
 # Each stream with its SQL, the table that arrives, and whether that table may hold copies.
@@ -55,7 +55,7 @@ def fail_once_after(monkeypatch, owner, name, call):
     monkeypatch.setattr(owner, name, failing)
 
 
-@pytest.mark.parametrize("job, statement, table, has_copies", STATED, ids=[s[0].__name__ for s in STATED])
+@pytest.mark.parametrize("job, statement, table, has_copies", STATED, ids=job_names(STATED))
 def test_late_rows_copies_and_restarts_leave_the_stated_result(
     spark, data, deliver, output, job, statement, table, has_copies
 ):
@@ -104,10 +104,11 @@ def test_a_repeated_batch_and_a_late_page_add_their_rooms_once(spark, deliver, o
     history = streaming.listing_history_stream(spark, source, output)
     assert_same_rows(history["page_id", "room_pos"], [(1, 0), (1, 1), (3, 0)])
     assert spark.read.parquet(f"{output}/history/run_date=2024-02-05").count() == 3
-    assert spark.read.parquet(f"{output}/failed_fetches")["page_id", "status"].collect() == [(2, 503)]
+    failed = spark.read.parquet(f"{output}/failed_fetches")
+    assert failed["page_id", "status"].collect() == [(2, 503)]
 
 
-def test_a_long_chat_survives_any_order_and_a_crash(spark, deliver, output, monkeypatch, as_if_large):
+def test_a_long_chat_survives_disorder_and_a_stop(spark, deliver, output, monkeypatch, as_if_large):
     long_chat = random_chat(1, range(-2, 700), clear_rate=0.02)
     broken_off = random_chat(2, [0, 1, 2, 4, 5], clear_rate=0.5)
     deliver("chat_events", long_chat[:200] + long_chat[500:] + broken_off[1:])

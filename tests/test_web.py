@@ -14,7 +14,7 @@ from gleanery.plans.web import sql
 from gleanery.sources import http
 from tests import trees
 from tests.building import listing_page, response, stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 
 STATED = [
     (web.request_urls, sql.REQUEST_URLS),
@@ -23,8 +23,9 @@ STATED = [
     (web.post_feed_titles, sql.POST_FEED_TITLES),
 ]
 
+FEED = [None, {"id": 5}, {"id": 5, "title": "b", "Id": []}]
 ODD_RESPONSES = [
-    *[response(1, "posts", [None, {"id": 5}, {"id": 5, "title": "b", "Id": []}], search_term="5")] * 2,
+    *[response(1, "posts", FEED, search_term="5")] * 2,
     response(2, "posts", [{"id": "5", "title": None, "a.b": 1.5}], search_term="05", params=[]),
     response(3, "posts", {"id": 1}, params=[None, {"name": "a", "value": None}]),
     response(4, "product", {"Items": [{"Item": {}}, {"Item": 1}, {"Item": {"k": True}}]}),
@@ -34,7 +35,7 @@ ODD_RESPONSES = [
 ]
 
 
-@pytest.mark.parametrize("job, statement", STATED, ids=lambda value: getattr(value, "__name__", ""))
+@pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))
 def test_results_match_their_sql(spark, data, tables, job, statement):
     for folder in (data, tables(api_responses=ODD_RESPONSES)):
         assert_matches_sql(job(spark, folder), statement, folder)
@@ -42,7 +43,7 @@ def test_results_match_their_sql(spark, data, tables, job, statement):
 
 def test_every_response_is_either_accepted_or_quarantined(spark, tables, output):
     web.response_validation(spark, tables(api_responses=ODD_RESPONSES), output)
-    shelves = dict(spark.read.parquet(f"{output}/responses").select("response_id", "shelf").collect())
+    shelves = dict(spark.read.parquet(f"{output}/responses")["response_id", "shelf"].collect())
     accepted = {1: "posts", 2: "posts", 4: "product"}
     assert shelves == accepted | dict.fromkeys([3, 5, 6, 7], "quarantine")
 
@@ -51,7 +52,8 @@ def test_records_are_tabulated_by_the_keys_found(spark, tables, output):
     source = tables(api_responses=ODD_RESPONSES)
     web.json_record_columns(spark, source, output)
     posts = spark.read.parquet(f"{output}/records/posts").select("id", "title", "Id_", "a_b")
-    assert_same_rows(posts, [("5", None, None, None), ("5", "b", "[]", None), ('"5"', None, None, 1.5)])
+    expected = [("5", None, None, None), ("5", "b", "[]", None), ('"5"', None, None, 1.5)]
+    assert_same_rows(posts, expected)
 
     web.json_record_columns(spark, source, output, max_columns=2)
     rare = spark.read.parquet(f"{output}/records/posts").select("_other")
@@ -64,7 +66,7 @@ def test_fetch_outcomes_match_their_sql(spark, data):
 
 def test_redirects_are_followed_up_to_the_limit(spark, tables):
     hops = {"a": "b", "b": "c", "c": "d", "d": "end", "loop": "loop", "dead": "gone", "to": "mute"}
-    pages = [listing_page(0, 5, "moved", url=u, status=301, redirect_url=v) for u, v in hops.items()]
+    pages = [listing_page(0, 5, "", url=u, status=301, redirect_url=v) for u, v in hops.items()]
     pages += [
         listing_page(1, 5, "old", url="end", status=500),
         listing_page(2, 5, "é🙂", url="end", redirect_url="a"),
@@ -125,16 +127,15 @@ def test_an_error_status_is_an_answer(monkeypatch):
 def tag_soup(count):
     """Pages of randomly nested, unclosed and stray tags."""
     names = ["nav", "NAV", "a", "a", "article", "h1", "div", "footer", "p", "html"]
-    attributes = ["", ' class="x ad"', " class=ads", " href='/a?b=1&amp;c'", " HREF=x/", ' lang="a>b"']
+    attributes = ["", ' class="x ad"', " class=ads", ' lang="a>b"']
+    attributes += [" href='/a?b=1&amp;c'", " HREF=x/"]
     pieces = [f"<{name}{attribute}>" for name in names for attribute in attributes]
     pieces += [f"</{name}>" for name in names] * 3
     pieces += ["text", " &lt;&#x41; ", "a < b", "<br>", "<img src=x/>", "<a/>", "<a href>"] * 4
     pieces += ["<!-- <a> -->", "<script>'<nav><a>'</script>", "<style>a>b{}</style>"] * 2
     generator = random.Random(8)
-    return [
-        {"page_id": i, "url": "https://x.example/y", "html": "".join(generator.choices(pieces, k=40))}
-        for i in range(count)
-    ]
+    pages = ["".join(generator.choices(pieces, k=40)) for _ in range(count)]
+    return [{"page_id": i, "url": "https://x.example/y", "html": p} for i, p in enumerate(pages)]
 
 
 def test_page_fields_and_links_equal_those_of_a_plain_tree(spark, data, tables):
@@ -146,7 +147,8 @@ def test_page_fields_and_links_equal_those_of_a_plain_tree(spark, data, tables):
         texts = [root.find("title"), root.find("article").find("h1"), root.find("div", "ad")]
         lang = root.find("html").attributes.get("lang")
         second = root.find("nav").find("a", index=1).attributes.get("href")
-        fields.append((page["page_id"], *(e.text for e in texts), root.find("footer").text, lang, second))
+        texts = [element.text for element in [*texts, root.find("footer")]]
+        fields.append((page["page_id"], *texts, lang, second))
         in_nav = {link for nav in root.all("nav") for link in nav.all("a")}
         for pos, link in enumerate(link for link in root.all("a") if link in in_nav):
             href = link.attributes.get("href")
