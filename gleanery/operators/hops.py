@@ -16,6 +16,7 @@ from gleanery.sources.workspace import stage
 PLAIN_LEVELS = 3
 # Shortcuts may grow the remaining edges back to the graph's own size, or to this many.
 MIN_EDGE_BUDGET = 2_000_000
+MAX_SHORTCUTS_PER_NODE = 250_000
 _PASSES_PER_UNION = 32
 
 
@@ -31,7 +32,7 @@ def hops_to(edges: DataFrame, targets: DataFrame) -> DataFrame:
     links, stride, depth = edges.withColumn("length", F.lit(1)), 1, 0
     while not reached.table.where(F.col("hops") == depth).isEmpty():
         links = stage(_from_unreached(links, reached))
-        if depth >= PLAIN_LEVELS and _size_with_shortcuts(links, stride) <= budget:
+        if depth >= PLAIN_LEVELS and _shortcuts_fit(links, stride, budget):
             links, stride = _with_shortcuts(links, stride), 2 * stride
         arriving = reached.join(links, ["origin"], "inner").where(F.col("hops") == depth)
         hops = (F.min("length") + depth).alias("hops")
@@ -49,13 +50,14 @@ def _from_unreached(links: DataFrame, reached: Lookup) -> DataFrame:
     return kept.selectExpr("node AS origin", "end AS node", "length")
 
 
-def _size_with_shortcuts(links: DataFrame, stride: int) -> float:
-    """How many rows `_with_shortcuts` would go through, worked out from degrees alone."""
+def _shortcuts_fit(links: DataFrame, stride: int, budget: int) -> bool:
+    """Whether adding shortcuts is affordable, overall and at every node, going by degrees alone."""
     leaving = links.selectExpr("origin AS node", "0 AS n_in", "1 AS n_out")
     arriving = links.where(F.col("length") == stride).selectExpr("node", "1 AS n_in", "0 AS n_out")
     rows = (F.sum("n_in") + 1).cast("double") * F.sum("n_out")
     per_node = leaving.unionByName(arriving).groupBy("node").agg(rows.alias("rows"))
-    return per_node.agg(F.sum("rows")).first()[0] or 0
+    fits = (F.sum("rows") <= budget) & (F.max("rows") <= MAX_SHORTCUTS_PER_NODE)
+    return bool(per_node.agg(fits).first()[0])
 
 
 def _with_shortcuts(links: DataFrame, stride: int) -> DataFrame:

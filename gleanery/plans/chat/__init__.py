@@ -1,6 +1,17 @@
 """Chat logs: transcripts, histories between clears, and the context of every request."""
 
-from gleanery.plans.chat.histories import conversation_history, session_epochs, turn_context
+from gleanery.plans.chat.histories import (
+    chat_usage_by_model,
+    conversation_history,
+    session_epochs,
+    turn_context,
+)
 from gleanery.plans.chat.inference import chat_model_inference
 
-__all__ = ["chat_model_inference", "conversation_history", "session_epochs", "turn_context"]
+__all__ = [
+    "chat_model_inference",
+    "chat_usage_by_model",
+    "conversation_history",
+    "session_epochs",
+    "turn_context",
+]

@@ -10,7 +10,7 @@ from gleanery.functions.chat import GREETING, chosen_model, chosen_temperature,
 from gleanery.operators.ordering import SLICE, with_running_totals
 from gleanery.operators.partitioning import task_count
 from gleanery.sources.tables import read_table
-from gleanery.sources.workspace import checkpoint
+from gleanery.sources.workspace import stage
 
 # A conversation's turns are distinct, so a slice of 2 ** 8 turn numbers holds at most 256 events.
 SLICE_BITS = 8
@@ -53,7 +53,8 @@ def with_context(events: DataFrame, wanted: Column, *columns: str) -> DataFrame:
     spoken = F.flatten(F.collect_list("events.message").over(so_far))
     histories = slices.withColumn("history", F.concat(F.array(message("system", GREETING)), spoken))
     return (
-        histories.repartition(task_count(events.sparkSession), *epoch, SLICE)
+        histories.where(F.array_contains("events.wanted", True))
+        .repartition(task_count(events.sparkSession), *epoch, SLICE)
         .withColumn("before", F.array_size("history") - F.array_size("events"))
         .select(*epoch, "history", "before", F.posexplode("events").alias("pos", "event"))
         .where("event.wanted")
@@ -80,11 +81,34 @@ def turn_context(spark: SparkSession, source: str) -> DataFrame:
     return with_context(events, F.col("role") == "user", "model", "temperature")
 
 
+def chat_usage_by_model(spark: SparkSession, source: str) -> DataFrame:
+    """How many requests, messages and characters went to each model on each day, for costing.
+
+    Every request resends its whole history. Running totals measure that without building it.
+    """
+    events = read_epochs(spark, source, "sent_at", "model_choice").dropna(subset="text")
+    sized = stage(events.withColumn("length", F.length("text")).drop("text"))
+    totals = {"n_messages": F.lit(1), "n_chars": F.col("length")}
+    requests = with_running_totals(sized, ["conv_id", "epoch"], ["turn"], totals)
+    day, model = F.col("sent_at").cast("date"), chosen_model(F.col("model_choice"))
+    request_chars = F.col("n_chars") + len(GREETING)
+    return (
+        requests.where(F.col("role") == "user")
+        .groupBy(day.alias("day"), model.alias("model"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.sum(F.col("n_messages") + 1).alias("messages_sent"),
+            F.sum(request_chars).alias("chars_sent"),
+            F.max(request_chars).alias("longest_request_chars"),
+        )
+    )
+
+
 def session_epochs(spark: SparkSession, source: str) -> DataFrame:
     """Split each conversation at every clear into histories that each open with the greeting."""
     has_message = F.col("text").isNotNull()
     counts = {"event_no": F.lit(1), "seq": has_message.cast("int")}
-    events = checkpoint(read_epochs(spark, source))
+    events = stage(read_epochs(spark, source))
     counted = with_running_totals(events, ["conv_id", "epoch"], ["turn"], counts)
 
     def line(seq: Column, turn: Column, role: Column, content: Column) -> Column:

@@ -27,6 +27,15 @@ SELECT conv_id, turn, epoch,
 FROM contexts WHERE speaker = 'user'
 """
 
+USAGE_BY_MODEL = f"""
+SELECT CAST(sent_at AS DATE) AS day, model, count(*) AS n_requests,
+    CAST(sum(n_messages) AS BIGINT) AS messages_sent, CAST(sum(chars) AS BIGINT) AS chars_sent,
+    CAST(max(chars) AS BIGINT) AS longest_request_chars
+FROM (SELECT *, list_sum([length(m.content) FOR m IN messages]) AS chars FROM ({TURN_CONTEXTS}))
+    JOIN (SELECT DISTINCT conv_id, turn, sent_at FROM chat_events) USING (conv_id, turn)
+GROUP BY 1, 2
+"""
+
 SESSION_EPOCHS = f"""
 WITH {EVENTS.format(condition="true")}
 SELECT conv_id, epoch, CAST(len(messages) - 1 AS INT) AS seq, turn, speaker AS role, text AS content

@@ -4,13 +4,19 @@ from gleanery.plans.inbox.downloads import binary_glob_scan, csv_raw_landing, cs
 from gleanery.plans.inbox.pdf_pages import pdf_page_names, pdf_page_split
 from gleanery.plans.inbox.recognition import scan_text_recognition, video_transcription
 from gleanery.plans.inbox.scans import ocr_page_text, ocr_text_export
-from gleanery.plans.inbox.summaries import document_summary_job, summary_requests, transcript_export
+from gleanery.plans.inbox.summaries import (
+    document_summary_job,
+    model_response_text,
+    summary_requests,
+    transcript_export,
+)
 
 __all__ = [
     "binary_glob_scan",
     "csv_raw_landing",
     "csv_typed_scan",
     "document_summary_job",
+    "model_response_text",
     "ocr_page_text",
     "ocr_text_export",
     "pdf_page_names",

@@ -26,6 +26,11 @@ def page_texts(path: Column, document: Column) -> Column:
     return F.coalesce(pages, F.array())
 
 
+def joined_pages(pages: Column) -> Column:
+    """The texts of the pages that have one, joined by line feeds; null if none has."""
+    return F.when(F.array_size(F.array_compact(pages)) > 0, F.array_join(pages, "\n"))
+
+
 def with_pages(files: DataFrame) -> DataFrame:
     """The scans among `files`, with their parsed response as `document` and its `pages`."""
     path = F.col("file_path")
@@ -36,13 +41,12 @@ def with_pages(files: DataFrame) -> DataFrame:
 
 def document_texts(files: DataFrame, *columns: str) -> DataFrame:
     """Per scan: its page counts, all its text joined by line feeds, and the named columns."""
-    n_text_pages = F.array_size(F.array_compact("pages"))
     return with_pages(files).select(
         "file_id",
         "file_path",
         F.array_size("pages").alias("n_pages"),
-        n_text_pages.alias("n_text_pages"),
-        F.when(n_text_pages > 0, F.array_join("pages", "\n")).alias("text"),
+        F.array_size(F.array_compact("pages")).alias("n_text_pages"),
+        joined_pages(F.col("pages")).alias("text"),
         *columns,
     )
 

@@ -76,6 +76,16 @@ SELECT file_id, 'gpt-3.5-turbo' AS model, 'You are a helpful assistant.' AS syst
 FROM files WHERE suffix(file_path, '.txt') AND TRY(decode(content)) IS NOT NULL
 """
 
+RESPONSE_TEXTS = f"""
+SELECT file_id, file_path, 'recognition' AS kind, text FROM ({DOCUMENT_TEXTS})
+UNION ALL SELECT file_id, file_path, 'transcript', transcript FROM ({TRANSCRIPTS})
+UNION ALL (
+    WITH {FILES}
+    SELECT file_id, file_path, 'summary', {json_string("doc", "$.choices[0].message.content")}
+    FROM files WHERE suffix(file_path, '.txt')
+)
+"""
+
 SUMMARY_REQUESTS = f"""
 SELECT file_id, 'gpt-3.5-turbo' AS model,
     [{{'role': 'system', 'content': 'You are a helpful assistant.'}},

@@ -7,7 +7,7 @@ from gleanery.functions.chat import SUMMARY_MODEL, SUMMARY_TEMPLATE, summary_mes
 from gleanery.functions.json import STRING, parse_document, value_at
 from gleanery.functions.paths import has_ending
 from gleanery.functions.text import decode_text
-from gleanery.plans.inbox.scans import export_texts, page_texts
+from gleanery.plans.inbox.scans import SCAN_ENDINGS, export_texts, joined_pages, page_texts
 from gleanery.session import side_by_side
 from gleanery.sources.files import read_inbox
 from gleanery.sources.sinks import write_json_lines, write_table
@@ -35,6 +35,30 @@ def read_notes(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def model_response_text(spark: SparkSession, source: str) -> DataFrame:
+    """What the models made of the inbox, as one searchable table of each file's text.
+
+    `kind` says whether that is a scan's recognised text, a recording's transcript or a note's
+    summary. The text is null where the stored response holds none.
+    """
+    path, document = F.col("file_path"), F.col("document")
+    kinds = {
+        "recognition": (SCAN_ENDINGS, joined_pages(F.col("pages"))),
+        "transcript": ((".wav",), transcript_text(document)),
+        "summary": ((".txt",), reply_text(document)),
+    }
+    kind = [F.when(has_ending(path, *endings), name) for name, (endings, _) in kinds.items()]
+    text = [F.when(F.col("kind") == name, own) for name, (_, own) in kinds.items()]
+    return (
+        read_inbox(spark, source)
+        .withColumn("kind", F.coalesce(*kind))
+        .dropna(subset="kind")
+        .withColumn("document", parse_document(F.col("response")))
+        .withColumn("pages", page_texts(path, document))
+        .select("file_id", "file_path", "kind", F.coalesce(*text).alias("text"))
+    )
+
+
 def transcript_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Collect every recording's transcript in `transcripts`, and list the rest in `pending`."""
     output = output or scratch_path(spark, "transcript_export")
@@ -103,12 +127,8 @@ def summary_requests(
     Writes `requests` as JSON lines. A file without text gets none.
     """
     output = output or scratch_path(spark, "summary_requests")
-    path, document = F.col("file_path"), F.col("document")
-    all_pages = F.array_join(page_texts(path, document), "\n")
-    text = F.when(path.endswith(".pdf"), all_pages).otherwise(transcript_text(document))
-    files = read_inbox(spark, source).where(has_ending(path, ".pdf", ".wav"))
-    parsed = files.withColumn("document", parse_document(F.col("response")))
-    texts = stage(parsed.select("file_id", text.alias("text"))).where(F.col("text") != "")
+    wanted = has_ending(F.col("file_path"), ".pdf", ".wav")
+    texts = stage(model_response_text(spark, source).where(wanted)).where(F.col("text") != "")
     messages = summary_messages(F.col("text"), template)
     requests = texts.select("file_id", F.lit(model).alias("model"), messages.alias("messages"))
     write_json_lines(requests, f"{output}/requests")

@@ -10,13 +10,14 @@ from gleanery.plans.listings.history import (
     listing_history_update,
     listing_run_changes,
 )
-from gleanery.plans.listings.rent_model import listing_rent_forest
+from gleanery.plans.listings.rent_model import listing_offer_ratings, listing_rent_forest
 from gleanery.plans.listings.scraping import listing_scrape
 
 __all__ = [
     "listing_favorites_merge",
     "listing_history_update",
     "listing_numeric_values",
+    "listing_offer_ratings",
     "listing_rent_by_station",
     "listing_rent_forest",
     "listing_run_changes",

@@ -6,16 +6,39 @@ from pyspark.sql import functions as F
 from gleanery.ml.features import labelled_examples
 from gleanery.ml.forest import Forest, ForestSettings
 from gleanery.ml.splitting import with_test_flag
+from gleanery.operators.ranking import last_per_key
 from gleanery.plans.listings.analysis import READINGS, newest_rows, reading
+from gleanery.plans.listings.history import SIGHTING_ORDER
+from gleanery.plans.listings.scraping import explode_rooms, scrape_pages
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import read_table
 from gleanery.sources.workspace import scratch_path, stage
 
 # Deposit and key money are set as multiples of the rent, so they would leak it.
 FEATURES = ("area_m2", "age_years", "walk_minutes")
-# Equal rooms differ in rent, so a leaf averages over several of them.
-MIN_LEAF_SHARE = 0.004
-MAX_DEPTH = 10
+VALUES = ("rent_yen", *FEATURES)
+CELLS = [READINGS[name][0] for name in VALUES]
+TREES = 100
+SEED = 77
+
+
+def as_examples(rooms: DataFrame, *columns: str) -> DataFrame:
+    """The rooms whose rent and features are all readable, with those values and named columns."""
+    values = stage(rooms.select("detail_url", *columns, *map(reading, VALUES)))
+    return labelled_examples(values, "detail_url", FEATURES, "rent_yen")
+
+
+def sheet_examples(spark: SparkSession, source: str) -> DataFrame:
+    """Each room of the sheet as an example, by its newest row."""
+    return as_examples(newest_rows(read_table(spark, source, "listing_sheet"), CELLS))
+
+
+def fit_rent_forest(examples: DataFrame, trees: int, seed: int) -> Forest:
+    """Equal rooms differ in rent, so the trees stop where a leaf still averages over several."""
+    settings = ForestSettings(
+        trees, seed, max_depth=10, min_leaf_share=0.004, features_per_split="all"
+    )
+    return Forest.regressor(examples, "rent_yen", settings)
 
 
 def listing_rent_forest(
@@ -24,8 +47,8 @@ def listing_rent_forest(
     output: str | None = None,
     *,
     test_fraction: float = 0.2,
-    seed: int = 77,
-    trees: int = 100,
+    seed: int = SEED,
+    trees: int = TREES,
 ) -> DataFrame:
     """Fit a regression forest to area, age and walk, and predict the rent of held-out rooms.
 
@@ -33,17 +56,11 @@ def listing_rent_forest(
     always guessing the training mean.
     """
     output = output or scratch_path(spark, "listing_rent_forest")
-    values = ("rent_yen", *FEATURES)
-    sheet = read_table(spark, source, "listing_sheet")
-    rooms = newest_rows(sheet, [READINGS[name][0] for name in values])
-    read = stage(rooms.select("detail_url", *map(reading, values)))
-    examples = labelled_examples(read, "detail_url", FEATURES, "rent_yen")
-    split = with_test_flag(examples, "detail_url", test_fraction, seed)
+    split = with_test_flag(sheet_examples(spark, source), "detail_url", test_fraction, seed)
     training = split.where("NOT is_test")
-
-    settings = ForestSettings(trees, seed, MAX_DEPTH, MIN_LEAF_SHARE, features_per_split="all")
-    forest = Forest.regressor(training, "rent_yen", settings)
+    forest = fit_rent_forest(training, trees, seed)
     forest.save(spark, f"{output}/model")
+
     low, mean, high = training.agg(F.min("rent_yen"), F.avg("rent_yen"), F.max("rent_yen")).first()
     # Averaging can overshoot the rents that were seen by a last digit.
     estimate = F.greatest(F.least("predicted", F.lit(high)), F.lit(low)).alias("predicted_yen")
@@ -55,3 +72,29 @@ def listing_rent_forest(
     )
     write_table(errors, f"{output}/errors")
     return saved
+
+
+def listing_offer_ratings(
+    spark: SparkSession, source: str, output: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Set each scraped room's newest rent against the usual one, and write `ratings`.
+
+    A `ratio` well below 1 marks a bargain. Uses the saved forest at `model`, or else fits one to
+    the whole sheet. Rooms with an unreadable rent or feature can't be rated and give no row.
+    """
+    output = output or scratch_path(spark, "listing_offer_ratings")
+    if model:
+        forest = Forest.load(spark, model)
+    else:
+        forest = fit_rent_forest(sheet_examples(spark, source), TREES, SEED)
+    pages = read_table(spark, source, "listing_pages")
+    sightings = explode_rooms(scrape_pages(pages, [*CELLS, "link"])).dropna(subset="detail_url")
+    offers = as_examples(last_per_key(sightings, ["detail_url"], SIGHTING_ORDER), "run_date")
+    ratings = forest.predict(offers).select(
+        "detail_url",
+        "run_date",
+        "rent_yen",
+        F.col("predicted").alias("usual_yen"),
+        F.try_divide("rent_yen", "predicted").alias("ratio"),
+    )
+    return write_table(ratings, f"{output}/ratings")

@@ -1,7 +1,7 @@
 """Harvesting in general: requests, stored responses and raw web pages."""
 
 from gleanery.plans.web.discovery import json_record_columns
-from gleanery.plans.web.fetching import http_fetch, request_urls
+from gleanery.plans.web.fetching import http_fetch, request_urls, requests_to_retry
 from gleanery.plans.web.pages import html_page_fields, html_page_links
 from gleanery.plans.web.responses import post_feed_titles, response_validation
 
@@ -12,5 +12,6 @@ __all__ = [
     "json_record_columns",
     "post_feed_titles",
     "request_urls",
+    "requests_to_retry",
     "response_validation",
 ]

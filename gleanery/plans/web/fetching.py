@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.urls import request_url
 from gleanery.operators.calls import Transport
 from gleanery.sources.http import MAX_REDIRECTS, fetch_urls, network_transport, recorded_transport
+from gleanery.sources.responses import with_document
 from gleanery.sources.tables import read_table
 from gleanery.sources.workspace import scratch_path
 
@@ -17,6 +18,21 @@ def request_urls(spark: SparkSession, source: str) -> DataFrame:
     return requests.select("response_id", url.alias("url")).distinct()
 
 
+def requests_to_retry(spark: SparkSession, source: str) -> DataFrame:
+    """The request URLs whose newest attempt was unusable, ready to be fetched again.
+
+    Each comes with why and when it last failed, and with its last success if there ever was one.
+    """
+    url = request_url(F.col("endpoint"), F.col("params"))
+    attempts = with_document(read_table(spark, source, "api_responses"))
+    requests = attempts.groupBy("service", url.alias("url")).agg(
+        F.max_by("reason", F.struct("fetched_at", "response_id")).alias("reason"),
+        F.max("fetched_at").alias("failed_at"),
+        F.max(F.when(F.isnull("reason"), F.col("fetched_at"))).alias("last_success_at"),
+    )
+    return requests.dropna(subset="reason")
+
+
 def http_fetch(
     spark: SparkSession,
     source: str,

@@ -45,6 +45,17 @@ SELECT response_id, service,
 FROM checked
 """
 
+REQUESTS_TO_RETRY = f"""
+SELECT service, url, CASE WHEN outcome NOT IN ('ok', 'no_records') THEN outcome END AS reason,
+    fetched_at AS failed_at,
+    max(fetched_at) FILTER (WHERE reason IS NULL) OVER same_request AS last_success_at
+FROM ({RESPONSE_OUTCOMES}) JOIN ({REQUEST_URLS}) USING (response_id)
+    JOIN api_responses USING (response_id, service)
+WINDOW same_request AS (PARTITION BY service, url)
+QUALIFY row_number() OVER (same_request ORDER BY fetched_at DESC, response_id DESC) = 1
+    AND reason IS NOT NULL
+"""
+
 RECORD_COLUMNS = f"""
 WITH {CHECKED_RESPONSES},
     objects AS (

@@ -4,10 +4,11 @@ import json
 from typing import Any
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves `path`, and the path's fully qualified form."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -6,6 +6,8 @@ executor never loses them.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark import SparkContext
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gleanery.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SCOPE = "gleanery.scratchFolder"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -30,10 +33,10 @@ def _local_root(context: SparkContext) -> str:
 
 
 @cache
-def _session_folder(spark: SparkSession, root: str) -> str:
+def _session_folder(context: SparkContext, root: str) -> str:
     """A folder made for this session alone, which goes away when the session's JVM exits."""
     folder = f"{root.rstrip('/')}/gleanery-{uuid.uuid4().hex}"
-    file_system, location = storage.locate(spark, folder)
+    file_system, location = storage.locate(context, folder)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return folder
@@ -41,7 +44,26 @@ def _session_folder(spark: SparkSession, root: str) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder. `name` only helps people to recognise it."""
-    return f"{_session_folder(spark, shared_root(spark))}/{name}-{uuid.uuid4().hex[:12]}"
+    context = spark.sparkContext
+    folder = context.getLocalProperty(_SCOPE) or _session_folder(context, shared_root(spark))
+    return f"{folder}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the scratch tables of a block in a folder of their own, which goes when the block ends.
+
+    A stream stages tables in every batch, and would otherwise fill the shared folder.
+    """
+    context, folder = spark.sparkContext, scratch_path(spark, "scope")
+    outer = context.getLocalProperty(_SCOPE)
+    context.setLocalProperty(_SCOPE, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCOPE, outer)
+        file_system, location = storage.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

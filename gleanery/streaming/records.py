@@ -19,7 +19,7 @@ from gleanery.plans.listings.scraping import (
 from gleanery.session import side_by_side
 from gleanery.sources.tables import read_saved
 from gleanery.sources.workspace import scratch_path
-from gleanery.streaming.runner import Pace, TableStream, reused, save_batch
+from gleanery.streaming.runner import Pace, TableStream, first_arrivals, reused, save_batch
 
 HISTORY_FIELDS = ("address", "rent", "layout", "floor_area")
 
@@ -38,7 +38,7 @@ def listing_history_stream(
     """
     output = output or scratch_path(spark, "listing_history_stream")
     stream = TableStream(spark, source, "listing_pages", output, pace)
-    pages = scrape_pages(stream.rows, [*HISTORY_FIELDS, "link"]).dropDuplicates(["page_id"])
+    pages = first_arrivals(scrape_pages(stream.rows, [*HISTORY_FIELDS, "link"]), "page_id")
 
     def rooms(scraped: DataFrame) -> DataFrame:
         columns = ["page_id", "room_pos", "run_date", *HISTORY_FIELDS, "detail_url"]
@@ -83,7 +83,7 @@ def form_answers_stream(
             )
             save_batch(addresses.unionByName(amounts), f"{output}/answers", batch_id)
 
-    stream.for_each_batch(stream.rows.dropDuplicates(["submit_id"]), answer)
+    stream.for_each_batch(first_arrivals(stream.rows.drop("submitted_at"), "submit_id"), answer)
     return read_saved(spark, f"{output}/answers", "submit_id bigint, form string, answer string")
 
 

@@ -7,7 +7,7 @@ from gleanery.plans.products.statistics import REVIEW_THRESHOLD
 from gleanery.sources.responses import PRODUCT, explode_records, parse_responses, with_document
 from gleanery.sources.versions import VersionedTable
 from gleanery.sources.workspace import scratch_path
-from gleanery.streaming.runner import Pace, TableStream
+from gleanery.streaming.runner import Pace, TableStream, first_arrivals
 
 
 def product_stats_stream(
@@ -23,7 +23,7 @@ def product_stats_stream(
     stream = TableStream(spark, source, "api_responses", output, pace)
     searches = stream.rows.where(F.col("search_term").isNotNull() & (F.col("status") == 200))
     parsed = parse_responses(searches, PRODUCT.only("price", "review_count"))
-    items = explode_records(parsed.drop("rejected_body").dropDuplicates(["response_id"]))
+    items = explode_records(first_arrivals(parsed.drop("rejected_body"), "response_id"))
     statistics = items.groupBy("search_term").agg(
         F.count("*").alias("n_items"),
         F.count_if(F.col("review_count") > review_threshold).alias("n_reviewed"),
@@ -49,7 +49,7 @@ def fetch_health_stream(
         "n_usable": F.count_if(F.col("reason").isNull()),
     }
     hours = (
-        checked.dropDuplicates(["response_id"])
+        first_arrivals(checked, "response_id")
         .groupBy("service", F.window("fetched_at", "1 hour"))
         .agg(*[count.alias(name) for name, count in counts.items()])
         .select("service", F.col("window.start").alias("hour_start"), *counts)

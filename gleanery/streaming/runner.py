@@ -5,6 +5,8 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gleanery.sources import storage
 from gleanery.sources.sinks import replace_partitions
 from gleanery.sources.tables import SCHEMAS, prepare, read_saved, read_table, table_path
+from gleanery.sources.workspace import scratch_scope
 
 # Without a set pace, waiting files are worked off in this many batches, or more if many wait.
 DEFAULT_BATCHES = 3
@@ -68,7 +71,12 @@ class TableStream:
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Call `handle` with each batch and its id. After a stop, the last batch may come again."""
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                handle(batch, batch_id)
+
+        self._run(rows.writeStream.outputMode(mode).foreachBatch(handle_tidily))
 
     def _run(self, writer: DataStreamWriter) -> None:
         interval = self.pace.interval
@@ -83,6 +91,21 @@ class TableStream:
             query.stop()
 
 
+def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
+    """Let each key through once, however late its copies come.
+
+    A stream's `dropDuplicates` shuffles every copy of a key to one task. So the copies that lie
+    close together are dropped first, where they are read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+
+
 @contextmanager
 def reused(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while a batch uses them several times. A lost block is recomputed from lineage."""

@@ -7,7 +7,11 @@ from gleanery.plans.chat import sql
 from tests.building import chat_event, random_chat
 from tests.comparing import assert_matches_sql, job_names
 
-STATED = [(chat.turn_context, sql.TURN_CONTEXTS), (chat.session_epochs, sql.SESSION_EPOCHS)]
+STATED = [
+    (chat.turn_context, sql.TURN_CONTEXTS),
+    (chat.session_epochs, sql.SESSION_EPOCHS),
+    (chat.chat_usage_by_model, sql.USAGE_BY_MODEL),
+]
 
 
 @pytest.mark.parametrize("job, statement", STATED, ids=job_names(STATED))

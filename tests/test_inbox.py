@@ -21,6 +21,7 @@ STATED = [
     (inbox.pdf_page_names, sql.PAGE_NAMES),
     (inbox.transcript_export, sql.TRANSCRIPTS),
     (inbox.document_summary_job, sql.NOTE_SUMMARIES),
+    (inbox.model_response_text, sql.RESPONSE_TEXTS),
     (inbox.summary_requests, sql.SUMMARY_REQUESTS),
 ]
 

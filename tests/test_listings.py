@@ -6,6 +6,7 @@ from datetime import date
 from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
+from statistics import fmean
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -161,8 +162,16 @@ def test_unreadable_cells_are_counted_per_column(spark, tables, output):
     assert (counts["rent"], counts["deposit"], counts["station_walk"]) == (1, 0, 2)
 
 
-def test_the_rent_forest_beats_guessing_the_mean(spark, data, output):
+def test_the_rent_forest_beats_guessing_the_mean_and_rates_offers(spark, data, rooms, output):
     predicted = listings.listing_rent_forest(spark, data, output)
     assert_matches_sql(predicted.drop("predicted_yen"), sql.HELD_OUT_ROOMS, data)
     errors = spark.read.parquet(f"{output}/errors").first()
     assert errors.forest_mae <= 0.6 * errors.training_mean_mae
+
+    ratings = listings.listing_offer_ratings(spark, data, model=f"{output}/model").collect()
+    last_seen = {room["detail_url"]: room["run_date"] for room in rooms}
+    assert len({row.detail_url for row in ratings}) == len(ratings) > len(last_seen) / 2
+    assert all(row.run_date == last_seen[row.detail_url] for row in ratings)
+    assert all(row.ratio == row.rent_yen / row.usual_yen for row in ratings)
+    missed_by = fmean(abs(row.rent_yen - row.usual_yen) for row in ratings)
+    assert missed_by <= 0.6 * errors.training_mean_mae

@@ -7,9 +7,9 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
-from gleanery.sources import workspace
+from gleanery.session import side_by_side
+from gleanery.sources import storage, workspace
 from gleanery.sources.files import read_inbox, write_files
 from gleanery.sources.sinks import write_csv, write_json_lines
 from gleanery.sources.tables import local_table, read_csv, read_json_lines, read_saved
@@ -99,6 +99,15 @@ def test_scratch_space_lies_in_the_configured_folder(spark):
     assert workspace.shared_root(session) == "hdfs://shared/checkpoints"
 
 
+def test_a_scope_takes_only_its_own_scratch_tables_with_it(spark):
+    before = workspace.stage(spark.range(1))
+    with workspace.scratch_scope(spark):
+        (inside,) = side_by_side(spark, lambda: workspace.stage(spark.range(1)))
+    after = workspace.stage(spark.range(1))
+    remain = [storage.exists(spark, table.inputFiles()[0]) for table in (before, inside, after)]
+    assert remain == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = Mock(**{"conf.get.return_value": None})
     session.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})

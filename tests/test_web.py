@@ -18,6 +18,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 
 STATED = [
     (web.request_urls, sql.REQUEST_URLS),
+    (web.requests_to_retry, sql.REQUESTS_TO_RETRY),
     (web.response_validation, sql.RESPONSE_OUTCOMES),
     (web.json_record_columns, sql.RECORD_COLUMNS),
     (web.post_feed_titles, sql.POST_FEED_TITLES),
