@@ -6,6 +6,7 @@ Nothing is sampled. Rows are aggregated over a grid of their features, so every
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gleanery.operators.partitioning import spread
 from gleanery.sources.workspace import checkpoint
 
 # The grids to choose from, in cells per feature.
@@ -53,8 +54,9 @@ def _cell(units: list[Column], resolution: Column) -> Column:
 
 def _finest_resolution(rows: DataFrame, units: list[Column], limit: int) -> int:
     """The finest grid of which the rows occupy no more than about `limit` cells."""
-    grids = rows.withColumn("resolution", F.explode(F.lit(RESOLUTIONS))).groupBy("resolution")
-    occupied = grids.agg(F.approx_count_distinct(_cell(units, F.col("resolution")))).collect()
+    grids = spread(rows).withColumn("resolution", F.explode(F.lit(RESOLUTIONS)))
+    cell = _cell(units, F.col("resolution"))
+    occupied = grids.groupBy("resolution").agg(F.approx_count_distinct(cell)).collect()
     fitting = [resolution for resolution, cells in occupied if cells <= limit]
     if not fitting:
         raise ValueError("the rows don't condense enough; use fewer features or a higher limit")

@@ -13,7 +13,8 @@ nothing. An element left open ends with its parent or the page. What is missing
 import re
 from bisect import bisect_right
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import cache, partial
 from html import unescape
 from html.entities import html5
 from typing import NamedTuple
@@ -26,6 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 # The elements that the HTML standard gives no end tag.
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 
+# An end tag, a whole script or style, a start tag, a comment or a declaration; each may be cut off.
 _MARKUP = re.compile(
     r"""(<(?: /[^>]*>?
             | (?i:script(?=[\s/>]).*?(?:</script\s*>|\Z))
@@ -35,11 +37,12 @@ _MARKUP = re.compile(
             | [!?][^>]*>? ))""",
     re.ASCII | re.DOTALL | re.VERBOSE,
 )
-_TAG = re.compile(r"<(/?)(?!(?:script|style)[\s/>])([a-z][^\s/>]*)", re.ASCII | re.IGNORECASE)
+_TAG = re.compile(r"(?ai)<(?P<slash>/?)(?!(?:script|style)[\s/>])(?P<name>[a-z][^\s/>]*)")
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(#?)\w+[;=]?", re.ASCII)
 _STEP = re.compile(r"([\w-]+)(?:\.([\w-]+))?(?:\[(\d+)\])?")
 
+# A tag name with one of its classes, or with None for any.
 Kind = tuple[str, str | None]
 
 
@@ -92,13 +95,13 @@ def html_records(
 class _Page:
     """A page cut into text and markup pieces, and where its wanted elements start and end."""
 
-    def __init__(self, html: str, tags: Mapping[str, tuple]):
+    def __init__(self, html: str, effect_of: Callable[[str], tuple]):
         self.pieces = pieces = _MARKUP.split(html)
         self.starts: dict[Kind, list[int]] = defaultdict(list)
         self.ends = ends = [len(pieces)] * len(pieces)
         open_names, open_starts = [], []
         for at in range(1, len(pieces), 2):
-            name, opens, closes, kinds = tags[pieces[at]]
+            name, opens, closes, kinds = effect_of(pieces[at])
             if opens:
                 open_names.append(name)
                 open_starts.append(at)
@@ -111,10 +114,16 @@ class _Page:
 
     def parents(self, parent: Kind, child: Kind) -> dict[int, int]:
         """For each child that lies in a parent, the nearest such parent."""
-        children, nearest = self.starts[child], {}
-        for start in self.starts[parent]:
-            first, stop = bisect_right(children, start), bisect_right(children, self.ends[start])
-            nearest.update(dict.fromkeys(children[first:stop], start))
+        marks = [(at, False) for at in self.starts[child]]
+        marks += [(at, True) for at in self.starts[parent]]
+        enclosing, nearest = [], {}
+        for at, is_parent in sorted(marks):
+            while enclosing and self.ends[enclosing[-1]] < at:
+                enclosing.pop()
+            if is_parent:
+                enclosing.append(at)
+            elif enclosing:
+                nearest[at] = enclosing[-1]
         return nearest
 
     def read(self, at: int, selectors: Iterable[_Selector]) -> tuple:
@@ -133,28 +142,25 @@ class _Page:
         return "".join(map(_decoded, self.pieces[at + at % 2 : self.ends[at] : 2]))
 
 
-class _Tags(dict):
-    """What each piece of markup does. Pages of one site repeat their tags, so this remembers."""
-
-    def __init__(self, wanted: set[Kind]):
-        self.wanted = wanted
-
-    def __missing__(self, markup: str) -> tuple:
-        tag = _TAG.match(markup) if markup.endswith(">") else None
-        name = tag[2].lower() if tag else ""
-        if not tag or tag[1]:
-            self[markup] = (name, False, bool(tag), ())
-        else:
-            classes = [None, *_attributes(markup).get("class", "").split()]
-            kinds = self.wanted.intersection((name, token) for token in classes)
-            self_closed = markup.endswith("/>") and _ATTRIBUTE.sub("", markup).endswith("/>")
-            self[markup] = (name, True, self_closed or name in VOID_TAGS, kinds)
-        return self[markup]
-
-
 def _index(pages: pa.Array, selectors: Iterable[_Selector]) -> Iterator[_Page]:
-    tags = _Tags({kind for selector in selectors for kind, _ in selector.steps})
-    return (_Page(html.as_py() or "", tags) for html in pages)
+    wanted = {kind for selector in selectors for kind, _ in selector.steps}
+    # The pages of a site repeat the same tags, so each is read once per batch.
+    effect_of = cache(partial(_effect, wanted))
+    return (_Page(html.as_py() or "", effect_of) for html in pages)
+
+
+def _effect(wanted: set[Kind], markup: str) -> tuple[str, bool, bool, set[Kind]]:
+    """A tag's name, whether it opens and closes an element, and which wanted kinds that is of."""
+    tag = _TAG.match(markup) if markup.endswith(">") else None
+    if tag is None:
+        return "", False, False, set()
+    name = tag["name"].lower()
+    if tag["slash"]:
+        return name, False, True, set()
+    classes = [None, *_attributes(markup).get("class", "").split()]
+    self_closed = markup.endswith("/>") and _ATTRIBUTE.sub("", markup).endswith("/>")
+    kinds = wanted.intersection((name, token) for token in classes)
+    return name, True, self_closed or name in VOID_TAGS, kinds
 
 
 def _attributes(tag: str) -> dict[str, str]:

@@ -2,7 +2,7 @@
 
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gleanery.sources import storage
 
@@ -16,7 +16,7 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(scan: DataFrame, key: Column | str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a middling scan before costly work on its rows.
 
     Markup and JSON compress so well that a single split can hold a lot of work. A scan that
@@ -27,4 +27,4 @@ def spread(scan: DataFrame, key: Column | str) -> DataFrame:
     if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
         return scan
     size = sum(storage.size_in_bytes(spark, unquote(uri)) for uri in scan.inputFiles())
-    return scan.repartition(cores, key) if size >= MIN_SPREAD_BYTES else scan
+    return scan.repartition(cores) if size >= MIN_SPREAD_BYTES else scan

@@ -73,7 +73,7 @@ def csv_typed_scan(spark: SparkSession, source: str, output: str | None = None)
 
 
 def _csv_files(spark: SparkSession, source: str) -> DataFrame:
-    return spread(read_inbox(spark, source).where(F.col("file_path").endswith(".csv")), "file_id")
+    return spread(read_inbox(spark, source).where(F.col("file_path").endswith(".csv")))
 
 
 def _split_files(files: DataFrame) -> DataFrame:

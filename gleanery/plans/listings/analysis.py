@@ -51,7 +51,7 @@ def listing_numeric_values(
     Writes `values`, and in `unreadable_cells.json` how many cells of each column gave null.
     """
     output = output or scratch_path(spark, "listing_numeric_values")
-    sheet = spread(read_table(spark, source, "listing_sheet"), "sheet_row")
+    sheet = spread(read_table(spark, source, "listing_sheet"))
     values = sheet.select("sheet_row", *map(reading, READINGS))
     value_of_cell = {cell: name for name, (cell, _) in READINGS.items()}
     counts = [F.count_if(F.isnull(name)).alias(cell) for cell, name in value_of_cell.items()]

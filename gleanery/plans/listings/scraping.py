@@ -76,7 +76,7 @@ def scrape_pages(
         {name: site[name] for name in BUILDING_SELECTORS if name in fields},
         {name: site[name] for name in ROOM_SELECTORS if name in fields},
     )
-    return spread(pages, "page_id").withColumn("rooms", rooms).drop("html")
+    return spread(pages).withColumn("rooms", rooms).drop("html")
 
 
 def explode_rooms(scraped: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:

@@ -55,17 +55,17 @@ def map_marker_clusters(
     """Prepare a map's layers from a table or CSV of points.
 
     Writes one row per valid point to `markers`, invalid coordinates to `quarantine`, and the
-    `clusters` of a fixed screen grid, partitioned by zoom.
+    `clusters` of a fixed screen grid, partitioned by zoom and sorted by cell.
     """
     output = output or scratch_path(spark, "map_marker_clusters")
     points = read_table(spark, source, "map_points")
     markers = valid_points(points)
-    clusters = grid_clusters(markers, min_zoom, max_zoom, pixels)
+    clusters = grid_clusters(markers, min_zoom, max_zoom, pixels).sort("zoom", "cell_x", "cell_y")
     invalid = points.where(~is_on_earth(F.col("lat"), F.col("lon")))
     rejected = invalid.withColumn("reason", F.lit("invalid_coordinates"))
     saved, *_ = side_by_side(
         spark,
-        lambda: write_table(clusters.hint("rebalance", "zoom"), f"{output}/clusters", ["zoom"]),
+        lambda: write_table(clusters, f"{output}/clusters", partition_by=["zoom"]),
         lambda: write_table(markers, f"{output}/markers"),
         lambda: write_table(rejected, f"{output}/quarantine"),
     )

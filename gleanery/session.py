@@ -27,7 +27,7 @@ def build_session(
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once, under the caller's job group, and return results."""
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Each call makes its own copy of the caller's properties, which threads must not share.
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

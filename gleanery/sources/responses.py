@@ -118,7 +118,7 @@ def with_document(responses: DataFrame) -> DataFrame:
     """
     status, body = F.col("status"), F.col("body")
     document = F.when(status == 200, parse_document(body))
-    parsed = spread(responses, "response_id").withColumn("document", document)
+    parsed = spread(responses).withColumn("document", document)
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")

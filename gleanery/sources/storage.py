@@ -39,6 +39,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def file_count(spark: SparkSession, folder: str) -> int:
+    """How many entries of a folder are not hidden."""
+    file_system, location = locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(location))
+
+
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Save a small value, such as a job's counts or a model's parameters, as one JSON file."""
     file_system, location = locate(spark, path)

@@ -21,9 +21,12 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self._last_written: int | None = None
 
     def version(self) -> int:
         """The number of the current version, or -1 if nothing was ever committed."""
+        if self._last_written is not None:
+            return self._last_written
         markers = storage.glob(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
         return max((int(marker.split("/")[-2][1:]) for marker in markers), default=-1)
 
@@ -39,6 +42,7 @@ class VersionedTable:
         version = self.version() + 1 if version is None else version
         write_table(rows, self.folder(version))
         storage.write_json(self.spark, f"{self.folder(version)}/{MARKER}", {"version": version})
+        self._last_written = version
 
     def folder(self, version: int) -> str:
         """Where a version's files lie."""

@@ -55,9 +55,7 @@ class TableStream:
         folder = table_path(source, name)
         if storage.is_file(spark, folder):
             folder = _replay_folder(spark, source, name, f"{output}/replay")
-        waiting = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-        share = min(math.ceil(waiting / DEFAULT_BATCHES), MAX_FILES_PER_BATCH)
-        files = pace.files_per_batch or (0 if pace.interval else share) or MAX_FILES_PER_BATCH
+        files = pace.files_per_batch or _files_per_batch(storage.file_count(spark, folder), pace)
         reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files)
         # By default Spark would skip files that are a week older than the newest one.
         self.rows = reader.option("maxFileAge", "36500d").parquet(folder)
@@ -121,6 +119,12 @@ def save_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence
     replace_partitions(rows.withColumn("batch", F.lit(batch_id)), path, [*partition_by, "batch"])
 
 
+def _files_per_batch(waiting: int, pace: Pace) -> int:
+    if pace.interval or not waiting:
+        return MAX_FILES_PER_BATCH
+    return min(math.ceil(waiting / DEFAULT_BATCHES), MAX_FILES_PER_BATCH)
+
+
 def _replay_folder(spark: SparkSession, source: str, name: str, folder: str) -> str:
     marker = f"{folder}/_COMPLETE"
     if not storage.exists(spark, marker):
