@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.ordering import range_slices, with_previous
 from gleanery.operators.upsert import merge_loads, split_by_time
 from gleanery.sources.responses import PRODUCT, RECENCY, read_records
-from gleanery.sources.sinks import write_table
+from gleanery.sources.sinks import append_missing
 from gleanery.sources.versions import VersionedTable
 from gleanery.sources.workspace import scratch_path, stage
 
@@ -30,13 +30,14 @@ def product_catalog_upsert(
 
     Run it on each week's responses with the same `output`. The input is committed in `loads`
     periods. Rows remember which sighting they came from, so a late, older one never wins. Items
-    without a code go to `quarantine`.
+    without a code gather in `quarantine`.
     """
     output = output or scratch_path(spark, "product_catalog_upsert")
     service = PRODUCT.only("item_code", *CATALOG_FIELDS)
     items = stage(read_records(spark, source, service, keep_copies=True).drop("search_term"))
     codeless = items.where(F.col("item_code").isNull()).distinct()
-    write_table(codeless.withColumn("reason", F.lit("no_item_code")), f"{output}/quarantine")
+    rejected = codeless.withColumn("reason", F.lit("no_item_code"))
+    append_missing(rejected, f"{output}/quarantine", ["response_id", "pos"])
 
     sightings = (
         items.dropna(subset="item_code")

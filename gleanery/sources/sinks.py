@@ -1,11 +1,11 @@
-"""Writers. Each one replaces what an earlier run wrote, so a job can always be run again."""
+"""Writers. Using one twice leaves the same as using it once, so a job can always be rerun."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gleanery.sources.tables import CSV_DIALECT
+from gleanery.sources.tables import CSV_DIALECT, read_saved
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -22,6 +22,12 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     writer.partitionBy(*partition_by).parquet(path)
 
 
+def append_missing(rows: DataFrame, path: str, keys: Sequence[str]) -> None:
+    """Add to a Parquet table the rows whose keys it does not hold yet."""
+    saved = read_saved(rows.sparkSession, path, rows.schema)
+    rows.join(saved, list(keys), "left_anti").write.mode("append").parquet(path)
+
+
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> int:
     """Write UTF-8 CSV with a header in every file, and return the number of records.
 

@@ -75,8 +75,8 @@ def test_sorted_files_read_in_name_order(spark, data, output, as_if_large):
 
 
 def test_late_and_repeated_loads_leave_the_catalogue_as_it_should_be(spark, tables, output):
-    newer = product_response(2, item("a", None), hours=200)
-    older = product_response(1, item("a", 100), item("b", 5))
+    newer = product_response(2, item("a", None), item(None, 2), hours=200)
+    older = product_response(1, item("a", 100), item("b", 5), item(None, 1))
     for load in (newer, older, older):
         source = tables(api_responses=[load])
         catalog = products.product_catalog_upsert(spark, source, output, loads=1)
@@ -84,6 +84,7 @@ def test_late_and_repeated_loads_leave_the_catalogue_as_it_should_be(spark, tabl
         catalog.select("item_code", "price", "first_seen", "last_seen"),
         [("a", None, at(0), at(200)), ("b", 5, at(0), at(0))],
     )
+    assert_same_rows(spark.read.parquet(f"{output}/quarantine").select("price"), [(1,), (2,)])
 
 
 def test_approximate_quartiles_are_within_a_hundredth_in_rank(spark, tables):
