@@ -18,7 +18,7 @@ from gleanery.sources.tables import local_table
 # This share of the largest feature variance is added to every variance, so that none is zero.
 VARIANCE_SMOOTHING = 1e-9
 # Up to this many classes times features, scoring compiles to one JVM expression.
-MAX_INLINE_TERMS = 48
+MAX_INLINE_TERMS = 12
 
 
 @dataclass(frozen=True)
@@ -84,49 +84,49 @@ class GaussianNB:
 
         Ties go to the smaller label. Both are null where `features` is null.
         """
-        features = F.col("features")
-        if self.scaler:
-            features = self.scaler.scale(features)
+        best = self.classify(F.col("features"))
+        return rows.withColumns({name: best[name] for name in ("predicted", "probability")})
+
+    def classify(self, features: Column) -> Column:
+        """The struct of `predicted` and `probability` for an array of raw features."""
+        scaled = self.scaler.scale(features) if self.scaler else features
         if not self.labels:
             best = F.lit(None).cast("struct<index: int, probability: double>")
-        elif len(self.labels) * len(self.means[0]) <= MAX_INLINE_TERMS:
-            names = [f"_score_{k}" for k in range(len(self.labels))]
-            scores = {name: self.score(k, features) for k, name in enumerate(names)}
-            scored = rows.withColumns(scores)
-            return self._with_class(scored, _best_of([F.col(name) for name in names])).drop(*names)
+        elif np.size(self.means) <= MAX_INLINE_TERMS:
+            best = self._best_inline(scaled)
         else:
-            best = self._best_in_batches(features)
-        return self._with_class(rows, best)
-
-    def label_of(self, features: Column) -> Column:
-        """The likeliest class of raw features as a single expression, for narrow models."""
-        scaled = self.scaler.scale(features) if self.scaler else features
-        scores = [self.score(k, scaled) for k in range(len(self.labels))]
-        scores = F.array(*scores).cast("array<double>")
-        return self._label_at(F.array_position(scores, F.array_max(scores)).cast("int") - 1)
-
-    def score(self, k: int, features: Column) -> Column:
-        """The joint log probability of the `k`-th class and features that are already scaled."""
-        offsets = [features[i] - mean for i, mean in enumerate(self.means[k])]
-        terms = [offset * offset / variance for offset, variance in zip(offsets, self.variances[k])]
-        return float(self._log_weights()[k]) - 0.5 * reduce(add, terms)
+            best = self._best_in_batches(scaled)
+        predicted = F.get(F.lit(self.labels).cast(f"array<{self.label_type}>"), best["index"])
+        return F.struct(predicted.alias("predicted"), best["probability"].alias("probability"))
 
-    def _log_weights(self) -> np.ndarray:
+    def log_weights(self) -> np.ndarray:
+        """Each class's score, which is a joint log probability, at the class's own mean."""
         priors = np.array(self.counts) / sum(self.counts)
         return np.log(priors) - 0.5 * np.log(2 * np.pi * np.array(self.variances)).sum(axis=1)
 
-    def _label_at(self, index: Column) -> Column:
-        return F.get(F.lit(self.labels).cast(f"array<{self.label_type}>"), index)
+    def _best_inline(self, features: Column) -> Column:
+        """Score with one expression that has the model's numbers written into it."""
 
-    def _with_class(self, rows: DataFrame, best: Column) -> DataFrame:
-        return rows.withColumns(
-            {"predicted": self._label_at(best["index"]), "probability": best["probability"]}
-        )
+        def score(weight: float, means: list[float], variances: list[float]) -> Column:
+            offsets = [features[i] - mean for i, mean in enumerate(means)]
+            misfits = [offset * offset / spread for offset, spread in zip(offsets, variances)]
+            return weight - 0.5 * reduce(add, misfits)
+
+        def posterior(scores: Column) -> Column:
+            top = F.array_max(scores)
+            odds = F.transform(scores, lambda s: F.when(s == top, 1.0).otherwise(F.exp(s - top)))
+            return 1 / F.aggregate(odds, F.lit(0.0), lambda total, term: total + term)
+
+        scores = F.array(*map(score, self.log_weights().tolist(), self.means, self.variances))
+        index = F.array_position(scores, F.array_max(scores)).cast("int") - 1
+        # Handing the scores over as a lambda's argument has them computed only once.
+        probability = F.transform(F.array(scores), posterior)[0]
+        return F.struct(index.alias("index"), probability.alias("probability"))
 
     def _best_in_batches(self, features: Column) -> Column:
-        """Score with NumPy, for models too wide for the JVM to compile as one expression."""
+        """Score with NumPy, for models that would make an unwieldy expression."""
         means, variances = np.array(self.means), np.array(self.variances)
-        weights = self._log_weights()
+        weights = self.log_weights()
 
         def best(vectors: pa.Array) -> pa.Array:
             x = np.full((len(vectors), means.shape[1]), np.nan)
@@ -141,10 +141,3 @@ class GaussianNB:
             return pa.StructArray.from_arrays(columns, ["index", "probability"], mask=unknown)
 
         return F.arrow_udf(best, "index int, probability double")(features)
-
-
-def _best_of(scores: Sequence[Column]) -> Column:
-    top = F.greatest(*scores) if len(scores) > 1 else scores[0]
-    index = F.coalesce(*[F.when(score == top, k) for k, score in enumerate(scores)])
-    odds = [F.when(score == top, 1.0).otherwise(F.exp(score - top)) for score in scores]
-    return F.struct(index.alias("index"), (1 / reduce(add, odds)).alias("probability"))

@@ -1,8 +1,10 @@
 """The classes that a two-feature naive Bayes model gives to a dense grid."""
 
+import json
 import math
 from dataclasses import dataclass
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -46,12 +48,11 @@ def grid_runs(spark: SparkSession, model: GaussianNB, first: Axis, second: Axis)
     roots. Just the grid points around those are classified, however fine and long the axis is.
     """
     lines = spark.range(first.count if second.count else 0).toDF("i")
-    near = [F.array(F.lit(0).cast("bigint"))]
-    for crossing in _crossings(model, first.at(F.col("i"))):
-        steps = F.nanvl((crossing - second.start) / second.step, F.lit(0.0))
-        j = F.floor(F.least(F.greatest(steps, F.lit(0.0)), F.lit(float(second.count))))
-        near.append(F.sequence(j - 1, j + 2))
-    candidates = lines.withColumn("j", F.explode(F.array_distinct(F.concat(*near))))
+    crossings = _with_crossings(lines.withColumn("x", first.at(F.col("i"))), model)
+    # A crossing that does not exist counts as the start of the axis, which is needed anyway.
+    steps = F.nanvl((F.col("crossing") - second.start) / second.step, F.lit(0.0))
+    j = F.floor(F.least(F.greatest(steps, F.lit(0.0)), F.lit(float(second.count))))
+    candidates = crossings.select("i", F.explode(F.sequence(j - 1, j + 2)).alias("j"))
     on_grid = candidates.where(F.col("j").between(0, second.count - 1))
 
     along = Window.partitionBy("i").orderBy("j")
@@ -75,20 +76,47 @@ def _classified(indexed: DataFrame, model: GaussianNB, first: Axis, second: Axis
     return predicted.select("i", "j", "x", "y", "predicted")
 
 
-def _crossings(model: GaussianNB, x: Column) -> list[Column]:
-    """Given the first feature, the values of the second where two classes tie or come closest."""
+def _with_crossings(lines: DataFrame, model: GaussianNB) -> DataFrame:
+    """Per `x`, each `crossing` where two classes tie on the second axis or nearly do, and null."""
     scaler = model.scaler or Scaler.identity(2)
-    z = (x - scaler.means[0]) / scaler.deviations[0]
-    crossings = []
-    for one, other in combinations(range(len(model.labels)), 2):
-        # The difference is a * t ** 2 + b * t + c, where t counts from the mean of the one class.
-        centre = model.means[one][1]
-        a = 0.5 / model.variances[other][1] - 0.5 / model.variances[one][1]
-        b = (centre - model.means[other][1]) / model.variances[other][1]
-        at_centre = F.array(z, F.lit(centre))
-        c = model.score(one, at_centre) - model.score(other, at_centre)
-        # This form of the quadratic formula stays accurate when the parabola is nearly a line.
-        q = -(b + math.copysign(1, b) * F.sqrt(F.greatest(b * b - 4 * a * c, F.lit(0.0)))) / 2
-        for t in (F.try_divide(q, F.lit(a)), F.try_divide(c, q)):
-            crossings.append((centre + t) * scaler.deviations[1] + scaler.means[1])
-    return crossings
+    pairs = [_parabola(model, *pair) for pair in combinations(range(len(model.labels)), 2)]
+    fields = ", ".join(f"{name}: double" for name in _Parabola._fields)
+    table = F.from_json(F.lit(json.dumps([p._asdict() for p in pairs])), f"array<struct<{fields}>>")
+
+    z = (F.col("x") - scaler.means[0]) / scaler.deviations[0]
+    one, other = ((z - F.col(f"{k}_mean")) ** 2 / F.col(f"{k}_variance") for k in ("one", "other"))
+    a, b, c = F.col("a"), F.col("b"), F.col("lead") + (other - one) / 2
+    # This form of the quadratic formula stays accurate when the parabola is nearly a line.
+    root = F.sqrt(F.greatest(b * b - 4 * a * c, F.lit(0.0)))
+    q = -(b + F.when(b < 0, -root).otherwise(root)) / 2
+    offset = F.explode(F.array(F.try_divide(q, a), F.try_divide(c, q), F.lit(None)))
+    crossing = (F.col("centre") + F.col("t")) * scaler.deviations[1] + scaler.means[1]
+    offsets = lines.select("*", F.inline_outer(table)).withColumn("t", offset)
+    return offsets.select(*lines.columns, crossing.alias("crossing"))
+
+
+class _Parabola(NamedTuple):
+    """By how much one class outscores another: `a * t ** 2 + b * t + c`.
+
+    `t` is the second feature less `centre`. `c` is `lead` plus a term for the first feature, which
+    follows from the two classes' means and variances of that feature.
+    """
+
+    centre: float
+    a: float
+    b: float
+    lead: float
+    one_mean: float
+    one_variance: float
+    other_mean: float
+    other_variance: float
+
+
+def _parabola(model: GaussianNB, one: int, other: int) -> _Parabola:
+    (one_mean, centre), (other_mean, other_centre) = model.means[one], model.means[other]
+    one_variance, spread = model.variances[one]
+    other_variance, other_spread = model.variances[other]
+    weights, gap = model.log_weights(), centre - other_centre
+    a, b = 0.5 / other_spread - 0.5 / spread, gap / other_spread
+    lead = float(weights[one] - weights[other]) + b * gap / 2
+    return _Parabola(centre, a, b, lead, one_mean, one_variance, other_mean, other_variance)

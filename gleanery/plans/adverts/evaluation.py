@@ -47,7 +47,7 @@ def nb_cross_validation(
                 parts[label].append(part)
         classes = {label: pooled(groups) for label, groups in parts.items()}
         model = GaussianNB.fit(classes, "int", scaled=True)
-        return F.when(F.col("fold") == fold, model.label_of(F.col("features")))
+        return F.when(F.col("fold") == fold, model.classify(F.col("features"))["predicted"])
 
     predicted = F.coalesce(*map(prediction_for, range(folds)))
     return fold_accuracies(folded.withColumn("predicted", predicted))

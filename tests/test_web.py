@@ -160,6 +160,13 @@ def test_page_fields_and_links_equal_those_of_a_plain_tree(spark, data, tables):
     assert_same_rows(web.html_page_links(spark, source), links)
 
 
+def test_only_links_from_the_root_need_an_origin(spark, tables):
+    html = '<nav><a href="/a?x=1&copy=2&amp;y=3"></a><a href="b"></a><a></a></nav>'
+    links = web.html_page_links(spark, tables(pages=[{"page_id": 1, "url": None, "html": html}]))
+    expected = [("/a?x=1&copy=2&y=3", None), ("b", "b"), (None, None)]
+    assert_same_rows(links["href", "absolute_url"], expected)
+
+
 def test_what_is_left_open_ends_with_the_page(spark, tables):
     endings = ["", "<!-- <b>x", "<script>x", "</p", '<a title="a>b', "<div>" * 5000]
     pages = [{"page_id": i, "html": f"<p>kept{ending}"} for i, ending in enumerate(endings)]
