@@ -52,4 +52,4 @@ def chord_m(great_circle_m: float) -> float:
 
 def swap_axes(path: Column) -> Column:
     """Turn an array of latitude-first pairs into longitude-first pairs, or back."""
-    return F.transform(path, lambda point: F.reverse(point))
+    return F.transform(path, F.reverse)

@@ -1,6 +1,8 @@
 """Relative file paths with `/` separators."""
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +15,7 @@ def file_name(path: Column) -> Column:
 
 def has_ending(path: Column, *endings: str) -> Column:
     """Whether the path has one of the endings. Case matters."""
-    first, *others = endings
-    return path.endswith(first) | has_ending(path, *others) if others else path.endswith(first)
+    return reduce(or_, map(path.endswith, endings))
 
 
 def with_extension(path: Column, extension: str) -> Column:

@@ -2,17 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from gleanery.sources import storage
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import local_table
 from gleanery.sources.workspace import scratch_path, stage
 
 BROADCAST_SETTING = "spark.gleanery.lookup.broadcastBytes"
 HOT_KEY_SETTING = "spark.gleanery.lookup.rowsPerKey"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_ROWS_PER_KEY = 250_000
 # Only the hottest keys are salted. Each of the others holds under a ten-thousandth of the rows.
 MAX_SALTED_KEYS = 10_000
@@ -21,7 +21,7 @@ MAX_SALTED_KEYS = 10_000
 class Lookup:
     """A table that is written once and measured, and can then be joined any number of times.
 
-    While its files stay within `spark.gleanery.lookup.broadcastBytes` it is broadcast. Beyond that
+    While its rows stay within `spark.gleanery.lookup.broadcastBytes` it is broadcast. Beyond that
     the other side is staged and counted by key, the join shuffles, and a key with more than
     `spark.gleanery.lookup.rowsPerKey` rows is salted over as many tasks as it needs.
     """
@@ -30,9 +30,12 @@ class Lookup:
         spark = table.sparkSession
         path = path or scratch_path(spark, "lookup")
         self.keys = list(keys)
-        self.table = write_table(table, path)
+        # The rows are measured rather than the files, which may be a thousand times smaller.
+        written = Observation()
+        size = F.sum(_size_in_memory(F.struct("*"), table.schema)).alias("bytes")
+        self.table = write_table(table.observe(written, size), path)
         limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_small = storage.size_in_bytes(spark, path) <= limit
+        self.is_small = (written.get["bytes"] or 0) <= limit
 
     def join(self, rows: DataFrame, row_id: Sequence[str], how: str = "left") -> DataFrame:
         """Join `rows` to the table. `row_id` tells apart the rows of one key, for salting."""
@@ -55,3 +58,16 @@ class Lookup:
         needs = rows.groupBy(*self.keys).agg(F.ceil(F.count("*") / rows_per_key).alias("_salts"))
         hottest = needs.where("_salts > 1").orderBy(F.desc("_salts")).take(MAX_SALTED_KEYS)
         return local_table(spark, hottest, needs.schema) if hottest else None
+
+
+def _size_in_memory(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes in a row: one word, and all that it holds."""
+    word = F.lit(8).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_size_in_memory(value[field.name], field.dataType) for field in kind), word)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, word, lambda n, x: n + _size_in_memory(x, kind.elementType))
+        return F.coalesce(total, word)
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(word + F.octet_length(value), word)
+    return word

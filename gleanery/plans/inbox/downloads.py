@@ -79,18 +79,19 @@ def _csv_files(spark: SparkSession, source: str) -> DataFrame:
 def _split_files(files: DataFrame) -> DataFrame:
     """A row per `record` below the header, or one row with the `reason` why the file is bad."""
     text, records = F.col("text"), F.col("records")
-    header = F.transform(csv_fields(F.get(records, 0)), lambda field: unquote(field))
+    header = F.transform(csv_fields(F.get(records, 0)), unquote)
     reason = (
         F.when(text.isNull(), "not_utf8")
         .when(records.isNull(), "unclosed_quote")
         .when(~header.eqNullSafe(F.lit(list(POINT_COLUMNS))), "wrong_header")
     )
-    body = F.when(F.col("reason").isNull(), F.slice(records, 2, F.array_size(records)))
+    below_header = F.slice(records, 2, F.array_size(records))
+    rows = F.when(F.col("reason").isNull(), below_header).otherwise(F.lit([None]))
     return (
         files.withColumn("text", F.try_validate_utf8(F.col("content").cast("string")))
         .withColumn("records", F.when(quotes_are_closed(text), csv_records(text)))
         .withColumn("reason", reason)
-        .select("file_path", "reason", F.explode(body.otherwise(F.lit([None]))).alias("record"))
+        .select("file_path", "reason", F.explode(rows).alias("record"))
     )
 
 

@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -46,7 +46,8 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
     `.` or `_` are hidden.
     """
     schema = "file_path string, modified_at timestamp_ntz, content binary"
-    root = storage.locate(spark, folder)[1].toString().rstrip("/") + "/"
+    _, location = storage.locate(spark, folder)
+    root = location.toString().rstrip("/") + "/"
     wanted = re.sub(r"[?\[\]{}\\]", r"\\\g<0>", root + (pattern or ""))
     try:
         scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(wanted)
@@ -56,11 +57,11 @@ def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) ->
         raise
     relative = F.substr("path", F.lit(len(root) + 1)).alias("file_path")
     modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    # The scan lists empty files but gives them no row, so they are added from its listing.
-    listed = [(unquote(uri).partition(":")[2].lstrip("/"), None, b"") for uri in scan.inputFiles()]
-    below_root = F.substr("file_path", F.lit(len(root.partition(":")[2].lstrip("/")) + 1))
-    everything = local_table(spark, listed, schema).withColumn("file_path", below_root)
-    empty = everything.join(scan.select(relative), "file_path", "left_anti")
+    # The scan's file index holds empty files too, but they get no row unless it is added here.
+    prefix = location.toUri().getPath().rstrip("/") + "/"
+    names = (unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles())
+    listed = local_table(spark, [(name, None, b"") for name in names], schema)
+    empty = listed.join(scan.select(relative), "file_path", "left_anti")
     return scan.select(relative, modified_at, "content").unionByName(empty)
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gleanery.operators.lookup import Lookup
+from gleanery.operators.lookup import BROADCAST_SETTING, Lookup
 from gleanery.operators.ordering import (
     SLICE,
     range_slices,
@@ -91,6 +91,12 @@ def test_a_small_lookup_leaves_the_rows_where_they_are(spark, skewed):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_a_lookup_is_not_broadcast_just_because_it_compresses_well(spark, skewed, settings):
+    settings({BROADCAST_SETTING: "1000000"})
+    table = spark.range(500).selectExpr("id", "array(struct(repeat('x', 4000) AS text)) AS nested")
+    assert "BroadcastHashJoin" not in physical_plan(Lookup(table, ["id"]).join(skewed, ["key"]))
+
+
 def test_bounds_are_inclusive_and_nulls_fail_them(spark):
     values = [(1, "a"), (2, "a"), (2, "b"), (3, "a"), (None, "a")]
     rows = local_table(spark, values, "n int, k string")
