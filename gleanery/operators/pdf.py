@@ -2,10 +2,12 @@
 
 A PDF is a set of numbered objects that link to each other. With one row per object, finding the
 pages and all that each needs is a walk along those links, and a long document spreads over many
-tasks. Objects are copied as they are. Files that hide them, by encryption or in compressed object
-streams, give no pages.
+tasks. Objects are copied as they are, and encrypted files give no pages.
 """
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +17,10 @@ from gleanery.sources.workspace import stage
 # This charset maps bytes to characters one to one, so lengths are byte counts.
 _BYTES = "ISO-8859-1"
 
-# The PDF syntax that is read: an object, a link to one, and the entries of a page tree node.
-_OBJECT = r"(?s)(?<!\d)\d{1,9}\s+\d{1,5}\s+obj\b.*?(?:\bstream\r?\n.*?endstream\s*)?endobj"
+# The PDF syntax that is read: objects, their streams and links, and the entries of a tree node.
+_ENCRYPTED = r"/Encrypt\s*(?:<<|\d+\s+\d+\s+R)"
+_STREAM = r"\bstream\r?\n"
+_OBJECT = r"(?s)(?<!\d)\d{1,9}\s+\d{1,5}\s+obj\b.*?(?:" + _STREAM + r".*?endstream\s*)?endobj"
 _LINK = r"(?<![\w.])(\d{1,9})\s+\d+\s+R\b"
 _KIDS = r"/Kids\s*\[([^\]]*)\]"
 _COUNT = r"/Count\s+\d+(?:\s+\d+\s+R)?"
@@ -50,21 +54,60 @@ def _objects(files: DataFrame) -> DataFrame:
     """The `text` of each object's last definition, and whether it is the document's root."""
     whole = F.col("whole")
     texts = F.posexplode(F.regexp_extract_all(whole, F.lit(_OBJECT), 0)).alias("pos", "text")
-    return (
+    written = (
         files.withColumn("whole", F.decode("content", _BYTES))
-        .where(whole.contains("%%EOF") & ~whole.rlike(r"/(?:Encrypt|ObjStm)\b"))
+        .where(whole.contains("%%EOF") & ~whole.rlike(_ENCRYPTED))
         .withColumn("root", F.get(_linked_numbers(F.substring_index(whole, "/Root", -1)), 0))
         .select("file_id", "root", texts)
-        .withColumn("number", F.regexp_extract("text", r"\d+", 0).cast("int"))
+    )
+    return (
+        _unpacked(written)
+        .withColumn("number", F.regexp_extract("text", r"\d+", 0).try_cast("int"))
         .groupBy(*_OBJECT_KEY, (F.col("number") == F.col("root")).alias("is_root"))
         .agg(F.max_by("text", "pos").alias("text"))
     )
 
 
+def _unpacked(objects: DataFrame) -> DataFrame:
+    """Replace each compressed object stream by the objects that are packed into it.
+
+    Such a stream starts with pairs of object number and offset, which counts from its `/First`.
+    """
+    text, packed, index = F.col("text"), F.col("packed"), F.col("index")
+    dictionary, data = (F.get(F.split(text, _STREAM, 2), part) for part in (0, 1))
+    compressed = F.when(dictionary.contains("/ObjStm"), F.encode(data, _BYTES))
+    numbers = F.regexp_extract_all(F.left(packed, "first"), F.lit(r"\d+"), 0).try_cast("array<int>")
+
+    def member(i: Column) -> Column:
+        start, end = F.get(index, i), F.coalesce(F.get(index, i + 2), F.length(packed))
+        body = F.substr(packed, F.try_add("first", start) + 1, end - start)
+        return F.format_string("%d 0 obj\n%s\nendobj", F.get(index, i - 1), body)
+
+    members = F.transform(F.sequence(F.lit(1), F.array_size(index) - 1, F.lit(2)), member)
+    texts = F.when(F.array_size(index) > 1, members).otherwise(F.array(text))
+    return (
+        objects.withColumn("packed", F.decode(F.arrow_udf(_inflate, "binary")(compressed), _BYTES))
+        .withColumn("first", F.regexp_extract(dictionary, r"/First\s+(\d+)", 1).try_cast("int"))
+        .withColumn("index", numbers)
+        .withColumn("text", F.explode(texts))
+        .select(*objects.columns)
+    )
+
+
+def _inflate(streams: pa.Array) -> pa.Array:
+    def inflated(data: bytes | None) -> bytes | None:
+        try:
+            return data and zlib.decompress(data)
+        except zlib.error:
+            return None
+
+    return pa.array(map(inflated, streams.to_pylist()), pa.binary())
+
+
 def _with_links(objects: DataFrame) -> DataFrame:
     """Take a tree node's `kids` out of its text, and list the other objects that each `uses`."""
     text, is_root = F.col("text"), F.col("is_root")
-    dictionary = F.split(text, r"\bstream\r?\n", 2)[0]
+    dictionary = F.split(text, _STREAM, 2)[0]
     is_node = dictionary.rlike(r"/Type\s*/Pages\b")
     top_node = F.regexp_extract(text, rf"/Pages\s+{_LINK}", 0)
     kids = F.when(is_root, top_node).when(is_node, F.regexp_extract(text, _KIDS, 1))

@@ -27,7 +27,7 @@ def pdf_page_split(spark: SparkSession, source: str, output: str | None = None)
     """Write every page of every PDF as a file of its own, in a folder named after the document.
 
     The files lie below `pages` and are listed, with size and hash, in `manifest`. PDFs that give no
-    page, because they are empty, broken or of a kind that can't be taken apart, go to `quarantine`.
+    page, because they are empty, broken or encrypted, go to `quarantine`.
     """
     output = output or scratch_path(spark, "pdf_page_split")
     path = F.col("file_path")

@@ -4,6 +4,7 @@ import csv
 import io
 import json
 import re
+import zlib
 from pathlib import Path
 
 import pytest
@@ -158,16 +159,17 @@ def test_splitting_gives_exactly_the_planned_pages(spark, data, output):
 
 
 def test_a_page_takes_along_what_it_uses_and_inherits(spark, tables, output):
+    packed = zlib.compress(b"7 0 6 14 <</Type/Font>><</Font<</F 7 0 R>>>>")
     bodies = [
         (1, b"<</Type/Catalog/Pages 2 0 R>>"),
         (2, b"<</Type /Pages /Kids [3 0 R 4 0 R] /Count 2 /Resources 6 0 R>>"),
         (3, b"<</Type/Pages/Parent 2 0 R/Count 1/Kids[5 0 R 2 0 R]>>"),
         (4, b"<</Type/Page/Parent 2 0 R>>"),
         (5, b"<</Type/Page/Parent 3 0 R/Contents 8 0 R/Annots[<</Dest[4 0 R]>>]>>"),
-        (6, b"<</Font<</F 7 0 R>>>>"),
         (7, b"<</Outdated true>>"),
         (8, b"<</Length 15>>stream\n\xff\x00 endobj 4 0 R\nendstream"),
-        (7, b"<</Type/Font>>"),
+        (9, b"<</Type/ObjStm/N 2/First 9/Filter/FlateDecode>>stream\n%s\nendstream" % packed),
+        (10, b"<</Type/ObjStm/N 1/First 4>>stream\ndamaged\nendstream"),
     ]
     pdf = b"".join(b"%d 0 obj\n%s\nendobj\n" % body for body in bodies)
     pdf = b"%PDF-1.4\n" + pdf + b"trailer<</Root 1 0 R>>\n%%EOF"
@@ -177,6 +179,7 @@ def test_a_page_takes_along_what_it_uses_and_inherits(spark, tables, output):
     pages = files_below(f"{output}/pages")
     first, second = (objects_by_offset_table(pages[f"a/a.pdf_00{n}.pdf"]) for n in (0, 1))
     assert (len(pages), list(first), list(second)) == (2, [1, 2, 3, 5, 6, 7, 8], [1, 2, 4, 6, 7])
-    assert b"/Kids[4 0 R] /Count 1 " in second[2] and b"/Font" in second[7]
-    assert bodies[7][1] in first[8]
+    assert b"/Kids[4 0 R] /Count 1 " in second[2]
+    assert second[7] == b"7 0 obj\n<</Type/Font>>\nendobj\n"
+    assert dict(bodies)[8] in first[8]
     assert spark.read.parquet(f"{output}/quarantine").first().file_path == "cut.pdf"

@@ -130,6 +130,14 @@ def test_the_surface_equals_classifying_every_salary(spark, data):
             assert [row[4:] for row in own if row.age == age] == runs_of(labels, salaries)
 
 
+def test_single_grid_points_are_there_on_request(spark, data):
+    steps = {"age_step": 5, "salary_step": 7000, "age_padding": 0, "salary_padding": 500}
+    points = adverts.decision_surface(spark, data, points=True, **steps)
+    runs = adverts.decision_surface(spark, data, **steps)
+    by_class = ["extent", "age_no", "age", "predicted"]
+    assert_same_rows(points.groupBy(*by_class).count(), runs.groupBy(*by_class).sum("n_points"))
+
+
 @pytest.mark.parametrize(
     "means, variances",
     [

@@ -2,6 +2,8 @@
 
 import random
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from operator import itemgetter
 from pathlib import Path
 
@@ -13,7 +15,14 @@ from gleanery.plans.inbox.sql import DOCUMENT_TEXTS
 from gleanery.sources.versions import VersionedTable
 from gleanery.streaming import records, sql
 from gleanery.streaming.runner import Pace
-from tests.building import listing_html, listing_page, random_chat, stored_rows, write_rows
+from tests.building import (
+    inbox_file,
+    listing_html,
+    listing_page,
+    random_chat,
+    stored_rows,
+    write_rows,
+)
 from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 from tests.trees import scraped_rooms
 
@@ -36,7 +45,9 @@ def deliver(spark, tmp_path):
 
     def add(table, rows):
         folder = tmp_path / "source" / f"{table}.parquet"
-        write_rows(folder / f"{len(list(folder.glob('*')))}.parquet", table, rows)
+        draft = folder / "_draft"
+        write_rows(draft, table, rows)
+        draft.rename(folder / f"{len(list(folder.iterdir()))}.parquet")
         return str(folder.parent)
 
     return add
@@ -77,6 +88,27 @@ def test_a_single_file_is_replayed_in_batches_and_only_once(spark, data, output)
         assert len(list(Path(output, "progress/commits").glob("[0-9]*"))) == 3
 
 
+def test_with_an_interval_a_stream_keeps_watching_until_it_is_stopped(spark, deliver, output):
+    def wait_for_batch(batch_id):
+        deadline = time.monotonic() + 120
+        while not Path(output, f"progress/commits/{batch_id}").exists():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    source = deliver("inbox_files", [inbox_file(1, "first.png")])
+    with ThreadPoolExecutor(1) as pool:
+        pace = Pace(interval="200 milliseconds")
+        running = pool.submit(streaming.ocr_inbox_stream, spark, source, output, pace=pace)
+        try:
+            wait_for_batch(0)
+            deliver("inbox_files", [inbox_file(2, "second.png")])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result().select("file_id"), [(1,), (2,)])
+
+
 def test_scoring_keeps_to_the_saved_model(spark, deliver, output):
     def viewer(viewer_id, age, purchased):
         return {"viewer_id": viewer_id, "age": age, "salary": 1.0, "purchased": purchased}

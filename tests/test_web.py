@@ -3,6 +3,7 @@
 import io
 import random
 from email.message import Message
+from itertools import pairwise
 from urllib.error import HTTPError
 from urllib.request import OpenerDirector, Request
 
@@ -61,8 +62,11 @@ def test_records_are_tabulated_by_the_keys_found(spark, tables, output):
     assert_same_rows(rare, [("{}",), ('{"Id":[]}',), ('{"a.b":1.5}',)])
 
 
-def test_fetch_outcomes_match_their_sql(spark, data):
-    assert_matches_sql(web.http_fetch(spark, data), sql.FETCH_OUTCOMES, data)
+def test_fetch_outcomes_match_their_sql(spark, data, tables):
+    hops = pairwise(map(str, range(35)))
+    chain = [listing_page(0, 5, "", url=u, status=307, redirect_url=v) for u, v in hops]
+    source = tables(listing_pages=stored_rows(data, "listing_pages") + chain)
+    assert_matches_sql(web.http_fetch(spark, source), sql.FETCH_OUTCOMES, source)
 
 
 def test_redirects_are_followed_up_to_the_limit(spark, tables):
