@@ -37,14 +37,19 @@ class Lookup:
         limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = (written.get["bytes"] or 0) <= limit
 
+    @property
+    def side(self) -> DataFrame:
+        """The table as the side of an unsalted join, marked for broadcast only if it is small."""
+        return F.broadcast(self.table) if self.is_small else self.table.hint("merge")
+
     def join(self, rows: DataFrame, row_id: Sequence[str], how: str = "left") -> DataFrame:
         """Join `rows` to the table. `row_id` tells apart the rows of one key, for salting."""
         if self.is_small:
-            return rows.join(F.broadcast(self.table), self.keys, how)
+            return rows.join(self.side, self.keys, how)
         rows = stage(rows)
         hot = self._hot_keys(rows)
         if hot is None:
-            return rows.join(self.table.hint("merge"), self.keys, how)
+            return rows.join(self.side, self.keys, how)
         salts = F.coalesce("_salts", F.lit(1))
         left = rows.join(F.broadcast(hot), self.keys, "left")
         left = left.withColumn("_salt", F.pmod(F.xxhash64(*row_id), salts)).drop("_salts")

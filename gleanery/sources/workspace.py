@@ -17,6 +17,7 @@ from gleanery.sources import storage
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SCOPE = "gleanery.scratchFolder"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -66,6 +67,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, not at some later garbage collection.
+
+    It suits steps that stage their results, whose shuffles are never read again.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage, keeping partitions and row order as they are."""
     spark = rows.sparkSession
