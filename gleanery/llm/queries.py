@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.chat_format import format_conversations, transcript_digests
+from gleanery.llm.language_id import fit_languages, identify_languages
+from gleanery.llm.line_dedup import dedup_lines
 from gleanery.llm.mixing import mix_documents
-from gleanery.llm.packing import pack_pieces
+from gleanery.llm.neighbours import VectorIndex
+from gleanery.llm.packing import assemble_sequences, pack_pieces
+from gleanery.llm.quality_model import fit_quality, score_quality
 from gleanery.llm.quality_rules import apply_quality_rules
+from gleanery.llm.sampling import is_held_out
 from gleanery.llm.simhash import simhash_components
 from gleanery.llm.tokenizing import token_pieces
+from gleanery.llm.toxicity import fit_toxicity, score_toxicity
 from gleanery.operators.partitioning import spread
 from gleanery.sources.tables import table_path
 
@@ -39,6 +45,39 @@ def host_quality_rules(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def weak_label_quality(spark: SparkSession, source: str) -> DataFrame:
+    """Score how clean each document is, with a classifier that heuristics have taught."""
+    docs = read_documents(spark, source)
+    return score_quality(docs, fit_quality(docs), keep=["doc_id"])
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Score each document's toxicity, with a model that never saw the held-out third's labels."""
+    docs = _with_fold(read_documents(spark, source))
+    labels = read_corpus_table(spark, source, "labels").where(~is_held_out("doc_id"))
+    return score_toxicity(docs, fit_toxicity(docs, labels), keep=["doc_id", "held_out"])
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Identify each document's language, with a model that never saw the held-out third."""
+    docs = _with_fold(read_documents(spark, source))
+    model = fit_languages(docs.where(~is_held_out("doc_id")))
+    return identify_languages(docs, model, keep=["doc_id", "held_out"])
+
+
+def nearest_vectors(
+    spark: SparkSession, source: str, k: int = 20, query_every: int = 20
+) -> DataFrame:
+    """Find the `k` nearest of all vectors for each whose id is a multiple of `query_every`."""
+    vectors = read_corpus_table(spark, source, "embeddings")
+    return VectorIndex(vectors).search(vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def without_repeated_lines(spark: SparkSession, source: str) -> DataFrame:
+    """Return each document's text without the lines that an earlier line repeats or resembles."""
+    return dedup_lines(read_documents(spark, source).select("doc_id", "text"))
+
+
 def chat_transcripts(spark: SparkSession, source: str, turns_per_part: int = 1000) -> DataFrame:
     """Render all conversations as training text with a loss mask."""
     return format_conversations(read_corpus_table(spark, source, "conversations"), turns_per_part)
@@ -67,6 +106,14 @@ def packing_manifest(
     return manifest_of(read_documents(spark, source), tokenizer_path)
 
 
+def training_sequences(
+    spark: SparkSession, source: str, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Pack all documents, and return the padded token ids of each training sequence."""
+    pieces = _pieces(read_documents(spark, source), tokenizer_path)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+
+
 def manifest_of(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Pack `docs`. A piece's ids are reduced to their CRC-32 first, so they are never shuffled."""
     pieces = _pieces(docs, tokenizer_path).select(
@@ -78,3 +125,7 @@ def manifest_of(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame
 def _pieces(docs: DataFrame, tokenizer_path: str | None) -> DataFrame:
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return token_pieces(docs, path, END_ID, SEQUENCE_TOKENS)
+
+
+def _with_fold(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("held_out", F.coalesce(is_held_out("doc_id"), F.lit(False)))
