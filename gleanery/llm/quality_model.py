@@ -8,6 +8,7 @@ texts on which the heuristics are silent.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import inf
 from typing import NamedTuple
 from zlib import crc32
 
@@ -30,26 +31,28 @@ MIN_VOTING_WORDS = 20
 
 
 class Heuristic(NamedTuple):
-    """Votes junk from one value of a share outwards and clean from another; between, it abstains."""
+    """The ranges of a share in which it votes junk and clean. Anywhere else it abstains."""
 
-    junk_from: float
-    clean_from: float
+    junk: tuple[float, float]
+    clean: tuple[float, float] = (inf, inf)
 
     def vote(self, shares: np.ndarray) -> np.ndarray:
         """`JUNK`, `CLEAN` or `ABSTAIN` for each share."""
-        progress = (shares - self.junk_from) / (self.clean_from - self.junk_from)
-        return np.select([progress <= 0, progress >= 1], [JUNK, CLEAN], ABSTAIN)
+        inside = [(low <= shares) & (shares <= high) for low, high in self]
+        return np.select(inside, [JUNK, CLEAN], ABSTAIN)
 
 
+# Lacking one narrow defect says little, so the detectors of such defects never vote clean. If they
+# did, they would together outvote the evidence of any other defect.
 HEURISTICS = {
-    "symbols": Heuristic(junk_from=0.25, clean_from=0.02),
-    "letters": Heuristic(junk_from=0.8, clean_from=0.92),
-    "capitals": Heuristic(junk_from=0.5, clean_from=0.1),
-    "plain_words": Heuristic(junk_from=0.55, clean_from=0.7),
-    "full_stops": Heuristic(junk_from=0.02, clean_from=0.05),
-    "repeated_phrases": Heuristic(junk_from=0.5, clean_from=0.15),
-    "stutter": Heuristic(junk_from=0.2, clean_from=0.05),
-    "commonest_word": Heuristic(junk_from=0.25, clean_from=0.1),
+    "symbols": Heuristic(junk=(0.25, inf)),
+    "letters": Heuristic(junk=(0, 0.8)),
+    "capitals": Heuristic(junk=(0.5, 1)),
+    "plain_words": Heuristic(junk=(0, 0.55)),
+    "stutter": Heuristic(junk=(0.2, 1)),
+    "full_stops": Heuristic(junk=(0, 0.02), clean=(0.05, 1)),
+    "repeated_phrases": Heuristic(junk=(0.5, 1), clean=(0, 0.15)),
+    "commonest_word": Heuristic(junk=(0.25, 1), clean=(0, 0.1)),
 }
 
 
