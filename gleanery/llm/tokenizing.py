@@ -1,7 +1,7 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import re
 from collections.abc import Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +13,13 @@ from gleanery.llm.words import Words, chunk_bounds, readable
 
 PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 ID_TYPE = np.dtype("<u4")
+ID_LIST = pa.large_list(pa.uint32())
 CHUNK_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 2_000_000
-WORDS_AT_ONCE = 1000
-# Encodes differently word by word if a tokenizer keeps white space or merges across it.
-PROBE = " It's  one of the\ttests:\r\n\n12 3 , é ́ ΟΔΟΣ 東京\x0b-\x0c- of the end "
+# Latin and Cyrillic letters that no Unicode normal form combines with their neighbours.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿА-я"
+PLAIN_WORD = f"^(?P<stem>[{LETTERS}]+)(?P<ending>[!#$%&)*,.:;?]*)$"
+# Encodes differently word by word if a tokenizer keeps white space, or merges across a word's end.
+PROBE = " It's  one of the\ttests:\r\n\n12 3, etc. (yes!?) é \u0301 ΟΔΟΣ 東京\x0b-\x0c- The end.**"
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
@@ -30,10 +32,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     A null or empty text is `end_id` alone. Every row is a document, also if it repeats another or
     its id is null. Other columns are ignored, and no rows in give no rows out.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    # A worker process keeps a broadcast between tasks, and so loads the tokenizer only once.
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = Encoder(shared.value)
         for batch in batches:
             for start, end in chunk_bounds(batch["text"], CHUNK_BYTES):
                 ids, sizes = encoder.encode(batch["text"][start:end])
@@ -45,45 +51,52 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
 
 
 class Encoder:
-    """A tokenizer that encodes each distinct word only once, if white space ends all its tokens."""
+    """Encodes chunks of texts, several times faster if the tokenizer works word by word.
 
-    def __init__(self, definition: str):
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        whole, apart = self._encode_each([PROBE]), self._encode_each(PROBE.split())
-        self.by_word = whole.flatten().equals(apart.flatten())
-        self._forget()
+    Each distinct word of a chunk is then encoded once. Most of a tokenizer's time goes into
+    normalising and splitting, so plain letters, which need neither beyond a fixed respelling, go
+    straight to its model. The shortcut is taken only if it encodes `PROBE` as the tokenizer does.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        letters = re.findall(f"[{LETTERS}]", "".join(map(chr, range(ord(LETTERS[-1]) + 1))))
+        self.respelling = {ord(letter): self._as_model_sees(letter) for letter in letters}
+        probe = f"{PROBE} {''.join(letters)}"
+        self.by_word = np.array_equal(self._by_word(pa.array([probe]))[0], self._ids(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many belong to each text."""
-        if not self.by_word:
-            ids = self._encode_each(texts.to_pylist())
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+        if self.by_word:
+            return self._by_word(texts)
+        ids = pa.array(map(self._ids, texts.to_pylist()), ID_LIST)
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words(texts)
-        ids = self._recall(words.distinct.cast(pa.large_string()))
-        return ids.take(words.codes).flatten().to_numpy(), words.total(ids.value_lengths())
-
-    def _recall(self, words: pa.Array) -> pa.LargeListArray:
-        if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(words, self.known).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self.known) + np.arange(len(new))
+        stem, ending = pc.extract_regex(words.distinct, PLAIN_WORD).flatten()
+        stems = stem.fill_null("").dictionary_encode()
+        rests = pc.coalesce(ending, words.distinct).dictionary_encode()
+        tokenize, respelling = self.tokenizer.model.tokenize, self.respelling
         encoded = [
-            self._encode_each(new[start : start + WORDS_AT_ONCE].to_pylist())
-            for start in range(0, len(new), WORDS_AT_ONCE)
+            [token.id for token in tokenize(plain.translate(respelling))]
+            for plain in stems.dictionary.to_numpy(zero_copy_only=False)
         ]
-        self.known = pa.concat_arrays([self.known, new])
-        self.known_ids = pa.concat_arrays([self.known_ids, *encoded])
-        return self.known_ids.take(places)
-
-    def _forget(self) -> None:
-        self.known, self.known_ids = pa.array([], pa.large_string()), self._encode_each([])
-
-    def _encode_each(self, texts: list[str]) -> pa.LargeListArray:
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return pa.array([encoding.ids for encoding in encodings], pa.large_list(pa.uint32()))
+        parts = pa.array([*encoded, *map(self._ids, rests.dictionary.to_pylist())], ID_LIST)
+        pairs = np.column_stack([stems.indices, rests.indices.to_numpy() + len(encoded)])
+        lengths = parts.value_lengths().to_numpy()[pairs].sum(axis=1)
+        by_code = pa.LargeListArray.from_arrays(
+            np.append(0, np.cumsum(lengths)), parts.take(pairs.reshape(-1)).flatten()
+        )
+        return by_code.take(words.codes).flatten().to_numpy(), words.total(lengths)
+
+    def _as_model_sees(self, text: str) -> str:
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_length: int) -> pa.RecordBatch:
