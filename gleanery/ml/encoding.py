@@ -3,11 +3,15 @@
 MLlib's indexer gathers all categories in one place. Here they stay a table, of any size.
 """
 
+from collections.abc import Sequence
+
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ordering import with_position
+from gleanery.sources.tables import local_table
 
 
 def category_codes(rows: DataFrame, column: str, path: str | None = None) -> Lookup:
@@ -26,5 +30,13 @@ def one_hot(code: Column, size: int) -> Column:
     return F.coalesce(flagged, _zeros(F.lit(size)))
 
 
+def with_sparse_flags(rows: DataFrame, numbers: Sequence[str], code: str, size: int) -> DataFrame:
+    """Make `features` a vector of the `numbers` and `size` flags, which stores only the set one."""
+    highest = local_table(rows.sparkSession, [(size - 1,)], f"{code} int")
+    encoder = OneHotEncoder(inputCol=code, outputCol="_flags", dropLast=False).fit(highest)
+    assembler = VectorAssembler(inputCols=[*numbers, "_flags"], outputCol="features")
+    return assembler.transform(encoder.transform(rows.drop("features"))).drop("_flags")
+
+
 def _zeros(count: Column) -> Column:
     return F.array_repeat(F.lit(0), count)

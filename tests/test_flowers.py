@@ -130,15 +130,25 @@ def test_unlabelled_flowers_are_scored_with_the_saved_forest(spark, tables, outp
     assert_same_rows(untrained, [(i, None, None) for i in (100, 101, 102)])
 
 
-def test_condensed_examples_bound_the_model_and_still_learn(spark):
-    rows = spark.range(30_000).selectExpr("id", "array(rand(1), rand(2) * 1000) AS features")
-    rows = rows.selectExpr("*", "features[0] + features[1] / 1000 AS total")
-    examples = rows.selectExpr("*", "string((total > 1) <> (id % 10 = 0)) AS noisy")
-    training, test = examples.where("id >= 2000"), examples.where("id < 2000")
-    settings = ForestSettings(trees=8, max_examples=600)
-
-    classifier = Forest.classifier(training, "noisy", settings)
-    assert all(tree.numNodes < 2 * 600 for grove in classifier.groves for tree in grove.trees)
-    assert classifier.predict(test).where("predicted = string(total > 1)").count() >= 0.95 * 2000
-    estimated = Forest.regressor(training, "total", settings).predict(test)
-    assert estimated.selectExpr("avg(abs(predicted - total))").first()[0] < 0.05
+@pytest.mark.parametrize("count, bound", [(40_000, None), (40_001, 250_000), (40_001, 5000)])
+def test_class_shares_and_a_rare_class_survive_at_any_size(spark, tables, count, bound):
+    known = [sample(i, 9.0, "c") for i in range(50)]
+    known += [sample(i, 1.0, "aaabb"[i % 5]) for i in range(50, count)]
+    source = tables(flower_samples=[*known, sample(-1, 1.0, None), sample(-2, 9.0, None)])
+    scores = flowers.forest_score_unlabelled(spark, source, trees=4, max_training_rows=bound)
+    assert sorted(scores.collect()) == [(-2, "c", 1.0), (-1, "a", pytest.approx(0.6, abs=0.02))]
+
+
+def test_a_narrow_band_of_one_class_is_told_apart(spark):
+    rows = spark.range(3200).selectExpr(
+        "id", "array(double(id)) AS features", "if(id BETWEEN 1530 AND 1559, 'in', 'out') AS band"
+    )
+    forest = Forest.classifier(rows, "band", ForestSettings(trees=4))
+    found = forest.predict(rows.where("id IN (1510, 1545, 1580)"))
+    assert_same_rows(found["id", "predicted"], [(1510, "out"), (1545, "in"), (1580, "out")])
+
+
+def test_a_regressor_learns_from_every_row_whatever_the_bound(spark):
+    rows = spark.range(45_000).selectExpr("id", "id < 20 AS y", "array(double(y)) AS features")
+    forest = Forest.regressor(rows, "y", ForestSettings(trees=4, max_training_rows=10))
+    assert forest.predict(rows.where("id = 0")).first().predicted == 1.0
