@@ -42,6 +42,9 @@ NUMBER = JsonType("variant", _number)
 # Null if the key is absent; otherwise a struct whose `value` is the string or null.
 SENT_STRING = JsonType("variant", _sent_string)
 
+# Spark refuses a JSON string of more characters, so a longer text may fail to parse though valid.
+MAX_SAFE_CHARS = 20_000_000
+
 INTEGER_CODE = "BIG"
 _NUMBER_CODES = (INTEGER_CODE, "DEC", "DOU")
 _TYPE_NAMES = dict.fromkeys(_NUMBER_CODES, "number") | {

@@ -1,7 +1,7 @@
 """Finding out which columns a service's records have, and tabulating them by those columns."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -18,33 +18,36 @@ from pyspark.sql.types import (
 )
 
 from gleanery.functions.json import INTEGER_CODE, raw_at, type_code, type_name
-from gleanery.operators.ranking import top_per_key
 from gleanery.session import side_by_side
 from gleanery.sources.responses import SERVICES, Service, with_document
 from gleanery.sources.sinks import write_table
-from gleanery.sources.tables import read_table
+from gleanery.sources.tables import local_table, read_table
 from gleanery.sources.workspace import scratch_path, stage
 
 VALUE_TYPES = ("array", "boolean", "number", "object", "string")
+# The columns that say where a record came from.
+ORIGIN = {"_response_id": "response_id", "_pos": "pos"}
 
 
-def json_record_columns(
-    spark: SparkSession, source: str, output: str | None = None, *, max_columns: int = 1000
-) -> DataFrame:
+def json_record_columns(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Profile every key of each service's records: how often it is set, null or absent, and how.
 
-    Also writes `records/<service>`, with one column per key. Should a service use more than
-    `max_columns` keys, the rarer ones are kept together in the JSON column `_other`.
+    Also writes `records/<service>`, with one column for every key, however rare. A column's name
+    is its key made a plain word that differs from the others in more than case; the table `columns`
+    says which key each column holds.
     """
     output = output or scratch_path(spark, "json_record_columns")
     objects = record_objects(read_table(spark, source, "api_responses"))
     records = write_table(objects, scratch_path(spark, "records"), partition_by=["service"])
     profile = stage(profile_keys(records))
-    common = top_per_key(profile, ["service"], ["n_absent", "field"], max_columns).collect()
+    found = sorted(profile.collect(), key=lambda key: (key.n_absent, key.field))
+    columns = {name: name_columns([k for k in found if k.service == name]) for name in SERVICES}
+    mapping = [(k.service, k.field, name) for own in columns.values() for name, k in own.items()]
+    schema = "service string, field string, column string"
+    write_table(local_table(spark, mapping, schema), f"{output}/columns")
 
     def write_service(name: str) -> None:
-        keys = sorted((key for key in common if key.service == name), key=lambda key: key.position)
-        table = tabulate(records.where(F.col("service") == name), keys, max_columns)
+        table = tabulate(records.where(F.col("service") == name), columns[name])
         write_table(table, f"{output}/records/{name}")
 
     side_by_side(spark, *[partial(write_service, name) for name in SERVICES])
@@ -95,25 +98,26 @@ def profile_keys(records: DataFrame) -> DataFrame:
     )
 
 
-def tabulate(records: DataFrame, keys: Sequence[Row], max_columns: int) -> DataFrame:
-    """A typed column per profiled key. Nested values and values of mixed types become JSON text."""
-    columns = {"_response_id": F.col("response_id"), "_pos": F.col("pos")}
-    if len(keys) == max_columns:
-        entries, names = F.col("record").cast("map<string, variant>"), [key.field for key in keys]
-        columns["_other"] = F.to_json(F.map_filter(entries, lambda name, _: ~name.isin(names)))
-    types = [_column_type(key) for key in keys]
-    by_key = StructType([StructField(key.field, kind) for key, kind in zip(keys, types)])
-    by_index = StructType([StructField(str(i), kind) for i, kind in enumerate(types)])
-    for i, (key, kind) in enumerate(zip(keys, types)):
-        # Column names are plain words, and may not differ in case alone.
+def name_columns(keys: Sequence[Row]) -> dict[str, Row]:
+    """Profiled keys by the name of their column. Of clashing names, later ones get a number."""
+    named, taken = {}, set(ORIGIN)
+    for number, key in enumerate(keys):
         name = re.sub(r"\W", "_", key.field) or "_"
-        while name.lower() in map(str.lower, columns):
-            name += "_"
-        value = F.col("values")[str(i)]
-        is_typed = kind != VariantType()
-        columns[name] = value if is_typed else F.nullif(F.to_json(value), F.lit("null"))
-    typed = records.withColumn("values", F.col("record").cast(by_key).cast(by_index))
-    return typed.select(*[column.alias(name) for name, column in columns.items()])
+        while name.lower() in taken:
+            name += f"_{number}"
+        named[name] = key
+        taken.add(name.lower())
+    return named
+
+
+def tabulate(records: DataFrame, columns: Mapping[str, Row]) -> DataFrame:
+    """A typed column per profiled key. Nested values and values of mixed types become JSON text."""
+    by_key = StructType([StructField(key.field, _column_type(key)) for key in columns.values()])
+    by_name = StructType([StructField(name, key.dataType) for name, key in zip(columns, by_key)])
+    origin = [F.col(source).alias(name) for name, source in ORIGIN.items()]
+    typed = records.select(*origin, F.inline(F.array(F.col("record").cast(by_key).cast(by_name))))
+    untyped = [field.name for field in by_name if field.dataType == VariantType()]
+    return typed.withColumns({name: F.nullif(F.to_json(name), F.lit("null")) for name in untyped})
 
 
 def _column_type(key: Row) -> DataType:

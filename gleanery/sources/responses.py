@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.json import (
     INTEGER,
+    MAX_SAFE_CHARS,
     NUMBER,
     SENT_STRING,
     STRING,
@@ -114,7 +115,8 @@ SERVICES: Mapping[str, Service] = {
 def with_document(responses: DataFrame) -> DataFrame:
     """Add the parsed body as `document`, or else a `reason` and the `rejected_body`.
 
-    A response is usable if its status is 200 and its whole body is valid JSON.
+    A response is usable if its status is 200 and its whole body is valid JSON. A body that can't
+    be parsed is `too_large` if its size may be the cause, and otherwise `bad_json`.
     """
     status, body = F.col("status"), F.col("body")
     document = F.when(status == 200, parse_document(body))
@@ -122,6 +124,7 @@ def with_document(responses: DataFrame) -> DataFrame:
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")
+        .when(F.col("document").isNull() & (F.length(body) > MAX_SAFE_CHARS), "too_large")
         .when(F.col("document").isNull(), "bad_json")
     )
     rejected_body = F.when(F.col("document").isNull(), body)
