@@ -3,10 +3,11 @@
 An *epoch* is a stretch of a conversation between two clears of its history.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.chat import GREETING, chosen_model, chosen_temperature, known_role, message
+from gleanery.operators.lookup import Lookup
 from gleanery.operators.ordering import SLICE, with_running_totals
 from gleanery.operators.partitioning import task_count
 from gleanery.sources.tables import read_table
@@ -37,24 +38,33 @@ def read_epochs(spark: SparkSession, source: str, *columns: str) -> DataFrame:
 def with_context(events: DataFrame, wanted: Column, *columns: str) -> DataFrame:
     """For each `wanted` message, its epoch's `messages` from the greeting up to that one.
 
-    The result grows with the square of an epoch's length. So the history up to each slice is built
-    only once, and the slices are dealt out over the cluster before they are cut into contexts.
+    The result grows with the square of an epoch's length, so no task handles a long epoch alone.
+    Its slices are gathered apart and sent to the later slices that hold a wanted message. Each of
+    those assembles its history once, in a task of its own, and cuts it into contexts.
     """
     epoch = ["conv_id", "epoch"]
     said = message(known_role(F.col("role")), F.col("text")).alias("message")
     event = F.struct("turn", wanted.alias("wanted"), said, *columns)
-    slices = (
+    slices = stage(
         events.where(F.col("text").isNotNull())
-        .repartition(*epoch)
         .groupBy(*epoch, SLICE)
         .agg(F.sort_array(F.collect_list(event)).alias("events"))
+        .withColumn("target", F.when(F.array_contains("events.wanted", True), F.col(SLICE)))
     )
-    so_far = Window.partitionBy(*epoch).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, 0)
-    spoken = F.flatten(F.collect_list("events.message").over(so_far))
-    histories = slices.withColumn("history", F.concat(F.array(message("system", GREETING)), spoken))
+    spans = slices.groupBy(*epoch).agg(
+        F.collect_list("target").alias("targets"), F.count("*").alias("n_slices")
+    )
+    targets = F.filter(F.coalesce("targets", F.array("target")), lambda to: to >= F.col(SLICE))
+    passages = F.sort_array(F.collect_list(F.struct(SLICE, "events")))["events"]
+    history = F.concat(F.array(message("system", GREETING)), F.flatten("passages")["message"])
     return (
-        histories.where(F.array_contains("events.wanted", True))
-        .repartition(task_count(events.sparkSession), *epoch, SLICE)
+        Lookup(spans.where("n_slices > 1"), epoch)
+        .join(slices, [SLICE])
+        .select(*epoch, SLICE, "events", F.explode(targets).alias("target"))
+        .repartition(task_count(events.sparkSession), *epoch, "target")
+        .groupBy(*epoch, "target")
+        .agg(passages.alias("passages"))
+        .withColumns({"history": history, "events": F.element_at("passages", -1)})
         .withColumn("before", F.array_size("history") - F.array_size("events"))
         .select(*epoch, "history", "before", F.posexplode("events").alias("pos", "event"))
         .where("event.wanted")

@@ -40,3 +40,12 @@ def test_transcripts_match_their_sql(spark, data, tables):
     rows = [{"conv_id": 1, "turn": turn, "role": role, "text": text} for turn, role, text in lines]
     for folder in (data, tables(conversations=rows)):
         assert_matches_sql(chat.conversation_history(spark, folder), sql.TRANSCRIPTS, folder)
+
+
+def test_a_long_epoch_is_assembled_whole_in_several_tasks(spark, tables):
+    roles = ["user" if turn % 300 == 299 else "assistant" for turn in range(3000)]
+    events = [chat_event(1, turn, role, str(turn)) for turn, role in enumerate(roles)]
+    contexts = chat.turn_context(spark, tables(chat_events=events))
+    rows = contexts.selectExpr("turn", "messages.content", "spark_partition_id() AS task").collect()
+    assert len(rows) == 10 and len({row.task for row in rows}) > 2
+    assert all(row.content[1:] == [str(turn) for turn in range(row.turn + 1)] for row in rows)
