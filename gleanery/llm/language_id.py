@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.linear import MAX_WEIGHTS, Ftrl, fit_linear, logits, softmax
+from gleanery.llm.linear import Ftrl, fit_linear, logits, softmax
 from gleanery.llm.rows import CARRIED, carried, unpacked
-from gleanery.llm.sampling import bounded_sample
+from gleanery.llm.sampling import bounded_sample, per_class
 from gleanery.llm.words import as_struct, map_texts, readable
-from gleanery.operators.lookup import Lookup
+from gleanery.ml.moments import collect_model_rows
 
 UNDETERMINED = "und"
 CHARS_AT_ONCE = 2**20
@@ -86,18 +86,16 @@ def fit_languages(
     usable = examples.select("text", "lang").where(F.isnotnull("lang") & _has_letter("text"))
     n_features = 2**grams.hash_bits
     sample = bounded_sample(usable, max_rows_per_language, seed, by="lang")
-    firsts = Lookup(sample.groupBy("lang").agg(F.min("draw").alias("first_draw")), ["lang"])
-    if firsts.table.count() * n_features > MAX_WEIGHTS:
-        raise ValueError("too many languages for this number of hash bits")
-    languages = sorted(row.lang for row in firsts.table.collect())
+    languages = sorted(row.lang for row in collect_model_rows(sample.select("lang").distinct()))
     grams = CharGrams(grams.longest, grams.hash_bits, inverse_frequencies(usable, grams))
     if not languages:
         return LanguageModel([], grams, np.zeros((n_features, 1), np.float32), 1.0)
 
     target = F.array(*[(F.col("lang") == language).cast("double") for language in languages])
-    sample = firsts.join(sample, ["draw"]).withColumn("target", target)
+    sample = sample.withColumn("target", target)
     # A language's first example always trains, so that even the rarest one is learned.
-    aside = F.col("draw") > F.greatest("first_draw", F.lit(1 - CALIBRATION_SHARE))
+    first_draw = per_class(sample, "lang", F.min("draw"))
+    aside = F.col("draw") > F.greatest(first_draw, F.lit(1 - CALIBRATION_SHARE))
     weights = fit_linear(sample.where(~aside), grams, n_features, len(languages), ftrl)
     temperature = _calibrate(sample.where(aside), grams, weights)
     return LanguageModel(languages, grams, weights, temperature)

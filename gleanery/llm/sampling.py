@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.rows import uniform
-from gleanery.operators.lookup import Lookup
-from gleanery.operators.ranking import top_per_key
+from gleanery.ml.moments import collect_model_rows
 from gleanery.sources.workspace import stage
 
 # The first cut keeps this many times the rows wanted, so that the exact cut rarely falls short.
@@ -25,12 +24,18 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int, by: str | None = None
     of rows that the row's class has in all. Equal rows count once, so a large group of copies
     can't fill the sample. Only the counts and about `limit` rows per class are shuffled.
     """
-    stratum = F.col(by) if by else F.lit(0)
-    drawn = rows.withColumns({"stratum": stratum, "pick": uniform(seed, *rows.columns)})
-    sizes = Lookup(drawn.groupBy("stratum").agg(F.count("*").alias("population")), ["stratum"])
-    likely = sizes.join(drawn, ["pick"], "inner")
-    likely = stage(likely.where(F.col("pick") * F.col("population") < OVERDRAW * limit).distinct())
-    first = top_per_key(likely.select("stratum", "pick"), ["stratum"], ["pick"], limit)
-    cuts = Lookup(first.groupBy("stratum").agg(F.max("pick").alias("cut")), ["stratum"])
-    chosen = cuts.join(likely, ["pick"], "inner").where("pick <= cut")
+    population = per_class(rows, by, F.count("*"))
+    drawn = rows.withColumns({"pick": uniform(seed, *rows.columns), "population": population})
+    likely = stage(drawn.where(F.col("pick") * F.col("population") < OVERDRAW * limit).distinct())
+    last_pick = F.array_max(F.slice(F.sort_array(F.collect_list("pick")), 1, limit))
+    chosen = likely.where(F.col("pick") <= per_class(likely, by, last_pick))
     return chosen.select(*rows.columns, uniform(seed, "pick").alias("draw"), "population")
+
+
+def per_class(rows: DataFrame, by: str | None, aggregate: Column) -> Column:
+    """A row's class's `aggregate`, as a constant. Too many classes to collect are an error."""
+    if by is None:
+        return F.lit(rows.agg(aggregate).first()[0]).cast("double")
+    found = collect_model_rows(rows.groupBy(F.col(by).cast("string")).agg(aggregate).dropna())
+    by_name = F.create_map(*[F.lit(value) for row in found for value in row])
+    return F.try_element_at(by_name.cast("map<string, double>"), F.col(by).cast("string"))
