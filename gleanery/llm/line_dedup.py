@@ -85,13 +85,18 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
     return members.join(stage(pivots), "bucket")
 
 
+def _by_document(places: DataFrame) -> DataFrame:
+    """The line `numbers` per `document`. They lie scattered, so a map side has nothing to merge."""
+    gathered = places.select(*PLACE).repartition(*DOCUMENT).groupBy(*DOCUMENT)
+    numbers = gathered.agg(F.collect_list("line_no").alias("numbers"))
+    return numbers.select(F.struct(*DOCUMENT).alias("document"), "numbers")
+
+
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Read the wanted lines from their documents, which spares storing all lines a second time."""
-    wanted = places.groupBy(F.struct(*DOCUMENT).alias("document")).agg(
-        F.collect_list("line_no").alias("wanted")
-    )
-    found = docs.select(document_key(), "text").join(Lookup(wanted, ["document"]).side, "document")
-    lines = found.select(F.explode(_lines_at(F.col("text"), F.col("wanted"))).alias("line"))
+    wanted = Lookup(_by_document(places), ["document"])
+    found = docs.select(document_key(), "text").join(wanted.side, "document")
+    lines = found.select(F.explode(_lines_at(F.col("text"), F.col("numbers"))).alias("line"))
     return lines.select(F.xxhash64("line").alias("line_id"), "line").distinct()
 
 
@@ -104,7 +109,12 @@ def _lines_at(text: Column, numbers: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    both = pairs.distinct().join(texts.toDF("a", "left"), "a").join(texts.toDF("b", "right"), "b")
+    """The pairs that reach the threshold. A line `b` is shingled once for all its partners."""
+    pairs = stage(pairs.distinct())
+    partners = texts.toDF("b", "right").join(pairs, "b", "semi")
+    partners = partners.withColumn("right", minhash.shingles("right"))
+    both = pairs.join(texts.toDF("a", "left"), "a").join(partners.hint("merge"), "b")
+    both = both.withColumn("left", minhash.shingles("left"))
     scored = stage(minhash.with_similarity(both, "left", "right"))
     return scored.where(F.col("similarity") >= minhash.threshold).select("a", "b")
 
@@ -127,8 +137,9 @@ def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
 def _possible_pairs(
     unsettled: DataFrame, texts: DataFrame, minhash: MinHash, tile_lines: int
 ) -> DataFrame:
-    """Pairs from different components of a bucket that may still be similar enough."""
-    bitmaps = minhash.bitmaps(texts.join(unsettled, "line_id", "semi"))
+    """Pairs from different components of a bucket that may still be similar enough, each once."""
+    homes = unsettled.groupBy("line_id").agg(F.collect_list("bucket").alias("buckets"))
+    bitmaps = minhash.bitmaps(texts.join(homes, "line_id", "semi")).join(homes, "line_id")
     lines = stage(unsettled.join(bitmaps, "line_id"))
 
     def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -141,20 +152,18 @@ def _possible_pairs(
     return (
         outside.join(anywhere, ["bucket", "n_outside_tile", "size_tile"])
         .where(F.expr("y.root = y.main OR x.root < y.root") & minhash.may_match("x", "y"))
+        .where("x.bucket = array_min(array_intersect(x.buckets, y.buckets))")
         .selectExpr("x.line_id AS a", "y.line_id AS b")
     )
 
 
 def _rewritten(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
-    kept = kept_lines.groupBy(F.struct(*DOCUMENT).alias("document")).agg(
-        F.collect_list("line_no").alias("kept")
-    )
     text = F.col(CARRIED)["text"]
     blank = F.transform("lines", lambda line, number: F.when(~_has_word(line), number))
-    numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(blank))
+    numbers = F.concat(F.coalesce("numbers", F.array()), F.array_compact(blank))
     split = (
         distinct_documents(docs)
-        .join(kept, "document", "left")
+        .join(_by_document(kept_lines), "document", "left")
         .withColumn("lines", F.split(text, "\n"))
         .withColumn("kept", F.sort_array(numbers))
     )

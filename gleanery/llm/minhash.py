@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # In UTF-32 a shingle is found in constant time, however long its line.
 CHAR_BYTES = 4
 # Shingles are reduced this many at a time before they reach the aggregation, the costliest step.
-SHINGLES_PER_ROW = 8
+SHINGLES_PER_ROW = 16
 BITMAP = [f"bits_{word}" for word in range(16)]
 
 
@@ -65,9 +65,8 @@ class MinHash:
         return F.array_distinct(F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0])
 
     def with_similarity(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
-        """Replace two columns of lines by the exact Jaccard `similarity` of their shingles."""
-        sets = pairs.withColumns({name: self.shingles(name) for name in (left, right)})
-        counted = sets.withColumn("common", F.size(F.array_intersect(left, right)))
+        """Replace two columns of `shingles` by their exact Jaccard `similarity`."""
+        counted = pairs.withColumn("common", F.size(F.array_intersect(left, right)))
         union = F.size(left) + F.size(right) - F.col("common")
         return counted.withColumn("similarity", F.col("common") / union).drop(left, right, "common")
 

@@ -31,9 +31,9 @@ def unpacked(rows: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """What tells documents apart even if ids repeat or are null. It sorts by id, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")
-    ).alias("document")
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # With the very type that a stored key has, a join needs no cast and keeps the partitioning.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>").alias("document")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
