@@ -1,23 +1,21 @@
 """Merging loads into a saved table that has one current row per key."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.versions import MergedTable
 
 
-def merge_loads(
-    table: VersionedTable, loads: Iterable[DataFrame], merge: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Commit one new version per load, and return the last one.
+def merge_loads(table: MergedTable, loads: Iterable[DataFrame]) -> DataFrame:
+    """Commit each load as one version, at the cost of the load alone, and return the table.
 
-    `merge` reduces saved and new rows, which have the same columns, to one row per key. Built from
-    minima and maxima, it gives the same table however loads are cut, ordered or repeated.
+    If the table's merge is built from minima and maxima, the result is the same however the loads
+    are cut, ordered or repeated.
     """
     for load in loads:
-        table.write(merge(table.read().unionByName(load)))
+        table.append(table.merge(load))
     return table.read()
 
 

@@ -12,7 +12,7 @@ from gleanery.sources import storage
 from gleanery.sources.responses import CRM, RECENCY, read_records, usable_responses, with_document
 from gleanery.sources.sinks import write_csv
 from gleanery.sources.tables import read_table
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.versions import MergedTable
 from gleanery.sources.workspace import scratch_path, stage
 
 # The export's columns, in order, with their headings.
@@ -97,6 +97,6 @@ def crm_account_upsert(
         *[F.when(F.col(name).isNotNull(), sent).alias(f"{name}_sent") for name in ACCOUNT_FIELDS],
         F.col("fetched_at").alias("last_seen"),
     )
-    table = VersionedTable(spark, f"{output}/accounts", changes.schema)
-    accounts = merge_loads(table, split_by_time(changes, "last_seen", loads), merge_accounts)
+    table = MergedTable(spark, f"{output}/accounts", changes.schema, "account_id", merge_accounts)
+    accounts = merge_loads(table, split_by_time(changes, "last_seen", loads))
     return accounts.select("account_id", *ACCOUNT_FIELDS, "last_seen")

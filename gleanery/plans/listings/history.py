@@ -1,6 +1,6 @@
 """Scraping runs over time, beside the sheet in which people mark and annotate rooms."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.functions.display import yen
@@ -17,9 +17,9 @@ from gleanery.plans.listings.scraping import (
 )
 from gleanery.session import side_by_side
 from gleanery.sources import storage
-from gleanery.sources.sinks import replace_partitions
+from gleanery.sources.sinks import replace_partitions, write_table
 from gleanery.sources.tables import SCHEMAS, local_table, read_saved, read_table, table_path
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.versions import MergedTable, VersionedTable
 from gleanery.sources.workspace import scratch_path
 
 RUN_SCHEMA = ", ".join(
@@ -42,7 +42,8 @@ def listing_history_update(
     """Add the run of `run_date`, or else every run, to the history in `output`, and return it.
 
     Each run is a partition of `runs`. It is swapped in only once it is complete, and a retry
-    replaces nothing else. If `source` has a sheet, its present state is saved in `sheet`.
+    replaces it, even with no rooms at all, and nothing else. If `source` has a sheet, its present
+    state is saved in `sheet`.
     """
     output = output or scratch_path(spark, "listing_history_update")
     pages = read_table(spark, source, "listing_pages")
@@ -57,9 +58,13 @@ def listing_history_update(
             VersionedTable(spark, f"{output}/sheet", sheet.schema).write(sheet)
 
     def save_runs() -> None:
-        replace_partitions(rooms, f"{output}/runs", ["run_date"])
+        replace_partitions(rooms.observe(written, dates), f"{output}/runs", ["run_date"])
 
-    side_by_side(spark, save_sheet, save_runs)
+    # There is at most one run a day, which bounds these lists.
+    written, dates = Observation(), F.collect_set(F.col("run_date").cast("string")).alias("dates")
+    processed, *_ = side_by_side(spark, pages.agg(dates).first, save_sheet, save_runs)
+    for date in set(processed.dates) - set(written.get["dates"]):
+        write_table(rooms.drop("run_date").limit(0), f"{output}/runs/run_date={date}")
     return read_history(spark, output)
 
 
@@ -159,10 +164,10 @@ def listing_favorites_merge(
     schema = sheet.unionByName(scraped, allowMissingColumns=True).schema.toNullable()
     sheet, scraped = (rows.where(F.col("detail_url") != "").to(schema) for rows in (sheet, scraped))
 
-    table = VersionedTable(spark, f"{output}/rooms", schema)
+    table = MergedTable(spark, f"{output}/rooms", schema, "detail_url", merge_rooms)
     unmarked = table.read().drop("sheet_row", "favorite", "note").to(schema)
     table.write(merge_rooms(unmarked.unionByName(sheet)))
-    return merge_loads(table, [scraped], merge_rooms).select(
+    return merge_loads(table, [scraped]).select(
         "detail_url",
         *CURRENT_FIELDS,
         F.col("sighting.run_date").alias("last_scraped"),

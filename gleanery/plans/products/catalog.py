@@ -7,7 +7,7 @@ from gleanery.operators.ordering import range_slices, with_previous
 from gleanery.operators.upsert import merge_loads, split_by_time
 from gleanery.sources.responses import PRODUCT, RECENCY, read_records
 from gleanery.sources.sinks import append_missing
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.versions import MergedTable
 from gleanery.sources.workspace import scratch_path, stage
 
 CATALOG_FIELDS = ("item_name", "shop_code", "price", "review_count")
@@ -44,8 +44,8 @@ def product_catalog_upsert(
         .withColumnRenamed("fetched_at", "last_seen")
         .withColumn("first_seen", F.col("last_seen"))
     )
-    table = VersionedTable(spark, f"{output}/catalog", sightings.schema)
-    catalog = merge_loads(table, split_by_time(sightings, "last_seen", loads), merge_items)
+    table = MergedTable(spark, f"{output}/catalog", sightings.schema, "item_code", merge_items)
+    catalog = merge_loads(table, split_by_time(sightings, "last_seen", loads))
     return catalog.select("item_code", *CATALOG_FIELDS, "first_seen", "last_seen")
 
 

@@ -1,6 +1,9 @@
-"""A Parquet table that is updated by writing its next version beside the current one."""
+"""Parquet tables that are updated by writing the next version beside the current one."""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gleanery.sources import storage
@@ -8,42 +11,112 @@ from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import local_table
 
 MARKER = "_COMMITTED"
+MAX_PARTS = 8
+MAX_LISTED_KEYS = 1000
 
 
 class VersionedTable:
     """Readers see the newest version that has its marker file, which is written last.
 
     An update that stops halfway therefore changes nothing for them and can simply be rerun. There
-    is one writer at a time. Older versions are left for the storage's retention policy to expire.
+    is one writer at a time. It removes what it wrote itself once neither the current version nor
+    the one before needs it, so a long-running stream does not fill the storage. What earlier
+    writers left is never touched.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._last_written: int | None = None
+        self._written: list[int] = []
 
     def version(self) -> int:
         """The number of the current version, or -1 if nothing was ever committed."""
-        if self._last_written is not None:
-            return self._last_written
+        if self._written:
+            return self._written[-1]
         markers = storage.glob(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
         return max((int(marker.split("/")[-2][1:]) for marker in markers), default=-1)
 
+    def parts(self) -> list[int]:
+        """The versions whose folders hold the current rows, oldest first."""
+        if (version := self.version()) < 0:
+            return []
+        marker = storage.read_json(self.spark, f"{self.folder(version)}/{MARKER}")
+        return marker.get("parts", [version])
+
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
-        version = self.version()
-        if version < 0:
-            return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder(version))
+        return self._rows_of(self.parts())
 
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Commit `rows`, which may be computed from `read()`, as the given or the next version."""
-        version = self.version() + 1 if version is None else version
-        write_table(rows, self.folder(version))
-        storage.write_json(self.spark, f"{self.folder(version)}/{MARKER}", {"version": version})
-        self._last_written = version
+        self._commit(rows, [], version)
 
     def folder(self, version: int) -> str:
         """Where a version's files lie."""
         return f"{self.path}/v{version:08d}"
+
+    def _rows_of(self, parts: Sequence[int]) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self.folder, parts))
+
+    def _commit(self, rows: DataFrame, kept: Sequence[int], version: int | None) -> None:
+        before = self.parts()
+        version = self.version() + 1 if version is None else version
+        write_table(rows, self.folder(version))
+        marker = {"version": version, "parts": [*kept, version]}
+        storage.write_json(self.spark, f"{self.folder(version)}/{MARKER}", marker)
+        for expired in set(self._written) - {*before, version}:
+            file_system, location = storage.locate(self.spark, self.folder(expired))
+            file_system.delete(location, True)
+        self._written = [own for own in self._written if own in before] + [version]
+
+
+class MergedTable(VersionedTable):
+    """A versioned table to which an update adds only its changes, as one more part.
+
+    `merge` reduces the rows of any consecutive parts to what is current among them. It runs on
+    reading, and on the newest parts once there are `MAX_PARTS`. A part that is larger than all
+    later ones together is left alone, so small updates do not rewrite a large table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path, schema)
+        self.key, self.merge = key, merge
+
+    def read(self) -> DataFrame:
+        """The current rows; none before the first commit."""
+        parts = self.parts()
+        return self.merge(self._rows_of(parts)) if len(parts) > 1 else self._rows_of(parts)
+
+    def stored_near(self, wanted: DataFrame) -> DataFrame:
+        """The unmerged rows of at least the keys in `wanted`.
+
+        Files are sorted by key, so the scan skips the stretches that hold none of them.
+        """
+        parts, key = self.parts(), F.col(self.key)
+        stored = self._rows_of(parts)
+        if not parts:
+            return stored
+        keys = [row[0] for row in wanted.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
+        if len(keys) <= MAX_LISTED_KEYS:
+            return stored.where(key.isin(keys))
+        return stored.where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
+
+    def append(self, changes: DataFrame, version: int | None = None) -> None:
+        """Commit `changes`, which are merged among themselves, as the given or the next version."""
+        parts = self.parts()
+        kept = len(parts)
+        if kept >= MAX_PARTS:
+            sizes = [storage.size_in_bytes(self.spark, self.folder(part)) for part in parts]
+            kept = next((i for i in range(kept) if sizes[i] <= sum(sizes[i + 1 :])), kept - 1)
+            changes = self.merge(self._rows_of(parts[kept:]).unionByName(changes))
+        self._commit(changes.sortWithinPartitions(self.key), parts[:kept], version)

@@ -1,6 +1,6 @@
 """Chat histories that are kept up while events arrive in any order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.operators.lookup import Lookup
@@ -8,7 +8,7 @@ from gleanery.operators.ordering import with_running_totals
 from gleanery.plans.chat.histories import clears, in_slices, with_context
 from gleanery.session import side_by_side
 from gleanery.sources.tables import read_saved
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.versions import MergedTable
 from gleanery.sources.workspace import scratch_path, stage
 from gleanery.streaming.runner import Pace, TableStream, save_batch
 
@@ -22,6 +22,15 @@ CONTEXT_SCHEMA = """
     messages array<struct<role: string, content: string>>"""
 
 
+def session_state(spark: SparkSession, output: str) -> MergedTable:
+    """The open histories and waiting events that `chat_session_stream` keeps below `output`."""
+
+    def merge(stored: DataFrame) -> DataFrame:
+        return _current(stored, _cursors(stored, stored)).distinct()
+
+    return MergedTable(spark, f"{output}/state", STATE_SCHEMA, "conv_id", merge)
+
+
 def chat_session_stream(
     spark: SparkSession, source: str, output: str | None = None, *, pace: Pace = Pace()
 ) -> DataFrame:
@@ -31,18 +40,18 @@ def chat_session_stream(
     resets the history to the greeting.
 
     The `state` is a table with a row per event rather than one value per conversation. A very long
-    conversation is thus spread over many tasks, just as in the batch jobs. A batch recomputes
-    only the conversations that it touches, and carries the others over.
+    conversation is thus spread over many tasks, just as in the batch jobs. A batch reads the
+    conversations that it touches, and writes only the events that are new or have become ready.
     """
     output = output or scratch_path(spark, "chat_session_stream")
     stream = TableStream(spark, source, "chat_events", output, pace)
-    state = VersionedTable(spark, f"{output}/state", STATE_SCHEMA)
+    state = session_state(spark, output)
 
     def apply(arrivals: DataFrame, batch_id: int) -> None:
         # The state is committed last, so a batch that got this far has written its contexts.
         if state.version() >= batch_id:
             return
-        known = state.read()
+        known = state.stored_near(arrivals)
         cursors = _cursors(known, arrivals)
         events = _in_order(known, arrivals, cursors)
         is_new_request = ~F.col("applied") & (F.col("role") == "user")
@@ -52,8 +61,7 @@ def chat_session_stream(
             lambda: save_batch(contexts, f"{output}/contexts", batch_id),
             lambda: _still_needed(events).select(*known.columns),
         )
-        untouched = cursors.join(known, ["turn"], "left_anti")
-        state.write(kept.unionByName(untouched), version=batch_id)
+        state.append(kept.join(known, ["conv_id", "turn", "applied"], "left_anti"), batch_id)
 
     arrivals = stream.rows.where(F.col("turn") >= 0).select(
         "conv_id", "turn", "role", "text", clears().alias("clears")
@@ -63,26 +71,40 @@ def chat_session_stream(
 
 
 def _cursors(known: DataFrame, arrivals: DataFrame) -> Lookup:
-    """The conversations that have an arrival, each with its `last_applied` turn or -1."""
-    applied = known.where("applied").selectExpr("conv_id", "turn", "false AS touched")
-    touched = arrivals.selectExpr("conv_id", "-1 AS turn", "true AS touched")
-    cursors = (
-        applied.unionByName(touched)
-        .groupBy("conv_id")
-        .agg(F.max("turn").alias("last_applied"), F.bool_or("touched").alias("touched"))
+    """The conversations that have an arrival, with two turns each, or -1 if none was applied yet.
+
+    They are `last_applied`, and `opened`, at which the open history starts.
+    """
+    applied = known.where("applied").withColumn("opened", F.when(_opens_history(), F.col("turn")))
+    touched = arrivals.selectExpr("conv_id", "-1 AS turn", "-1 AS opened", "true AS touched")
+    marks = applied.selectExpr("conv_id", "turn", "opened", "false AS touched").unionByName(touched)
+    cursors = marks.groupBy("conv_id").agg(
+        F.max("turn").alias("last_applied"),
+        F.max("opened").alias("opened"),
+        F.bool_or("touched").alias("touched"),
     )
     return Lookup(cursors.where("touched").drop("touched"), ["conv_id"])
 
 
+def _opens_history() -> Column:
+    return (F.col("clears") > 0) | (F.col("turn") == 0)
+
+
+def _current(known: DataFrame, cursors: Lookup) -> DataFrame:
+    """The stored events of the cursors' conversations that no later row has made obsolete."""
+    own = cursors.join(known, ["turn"], "inner")
+    return own.where("turn >= opened AND (applied OR turn > last_applied)").select(*known.columns)
+
+
 def _in_order(known: DataFrame, arrivals: DataFrame, cursors: Lookup) -> DataFrame:
     """Each event of the touched conversations once, with its `epoch` and whether it is `ready`."""
     fresh = (
         cursors.join(arrivals.distinct(), ["turn"], "inner")
         .where(F.col("turn") > F.col("last_applied"))
         .withColumns({"turns": F.lit(1), "applied": F.lit(False)})
-        .drop("last_applied")
+        .drop("last_applied", "opened")
     )
-    events = cursors.join(known, ["turn"], "left_semi").unionByName(fresh).distinct()
+    events = _current(known, cursors).unionByName(fresh).distinct()
     totals = {"turns_so_far": F.col("turns"), "epoch": F.col("clears")}
     counted = with_running_totals(in_slices(events), ["conv_id"], ["turn"], totals)
     none_missing = F.col("turns_so_far") - 1 == F.col("turn")
@@ -91,8 +113,8 @@ def _in_order(known: DataFrame, arrivals: DataFrame, cursors: Lookup) -> DataFra
 
 def _still_needed(events: DataFrame) -> DataFrame:
     """The events from the start of each conversation's open history on, as rows of the state."""
-    opens_history = F.col("ready") & ((F.col("clears") > 0) | (F.col("turn") == 0))
-    starts = events.where(opens_history).groupBy("conv_id").agg(F.max("turn").alias("start"))
+    openings = events.where(F.col("ready") & _opens_history())
+    starts = openings.groupBy("conv_id").agg(F.max("turn").alias("start"))
     marked = Lookup(starts, ["conv_id"]).join(events, ["turn"])
     is_first = F.col("turn") == F.col("start")
     return marked.where(F.col("turn") >= F.coalesce("start", F.lit(0))).withColumns(

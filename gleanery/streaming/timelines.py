@@ -10,7 +10,7 @@ from gleanery.plans.social.timelines import (
     recent_posts,
     timeline_entries,
 )
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.versions import MergedTable
 from gleanery.sources.workspace import scratch_path, stage
 from gleanery.streaming.runner import Pace, TableStream
 
@@ -18,6 +18,16 @@ TIMELINE_SCHEMA = """
     reader_id bigint, entries array<struct<created_at: timestamp_ntz, post_id: bigint>>"""
 
 
+def saved_timelines(spark: SparkSession, output: str, length: int = TIMELINE_LENGTH) -> MergedTable:
+    """The table that `home_timeline_stream` keeps below `output`."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        offered = F.array_distinct(F.flatten(F.collect_list("entries")))
+        return rows.groupBy("reader_id").agg(newest_entries(offered, length).alias("entries"))
+
+    return MergedTable(spark, f"{output}/timelines", TIMELINE_SCHEMA, "reader_id", merge)
+
+
 def home_timeline_stream(
     spark: SparkSession,
     source: str,
@@ -28,22 +38,18 @@ def home_timeline_stream(
 ) -> DataFrame:
     """Keep every user's newest `length` posts in `timelines`, for the follows as they now stand.
 
-    Each batch's best posts are merged into the saved ones as a set. A copy or a repeated batch
-    therefore changes nothing, and no post ids need to be remembered.
+    A batch writes its best posts for the readers that it reaches, and no other timeline. Posts
+    merge as a set, so a copy or a repeated batch changes nothing, and no ids need to be remembered.
     """
     output = output or scratch_path(spark, "home_timeline_stream")
     subscriptions = stage(read_subscriptions(spark, source))
     stream = TableStream(spark, source, "social_posts", output, pace)
-    table = VersionedTable(spark, f"{output}/timelines", TIMELINE_SCHEMA)
+    table = saved_timelines(spark, output, length)
 
-    def merge(posts: DataFrame, _: int) -> None:
-        fresh = timeline_entries(recent_posts(posts, length), subscriptions, length)
-        both = table.read().join(fresh.withColumnRenamed("entries", "fresh"), "reader_id", "full")
-        merged = newest_entries(F.array_union("entries", "fresh"), length)
-        entries = F.coalesce(merged, "entries", "fresh")
-        table.write(both.select("reader_id", entries.alias("entries")))
+    def deliver(posts: DataFrame, _: int) -> None:
+        table.append(timeline_entries(recent_posts(posts, length), subscriptions, length))
 
-    stream.for_each_batch(stream.rows.drop("text"), merge)
+    stream.for_each_batch(stream.rows.drop("text"), deliver)
     return table.read().selectExpr(
         "reader_id", "entries.post_id AS post_ids", "entries[0].created_at AS newest_at"
     )

@@ -100,6 +100,14 @@ def test_a_retry_replaces_only_its_run_and_a_failure_nothing(spark, tables, outp
     assert [row.rent for row in intact] == ["retried", "first"]
 
 
+def test_a_retry_without_rooms_clears_only_its_own_run(spark, tables, output):
+    pages = [listing_page(day, day, listing_html(("/a", f"day {day}"))) for day in (5, 12)]
+    listings.listing_history_update(spark, tables(listing_pages=pages), output)
+    source = tables(listing_pages=[listing_page(12, 12, listing_html())])
+    saved = listings.listing_history_update(spark, source, output)
+    assert [row.rent for row in saved.collect()] == ["day 5"]
+
+
 def test_columns_added_by_hand_stay_in_the_history(spark, tables):
     source = tables(listing_pages=[listing_page(1, 5, listing_html(("/a", "new")))])
     edited = pa.table({"seen on 2.2.": ["yes"], "rent": ["old"], "sheet_row": [7]})

@@ -12,15 +12,21 @@ from pyspark.errors import StreamingQueryException
 
 from gleanery import streaming
 from gleanery.plans.inbox.sql import DOCUMENT_TEXTS
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources import versions
+from gleanery.sources.versions import MergedTable
 from gleanery.streaming import records, sql
+from gleanery.streaming.chat import session_state
 from gleanery.streaming.runner import Pace
+from gleanery.streaming.timelines import saved_timelines
 from tests.building import (
+    at,
+    chat_event,
     inbox_file,
     listing_html,
     listing_page,
     random_chat,
     stored_rows,
+    user,
     write_rows,
 )
 from tests.comparing import assert_matches_sql, assert_same_rows, job_names
@@ -146,12 +152,37 @@ def test_a_long_chat_survives_disorder_and_a_stop(spark, deliver, output, monkey
     deliver("chat_events", long_chat[:200] + long_chat[500:] + broken_off[1:])
     deliver("chat_events", long_chat[100:400] + long_chat[550:600])
     source = deliver("chat_events", long_chat[:501] + broken_off)
-    fail_once_after(monkeypatch, VersionedTable, "write", call=2)
+    monkeypatch.setattr(versions, "MAX_PARTS", 2)
+    fail_once_after(monkeypatch, MergedTable, "append", call=2)
     with pytest.raises(StreamingQueryException, match="stopped halfway"):
         streaming.chat_session_stream(spark, source, output, pace=FILE_BY_FILE)
     contexts = streaming.chat_session_stream(spark, source, output, pace=FILE_BY_FILE)
     assert_matches_sql(contexts, sql.GAPLESS_CONTEXTS, source)
 
     last_clear = max(event["turn"] for event in long_chat if event["cleared"])
-    kept = VersionedTable(spark, f"{output}/state", "conv_id bigint, turn int").read()
+    kept = session_state(spark, output).read().select("conv_id", "turn")
     assert_same_rows(kept.where("conv_id = 1"), [(1, turn) for turn in range(last_clear, 700)])
+
+
+def test_a_batch_of_one_chat_event_writes_one_row_of_state(spark, deliver, output):
+    opened = [chat_event(i, turn, "user", "hi") for i in range(2000) for turn in (0, 1, 5)]
+    streaming.chat_session_stream(spark, deliver("chat_events", opened), output)
+    source = deliver("chat_events", [chat_event(7, 2, "user", "more")])
+    contexts = streaming.chat_session_stream(spark, source, output)
+    assert contexts.where("turn = 2")["conv_id", "n_messages"].collect() == [(7, 4)]
+    written = spark.read.parquet(session_state(spark, output).folder(1))
+    assert written["conv_id", "turn"].collect() == [(7, 2)]
+
+
+def test_a_batch_of_one_post_writes_only_its_readers(spark, deliver, tables, output):
+    def post(post_id, author):
+        return {"post_id": post_id, "user_id": author, "created_at": at(post_id)}
+
+    follows = [{"follower_id": 1, "followee_id": 2}]
+    tables(social_users=[user(i) for i in range(500)], social_follows=follows)
+    for posts in ([post(i, i) for i in range(500)], [post(900, 2)]):
+        timelines = streaming.home_timeline_stream(spark, deliver("social_posts", posts), output)
+    assert timelines.count() == 500
+    assert timelines.where("reader_id = 1").first().post_ids == [900, 2, 1]
+    written = spark.read.parquet(saved_timelines(spark, output).folder(1))
+    assert_same_rows(written.select("reader_id"), [(1,), (2,)])
