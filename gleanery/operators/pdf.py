@@ -23,7 +23,7 @@ _STREAM = r"\bstream\r?\n"
 _OBJECT = r"(?s)(?<!\d)\d{1,9}\s+\d{1,5}\s+obj\b.*?(?:" + _STREAM + r".*?endstream\s*)?endobj"
 _LINK = r"(?<![\w.])(\d{1,9})\s+\d+\s+R\b"
 _KIDS = r"/Kids\s*\[([^\]]*)\]"
-_COUNT = r"/Count\s+\d+(?:\s+\d+\s+R)?"
+_COUNT = r"/Count\s+(\d+(?:\s+\d+\s+R)?)"
 
 # The PDF syntax that is written: what comes before and after the objects, and one object's offset.
 _HEADER = "%PDF-1.7\n"
@@ -37,10 +37,16 @@ _PAGE_KEY = ["file_id", "page_no"]
 
 
 def split_pages(files: DataFrame) -> DataFrame:
-    """A row of `file_id`, `page_no` and one-page `content` for each page of each `content`."""
+    """A row of `file_id`, `page_no` and one-page `content` for each page of each `content`.
+
+    A file gives all its pages or none: as many must be found as its `page_count` says, or where
+    that is null, as the top of its page tree declares.
+    """
     objects = stage(_with_links(_objects(files)))
+    found = _pages(objects).join(files.select("file_id", "page_count"), "file_id")
+    pages = found.where(F.col("n_found") == F.coalesce("page_count", F.get("branch.declared", 1)))
     # A page keeps the branch of the page tree above it, and so all that it inherits from there.
-    nodes = _pages(objects).select("*", F.posexplode("branch.number").alias("depth", "number"))
+    nodes = pages.select("*", F.posexplode("branch.number").alias("depth", "number"))
     only_kid = F.get("branch.link", F.col("depth") + 1).alias("only_kid")
     parts = _with_linked_objects(nodes.select(*_PAGE_KEY, "number", only_kid), objects)
     return _assemble(parts.join(objects, _OBJECT_KEY))
@@ -115,6 +121,7 @@ def _with_links(objects: DataFrame) -> DataFrame:
     return (
         objects.withColumn("kids", _linked_numbers(kids))
         .withColumn("is_page", dictionary.rlike(r"/Type\s*/Page\b"))
+        .withColumn("declared", F.regexp_extract(text, _COUNT, 1).try_cast("int"))
         .withColumn("text", F.when(is_node, childless).otherwise(text))
         .withColumn("uses", F.when(~is_root, _linked_numbers(dictionary)))
         .withColumn("generation", F.regexp_extract(text, r"\s(\d+)", 1).cast("int"))
@@ -124,7 +131,7 @@ def _with_links(objects: DataFrame) -> DataFrame:
 
 def _pages(objects: DataFrame) -> DataFrame:
     """Each page's `page_no`, and the `branch` of objects that leads to it from the root."""
-    step = F.struct("nth", "number", "link")
+    step = F.struct("nth", "number", "link", "declared")
     kept = ["file_id", "kids", "is_page", "branch"]
     roots = objects.where("is_root").withColumn("nth", F.lit(0))
     level = roots.withColumn("branch", F.array(step)).select(*kept)
@@ -136,7 +143,8 @@ def _pages(objects: DataFrame) -> DataFrame:
         level = stage(below.withColumn("branch", F.array_append("branch", step)).select(*kept))
         pages = pages.unionByName(level.where("is_page"))
     page_no = F.row_number().over(Window.partitionBy("file_id").orderBy("branch")) - 1
-    return pages.select("file_id", page_no.alias("page_no"), "branch")
+    n_found = F.count("*").over(Window.partitionBy("file_id")).alias("n_found")
+    return pages.select("file_id", page_no.alias("page_no"), "branch", n_found)
 
 
 def _with_linked_objects(parts: DataFrame, objects: DataFrame) -> DataFrame:
