@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from gleanery import streaming
@@ -35,11 +35,11 @@ PACKAGES = (
 JOBS = {name: getattr(package, name) for package in PACKAGES for name in package.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs. Text is taken as it is, and any other value is written as JSON."""
     parser = argparse.ArgumentParser(prog="gleanery", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("--result", help="also save the job's result as a Parquet table here")
@@ -48,11 +48,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name, and show the beginning of its result."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(jobs).parse_args(argv))
     name, result_path = arguments.pop("job"), arguments.pop("result")
-    result = JOBS[name](build_session(name), **arguments)
+    result = jobs[name](build_session(name), **arguments)
     if result_path:
         result = write_table(result, result_path)
     result.show()

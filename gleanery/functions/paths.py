@@ -18,6 +18,11 @@ def has_ending(path: Column, *endings: str) -> Column:
     return reduce(or_, map(path.endswith, endings))
 
 
+def is_plain_path(path: Column) -> Column:
+    """Whether no part of the path is empty, `.` or `..`, so that it has one spelling only."""
+    return ~F.arrays_overlap(F.split(path, "/"), F.lit(["", ".", ".."]))
+
+
 def with_extension(path: Column, extension: str) -> Column:
     """Replace only the last extension."""
     return F.concat(F.regexp_replace(path, r"\.[^./]*\z", ""), F.lit(extension))

@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gleanery.operators.ordering import with_position
 from gleanery.sources.tables import read_saved
-from gleanery.sources.workspace import stage
+from gleanery.sources.workspace import scratch_path, stage
 
 Transport = Callable[[DataFrame], DataFrame]
 Client = Callable[[Mapping[str, Any]], Mapping[str, Any]]
 
-WAVE_SIZE = 1_000_000
-MAX_WAVES = 100
+WAVE_SIZE = 200
 _ANSWERS_PER_BATCH = 64
 
 
@@ -62,21 +62,34 @@ def ask_missing(
     store: str,
     schema: str,
     retry_errors: bool = False,
-    wave_size: int = WAVE_SIZE,
+    wave_size: int | None = WAVE_SIZE,
 ) -> int:
     """Append the answers that the table `store` still lacks, and return how many were asked for.
 
     Requests are told apart by the first column of `schema`, and equal ones are sent once. They go
-    out in waves that are committed one by one, so a stopped run loses at most one wave. A task that
-    is lost with its executor repeats its calls, so they must be safe to repeat.
+    out in waves of `wave_size` that are committed one by one, so a stopped run loses at most one
+    wave. None makes it a single wave, which suits a transport that costs nothing to repeat. A task
+    that is lost with its executor repeats its calls, so they must be safe to repeat.
     """
     stored = read_saved(requests.sparkSession, store, schema)
     key = stored.columns[0]
     settled = stored.where(F.col("error").isNull()) if retry_errors else stored
     pending = stage(requests.dropDuplicates([key]).join(settled.select(key), key, "left_anti"))
     count = pending.count()
-    waves = min(math.ceil(count / wave_size), MAX_WAVES)
-    for wave in range(waves):
-        answers = transport(pending.where(F.pmod(F.xxhash64(key), F.lit(waves)) == wave))
-        answers.to(stored.schema).write.mode("append").parquet(store)
+    for wave in _waves(pending, key, count, wave_size or count):
+        transport(wave).to(stored.schema).write.mode("append").parquet(store)
     return count
+
+
+def _waves(pending: DataFrame, key: str, count: int, size: int) -> Iterator[DataFrame]:
+    """Cut requests into waves that each lie in a folder of their own, so none reads another's."""
+    if count > size:
+        spark = pending.sparkSession
+        folder = scratch_path(spark, "waves")
+        numbered = with_position(pending, [key], "_wave")
+        in_waves = numbered.withColumn("_wave", F.expr(f"_wave div {size}"))
+        in_waves.write.partitionBy("_wave").parquet(folder)
+        for wave in range(math.ceil(count / size)):
+            yield spark.read.schema(pending.schema).parquet(f"{folder}/_wave={wave}")
+    elif count:
+        yield pending

@@ -1,8 +1,9 @@
 """The inbox of files: downloads, scans, recordings and notes, with their model responses."""
 
-from gleanery.plans.inbox.downloads import binary_glob_scan, csv_raw_landing, csv_typed_scan
+from gleanery.plans.inbox.downloads import binary_glob_scan, combine_csv_files, csv_typed_scan
+from gleanery.plans.inbox.landing import csv_raw_landing, download_files
 from gleanery.plans.inbox.pdf_pages import pdf_page_names, pdf_page_split
-from gleanery.plans.inbox.recognition import scan_text_recognition, video_transcription
+from gleanery.plans.inbox.recognition import recording_transcription, scan_text_recognition
 from gleanery.plans.inbox.scans import ocr_page_text, ocr_text_export
 from gleanery.plans.inbox.summaries import (
     document_summary_job,
@@ -13,16 +14,18 @@ from gleanery.plans.inbox.summaries import (
 
 __all__ = [
     "binary_glob_scan",
+    "combine_csv_files",
     "csv_raw_landing",
     "csv_typed_scan",
     "document_summary_job",
+    "download_files",
     "model_response_text",
     "ocr_page_text",
     "ocr_text_export",
     "pdf_page_names",
     "pdf_page_split",
+    "recording_transcription",
     "scan_text_recognition",
     "summary_requests",
     "transcript_export",
-    "video_transcription",
 ]

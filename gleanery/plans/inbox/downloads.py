@@ -1,4 +1,6 @@
-"""Downloaded files: finding them, landing them unchanged and reading them as a table."""
+"""Downloaded files: finding them, and reading them as a table."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from gleanery.functions.paths import file_name
 from gleanery.functions.text import non_empty
 from gleanery.operators.partitioning import spread
 from gleanery.session import side_by_side
-from gleanery.sources.files import read_inbox, write_files
+from gleanery.sources.csv_files import read_csv
+from gleanery.sources.files import read_inbox
 from gleanery.sources.sinks import write_table
 from gleanery.sources.workspace import scratch_path, stage
 
@@ -37,19 +40,24 @@ def binary_glob_scan(
     )
 
 
-def csv_raw_landing(
-    spark: SparkSession, source: str, output: str | None = None, *, prefix: str = "data/"
+def combine_csv_files(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    columns: str,
+    optional: Sequence[str] = (),
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Copy every CSV file, byte for byte, to `prefix` and its path under the landing root `output`.
+    """Combine the CSV files of the folder `source`, whatever their layouts, into one typed `table`.
 
-    Each copy is read back and compared with its source before it takes its name. The `manifest`
-    lists size and hash of every copy, or why a file could not be landed inside the root.
+    `columns` is like `"id bigint, name string"`. They are picked by each file's own header, which
+    is kept as `header`. If a file lacks one that is not `optional`, the job fails before it writes.
+    Without `multi_line`, no cell may hold a line break, and large files are read by many tasks.
     """
-    output = output or scratch_path(spark, "csv_raw_landing")
-    object_key = F.concat(F.lit(prefix), "file_path").alias("object_key")
-    files = _csv_files(spark, source).select("file_id", object_key, "content")
-    receipts = write_files(files, output, "object_key", "content")
-    return write_table(receipts, f"{output}/manifest").drop("failure")
+    output = output or scratch_path(spark, "combine_csv_files")
+    rows = read_csv(spark, source, columns, optional, header_as="header", multiLine=multi_line)
+    return write_table(rows, f"{output}/table")
 
 
 def csv_typed_scan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -59,7 +67,7 @@ def csv_typed_scan(spark: SparkSession, source: str, output: str | None = None)
     open or have another header, go to `quarantine` with their path.
     """
     output = output or scratch_path(spark, "csv_typed_scan")
-    rows = stage(_typed_records(_split_files(_csv_files(spark, source))))
+    rows = stage(_typed_records(_split_files(spread(read_inbox(spark, source, ending=".csv")))))
     is_valid = F.col("reason").isNull()
     points = rows.where(is_valid).select("file_path", *POINT_COLUMNS)
     rejected = rows.where(~is_valid).select("file_path", "reason", "bad_record")
@@ -72,10 +80,6 @@ def csv_typed_scan(spark: SparkSession, source: str, output: str | None = None)
     return records.select("file_path", is_valid.alias("is_valid"), *POINT_COLUMNS)
 
 
-def _csv_files(spark: SparkSession, source: str) -> DataFrame:
-    return spread(read_inbox(spark, source).where(F.col("file_path").endswith(".csv")))
-
-
 def _split_files(files: DataFrame) -> DataFrame:
     """A row per `record` below the header, or one row with the `reason` why the file is bad."""
     text, records = F.col("text"), F.col("records")

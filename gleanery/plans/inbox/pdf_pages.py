@@ -13,7 +13,7 @@ from gleanery.sources.workspace import scratch_path
 def pdf_page_names(spark: SparkSession, source: str) -> DataFrame:
     """Plan the split of every PDF from its page count: each page's folder and file name."""
     path = F.col("file_path")
-    pdfs = read_inbox(spark, source).where(path.endswith(".pdf") & (F.col("page_count") > 0))
+    pdfs = read_inbox(spark, source, ending=".pdf").where(F.col("page_count") > 0)
     pages = pdfs.withColumn("page_no", F.explode(F.sequence(F.lit(0), F.col("page_count") - 1)))
     return pages.select(
         "file_id",
@@ -26,16 +26,16 @@ def pdf_page_names(spark: SparkSession, source: str) -> DataFrame:
 def pdf_page_split(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write every page of every PDF as a file of its own, in a folder named after the document.
 
-    The files lie below `pages` and are listed, with size and hash, in `manifest`. PDFs that give no
-    page, because they are empty, broken or encrypted, go to `quarantine`.
+    The files lie below `pages` and are listed, with size and hash, in `manifest`. A PDF of which
+    not every page is found, say because it is broken or encrypted, goes to `quarantine` instead.
     """
     output = output or scratch_path(spark, "pdf_page_split")
     path = F.col("file_path")
-    pdfs = read_inbox(spark, source).where(path.endswith(".pdf"))
+    pdfs = read_inbox(spark, source, ending=".pdf")
     pages = split_pages(pdfs).join(pdfs.select("file_id", path), "file_id")
     named = pages.withColumn("page_path", page_path(path, F.col("page_no"))).drop(path)
     receipts = write_files(named, f"{output}/pages", "page_path", "content")
     manifest = write_table(receipts, f"{output}/manifest")
     unsplit = pdfs.select("file_id", path).join(manifest, "file_id", "left_anti")
-    write_table(unsplit.withColumn("reason", F.lit("no_readable_pages")), f"{output}/quarantine")
+    write_table(unsplit.withColumn("reason", F.lit("pages_not_found")), f"{output}/quarantine")
     return manifest

@@ -1,15 +1,10 @@
 """Getting scans read, and recordings transcribed, by a remote model."""
 
-import subprocess
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.json import compact_json, parse_document
-from gleanery.functions.paths import has_ending
-from gleanery.operators.calls import Client, Transport, per_request
-from gleanery.operators.partitioning import task_count
+from gleanery.operators.calls import WAVE_SIZE, Transport
 from gleanery.plans.inbox.scans import document_texts, with_pages
 from gleanery.plans.inbox.summaries import transcript_text
 from gleanery.sources.files import read_inbox
@@ -18,21 +13,22 @@ from gleanery.sources.sinks import write_table
 from gleanery.sources.workspace import scratch_path
 
 MEDIA_TYPES = {".pdf": "application/pdf", ".png": "image/png", ".jpg": "image/jpeg"}
-VIDEO_ENDINGS = (".mp4", ".mov", ".mkv", ".webm")
-# Turns a video on standard input into mono 16 kHz WAV on standard output.
-SOUND_EXTRACTOR = tuple(
-    "ffmpeg -v error -read_ahead_limit -1 -i cache:pipe:0 -vn -ac 1 -ar 16000 -f wav pipe:1".split()
-)
 
 
 def scan_text_recognition(
-    spark: SparkSession, source: str, output: str | None = None, *, service: Transport | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    service: Transport | None = None,
+    wave_size: int = WAVE_SIZE,
 ) -> DataFrame:
     """Send every scanned PDF and image to a text recognition `service`, and return the texts.
 
-    A payload holds `mime_type` and the base64 `content`. Responses are kept in `answers`, so equal
-    scans are sent once and a rerun sends only what is missing. Without a service, the responses
-    that the inbox already holds are replayed. Writes `documents`, with an `error` where one failed.
+    A payload holds `mime_type` and the base64 `content`. Responses are added to `answers` after
+    every `wave_size` calls, so equal scans are sent once and a rerun sends only what is missing.
+    Without a service, the responses that the inbox already holds are replayed. Writes `documents`,
+    with an `error` where one failed.
     """
     output = output or scratch_path(spark, "scan_text_recognition")
     path = F.col("file_path")
@@ -41,61 +37,32 @@ def scan_text_recognition(
     content = encoded_content(F.col("content")).alias("content")
     payload = compact_json(F.struct(media_type.alias("mime_type"), content))
     scans = with_pages(read_inbox(spark, source)).withColumn("payload", payload)
-    service = service or replay(scans.where(F.array_size(F.array_compact("pages")) > 0))
+    recorded = scans.where(F.array_size(F.array_compact("pages")) > 0)
+    transport, wave = (service, wave_size) if service else (replay(recorded), None)
     requests = scans.select("file_id", "file_path", "payload")
-    answered = with_answers(requests, service, f"{output}/answers")
+    answered = with_answers(requests, transport, f"{output}/answers", wave)
     return write_table(document_texts(answered, "error"), f"{output}/documents")
 
 
-def sound_tracks(videos: DataFrame, extractor: Sequence[str], timeout: float = 3600.0) -> DataFrame:
-    """Pipe each video's `content` through a command on the executors; a failure is an `error`."""
-
-    def connect() -> Client:
-        def extract(video: dict) -> dict:
-            done = subprocess.run(
-                extractor, input=video["content"], capture_output=True, timeout=timeout
-            )
-            if done.returncode:
-                return {"error": f"no sound track: {done.stderr.decode(errors='replace').strip()}"}
-            return {"content": done.stdout}
-
-        return extract
-
-    schema = "file_id bigint, content binary, error string"
-    run = per_request(connect, schema, task_count(videos.sparkSession))
-    tracks = run(videos.select("file_id", "content"))
-    return tracks.join(videos.select("file_id", "file_path"), "file_id")
-
-
-def video_transcription(
+def recording_transcription(
     spark: SparkSession,
     source: str,
     output: str | None = None,
     *,
-    service: Transport | None = None,
+    service: Transport,
+    wave_size: int = WAVE_SIZE,
     model: str = "small",
-    extractor: Sequence[str] = SOUND_EXTRACTOR,
 ) -> DataFrame:
-    """Extract every video's sound, and have it and every WAV file transcribed by a `service`.
+    """Have every WAV file transcribed by a speech recognition `service`.
 
-    A payload holds `model` and the base64 `audio`. Responses are kept in `answers`; without a
-    service, those that the inbox already holds are replayed. Writes the extracted `sound_tracks`
-    and `transcripts`, with an `error` where either step failed.
+    A payload holds `model` and the base64 `audio`. Responses are added to `answers` after every
+    `wave_size` calls. Writes `transcripts`, with an `error` where a call failed.
     """
-    output = output or scratch_path(spark, "video_transcription")
-    files, path = read_inbox(spark, source), F.col("file_path")
-    videos = files.where(has_ending(path, *VIDEO_ENDINGS))
-    extracted = write_table(sound_tracks(videos, extractor), f"{output}/sound_tracks")
+    output = output or scratch_path(spark, "recording_transcription")
     audio = encoded_content(F.col("content")).alias("audio")
-    recordings = (
-        files.where(path.endswith(".wav"))
-        .unionByName(extracted.where(F.isnull("error")), allowMissingColumns=True)
-        .withColumn("payload", compact_json(F.struct(F.lit(model).alias("model"), audio)))
-    )
-    transcript = transcript_text(parse_document(F.col("response")))
-    service = service or replay(recordings.where(transcript.isNotNull()))
-    requests = recordings.select("file_id", "file_path", "payload")
-    answered = with_answers(requests, service, f"{output}/answers")
-    both = answered.unionByName(extracted.dropna(subset="error"), allowMissingColumns=True)
-    transcripts = both.select("file_id", "file_path", transcript.alias("transcript"), "error")
+    payload = compact_json(F.struct(F.lit(model).alias("model"), audio)).alias("payload")
+    requests = read_inbox(spark, source, ending=".wav").select("file_id", "file_path", payload)
+    answered = with_answers(requests, service, f"{output}/answers", wave_size)
+    transcript = transcript_text(parse_document(F.col("response"))).alias("transcript")
+    transcripts = answered.select("file_id", "file_path", transcript, "error")
     return write_table(transcripts, f"{output}/transcripts")

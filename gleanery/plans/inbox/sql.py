@@ -21,9 +21,14 @@ FROM inbox_files WHERE regexp_full_match(file_path, 'scans/[^/]*/[^/]*[.]pdf')
 """
 
 LANDING_MANIFEST = """
-SELECT file_id, 'data/' || file_path AS object_key, octet_length(content) AS n_bytes,
-    sha256(content) AS sha256
-FROM inbox_files WHERE suffix(file_path, '.csv')
+SELECT file_id, 'data/' || file_path AS object_key, octet_length(landed) AS n_bytes,
+    sha256(landed) AS sha256
+FROM (
+    SELECT *, CASE WHEN file_id = min(file_id) OVER (PARTITION BY file_path)
+        AND NOT list_has_any(string_split(file_path, '/'), ['', '.', '..'])
+        THEN content END AS landed
+    FROM inbox_files WHERE suffix(file_path, '.csv')
+)
 """
 
 PAGE_TEXTS = f"""

@@ -26,7 +26,7 @@ def reply_text(document: Column) -> Column:
 
 def read_notes(spark: SparkSession, source: str) -> DataFrame:
     """Each text file as one value, null if it is not UTF-8, with its stored summary if any."""
-    notes = read_inbox(spark, source).where(F.col("file_path").endswith(".txt"))
+    notes = read_inbox(spark, source, ending=".txt")
     return notes.select(
         "file_id",
         "file_path",
@@ -62,7 +62,7 @@ def model_response_text(spark: SparkSession, source: str) -> DataFrame:
 def transcript_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Collect every recording's transcript in `transcripts`, and list the rest in `pending`."""
     output = output or scratch_path(spark, "transcript_export")
-    recordings = read_inbox(spark, source).where(F.col("file_path").endswith(".wav"))
+    recordings = read_inbox(spark, source, ending=".wav")
     transcript = transcript_text(parse_document(F.col("response"))).alias("transcript")
     rows = recordings.select("file_id", "file_path", transcript)
     saved = write_table(rows.withColumn("n_chars", F.length("transcript")), f"{output}/transcripts")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.ranking import last_per_key
 from gleanery.operators.search import match_keywords
 from gleanery.sources import storage
+from gleanery.sources.csv_files import read_by_position
 from gleanery.sources.responses import (
     RECENCY,
     RESTAURANT,
@@ -15,7 +16,7 @@ from gleanery.sources.responses import (
     usable_responses,
 )
 from gleanery.sources.sinks import write_csv
-from gleanery.sources.tables import read_csv, read_table
+from gleanery.sources.tables import read_table
 from gleanery.sources.workspace import scratch_path
 
 EXPORT_FIELDS = ("name", "address", "wifi")
@@ -56,7 +57,7 @@ def restaurant_csv_export(
     restaurants = explode_records(usable).select(*EXPORT_FIELDS)
     written = write_csv(restaurants, f"{output}/restaurants")
     storage.write_json(spark, f"{output}/summary.json", {"records_written": written})
-    return read_csv(spark, f"{output}/restaurants", restaurants.schema, lineSep="\n")
+    return read_by_position(spark, f"{output}/restaurants", restaurants.schema, lineSep="\n")
 
 
 def restaurant_keyword_search(spark: SparkSession, source: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from gleanery.plans.web.discovery import json_record_columns
 from gleanery.plans.web.fetching import http_fetch, request_urls, requests_to_retry
+from gleanery.plans.web.harvest import api_harvest_job
 from gleanery.plans.web.pages import html_page_fields, html_page_links
 from gleanery.plans.web.responses import post_feed_titles, response_validation
 
 __all__ = [
+    "api_harvest_job",
     "html_page_fields",
     "html_page_links",
     "http_fetch",

@@ -56,6 +56,20 @@ QUALIFY row_number() OVER (same_request ORDER BY fetched_at DESC, response_id DE
     AND reason IS NOT NULL
 """
 
+HARVEST_ATTEMPTS = f"""
+WITH stored AS (
+        SELECT service, url, status, CASE WHEN status IS NOT NULL THEN body END AS body,
+            coalesce(status = 200 AND json_valid(body), false) AS usable,
+            row_number() OVER (same_request ORDER BY fetched_at, response_id) AS nth,
+            count(*) OVER same_request AS n_stored
+        FROM (SELECT DISTINCT * FROM api_responses) JOIN ({REQUEST_URLS}) USING (response_id)
+        WINDOW same_request AS (PARTITION BY service, url)
+    )
+SELECT service, url, attempt, status, body, usable
+FROM stored JOIN (VALUES (1), (2), (3)) attempts(attempt) ON nth = least(attempt, n_stored)
+QUALIFY attempt <= min(CASE WHEN usable THEN attempt ELSE 3 END) OVER (PARTITION BY service, url)
+"""
+
 RECORD_COLUMNS = f"""
 WITH {CHECKED_RESPONSES},
     objects AS (

@@ -6,63 +6,101 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.errors import AnalysisException
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.functions.paths import matches_glob
+from gleanery.operators.partitioning import task_count
 from gleanery.sources import storage
 from gleanery.sources.tables import SCHEMAS, local_table, read_table, table_path
+from gleanery.sources.workspace import stage
 
+BYTES_PER_TASK = 128 * 2**20
+_BYTES_PER_BATCH = 16 * 2**20
+_ENTRY = pa.schema(
+    {"file_path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "mtime_ns": pa.int64()}
+)
 _RECEIPT = pa.schema([("n_bytes", pa.int64()), ("sha256", pa.string()), ("failure", pa.string())])
 # What a file system says about a name that it will never accept, however often the task retries.
 _NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
 
 
-def read_inbox(spark: SparkSession, source: str, pattern: str | None = None) -> DataFrame:
-    """The files of an inbox, or those whose whole path matches a glob `pattern`.
+def read_inbox(
+    spark: SparkSession, source: str, pattern: str | None = None, ending: str = ""
+) -> DataFrame:
+    """The files of an inbox whose path has the `ending` and wholly matches the glob `pattern`.
 
     `source` either holds the table `inbox_files` or is itself a folder of files. Loose files get a
     hash of their path as id, and have no page count or stored response.
     """
+    path = F.col("file_path")
+    wanted = path.endswith(ending) & (matches_glob(path, pattern) if pattern else F.lit(True))
     if storage.exists(spark, table_path(source, "inbox_files")):
-        files = read_table(spark, source, "inbox_files")
-    else:
-        loose = read_folder(spark, source, pattern).withColumn("file_id", F.xxhash64("file_path"))
-        files = loose.to(StructType.fromDDL(SCHEMAS["inbox_files"]))
-    return files.where(matches_glob(F.col("file_path"), pattern)) if pattern else files
+        return read_table(spark, source, "inbox_files").where(wanted)
+    loose = with_contents(list_files(spark, source, pattern).where(wanted), source)
+    identified = loose.withColumn("file_id", F.xxhash64(path))
+    return identified.to(StructType.fromDDL(SCHEMAS["inbox_files"]))
 
 
-def read_folder(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """Relative `file_path`, `modified_at` and `content` of the files below a folder.
+def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
+    """Relative `file_path`, `modified_at` and `size` of all files below a folder.
 
-    With a `pattern`, only what matches it is listed. As everywhere in Spark, names that start with
-    `.` or `_` are hidden.
+    The executors list one level of folders at a time, and enter only those that can hold a match of
+    `pattern`. Unlike Spark's readers, this skips neither empty files nor names like `_x` and `.x`.
     """
-    schema = "file_path string, modified_at timestamp_ntz, content binary"
-    _, location = storage.locate(spark, folder)
-    root = location.toString().rstrip("/") + "/"
-    wanted = re.sub(r"[?\[\]{}\\]", r"\\\g<0>", root + (pattern or ""))
-    try:
-        scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(wanted)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND" and storage.exists(spark, folder):
-            return local_table(spark, [], schema)
-        raise
-    relative = F.substr("path", F.lit(len(root) + 1)).alias("file_path")
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    # The scan's file index holds empty files too, but they get no row unless it is added here.
-    prefix = location.toUri().getPath().rstrip("/") + "/"
-    names = (unquote(urlsplit(uri).path).removeprefix(prefix) for uri in scan.inputFiles())
-    listed = local_table(spark, [(name, None, b"") for name in names], schema)
-    empty = listed.join(scan.select(relative), "file_path", "left_anti")
-    return scan.select(relative, modified_at, "content").unionByName(empty)
+    uri = _arrow_uri(spark, folder)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(uri)
+        for parent in (name for batch in batches for name in batch[0].to_pylist()):
+            found = [
+                (posixpath.join(parent, entry.base_name), entry.is_file, entry.size, entry.mtime_ns)
+                for entry in file_system.get_file_info(FileSelector(f"{base}/{parent}"))
+                if entry.type in (FileType.File, FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
+
+    folders = local_table(spark, [("",)], "file_path string")
+    files = local_table(spark, [], from_arrow_schema(_ENTRY))
+    depth = 0
+    while not folders.isEmpty():
+        shared_out = folders.repartition(task_count(spark)) if depth else folders
+        level, depth = stage(shared_out.mapInArrow(entries, files.schema)), depth + 1
+        files = files.unionByName(level.where("is_file"))
+        folders = level.where("NOT is_file").select("file_path")
+        if pattern:
+            so_far = "/".join(pattern.split("/")[:-1][:depth])
+            folders = folders.where(matches_glob(F.col("file_path"), so_far))
+    modified_at = F.expr("timestamp_micros(mtime_ns div 1000)").cast("timestamp_ntz")
+    return files.select("file_path", modified_at.alias("modified_at"), "size")
+
+
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the `content` of listed files, which tasks read in shares of about equal size."""
+    spark = files.sparkSession
+    uri = _arrow_uri(spark, folder)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(uri)
+
+        def content(path: str) -> bytes:
+            with file_system.open_input_file(f"{base}/{path}") as stream:
+                return stream.read()
+
+        for batch in batches:
+            step = max(_BYTES_PER_BATCH // max(*batch["size"].to_pylist(), 1), 1)
+            for some in (batch.slice(start, step) for start in range(0, len(batch), step)):
+                contents = pa.array(map(content, some["file_path"].to_pylist()), pa.binary())
+                yield some.append_column("content", contents)
+
+    total = files.agg(F.sum("size")).first()[0] or 0
+    shared_out = files.repartition(max(task_count(spark), total // BYTES_PER_TASK), "file_path")
+    return shared_out.mapInArrow(read, StructType([*files.schema]).add("content", "binary"))
 
 
 def write_files(files: DataFrame, root: str, key: str, content: str) -> DataFrame:
@@ -70,10 +108,10 @@ def write_files(files: DataFrame, root: str, key: str, content: str) -> DataFram
 
     A receipt has the row's other columns, and `n_bytes` and `sha256` of the copy as read back, or
     a `failure` if the key can't name a file inside the root. Files appear whole or not at all, so
-    a retry is harmless. They are written when the receipts are computed: save those first.
+    a retry is harmless, and null content writes nothing. Files are written when the receipts are
+    computed: save those first.
     """
-    location = storage.locate(files.sparkSession, root)[1].toUri().toASCIIString()
-    uri = re.sub("^s3[an]:", "s3:", location)
+    uri = _arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
@@ -88,7 +126,13 @@ def write_files(files: DataFrame, root: str, key: str, content: str) -> DataFram
     return files.withColumn(content, F.col(content).cast("binary")).mapInArrow(write, schema)
 
 
-def _write_file(file_system: FileSystem, base: str, key: str, data: bytes) -> dict:
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    return re.sub("^s3[an]:", "s3:", storage.locate(spark, path)[1].toUri().toASCIIString())
+
+
+def _write_file(file_system: FileSystem, base: str, key: str, data: bytes | None) -> dict:
+    if data is None:
+        return {}
     segments = key.split("/")
     if ".." in segments or segments[0] == "" or segments[-1] in ("", ".") or "\0" in key:
         return {"failure": "unsafe_key"}

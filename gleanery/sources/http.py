@@ -8,7 +8,7 @@ from urllib.request import HTTPRedirectHandler, Request, build_opener
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.calls import Client, Transport, ask_missing, per_request
+from gleanery.operators.calls import WAVE_SIZE, Transport, ask_missing, per_request
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ranking import last_per_key
 from gleanery.sources.tables import read_saved
@@ -24,31 +24,39 @@ class _KeepRedirects(HTTPRedirectHandler):
         return None
 
 
-def send(request: Request, timeout: float) -> tuple[int, Message, str]:
-    """Status, headers and text of one HTTP exchange. Error statuses and redirects are answers."""
+def send(request: Request, timeout: float, follow: bool = False) -> tuple[int, Message, bytes]:
+    """Status, headers and raw body of one HTTP exchange. A transfer that breaks off raises.
+
+    Error statuses are answers, and so are redirects unless they are to be followed.
+    """
     if urlsplit(request.full_url).scheme not in ("http", "https"):
         raise ValueError("only http and https URLs are fetched")
+    opener = build_opener() if follow else build_opener(_KeepRedirects)
     try:
-        response = build_opener(_KeepRedirects).open(request, timeout=timeout)
+        response = opener.open(request, timeout=timeout)
     except HTTPError as answer:
         response = answer
     with response:
-        charset = response.headers.get_content_charset("utf-8")
-        return response.status, response.headers, response.read().decode(charset, "replace")
+        return response.status, response.headers, response.read()
+
+
+def send_for_text(
+    request: Request, timeout: float, follow: bool = False
+) -> tuple[int, Message, str]:
+    """Like `send`, with the body decoded by the charset that its headers name."""
+    status, headers, content = send(request, timeout, follow)
+    return status, headers, content.decode(headers.get_content_charset("utf-8"), "replace")
 
 
 def network_transport(timeout: float = 30.0, concurrency: int = 8) -> Transport:
     """Send GET requests, at most `concurrency` at a time, giving up after `timeout` seconds."""
 
-    def connect() -> Client:
-        def get(request: dict) -> dict:
-            status, headers, body = send(Request(request["url"], method="GET"), timeout)
-            target = headers["Location"] and urljoin(request["url"], headers["Location"])
-            return {"status": status, "redirect_url": target, "body": body}
-
-        return get
+    def get(request: dict) -> dict:
+        status, headers, body = send_for_text(Request(request["url"]), timeout)
+        target = headers["Location"] and urljoin(request["url"], headers["Location"])
+        return {"status": status, "redirect_url": target, "body": body}
 
-    return per_request(connect, RESPONSE_SCHEMA, concurrency)
+    return per_request(lambda: get, RESPONSE_SCHEMA, concurrency)
 
 
 def recorded_transport(pages: DataFrame) -> Transport:
@@ -70,7 +78,11 @@ def recorded_transport(pages: DataFrame) -> Transport:
 
 
 def fetch_urls(
-    urls: DataFrame, transport: Transport, store: str, max_redirects: int = MAX_REDIRECTS
+    urls: DataFrame,
+    transport: Transport,
+    store: str,
+    max_redirects: int = MAX_REDIRECTS,
+    wave_size: int | None = WAVE_SIZE,
 ) -> DataFrame:
     """Fetch every distinct `url`, and say where it ended up and how.
 
@@ -82,7 +94,7 @@ def fetch_urls(
     requested = stage(urls.select("url").dropna().distinct())
     frontier = seen = requested
     for hops in range(max_redirects + 1):
-        ask_missing(frontier, transport, store, RESPONSE_SCHEMA)
+        ask_missing(frontier, transport, store, RESPONSE_SCHEMA, wave_size=wave_size)
         responses = read_saved(spark, store, RESPONSE_SCHEMA)
         redirects = responses.where(_is_redirect())
         targets = redirects.join(frontier, "url", "left_semi").selectExpr("redirect_url AS url")

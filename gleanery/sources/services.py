@@ -8,10 +8,10 @@ from urllib.request import Request
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.calls import Client, Transport, ask_missing, per_request
+from gleanery.operators.calls import WAVE_SIZE, Client, Transport, ask_missing, per_request
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ranking import first_per_key
-from gleanery.sources.http import send
+from gleanery.sources.http import send_for_text
 from gleanery.sources.tables import read_saved
 
 ANSWER_SCHEMA = "request_id string, response string, error string"
@@ -45,11 +45,11 @@ class Endpoint:
 
         def post(request: dict) -> dict:
             message = Request(self.url, request["payload"].encode(), headers, method="POST")
-            status, _, body = send(message, self.timeout)
+            status, _, body = send_for_text(message, self.timeout)
             for retry in range(self.attempts - 1):
                 if status in BUSY_STATUSES:
                     time.sleep(self.first_pause * 2**retry)
-                    status, _, body = send(message, self.timeout)
+                    status, _, body = send_for_text(message, self.timeout)
             return {"response": body} if status == 200 else {"error": f"HTTP {status}: {body}"}
 
         return post
@@ -71,15 +71,17 @@ def replay(recorded: DataFrame) -> Transport:
     return transport
 
 
-def with_answers(requests: DataFrame, transport: Transport, store: str) -> DataFrame:
+def with_answers(
+    requests: DataFrame, transport: Transport, store: str, wave_size: int | None = WAVE_SIZE
+) -> DataFrame:
     """Replace each row's `payload` by the service's `response` to it, or else by an `error`.
 
-    Equal payloads are sent once. Answers are kept in the table `store`, so a later run sends only
-    what has failed or is new.
+    Equal payloads are sent once. Answers are added to the table `store` after every `wave_size`
+    calls, so a later run sends only what has failed or is still missing.
     """
     identified = requests.withColumn("request_id", _request_id())
     payloads = identified.select("request_id", "payload")
-    ask_missing(payloads, transport, store, ANSWER_SCHEMA, retry_errors=True)
+    ask_missing(payloads, transport, store, ANSWER_SCHEMA, retry_errors=True, wave_size=wave_size)
     attempts = read_saved(requests.sparkSession, store, ANSWER_SCHEMA)
     answers = Lookup(first_per_key(attempts, ["request_id"], ["error"]), ["request_id"])
     rows = identified.drop("payload")

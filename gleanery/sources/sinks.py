@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gleanery.sources.tables import CSV_DIALECT, read_saved
+from gleanery.sources.csv_files import CSV_DIALECT
+from gleanery.sources.tables import read_saved
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gleanery.sources import storage
+from gleanery.sources.csv_files import read_csv
 
 SCHEMAS = {
     "api_responses": """
@@ -41,18 +42,22 @@ SCHEMAS = {
         petal_width double, color string, species string""",
     "customer": """
         c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string""",
+    "downloads": "url string, object_key string",
     "pages": "page_id bigint, url string, html string",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
+    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "labels": "doc_id bigint, quality int, toxic int",
 }
 
-# Standard CSV: a header, doubled quotes, ordinary backslashes and nothing trimmed.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+# What a CSV file may lack. Its header must name every other column of the table.
+OPTIONAL_COLUMNS = {"flower_samples": ["color"], "listing_sheet": ["memo"]}
+# Other headings that CSV exports commonly give a column.
+COLUMN_ALIASES = {
+    **dict.fromkeys(("point_id", "sample_id", "viewer_id"), ("id", "Id")),
+    "pref_name": ["name"],
+    "lat": ["latitude"],
+    "lon": ["longitude"],
 }
 
 
@@ -68,23 +73,22 @@ def table_path(source: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read an input table against its declared schema, from Parquet or from CSV with a header."""
+    """Read an input table against its declared schema, from Parquet or from CSV with a header.
+
+    A CSV heading may also be written like `SepalLength`, or be one of the `COLUMN_ALIASES`.
+    """
     prepare(spark)
     path = table_path(source, name)
     if path.endswith(".csv"):
-        return read_csv(spark, path, SCHEMAS[name])
+        schema = StructType.fromDDL(SCHEMAS[name])
+        aliases = {
+            column: [column.title().replace("_", ""), *COLUMN_ALIASES.get(column, ())]
+            for column in schema.names
+        }
+        return read_csv(spark, path, schema, OPTIONAL_COLUMNS.get(name, []), aliases)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str, **options) -> DataFrame:
-    """Read CSV files by column position. A cell that is empty or of the wrong type is null.
-
-    Cells may hold line breaks, so a file is read by one task. Pass `multiLine=False` to let Spark
-    split large files that have none.
-    """
-    return spark.read.csv(path, schema, **{**CSV_DIALECT, "multiLine": True, **options})
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
     """Read one JSON record per line. Without a schema, the columns are the union of all keys."""
     return spark.read.json(path, schema, allowSingleQuotes=False)

@@ -5,12 +5,15 @@ import io
 import json
 import re
 import zlib
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from gleanery.operators.calls import per_request
 from gleanery.plans import inbox
 from gleanery.plans.inbox import sql
+from gleanery.plans.inbox.landing import DOWNLOAD_SCHEMA
 from tests.building import inbox_file, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, job_names, physical_plan
 
@@ -72,6 +75,51 @@ def test_landing_copies_bytes_and_a_rerun_repairs_them(spark, tables, output):
     assert files_below(f"{output}/data") == {"l/m n.csv": b"\xef\xbb\xbf\xff\r\n", "empty.csv": b""}
 
 
+def test_ambiguous_and_repeated_paths_are_refused(spark, tables, output):
+    paths = ["a.csv", "a.csv", "x//b.csv", "./c.csv", "../d.csv", "/e.csv"]
+    source = tables(inbox_files=[inbox_file(i, path, b"%d" % i) for i, path in enumerate(paths)])
+    sizes = dict(inbox.csv_raw_landing(spark, source, output)["file_id", "n_bytes"].collect())
+    assert sizes == {0: 1} | dict.fromkeys(range(1, 6))
+    assert files_below(f"{output}/data") == {"a.csv": b"0"}
+    reasons = dict(spark.read.parquet(f"{output}/quarantine")["file_id", "reason"].collect())
+    assert reasons == {1: "duplicate_key"} | dict.fromkeys(range(2, 6), "unsafe_key")
+
+
+def test_downloads_land_unchanged_and_a_rerun_gets_only_the_rest(spark, tables, output, tmp_path):
+    log, content = tmp_path / "asked.txt", b"\xef\xbb\xbfa,b\r\n\xff"
+
+    def get(request):
+        with log.open("a") as file:
+            file.write(request["url"] + "\n")
+        if request["url"] == "cut":
+            raise ConnectionError("closed halfway")
+        return {"status": 404 if request["url"] == "gone" else 200, "content": content}
+
+    keys = {"good": "d/a.csv", "later": "d/a.csv", "gone": "d/b", "cut": "d/old", "out": "../x"}
+    source = tables(downloads=[{"url": url, "object_key": key} for url, key in keys.items()] * 2)
+    Path(output, "d").mkdir(parents=True)
+    Path(output, "d/old").write_bytes(b"earlier")
+    transport = per_request(lambda: get, DOWNLOAD_SCHEMA, concurrency=2)
+    failures = [None, "duplicate_key", "http", "transport", "unsafe_key"]
+    for _ in range(2):
+        manifest = inbox.download_files(spark, source, output, transport=transport, wave_size=2)
+        assert dict(manifest["url", "failure"].collect()) == dict(zip(keys, failures))
+        assert files_below(f"{output}/d") == {"a.csv": content, "old": b"earlier"}
+    assert sorted(log.read_text().split()) == ["cut", "cut", "gone", "gone", "good"]
+
+
+def test_combining_csv_files_fails_before_writing_if_a_column_is_missing(spark, tmp_path, output):
+    (folder := tmp_path / "files").mkdir()
+    (folder / "a.csv").write_text("name,id\nx,1\n")
+    (folder / "b.csv").write_text("id,note\n2,y\n")
+    combine = partial(inbox.combine_csv_files, spark, str(folder), columns="id int, name string")
+    with pytest.raises(ValueError, match="b.csv has no column name"):
+        combine(output)
+    assert not Path(output).exists()
+    combined = combine(output, optional=["name"])
+    assert_same_rows(combined, [(1, "x", "name,id"), (2, None, "id,note")])
+
+
 def test_each_scan_gives_a_text_file_or_a_reason(spark, tables, output):
     inbox.ocr_text_export(spark, tables(inbox_files=ODD_FILES), output)
     assert files_below(f"{output}/output") == {"scans/x/a.b.txt": b"one\r\n", "d.txt": b""}
@@ -183,3 +231,14 @@ def test_a_page_takes_along_what_it_uses_and_inherits(spark, tables, output):
     assert second[7] == b"7 0 obj\n<</Type/Font>>\nendobj\n"
     assert dict(bodies)[8] in first[8]
     assert spark.read.parquet(f"{output}/quarantine").first().file_path == "cut.pdf"
+
+
+def test_a_pdf_gives_all_its_pages_or_is_quarantined(spark, tables, output):
+    # The first two pages hang below a list of kids that is an object of its own.
+    bodies = [b"<</Type/Catalog/Pages 2 0 R>>", b"<</Type/Pages/Kids[3 0 R 7 0 R]/Count 3>>"]
+    bodies += [b"<</Type/Pages/Kids 4 0 R/Count 2>>", b"[5 0 R 6 0 R]", *[b"<</Type/Page>>"] * 3]
+    pdf = b"".join(b"%d 0 obj\n%s\nendobj\n" % body for body in enumerate(bodies, 1))
+    pdf = b"%PDF-1.4\n" + pdf + b"trailer<</Root 1 0 R>>\n%%EOF"
+    files = [inbox_file(1, "a.pdf", pdf), inbox_file(2, "b.pdf", pdf, page_count=3)]
+    assert inbox.pdf_page_split(spark, tables(inbox_files=files), output).isEmpty()
+    assert spark.read.parquet(f"{output}/quarantine").count() == 2

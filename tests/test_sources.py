@@ -10,10 +10,11 @@ import pytest
 
 from gleanery.session import side_by_side
 from gleanery.sources import storage, workspace
+from gleanery.sources.csv_files import MULTI_LINE_SETTING, read_csv
 from gleanery.sources.files import read_inbox, write_files
 from gleanery.sources.sinks import write_csv, write_json_lines
-from gleanery.sources.tables import local_table, read_csv, read_json_lines, read_saved
-from gleanery.sources.versions import VersionedTable
+from gleanery.sources.tables import local_table, read_json_lines, read_saved, read_table
+from gleanery.sources.versions import MAX_PARTS, MergedTable, VersionedTable
 from tests.comparing import assert_same_rows, csv_records
 
 
@@ -29,10 +30,38 @@ def test_csv_keeps_any_text_exactly(spark, output):
     headers, records = csv_records(output)
     assert headers == {("名前", "b", "c")}
     assert_same_rows(records, [[cell or "" for cell in row] for row in rows])
-    read_back = read_csv(spark, output, table.schema, lineSep="\n")
+    read_back = read_csv(spark, output, "`名前` string, b string, c string", lineSep="\n")
     assert_same_rows(read_back, [[cell or None for cell in row] for row in rows])
 
 
+def test_csv_columns_are_picked_by_each_files_own_header(spark, tmp_path):
+    folder = tmp_path / "points.csv"
+    folder.mkdir()
+    (folder / "a").write_text('\ufeff"lon",x,lat,pref_name,point_id\r\n139,?,35,"a,b",1\r\n')
+    (folder / "b c").write_text("point_id,pref_name,lat,lon\n2,,NaN,east\n3,short\n")
+    expected = [(1, "a,b", 35.0, 139.0), (2, None, float("nan"), None), (3, "short", None, None)]
+    assert_same_rows(read_table(spark, str(folder), "map_points"), expected)
+
+    (folder / "lacking").write_text("point_id,pref_name,LAT,lon\n")
+    with pytest.raises(ValueError, match="lacking has no column lat"):
+        read_table(spark, str(folder), "map_points")
+
+
+def test_a_flower_export_needs_no_colour_and_may_use_other_spellings(spark, tmp_path):
+    path = tmp_path / "flowers.csv"
+    path.write_text("Id,SepalLength,SepalWidth,PetalLength,PetalWidth,Species\n1,2,3,4,5,rose\n")
+    flowers = read_table(spark, str(path), "flower_samples")
+    assert_same_rows(flowers, [(1, 2.0, 3.0, 4.0, 5.0, None, "rose")])
+
+
+def test_a_large_csv_file_is_split_if_no_cell_has_a_line_break(spark, tmp_path, settings):
+    (tmp_path / "a.csv").write_text("x,id\n" + "".join(f"x,{i}\n" for i in range(5000)))
+    settings({MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "8k"})
+    rows = read_csv(spark, str(tmp_path), "id bigint")
+    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert_same_rows(rows, spark.range(5000))
+
+
 def test_csv_writes_nested_cells_as_json(spark, output):
     write_csv(local_table(spark, [([1, 2], True)], "a array<int>, b boolean"), output)
     assert csv_records(output)[1] == [["[1,2]", "true"]]
@@ -61,6 +90,23 @@ def test_a_failed_update_leaves_the_previous_version_readable(spark, output):
     assert (table.version(), table.read().count()) == (1, 5)
 
 
+def test_small_updates_spare_a_large_table_and_leave_few_versions(spark, output):
+    def table():
+        return MergedTable(spark, output, "id bigint", "id", lambda rows: rows.distinct())
+
+    table().append(spark.range(200_000))
+    writer = table()
+    for update in range(2 * MAX_PARTS + 1):
+        writer.append(local_table(spark, [(-update,), (7,)], "id bigint"))
+        assert writer.parts()[0] == 0 and len(list(Path(output).iterdir())) <= MAX_PARTS + 1
+    assert table().read().count() == 200_000 + 2 * MAX_PARTS
+    assert_same_rows(table().stored_near(spark.range(8, 10)), [(8,), (9,)])
+
+    for _ in range(3):
+        writer.write(spark.range(1))
+    assert len(list(Path(output).iterdir())) == 3 and Path(writer.folder(0)).exists()
+
+
 def test_files_are_written_inside_the_root_only(spark, tmp_path):
     keys = {
         "a b/é&%41.gz": None,
@@ -81,6 +127,7 @@ def test_files_are_written_inside_the_root_only(spark, tmp_path):
 def test_a_folder_reads_like_the_inbox_table(spark, tmp_path):
     root = tmp_path / "in [box]"
     files = {"s/a b/é+%41.pdf": b"1", "s/k=v/empty.pdf": b"", "s/d.pdf/deep.txt": b"2", "top": b"3"}
+    files |= {"_x": b"4", ".x": b"", "_dir/x": b"5", "s/.old/_y.pdf": b"6", "a.gz": b"not packed"}
     for name, content in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
@@ -89,7 +136,7 @@ def test_a_folder_reads_like_the_inbox_table(spark, tmp_path):
         return dict(read_inbox(spark, str(root), pattern).select("file_path", "content").collect())
 
     assert found(None) == files
-    assert found("s/*/*.pdf") == {"s/a b/é+%41.pdf": b"1", "s/k=v/empty.pdf": b""}
+    assert found("s/*/*.pdf") == {name: data for name, data in files.items() if name[-4:] == ".pdf"}
     assert found("s/*.pdf") == found("nothing/*") == {}
 
 

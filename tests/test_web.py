@@ -18,6 +18,7 @@ from tests.building import listing_page, response, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, job_names
 
 STATED = [
+    (web.api_harvest_job, sql.HARVEST_ATTEMPTS),
     (web.request_urls, sql.REQUEST_URLS),
     (web.requests_to_retry, sql.REQUESTS_TO_RETRY),
     (web.response_validation, sql.RESPONSE_OUTCOMES),
@@ -53,13 +54,49 @@ def test_every_response_is_either_accepted_or_quarantined(spark, tables, output)
 def test_records_are_tabulated_by_the_keys_found(spark, tables, output):
     source = tables(api_responses=ODD_RESPONSES)
     web.json_record_columns(spark, source, output)
-    posts = spark.read.parquet(f"{output}/records/posts").select("id", "title", "Id_", "a_b")
+    posts = spark.read.parquet(f"{output}/records/posts").select("id", "title", "Id_2", "a_b")
     expected = [("5", None, None, None), ("5", "b", "[]", None), ('"5"', None, None, 1.5)]
     assert_same_rows(posts, expected)
+    columns = spark.read.parquet(f"{output}/columns").where("field != column")
+    assert_same_rows(columns, [("posts", "Id", "Id_2"), ("posts", "a.b", "a_b")])
 
-    web.json_record_columns(spark, source, output, max_columns=2)
-    rare = spark.read.parquet(f"{output}/records/posts").select("_other")
-    assert_same_rows(rare, [("{}",), ('{"Id":[]}',), ('{"a.b":1.5}',)])
+
+def test_every_key_gets_a_column_however_many_there_are(spark, tables, output):
+    record = {f"key{i}": i for i in range(1001)}
+    web.json_record_columns(spark, tables(api_responses=[response(1, "posts", [record])]), output)
+    saved = spark.read.parquet(f"{output}/records/posts").first().asDict()
+    assert saved == {"_response_id": 1, "_pos": 0, **record}
+
+
+def test_a_valid_body_that_is_too_large_to_parse_is_not_called_bad(spark, tables):
+    source = tables(api_responses=[response(1, "posts", ["x" * 21_000_000])])
+    assert web.response_validation(spark, source).first().outcome == "too_large"
+
+
+def test_failed_requests_are_harvested_into_a_log_that_resumes(spark, tables, output):
+    def request(response_id, term, status):
+        params = [{"name": "q", "value": term}]
+        return response(response_id, "posts", [], status=status, params=params, search_term=term)
+
+    sent = []
+
+    def transport(wave):
+        sent.extend(sorted(wave["search_term", "attempt"].collect()))
+        if len(sent) == 4:
+            raise ConnectionError("stopped halfway")
+        status = "if(url = 'https://api.example?q=flaky' AND attempt = 2, 200, 503) AS status"
+        return wave.selectExpr("request_id", status, "'[1]' AS body", "string(NULL) AS error")
+
+    logged = [request(1, "fine", 200), request(2, "flaky", 500), request(3, "down", None)]
+    source = tables(api_responses=logged)
+    with pytest.raises(ConnectionError):
+        web.api_harvest_job(spark, source, output, only_failed=True, transport=transport)
+    web.api_harvest_job(spark, source, output, only_failed=True, transport=transport)
+    assert sent == [("down", 1), ("flaky", 1), *[("down", 2), ("flaky", 2)] * 2, ("down", 3)]
+    outcomes = web.response_validation(spark, output).groupBy("outcome").count()
+    assert_same_rows(outcomes, [("ok", 1), ("http_error", 4)])
+    unanswered = spark.read.parquet(f"{output}/unanswered")["url", "attempt", "reason"]
+    assert unanswered.collect() == [("https://api.example?q=down", 3, "http_error")]
 
 
 def test_fetch_outcomes_match_their_sql(spark, data, tables):
@@ -125,8 +162,9 @@ def test_an_error_status_is_an_answer(monkeypatch):
         raise HTTPError(request.full_url, 404, "", headers, io.BytesIO("なし".encode("shift_jis")))
 
     monkeypatch.setattr(OpenerDirector, "open", refuse)
-    status, _, body = http.send(Request("https://site.example"), timeout=1)
-    assert (status, body) == (404, "なし")
+    request = Request("https://site.example")
+    assert http.send(request, timeout=1)[::2] == (404, "なし".encode("shift_jis"))
+    assert http.send_for_text(request, timeout=1)[::2] == (404, "なし")
 
 
 def tag_soup(count):
