@@ -68,5 +68,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator reads, and the whole `row`, safe from the operator's own names."""
+    """The columns that an operator reads, and the whole `row`, out of its reach."""
     return docs.select(*needed, carried(docs).alias("row"))
