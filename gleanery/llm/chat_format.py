@@ -64,7 +64,7 @@ def format_conversations(turns: DataFrame, turns_per_part: int | None = None) ->
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The array of `role` and `text` that a transcript holds. It takes time linear in its length."""
+    """The array of `role` and `text` that a transcript holds. Parsing takes linear time."""
 
     def parse(block: Column) -> Column:
         role = F.substring_index(block, SEPARATOR, 1)
@@ -90,7 +90,7 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     loss_text = F.array_join(F.transform(trained, lambda segment: unescape(segment["text"])), "")
     read = transcripts.withColumns({"turns": parse_turns(F.col("formatted")), "loss": loss_text})
     newline = F.lit("\n")
-    lines = F.transform("turns", lambda turn: F.concat(turn["role"], newline, turn["text"], newline))
+    lines = F.transform("turns", lambda one: F.concat(one["role"], newline, one["text"], newline))
     return read.select(
         "conv_id",
         F.size("turns").cast("bigint").alias("n_turns"),

@@ -27,7 +27,7 @@ def compressed_lengths(windows: Sequence[bytes], dictionary: bytes) -> np.ndarra
 
 
 def train_dictionary(windows: Sequence[bytes]) -> bytes:
-    """A dictionary trained on `windows`. If they are too few to train on, it is simply all of them."""
+    """A dictionary trained on `windows`, or simply all of them if they are too few for that."""
     try:
         trained = zstandard.train_dictionary(
             DICTIONARY_BYTES, list(windows), k=200, d=6, level=3, split_point=1.0

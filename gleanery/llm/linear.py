@@ -27,7 +27,7 @@ MAX_WEIGHTS = 2**24
 
 @dataclass(frozen=True)
 class Ftrl:
-    """The learning rate `alpha / (beta + sqrt(squared gradients))`, the penalties and the passes."""
+    """The learning rate `alpha / (beta + sqrt(squared gradients))`, penalties and passes."""
 
     alpha: float = 0.5
     beta: float = 0.1

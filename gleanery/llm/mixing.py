@@ -43,8 +43,9 @@ class Target:
         if self.weights is None:
             wanted = F.pow(tokens, self.exponent)
         else:
-            pairs = [F.lit(x) for key, size in self.weights.items() for x in (str(key), float(size))]
-            wanted = F.coalesce(F.try_element_at(F.create_map(*pairs), value), F.lit(0.0))
+            names, sizes = map(str, self.weights), map(float, self.weights.values())
+            listed = F.map_from_arrays(F.lit(list(names)), F.lit(list(sizes)))
+            wanted = F.coalesce(F.try_element_at(listed, value), F.lit(0.0))
         return F.when(tokens > 0, wanted).otherwise(0.0)
 
 
@@ -57,7 +58,11 @@ class Raking:
     max_local_cells: int = 200_000
 
 
-BALANCED = {"source": Target(exponent=0.5), "lang": Target(exponent=0.7), "topic": Target(None, 0.5)}
+BALANCED = {
+    "source": Target(exponent=0.5),
+    "lang": Target(exponent=0.7),
+    "topic": Target(exponent=0.5),
+}
 
 
 def mix_documents(
@@ -79,8 +84,8 @@ def mix_documents(
 
     A null value counts as the empty string. A null or empty text has no tokens and is drawn like
     the rest of its cell. Of equally frequent keywords the first by spelling counts. The draw hashes
-    `doc_id` and `text`, so repeated rows share their fate and a rerun draws the same. Result columns
-    replace input columns of the same name, and no rows in give no rows out.
+    `doc_id` and `text`, so repeated rows share their fate and a rerun draws the same. Result
+    columns replace input columns of the same name, and no rows in give no rows out.
     """
     if not targets or not 0 <= token_fraction <= 1:
         raise ValueError("give at least one target and a token_fraction from 0 to 1")
@@ -108,7 +113,10 @@ def mix_documents(
 
 
 def rake(
-    cells: DataFrame, targets: Mapping[str, Target], token_fraction: float, raking: Raking = Raking()
+    cells: DataFrame,
+    targets: Mapping[str, Target],
+    token_fraction: float,
+    raking: Raking = Raking(),
 ) -> DataFrame:
     """Add a `probability` to cells that have `tokens` and a non-null string per target."""
     cells, n_cells = stage_and_count(cells.select(*targets, "tokens"))

@@ -63,7 +63,8 @@ class VectorIndex:
 
         @F.arrow_udf("binary")
         def code(embeddings: pa.Array) -> pa.Array:
-            return pa.array(map(bytes, coder.encode_rows(as_matrix(embeddings, width))), pa.binary())
+            codes = coder.encode_rows(as_matrix(embeddings, width))
+            return pa.array(map(bytes, codes), pa.binary())
 
         self.rows = stage(rows.withColumn("code", code("embedding")))
 
@@ -82,7 +83,8 @@ class VectorIndex:
             if radius < bits:
                 full = found.where(F.col("rank") == k).select("query_id")
                 found = found.join(full, "query_id", "semi")
-                pending, count = stage_and_count(pending.join(full.toDF("vec_id"), "vec_id", "anti"))
+                short = pending.join(full.toDF("vec_id"), "vec_id", "anti")
+                pending, count = stage_and_count(short)
             results = found if results is None else results.unionByName(found)
             if radius >= bits or not count:
                 return results.select("query_id", "rank", "vec_id", "score")
@@ -119,7 +121,7 @@ class VectorIndex:
 
 
 def recall(found: DataFrame, truth: DataFrame) -> float:
-    """The share of the true pairs of `query_id` and `vec_id` that were found; 1 if there are none."""
+    """The share of the true pairs of `query_id` and `vec_id` that were found; 1 without any."""
     pair = ["query_id", "vec_id"]
     marked = truth.join(found.select(*pair, F.lit(True).alias("found")), pair, "left")
     hits, total = marked.agg(F.count("found"), F.count("*")).first()

@@ -87,7 +87,7 @@ def plan_runs(histogram: Mapping[int, int], capacity: int) -> list[Run]:
 
 
 def _deal(patterns: np.ndarray, length: int, wanted: int, capacity: int) -> np.ndarray:
-    """The patterns, split or added to as needed, with the copies of `length` that each pack gets."""
+    """The patterns, split or added to as needed, with the copies of `length` for each pack."""
     _, count, room = patterns.T
 
     def copies_down_to(level: int) -> np.ndarray:

@@ -35,7 +35,7 @@ STEM_LENGTHS, MIN_LIFT, MIN_SURPRISE = range(3, 8), 40, 7.5
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds on what the classifier is fitted to, and the share of ordinary windows let pass."""
+    """Bounds on what the classifier is fitted to, and how often an ordinary window may alarm."""
 
     max_rows_per_label: int = 8000
     max_dictionary_windows: int = 100_000
@@ -63,7 +63,8 @@ class ToxicityModel:
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
         counts = self.gain_counts(texts)
-        return pa.array(_sigmoid(_features(counts, self.evidence) @ self.curve) * counts.any(axis=1))
+        chances = _sigmoid(_features(counts, self.evidence) @ self.curve)
+        return pa.array(chances * counts.any(axis=1))
 
 
 def fit_toxicity(
@@ -73,8 +74,8 @@ def fit_toxicity(
 
     At most `max_rows_per_label` whole documents per label are used, and near copies count once.
     Threshold and curve are calibrated on a part of them, with dictionaries that have not seen it;
-    then the dictionaries are trained again on all. Null ids and labels teach nothing, and a document
-    with both labels is toxic. Without any example, every score is low.
+    then the dictionaries are trained again on all. Null ids and labels teach nothing, and a
+    document with both labels is toxic. Without any example, every score is low.
     """
     known = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -126,7 +127,8 @@ def _window_lists(texts: pa.Array) -> pa.Array:
 
 
 def _delimited(windows: pa.Array | pa.ChunkedArray) -> list[bytes]:
-    return [b" %b " % text for text in windows.cast(pa.large_binary()).to_numpy(zero_copy_only=False)]
+    encoded = windows.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return [b" %b " % text for text in encoded]
 
 
 def _without_near_copies(sample: DataFrame, n_keys: int = 4) -> DataFrame:
