@@ -22,22 +22,17 @@ def grid_clusters(markers: DataFrame, min_zoom: int, max_zoom: int, pixels: int)
     """Count and centre of the markers in each square of the screen, at every zoom level."""
     if not 0 <= min_zoom <= max_zoom <= 30:
         raise ValueError("zoom levels must ascend and lie from 0 to 30")
-    # Zooming out halves every coordinate exactly, so a point is projected only once.
-    finest = markers.withColumns(
-        {
-            "x": F.floor(pixel_x(F.col("lon"), max_zoom) / pixels),
-            "y": F.floor(pixel_y(F.col("lat"), max_zoom) / pixels),
-        }
-    )
+    # Zooming out halves every coordinate exactly, so the finest cells add up to all the others.
+    # Names are joined on afterwards: with only numbers to keep, the aggregates need not sort.
+    totals = [F.sum(name).alias(name) for name in ("n_points", "lat", "lon")]
+    totals.append(F.min("point_id").alias("point_id"))
+    x = F.floor(pixel_x(F.col("lon"), max_zoom) / pixels).alias("x")
+    y = F.floor(pixel_y(F.col("lat"), max_zoom) / pixels).alias("y")
+    finest = markers.withColumn("n_points", F.lit(1)).groupBy(x, y).agg(*totals)
     levels = finest.withColumn("zoom", F.explode(F.lit(list(range(min_zoom, max_zoom + 1)))))
     cell = [F.expr(f"shiftright({axis}, {max_zoom} - zoom)").alias(f"cell_{axis}") for axis in "xy"]
-    # Names are joined on afterwards: with only numbers to keep, the aggregate need not sort.
-    clusters = levels.groupBy("zoom", *cell).agg(
-        F.count("*").alias("n_points"),
-        F.avg("lat").alias("lat"),
-        F.avg("lon").alias("lon"),
-        F.min("point_id").alias("point_id"),
-    )
+    centre = {axis: F.col(axis) / F.col("n_points") for axis in ("lat", "lon")}
+    clusters = levels.groupBy("zoom", *cell).agg(*totals).withColumns(centre)
     named = clusters.join(markers.select("point_id", "pref_name"), "point_id")
     label = F.when(F.col("n_points") == 1, F.col("pref_name"))
     return named.withColumn("label", label).drop("point_id", "pref_name")
