@@ -26,6 +26,16 @@ def compressed_lengths(windows: Sequence[bytes], dictionary: bytes) -> np.ndarra
     return np.array([len(compress(window + TAIL)) for window in windows], np.int64)
 
 
+def saved_shares(windows: Sequence[bytes], dictionary: bytes, other: bytes) -> np.ndarray:
+    """The share of each window's cost under `other` that `dictionary` saves, from 0 to 1.
+
+    The cost leaves out all but one byte of what even a window quoted from the dictionary takes.
+    """
+    own, theirs = compressed_lengths(windows, dictionary), compressed_lengths(windows, other)
+    overhead = compressed_lengths([dictionary[-16:]], dictionary) - 1
+    return ((theirs - own) / np.maximum(theirs - overhead, 1)).clip(0, 1)
+
+
 def train_dictionary(windows: Sequence[bytes]) -> bytes:
     """A dictionary trained on `windows`, or simply all of them if they are too few for that."""
     try:

@@ -1,9 +1,9 @@
 """Toxicity by compression distance.
 
 One Zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a
-document is compressed with both, and its *gain* is the number of bytes that the toxic dictionary
-saves. Gains above a calibrated threshold add up to evidence, which a calibrated curve turns into
-a probability.
+document is compressed with both, and its *gain* is how many eighths of its ordinary length the
+toxic dictionary saves. Gains above a calibrated threshold add up to evidence, which a calibrated
+curve turns into a probability.
 
 Most of a toxic document is ordinary text, and labels don't say where the rest is. So the toxic
 dictionary learns only from the windows that are far more common in toxic documents.
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.llm.compression import compressed_lengths, train_dictionary, train_rival
+from gleanery.llm.compression import saved_shares, train_dictionary, train_rival
 from gleanery.llm.rows import carried, uniform, unpacked
 from gleanery.llm.sampling import bounded_sample
 from gleanery.llm.words import Words, map_texts, readable
@@ -28,6 +28,7 @@ from gleanery.sources.workspace import stage
 
 MAX_GAIN = 8
 CALIBRATION_SHARE = 0.3
+CAUTIOUS_CURVE = (2.5, -4.0)
 # A window is toxic text if it, or a beginning of one of these lengths, is that many times as common
 # in toxic documents, with at least that log-likelihood ratio against chance.
 STEM_LENGTHS, MIN_LIFT, MIN_SURPRISE = range(3, 8), 40, 7.5
@@ -43,28 +44,46 @@ class ToxicitySettings:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Calibration:
+    """The `evidence` by gain, what an ordinary window gives by `chance`, and a logistic `curve`."""
+
+    evidence: np.ndarray
+    chance: float
+    curve: np.ndarray
+
+    def features(self, counts: np.ndarray) -> np.ndarray:
+        """How far a text's evidence exceeds what its length gives by chance, and a constant."""
+        excess = np.log1p(counts @ self.evidence) - np.log1p(counts.sum(axis=1) * self.chance)
+        return np.column_stack([excess, np.ones(len(counts))])
+
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """That a text with these counts of gains is toxic; 0 without any window."""
+        return _sigmoid(self.features(counts) @ self.curve) * counts.any(axis=1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The dictionaries, the evidence that a window gives by its gain, and the logistic curve."""
+    """What `fit_toxicity` learns. Its size does not depend on that of the corpus."""
 
     toxic: bytes
     ordinary: bytes
-    evidence: np.ndarray | None = None
-    curve: np.ndarray | None = None
+    calibration: Calibration | None = None
 
     def gain_counts(self, texts: pa.Array) -> np.ndarray:
-        """For each text, how many of its distinct windows have each gain from 0 to `MAX_GAIN`."""
-        rows, codes, windows = _windows(texts)
-        packed = _delimited(windows)
-        gains = compressed_lengths(packed, self.ordinary) - compressed_lengths(packed, self.toxic)
-        cells = rows * (MAX_GAIN + 1) + gains.clip(0, MAX_GAIN)[codes]
-        return np.bincount(cells, minlength=len(texts) * (MAX_GAIN + 1)).reshape(len(texts), -1)
+        """For each text, how many of its windows have each gain from 0 to `MAX_GAIN`.
+
+        Equal windows count twice at most, so that one chance match can't add up by repetition.
+        """
+        rows, codes, repeats, windows = _windows(texts)
+        gains = saved_shares(_delimited(windows), self.toxic, self.ordinary) * MAX_GAIN
+        cells = rows * (MAX_GAIN + 1) + gains.astype(np.int64)[codes]
+        counts = np.bincount(cells, np.minimum(repeats, 2), len(texts) * (MAX_GAIN + 1))
+        return counts.astype(np.int64).reshape(len(texts), -1)
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        counts = self.gain_counts(texts)
-        chances = _sigmoid(_features(counts, self.evidence) @ self.curve)
-        return pa.array(chances * counts.any(axis=1))
+        return pa.array(self.calibration.probability(self.gain_counts(texts)))
 
 
 def fit_toxicity(
@@ -88,8 +107,8 @@ def fit_toxicity(
     found = sample.select("toxic", aside.alias("aside"), windows)
     counts = stage(found.groupBy("window", "toxic", "aside").count())
     trial = _train_dictionaries(counts.where("NOT aside"), settings)
-    evidence, curve = _calibrate(sample.where(aside), trial, settings.false_alarm_rate)
-    return replace(_train_dictionaries(counts, settings), evidence=evidence, curve=curve)
+    calibration = _calibrate(sample.where(aside), trial, settings.false_alarm_rate)
+    return replace(_train_dictionaries(counts, settings), calibration=calibration)
 
 
 def score_toxicity(
@@ -106,8 +125,8 @@ def score_toxicity(
     return unpacked(scored.withColumn("predicted", (F.col("score") >= min_score).cast("int")))
 
 
-def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The row and code of each text's distinct windows, and the windows by code.
+def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The row, code and count of each text's distinct windows, and the windows by code.
 
     A window runs from one white space to the next, lower-cased and with punctuation blanked. In a
     wider one, chance matches of the neighbours drown the few bytes that a single insult saves.
@@ -116,19 +135,21 @@ def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     blanked = pc.replace_substring_regex(pc.utf8_lower(words.distinct), r"[^\pL\pM\pN]+", " ")
     windows = pc.ascii_trim_whitespace(blanked).dictionary_encode()
     span = max(len(windows.dictionary), 1)
-    keys = pc.unique(words.rows * span + windows.indices.to_numpy()[words.codes]).to_numpy()
-    return *np.divmod(keys, span), windows.dictionary
+    codes = windows.indices.to_numpy()[words.codes]
+    keys, repeats = np.unique(words.rows * span + codes, return_counts=True)
+    return *np.divmod(keys, span), repeats, windows.dictionary
 
 
 def _window_lists(texts: pa.Array) -> pa.Array:
-    rows, codes, windows = _windows(texts)
+    rows, codes, _, windows = _windows(texts)
     offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
     return pa.ListArray.from_arrays(offsets, windows.take(codes))
 
 
 def _delimited(windows: pa.Array | pa.ChunkedArray) -> list[bytes]:
+    """Windows between marks. The longer opening one makes a shared beginning count for more."""
     encoded = windows.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return [b" %b " % text for text in encoded]
+    return [b"\t %b " % text for text in encoded]
 
 
 def _without_near_copies(sample: DataFrame, n_keys: int = 4) -> DataFrame:
@@ -184,10 +205,11 @@ def _train_dictionaries(counts: DataFrame, settings: ToxicitySettings) -> Toxici
     return ToxicityModel(dictionary, rival)
 
 
-def _calibrate(
-    examples: DataFrame, model: ToxicityModel, false_alarm_rate: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The evidence by gain, which is 0 below the threshold, and the curve's coefficients."""
+def _calibrate(examples: DataFrame, model: ToxicityModel, false_alarm_rate: float) -> Calibration:
+    """Set the threshold at the gain that few enough ordinary windows reach, and fit the curve.
+
+    From there on, a gain's evidence is the logarithm of how much commoner it is in toxic documents.
+    """
 
     def gain_counts(texts: pa.Array) -> pa.Array:
         return pa.array(model.gain_counts(texts).tolist(), pa.list_(pa.int64()))
@@ -197,30 +219,26 @@ def _calibrate(
     counts = np.array(table["text"].to_pylist(), np.int64).reshape(-1, MAX_GAIN + 1)
     toxic = table["toxic"].to_numpy()
 
-    def share_reaching(rows: np.ndarray) -> np.ndarray:
-        reaching = rows.sum(axis=0)[::-1].cumsum()[::-1]
-        return (reaching + 0.5) / (reaching[0] + 1 / false_alarm_rate)
+    def shares(rows: np.ndarray) -> np.ndarray:
+        """The share of each gain. One that is never seen is equally rare under both labels."""
+        return rows.sum(axis=0) / max(rows.sum(), 1) + 0.5 / max(counts.sum(), 1)
 
-    alarms = share_reaching(counts[~toxic])
-    ratios = np.maximum(np.log(share_reaching(counts[toxic]) / alarms), 0)
+    ordinary = shares(counts[~toxic])
+    alarms = ordinary[::-1].cumsum()[::-1]
+    ratios = np.maximum(np.log(shares(counts[toxic]) / ordinary), 0)
     evidence = np.maximum.accumulate(np.where(alarms <= false_alarm_rate, ratios, 0))
+    uncurved = Calibration(evidence, ordinary @ evidence, np.array(CAUTIOUS_CURVE))
     # The labels were sampled apart, so their rows are weighted back to their true proportions.
     weights = table["population"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
     weights *= len(weights) / max(weights.sum(), 1)
-    return evidence, _fit_curve(_features(counts, evidence), toxic, weights)
-
-
-def _features(counts: np.ndarray, evidence: np.ndarray) -> np.ndarray:
-    """The evidence, the number of windows that could have given some by chance, and a constant."""
-    found, chances = np.log1p(counts @ evidence), np.log1p(counts.sum(axis=1) / 100)
-    return np.column_stack([found, chances, np.ones(len(counts))])
+    return replace(uncurved, curve=_fit_curve(uncurved.features(counts), toxic, weights))
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Logistic regression, drawn towards a cautious curve that holds where examples are few."""
-    cautious, pull = np.array([2.0, -0.5, -3.0]), 0.5
+    cautious, pull = np.array(CAUTIOUS_CURVE), 0.5
     # Steps under this bound on the curvature always descend, even if the labels are separable.
-    step = np.linalg.inv(features.T * weights @ features / 4 + pull * np.eye(3))
+    step = np.linalg.inv(features.T * weights @ features / 4 + pull * np.eye(2))
     curve = cautious.copy()
     for _ in range(2000):
         errors = weights * (_sigmoid(features @ curve) - toxic)

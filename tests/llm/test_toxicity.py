@@ -51,7 +51,7 @@ def test_an_insult_is_found_anywhere_and_a_copied_rant_taints_no_words(spark):
 
     long = prose.text(20_000)
     cases = [(f"{long} {insulting(prose, 20)}", 1), ("SNARGLE, you (Quibnox)!", 1), (long, 0)]
-    cases += [(harmless, 0)] + [(prose.text(30), 0) for _ in range(50)]
+    cases += [("snargle, snargle", 1), (harmless, 0)] + [(prose.text(30), 0) for _ in range(50)]
     docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
     expected = [(i, label) for i, (_, label) in enumerate(cases)]
     assert_same_rows(score_toxicity(docs, model)["doc_id", "predicted"], expected)
