@@ -111,7 +111,8 @@ def _lines_at(text: Column, numbers: Column) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs that reach the threshold. A line `b` is shingled once for all its partners."""
     pairs = stage(pairs.distinct())
-    partners = texts.toDF("b", "right").join(pairs, "b", "semi")
+    # Staged, this is a plain side of the join, so adaptive execution can split a crowd's pivot.
+    partners = stage(texts.toDF("b", "right").join(pairs, "b", "semi"))
     partners = partners.withColumn("right", minhash.shingles("right"))
     both = pairs.join(texts.toDF("a", "left"), "a").join(partners.hint("merge"), "b")
     both = both.withColumn("left", minhash.shingles("left"))
