@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from gleanery.llm.rows import stage_and_count, uniform
 from gleanery.llm.words import CHUNK_BYTES, chunk_bounds, readable
+from gleanery.sources.workspace import short_lived_shuffles
 
 # Gives the distinct indexes and the values of the features of each text.
 Featurizer = Callable[[pa.Array], Iterator[tuple[np.ndarray, np.ndarray]]]
@@ -59,7 +60,8 @@ def fit_linear(
         learn = partial(_learn, featurize=featurize, start=shared, ftrl=ftrl)
         shuffled = shards.sortWithinPartitions(uniform(epoch, "draw"))
         changes = shuffled.mapInArrow(learn, "cell bigint, change double")
-        total = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
+        with short_lived_shuffles(examples.sparkSession):
+            total = changes.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
         shared.unpersist()
         state.reshape(-1)[total["cell"].to_numpy()] += total["change"].to_numpy() / n_shards
     return ftrl.weights(state)
