@@ -89,7 +89,8 @@ class MinHash:
         """
         differing = sum(F.expr(f"bit_count({left}.{name} ^ {right}.{name})") for name in BITMAP)
         both = F.col(f"{left}.n_shingles") + F.col(f"{right}.n_shingles")
-        return (both - differing) / (both + differing) >= self.threshold
+        # The half shingle to spare keeps rounding from ruling out a pair right at the threshold.
+        return differing <= both * ((1 - self.threshold) / (1 + self.threshold)) + 0.5
 
     def _last_start(self, encoded: Column) -> Column:
         return F.greatest(F.length(encoded) - CHAR_BYTES * self.shingle_chars + 1, F.lit(1))

@@ -71,6 +71,7 @@ def test_crowded_buckets_lose_no_link_between_their_outliers(spark, as_if_large)
     for _ in range(500):
         parent = prose.random.choice(prose.random.choice([lines, lines[:2]]))
         lines.append(prose.edited(parent, prose.random.randint(0, 3)))
+    lines += [phrase * times for phrase in ("spam ", "buy it now ") for times in (5, 200, 900)]
     prose.random.shuffle(lines)
     rows = [(i, "\n".join(lines[i : i + 3])) for i in range(0, len(lines), 3)]
     result = dedup_lines(documents(spark, rows)["doc_id", "text"], tile_lines=16)
@@ -96,6 +97,18 @@ def test_similarity_is_exact_and_counts_code_points(spark):
     assert_same_rows(MinHash().with_similarity(table, "x", "y"), expected)
 
 
+def test_the_bitmap_bound_admits_pairs_right_at_the_threshold_but_no_unrelated_ones(spark):
+    text = "".join(map(chr, range(0x4E00, 0x5200)))
+    similar = [(text[: 5 * n + 7], text[: 4 * n + 7]) for n in range(1, 60)]
+    assert {jaccard(shingles(a), shingles(b)) for a, b in similar} == {0.8}
+    left, right = (
+        MinHash().bitmaps(local_table(spark, enumerate(lines), "line_id bigint, line string"))
+        for lines in zip(*similar, (text[:100], text[100:200]))
+    )
+    pairs = left.alias("x").join(right.alias("y"), "line_id").where(MinHash().may_match("x", "y"))
+    assert_same_rows(pairs.select("line_id"), [(i,) for i in range(len(similar))])
+
+
 def test_odd_rows_and_clashing_columns(spark):
     endless = Prose(6).text(60_000)
     rows = [(None, "menu"), (2, f"menu\n\n \nbody\nmenu\n{endless}!\n"), (1, f"menu\n\n{endless}")]
