@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from gleanery import streaming
-from gleanery.functions.chat import GREETING
+from gleanery.functions.chat import DEFAULT_CHAT_MODEL, GREETING, OTHER_CHAT_MODEL
 from gleanery.plans import (
     adverts,
     chat,
@@ -206,3 +206,69 @@ def test_parameters_are_encoded_in_order_and_null_ones_dropped(spark, tables):
     logged = response(1, "posts", None, endpoint="https://x.example?v=1", params=params)
     urls = web.request_urls(spark, tables(api_responses=[logged]))
     assert_same_rows(urls, [(1, "https://x.example?v=1&q=a+b%2A~%C3%A9&q=")])
+
+
+def test_usage_counts_each_request_with_its_history_since_the_last_clear(spark, tables):
+    events = [
+        chat_event(1, 0, "user", "ab"),
+        chat_event(1, 1, "assistant", "cde"),
+        chat_event(1, 2, "user", "f"),
+        chat_event(1, 3, "user", None, cleared=True),
+        chat_event(1, 4, "user", "東京", model_choice="GPT-4", sent_at=at(24)),
+    ]
+    greeting = len(GREETING)
+    expected = [
+        (date(2024, 2, 5), DEFAULT_CHAT_MODEL, 2, 6, 2 * greeting + 8, greeting + 6),
+        (date(2024, 2, 6), OTHER_CHAT_MODEL, 1, 2, greeting + 2, greeting + 2),
+    ]
+    assert_same_rows(chat.chat_usage_by_model(spark, tables(chat_events=events * 2)), expected)
+
+
+def test_a_viewer_alone_in_a_class_is_missed_by_the_model_of_the_other_folds(spark, tables):
+    known = [(20.0, 0), (21.0, 0), (22.0, 0), (60.0, 1), (61.0, 1), (62.0, 1), (90.0, 2)]
+    viewers = [
+        {"viewer_id": i, "age": age, "salary": 1.0, "purchased": purchased}
+        for i, (age, purchased) in enumerate([*known, (math.nan, 0), (30.0, None)])
+    ]
+    folds = adverts.nb_cross_validation(spark, tables(ad_viewers=viewers), folds=7)
+    assert_same_rows(folds.drop("fold"), [(1, 1, 1.0, 6 / 7)] * 6 + [(1, 0, 0.0, 6 / 7)])
+
+
+def test_price_statistics_count_copies_once_and_items_without_a_price(spark, tables):
+    found = [item("a", 10), item("b", 20, reviews=20), item("c", 30), item("d", None)]
+    searches = [
+        *[product_response(1, *found, search_term="towel")] * 2,
+        product_response(2, item("e", 999), search_term="towel", status=500),
+        product_response(3, item("f", 999)),
+        product_response(4, item("a", 7), search_term="soap"),
+    ]
+    assert_same_rows(
+        streaming.product_stats_stream(spark, tables(api_responses=searches)),
+        [("towel", 4, 3, 20.0, 10.0, 10, 30), ("soap", 1, 1, 7.0, None, 7, 7)],
+    )
+
+
+def test_the_incremental_model_merges_batches_and_skips_unusable_flowers(spark, tables):
+    others = {"sepal_width": 1.0, "petal_length": 1.0, "petal_width": 1.0}
+    measured = [(1.0, "a"), (10.0, "b"), (5.0, None), (math.nan, "a"), (3.0, "a"), (14.0, "b")]
+    samples = [
+        {"sample_id": i, "sepal_length": length, "species": species, **others}
+        for i, (length, species) in enumerate(measured)
+    ]
+    model = streaming.nb_incremental_fit_stream(spark, tables(flower_samples=samples))
+    smoothing = 27.5e-9
+    assert_same_rows(
+        model.where("feature = 'sepal_length'").drop("feature"),
+        [("a", 2, 0.5, 2.0, 1 + smoothing), ("b", 2, 0.5, 12.0, 4 + smoothing)],
+    )
+
+
+def test_a_scan_keeps_the_text_of_all_pages_and_counts_the_blank_ones(spark, tables):
+    first, last = ({"full_text_annotation": {"text": text}} for text in ("one", "three"))
+    files = [
+        inbox_file(1, "a.pdf", response={"responses": [{"responses": [first, {}, last]}]}),
+        inbox_file(2, "b.png", response=first),
+        inbox_file(3, "c.txt", response=first),
+    ]
+    scans = streaming.ocr_inbox_stream(spark, tables(inbox_files=files))
+    assert_same_rows(scans, [(1, "a.pdf", 3, 2, "one\nthree"), (2, "b.png", 1, 1, "one")])
