@@ -6,14 +6,18 @@ its own only shingle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# In UTF-32 a shingle is found in constant time, however long its line.
-CHAR_BYTES = 4
-# Shingles are reduced this many at a time before they reach the aggregation, the costliest step.
-SHINGLES_PER_ROW = 16
+# With characters of a fixed width a shingle is found in constant time, however long its line.
+# Similarity reads whole code points; signatures, which only propose pairs, their low 16 bits.
+CHAR_BYTES, NARROW_BYTES = 4, 2
+# Shingles are reduced this many at a time, a power of two, before they reach the aggregation.
+SHINGLES_PER_ROW = 32
+# One hash gives an order for each of this many shifts, the last of which still leaves 25 bits.
+ORDERS_PER_HASH = 40
 BITMAP = [f"bits_{word}" for word in range(16)]
 
 
@@ -35,22 +39,18 @@ class MinHash:
 
         Nothing is shuffled if the lines are partitioned by their id.
         """
-        encoded = lines.withColumn("line", F.encode("line", "UTF-32"))
-        encoded = encoded.withColumn("last", self._last_start(F.col("line")))
-        starts = F.sequence(F.lit(1), "last", F.lit(CHAR_BYTES * SHINGLES_PER_ROW))
+        encoded = lines.withColumn("line", _narrow(F.col("line")))
+        encoded = encoded.withColumn("last", self._last_start(F.col("line"), NARROW_BYTES))
+        firsts = F.sequence(F.lit(1), "last", F.lit(NARROW_BYTES * SHINGLES_PER_ROW))
+        # These bits of `at` are all zero, so this adds the offset without a check for overflow.
+        starts = [F.col("at").bitwiseOR(NARROW_BYTES * i) for i in range(SHINGLES_PER_ROW)]
         hashes = {
-            f"hash_{i}": self._hash_at(F.col("line"), F.least(F.col("at") + CHAR_BYTES * i, "last"))
-            for i in range(SHINGLES_PER_ROW)
+            f"hash_{i}": self._hash_at(F.col("line"), F.least(start, "last"), NARROW_BYTES)
+            for i, start in enumerate(starts)
         }
-        hashed = encoded.withColumn("at", F.explode(starts)).withColumns(hashes)
-
-        def minimum(band: int, row: int) -> Column:
-            return F.min(F.least(*[self._reordered(F.col(name), band, row) for name in hashes]))
-
-        buckets = [
-            F.xxhash64(F.lit(band), *[minimum(band, row) for row in range(self.rows)])
-            for band in range(self.bands)
-        ]
+        hashed = encoded.withColumn("at", F.explode(firsts)).withColumns(hashes)
+        minima = [_minimum(list(hashes), order) for order in range(self.bands * self.rows)]
+        buckets = [F.xxhash64(F.lit(i), *minima[i :: self.bands]) for i in range(self.bands)]
         kept = [F.max(name).alias(name) for name in passed]
         return hashed.groupBy("line_id").agg(*kept, F.array(*buckets).alias("buckets"))
 
@@ -73,11 +73,13 @@ class MinHash:
     def bitmaps(self, lines: DataFrame) -> DataFrame:
         """Per `line_id`: `n_shingles`, and the `BITMAP` in which each shingle flips one bit."""
         shingle = F.col("shingle")
-        word = F.pmod(F.shiftright(shingle, 6), F.lit(len(BITMAP)))
+        word = F.shiftright(shingle, 6).bitwiseAND(len(BITMAP) - 1)
         bit = F.expr("shiftleft(1L, int(shingle & 63))")
         flips = [F.bit_xor(F.when(word == i, bit).otherwise(0)) for i in range(len(BITMAP))]
+        # No set is empty. A plain explode would have each computed twice, once to check for that.
         return (
-            lines.select("line_id", F.explode(self.shingles("line")).alias("shingle"))
+            lines.withColumn("shingles", self.shingles("line"))
+            .select("line_id", F.explode_outer("shingles").alias("shingle"))
             .groupBy("line_id")
             .agg(F.count("*").alias("n_shingles"), *[f.alias(n) for f, n in zip(flips, BITMAP)])
         )
@@ -92,13 +94,34 @@ class MinHash:
         # The half shingle to spare keeps rounding from ruling out a pair right at the threshold.
         return differing <= both * ((1 - self.threshold) / (1 + self.threshold)) + 0.5
 
-    def _last_start(self, encoded: Column) -> Column:
-        return F.greatest(F.length(encoded) - CHAR_BYTES * self.shingle_chars + 1, F.lit(1))
+    def _last_start(self, encoded: Column, char_bytes: int = CHAR_BYTES) -> Column:
+        return F.greatest(F.length(encoded) - char_bytes * self.shingle_chars + 1, F.lit(1))
+
+    def _hash_at(self, encoded: Column, start: Column, char_bytes: int = CHAR_BYTES) -> Column:
+        return F.xxhash64(F.substring(encoded, start, char_bytes * self.shingle_chars))
+
 
-    def _hash_at(self, encoded: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(encoded, start, CHAR_BYTES * self.shingle_chars))
+def _narrow(line: Column) -> Column:
+    """The low 16 bits of each code point. For most lines that is UTF-16, which is quick to make."""
+    units = F.encode(line, "UTF-16BE")
+    halves = F.unhex(F.regexp_replace(F.hex(F.encode(line, "UTF-32")), "....(....)", "$1"))
+    return F.when(F.length(units) == NARROW_BYTES * F.length(line), units).otherwise(halves)
 
-    def _reordered(self, shingle: Column, band: int, row: int) -> Column:
-        """One order of the shingles: rows lead with different bits, and bands start far apart."""
-        origin = (2 * band + 1) * 2**63 // self.bands - 2**63
-        return F.shiftleft(shingle, row * 40 // self.rows).bitwiseXOR(origin)
+
+def _minimum(hashes: Sequence[str], order: int) -> Column:
+    """Aggregate the columns `hashes` to their first value in one of many orders.
+
+    Each order shifts the hashes one bit further. The smallest signed number starts with a one and
+    then zeros, a pattern that can't overlap itself, so neighbouring orders pick different shingles.
+
+    The values meet in knockout rounds whose winners are complemented. That lets the JVM select them
+    without branching, which it won't do for a value that goes straight into the next comparison.
+    """
+    seed, shift = divmod(order, ORDERS_PER_HASH)
+    values = [f"xxhash64({name}, {seed})" if seed else name for name in hashes]
+    values, complemented = [f"shiftleft({value}, {shift})" for value in values], False
+    while len(values) > 1:
+        winner = "greatest" if complemented else "least"
+        values = [f"~{winner}({a}, {b})" for a, b in batched(values, 2)]
+        complemented = not complemented
+    return F.expr(f"~max({values[0]})" if complemented else f"min({values[0]})")

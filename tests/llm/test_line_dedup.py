@@ -3,7 +3,9 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from gleanery.llm import queries
 from gleanery.llm.line_dedup import dedup_lines
@@ -33,6 +35,17 @@ def buckets_of(spark, lines):
     return {lines[i]: set(found) for i, found in MinHash().with_buckets(table, []).collect()}
 
 
+def plain_buckets(line, bands=10, rows=4):
+    """Each band's number and minima, chained through XXH64 as Spark hashes several columns."""
+    narrowed = (np.array([ord(char) % 2**16 for char in own], ">u2") for own in shingles(line))
+    hashes = np.array([xxh64_intdigest(own.tobytes(), 42) for own in narrowed], np.uint64)
+    buckets = [xxh64_intdigest(np.int32(band).tobytes(), 42) for band in range(bands)]
+    for order in range(bands * rows):
+        minimum = (hashes << order).view(np.int64).min()
+        buckets[order % bands] = xxh64_intdigest(minimum.tobytes(), buckets[order % bands])
+    return set(np.array(buckets, np.uint64).view(np.int64).tolist())
+
+
 def similar_pairs(lines):
     """All pairs at 0.8 or more. Such lines must share one of the rarest fifth of their shingles."""
     sets = {line: shingles(line) for line in lines}
@@ -89,6 +102,21 @@ def test_banding_finds_nearly_all_pairs_right_at_the_threshold(spark):
     assert sum(bool(buckets[a] & buckets[b]) for a, b in pairs) >= 0.99 * len(pairs)
 
 
+def test_signatures_are_the_true_minima_at_every_length_and_in_every_plane(spark):
+    text = Prose(3).text(400)
+    lines = [text[:length] for length in range(1, 110)]
+    lines += [text, f"{text} 🙂", "東京 é" * 30, "🙂𠮷\x00" * 20, "🙂"]
+    assert buckets_of(spark, lines) == {line: plain_buckets(line) for line in lines}
+
+
+def test_banding_finds_short_lines_right_at_the_threshold(spark):
+    prose = Prose(2)
+    texts = [(prose.text(25), 1 + i % 8) for i in range(4000)]
+    pairs = [(text[: 5 * n + 7], text[: 4 * n + 7]) for text, n in texts]
+    buckets = buckets_of(spark, [line for pair in pairs for line in pair])
+    assert sum(bool(buckets[a] & buckets[b]) for a, b in pairs) >= 0.99 * len(pairs)
+
+
 def test_similarity_is_exact_and_counts_code_points(spark):
     pairs = [("abcdefghijkl", "abcdefghijk"), ("🙂é東京🙂é東京xy", "🙂é東京🙂é東京xz"), ("ab", "abc")]
     table = local_table(spark, pairs, "x string, y string").withColumn("line", F.col("x"))
