@@ -22,8 +22,10 @@ from gleanery.sources.tables import SCHEMAS, local_table, read_saved, read_table
 from gleanery.sources.versions import MergedTable, VersionedTable
 from gleanery.sources.workspace import scratch_path
 
+# The rows of a saved run, and those of the saved sheet, are numbered consecutively in this column.
+POSITION = "_position"
 RUN_SCHEMA = ", ".join(
-    ["run_date date", "page_id bigint", "room_pos int"]
+    ["run_date date", "page_id bigint", "room_pos int", f"{POSITION} bigint"]
     + [f"{name} {'boolean' if name == 'favorite' else 'string'}" for name in SHEET_HEADERS]
 )
 # Sorting by these columns puts a room's newest sighting last.
@@ -43,7 +45,7 @@ def listing_history_update(
 
     Each run is a partition of `runs`. It is swapped in only once it is complete, and a retry
     replaces it, even with no rooms at all, and nothing else. If `source` has a sheet, its present
-    state is saved in `sheet`.
+    state is saved in `sheet`. Only what is saved gets sorted; earlier runs are left as they are.
     """
     output = output or scratch_path(spark, "listing_history_update")
     pages = read_table(spark, source, "listing_pages")
@@ -54,17 +56,19 @@ def listing_history_update(
     def save_sheet() -> None:
         path = table_path(source, "listing_sheet")
         if path != table_path(source, "listing_pages") and storage.exists(spark, path):
-            sheet = spark.read.parquet(path)
+            sheet = with_position(spark.read.parquet(path), ["sheet_row"], POSITION)
             VersionedTable(spark, f"{output}/sheet", sheet.schema).write(sheet)
 
-    def save_runs() -> None:
-        replace_partitions(rooms.observe(written, dates), f"{output}/runs", ["run_date"])
+    def save_runs() -> DataFrame:
+        numbered = with_position(rooms, ["run_date", "page_id", "room_pos"], POSITION)
+        replace_partitions(numbered.observe(written, dates), f"{output}/runs", ["run_date"])
+        return numbered
 
     # There is at most one run a day, which bounds these lists.
     written, dates = Observation(), F.collect_set(F.col("run_date").cast("string")).alias("dates")
-    processed, *_ = side_by_side(spark, pages.agg(dates).first, save_sheet, save_runs)
+    processed, _, saved = side_by_side(spark, pages.agg(dates).first, save_sheet, save_runs)
     for date in set(processed.dates) - set(written.get["dates"]):
-        write_table(rooms.drop("run_date").limit(0), f"{output}/runs/run_date={date}")
+        write_table(saved.drop("run_date").limit(0), f"{output}/runs/run_date={date}")
     return read_history(spark, output)
 
 
@@ -72,7 +76,8 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     """All saved rows, numbered from 0: the newest run first, the sheet last.
 
     Columns are matched by name. Those that people added to the sheet stay, and are null for
-    scraped rooms. A history that does not exist yet is empty.
+    scraped rooms. A history that does not exist yet is empty. Nothing is sorted: each run's saved
+    positions are shifted past the runs that come before it.
     """
     sheet = local_table(spark, [], SCHEMAS["listing_sheet"])
     saved = VersionedTable(spark, f"{history}/sheet", sheet.schema)
@@ -82,10 +87,15 @@ def read_history(spark: SparkSession, history: str) -> DataFrame:
     rows = read_saved(spark, f"{history}/runs", RUN_SCHEMA).unionByName(
         sheet.withColumn("favorite", typed_boolean(F.col("favorite"))), allowMissingColumns=True
     )
-    place = ["page_id", "room_pos", "sheet_row"]
-    numbered = with_position(rows, [F.desc_nulls_last("run_date"), *place], "row_no")
-    cells = [f"`{name}`" for name in rows.drop("run_date", *place).columns]
-    return numbered.select("row_no", *cells)
+    part = F.coalesce(F.col("run_date").cast("string"), F.lit(""))
+    parts = rows.groupBy(part).agg(F.min(POSITION), F.count("*")).collect()
+    shifts, before = [], 0
+    for name, first, count in sorted(parts, reverse=True):
+        shifts += [F.lit(name), F.lit(before - first)]
+        before += count
+    row_no = F.col(POSITION) + F.create_map(*shifts).cast("map<string, bigint>")[part]
+    place = ["run_date", "page_id", "room_pos", "sheet_row", POSITION]
+    return rows.select(row_no.alias("row_no"), *[f"`{name}`" for name in rows.drop(*place).columns])
 
 
 def listing_run_changes(spark: SparkSession, source: str) -> DataFrame:

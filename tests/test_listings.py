@@ -183,3 +183,20 @@ def test_the_rent_forest_beats_guessing_the_mean_and_rates_offers(spark, data, r
     assert all(row.ratio == row.rent_yen / row.usual_yen for row in ratings)
     missed_by = fmean(abs(row.rent_yen - row.usual_yen) for row in ratings)
     assert missed_by <= 0.6 * errors.training_mean_mae
+
+
+def test_runs_saved_in_any_order_are_numbered_without_sorting_the_history(spark, tables, output):
+    links = {5: ["/a", "/b"], 12: ["/c"], 19: ["/d", "/e", "/f"]}
+    pages = [
+        listing_page(day, day, listing_html(*[(link, "1円") for link in found]))
+        for day, found in links.items()
+    ]
+    source = tables(listing_pages=pages, listing_sheet=[{"sheet_row": 9, "detail_url": "/z"}])
+    listings.listing_history_update(spark, source, output, origin="")
+    history = listings.listing_history_update(
+        spark, source, output, run_date="2024-02-12", origin=""
+    )
+    expected = enumerate(["/d", "/e", "/f", "/c", "/a", "/b", "/z"])
+    assert_same_rows(history["row_no", "detail_url"], expected)
+    assert all(output in path for path in history.inputFiles())
+    assert "Exchange" not in history._jdf.queryExecution().executedPlan().toString()
