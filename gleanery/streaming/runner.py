@@ -93,15 +93,18 @@ def first_arrivals(rows: DataFrame, key: str) -> DataFrame:
     """Let each key through once, however late its copies come.
 
     A stream's `dropDuplicates` shuffles every copy of a key to one task. So the copies that lie
-    close together are dropped first, where they are read.
+    close together are dropped first, where they are read. Only the keys leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(), return_index=True)
-            yield batch.take(firsts)
+    @F.arrow_udf("boolean")
+    def is_first_nearby(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        is_first = np.zeros(len(keys), bool)
+        is_first[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(is_first)
 
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    # The answer depends on a row's neighbours, so the optimizer must not move or repeat it.
+    return rows.where(is_first_nearby.asNondeterministic()(key)).dropDuplicates([key])
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from gleanery.sources import versions
 from gleanery.sources.versions import MergedTable
 from gleanery.streaming import records, sql
 from gleanery.streaming.chat import session_state
-from gleanery.streaming.runner import Pace
+from gleanery.streaming.runner import Pace, first_arrivals
 from gleanery.streaming.timelines import saved_timelines
 from tests.building import (
     at,
@@ -25,6 +25,7 @@ from tests.building import (
     listing_html,
     listing_page,
     random_chat,
+    response,
     stored_rows,
     user,
     write_rows,
@@ -126,6 +127,37 @@ def test_scoring_keeps_to_the_saved_model(spark, deliver, output):
     assert_same_rows(scores, [(3, None, None), (5, 0, 1.0)])
 
 
+def test_each_form_gets_one_answer_across_batches(spark, deliver, tables, output):
+    def submit(submit_id, form, **typed):
+        return {"submit_id": submit_id, "submitted_at": at(0), "form": form, **typed}
+
+    def answer(response_id, town, status=200):
+        results = [{"address1": "北県", "address2": town, "address3": None}, {"address1": "南県"}]
+        body = {"status": status, "results": results}
+        return response(response_id, "postal", body, hours=response_id, search_term="0010002")
+
+    tables(api_responses=[answer(1, "旧町"), answer(2, "新町"), answer(3, "誤町", status=400)])
+    known = submit(1, "postal", number1="001", number2="0002")
+    padded = submit(2, "postal", number1="001 ", number2="0002")
+    deliver("form_submits", [known, known, padded, submit(3, "survey", quantity="1")])
+    quantities = {4: "\u3000１２ ", 5: "-3", 6: "1.5", 7: None}
+    purchases = [submit(i, "purchase", quantity=typed) for i, typed in quantities.items()]
+    source = deliver("form_submits", [*purchases, known, submit(8, "postal", number2="0010002")])
+    answers = streaming.form_answers_stream(spark, source, output, pace=FILE_BY_FILE)
+    expected = {1: "北県新町", 2: "住所の取得に失敗", 8: "北県新町"}
+    expected |= {4: "金額：1800", 5: "金額：-450", 6: None, 7: None}
+    assert_same_rows(answers["submit_id", "answer"], expected.items())
+
+
+def test_thinning_copies_sends_only_their_keys_to_python(spark):
+    rows = spark.range(30_000).selectExpr("nullif(id % 3, 0) AS key", "string(id % 3) AS payload")
+    firsts = first_arrivals(rows, "key")
+    plan = firsts._jdf.queryExecution().executedPlan().toString().splitlines()
+    (python_step,) = [line for line in plan if "Arrow" in line]
+    assert "payload" not in python_step
+    assert_same_rows(firsts, [(None, "0"), (1, "1"), (2, "2")])
+
+
 def test_the_listing_history_equals_a_plain_tree_walk(spark, data):
     history = streaming.listing_history_stream(spark, data)
     rooms = scraped_rooms(stored_rows(data, "listing_pages"))
