@@ -12,6 +12,9 @@ JOBS = (
     queries.near_duplicate_groups,
     queries.nearest_vectors,
     queries.balanced_mix,
+    queries.source_divergence,
+    queries.licence_findings,
+    queries.repaired_conversations,
     queries.chat_transcripts,
     queries.packing_manifest,
     queries.training_sequences,

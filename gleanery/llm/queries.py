@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.llm.chat_format import format_conversations, transcript_digests
+from gleanery.llm.conversation_repair import repair_conversations, repair_report, repaired_turns
+from gleanery.llm.divergence import audit_sources
 from gleanery.llm.language_id import fit_languages, identify_languages
+from gleanery.llm.licences import scan_licences
 from gleanery.llm.line_dedup import dedup_lines
 from gleanery.llm.mixing import mix_documents
 from gleanery.llm.neighbours import VectorIndex
@@ -88,6 +91,35 @@ def audit_chat_format(turns: DataFrame) -> DataFrame:
     return transcript_digests(format_conversations(turns))
 
 
+def repaired_conversations(spark: SparkSession, source: str) -> DataFrame:
+    """Give all conversations alternating roles and no blank or repeated rows, at the least cost."""
+    return repaired_turns(repair_conversations(read_corpus_table(spark, source, "conversations")))
+
+
+def audit_repairs(turns: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Repair conversations, and report each one's faults and edits, also of the `expected` ids."""
+    return repair_report(repair_conversations(turns), expected)
+
+
+def source_divergence(spark: SparkSession, source: str) -> DataFrame:
+    """Rank how far each source lies from the others of its language, and its tell-tale terms."""
+    return audit_sources(read_documents(spark, source))
+
+
+def licence_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Label each document with the licences that it names or quotes, and say where it does."""
+    return scan_licences(read_documents(spark, source), keep=["doc_id"]).select(
+        "doc_id",
+        "n_words",
+        F.array_size("mentions").cast("bigint").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
     """Give each document its SimHash and the smallest id among its near duplicates."""
     return simhash_components(read_documents(spark, source))

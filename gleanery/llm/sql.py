@@ -49,3 +49,39 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        rate AS host_failure_rate, coalesce(rate > 0.5, false) AS host_blocked, failed_rules
 FROM judged LEFT JOIN rates USING (source)
 """
+
+_FOLDED_TEXT = """
+    translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, coalesce(lang, '') AS lang,
+           coalesce(source, '') AS source,
+           regexp_extract_all({_FOLDED_TEXT}, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents),
+uses AS (SELECT row_no, lang, source, unnest(terms) AS term FROM docs),
+kept AS (
+    SELECT lang, term, count(*) AS n FROM uses GROUP BY ALL HAVING count(DISTINCT row_no) >= 3),
+sources AS (SELECT DISTINCT lang, source FROM docs),
+counts AS (
+    SELECT lang, source, term, count(row_no) AS n, any_value(kept.n) AS lang_n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+shares AS (
+    SELECT lang, source, term, n,
+           1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER own AS p,
+           1 + 1000000000::HUGEINT * (lang_n + 1) // sum(lang_n + 1) OVER own AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)),
+distances AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+         LEFT JOIN distances USING (lang, source, item)
+    WHERE source <> item
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""

@@ -4,6 +4,7 @@ A word is a run of characters other than ASCII white space. Whatever depends onl
 spelling is computed once for each distinct word of a chunk of texts.
 """
 
+import string
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -47,6 +48,17 @@ class Words:
         return *np.divmod(keys, max(len(self.distinct), 1)), counts
 
 
+def folded(texts: pa.Array, digits: bool = True) -> pa.Array:
+    """Texts with A to Z lower-cased, and a space for all other ASCII but letters and `digits`."""
+    kept = string.ascii_letters + string.digits * digits
+    plain = "".join(chr(code).lower() if chr(code) in kept else " " for code in range(128))
+    # A slice shares the bytes of its whole batch, and the copy has only its own.
+    own = pa.concat_arrays([texts])
+    validity, offsets, content = own.buffers()
+    content = content.to_pybytes().translate(plain.encode() + bytes(range(128, 256)))
+    return pa.Array.from_buffers(own.type, len(own), [validity, offsets, pa.py_buffer(content)])
+
+
 def dense_codes(values: np.ndarray | pa.Array) -> np.ndarray:
     """Number the distinct values from 0, and return each value's number."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
