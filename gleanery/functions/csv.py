@@ -13,7 +13,7 @@ _QUOTED = '"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def quotes_are_closed(text: Column) -> Column:
@@ -40,4 +40,4 @@ def unquote(field: Column) -> Column:
 
 def decimal_number(value: Column) -> Column:
     """ASCII digits with an optional sign, fraction and exponent as a double; else null."""
-    return whole_match(value, f"({_NUMBER})").cast("double")
+    return whole_match(value, f"({DECIMAL_NUMBER})").cast("double")

@@ -1,6 +1,11 @@
 """The inbox of files: downloads, scans, recordings and notes, with their model responses."""
 
-from gleanery.plans.inbox.downloads import binary_glob_scan, combine_csv_files, csv_typed_scan
+from gleanery.plans.inbox.downloads import (
+    binary_glob_scan,
+    combine_csv_files,
+    csv_typed_scan,
+    infer_csv_table,
+)
 from gleanery.plans.inbox.landing import csv_raw_landing, download_files
 from gleanery.plans.inbox.pdf_pages import pdf_page_names, pdf_page_split
 from gleanery.plans.inbox.recognition import recording_transcription, scan_text_recognition
@@ -19,6 +24,7 @@ __all__ = [
     "csv_typed_scan",
     "document_summary_job",
     "download_files",
+    "infer_csv_table",
     "model_response_text",
     "ocr_page_text",
     "ocr_text_export",

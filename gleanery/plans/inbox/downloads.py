@@ -15,8 +15,9 @@ from gleanery.functions.csv import (
 from gleanery.functions.paths import file_name
 from gleanery.functions.text import non_empty
 from gleanery.operators.partitioning import spread
+from gleanery.operators.profiles import profile_columns
 from gleanery.session import side_by_side
-from gleanery.sources.csv_files import read_csv
+from gleanery.sources.csv_files import HEADING, read_csv, read_inferred_csv
 from gleanery.sources.files import read_inbox
 from gleanery.sources.sinks import write_table
 from gleanery.sources.workspace import scratch_path, stage
@@ -47,19 +48,32 @@ def combine_csv_files(
     *,
     columns: str,
     optional: Sequence[str] = (),
-    multi_line: bool = True,
 ) -> DataFrame:
     """Combine the CSV files of the folder `source`, whatever their layouts, into one typed `table`.
 
     `columns` is like `"id bigint, name string"`. They are picked by each file's own header, which
     is kept as `header`. If a file lacks one that is not `optional`, the job fails before it writes.
-    Without `multi_line`, no cell may hold a line break, and large files are read by many tasks.
+    Records that are malformed or have a cell of the wrong type go to `quarantine`.
     """
     output = output or scratch_path(spark, "combine_csv_files")
-    rows = read_csv(spark, source, columns, optional, header_as="header", multiLine=multi_line)
+    quarantine = f"{output}/quarantine"
+    rows = read_csv(spark, source, columns, optional, header_as="header", quarantine=quarantine)
     return write_table(rows, f"{output}/table")
 
 
+def infer_csv_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Save the CSV files of the folder `source` as one `table`, without being told any column.
+
+    Columns align by name, and each gets the first of bigint, double and string that fits all of its
+    cells in all files. Malformed records go to `quarantine`. Returns a row per column, with its
+    type, counts and extremes in the saved table.
+    """
+    output = output or scratch_path(spark, "infer_csv_table")
+    rows = read_inferred_csv(spark, source, f"{output}/quarantine")
+    headings = [field.metadata[HEADING] for field in rows.schema]
+    return profile_columns(write_table(rows, f"{output}/table"), headings)
+
+
 def csv_typed_scan(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Read all downloaded files of map points into one typed table.
 

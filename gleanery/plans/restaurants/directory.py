@@ -57,7 +57,7 @@ def restaurant_csv_export(
     restaurants = explode_records(usable).select(*EXPORT_FIELDS)
     written = write_csv(restaurants, f"{output}/restaurants")
     storage.write_json(spark, f"{output}/summary.json", {"records_written": written})
-    return read_by_position(spark, f"{output}/restaurants", restaurants.schema, lineSep="\n")
+    return read_by_position(spark, f"{output}/restaurants", restaurants.schema)
 
 
 def restaurant_keyword_search(spark: SparkSession, source: str) -> DataFrame:

@@ -1,12 +1,14 @@
-"""Reading CSV files with a header against a declared schema."""
+"""Reading CSV files with a header as a typed table, against a declared schema or without one."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from gleanery.functions.csv import csv_fields, unquote
+from gleanery.functions.csv import DECIMAL_NUMBER
+from gleanery.functions.text import non_empty
+from gleanery.sources.csv_splits import CsvSplits
 from gleanery.sources.workspace import stage
 
 # Standard CSV: a header, doubled quotes, ordinary backslashes and nothing trimmed.
@@ -17,8 +19,14 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-MULTI_LINE_SETTING = "spark.gleanery.csv.multiLine"
-MAX_BROADCAST_BYTES = 32 * 2**20
+# Each type holds every value of those before it, so a column's type is the last that a cell needs.
+TYPE_LATTICE = ("bigint", "double", "string")
+TYPE_OF_NOTHING = "double"
+# More names than this are an error. They mean files without a header, whose first rows are data.
+MAX_INFERRED_COLUMNS = 10_000
+HEADING = "heading"
+
+_REJECTED = ["file_path", "reason", "record"]
 
 
 def read_csv(
@@ -28,13 +36,16 @@ def read_csv(
     optional: Sequence[str] = (),
     aliases: Mapping[str, Sequence[str]] | None = None,
     header_as: str | None = None,
-    **options,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Read the columns of `schema` from CSV files, each by the exact names in its own first line.
+    """Read the columns of `schema` from CSV files, each by the exact names in its own header.
 
     Other columns are ignored. A file that lacks a column is an error, unless it is `optional`.
-    A cell that is absent, empty or of the wrong type is null. `aliases` lists further names that a
-    column may go by, and `header_as` names an extra column for each record's header.
+    Absent and empty cells are null. `aliases` lists further names that a column may go by, and
+    `header_as` names an extra column for each record's header.
+
+    A record that is malformed or has a cell of the wrong type goes to the table `quarantine`, with
+    its file and the reason. Without such a table it is an error, so nothing is lost unnoticed.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -43,49 +54,97 @@ def read_csv(
         found = [F.nullif(F.array_position("names", name), F.lit(0)) for name in known_as]
         return F.coalesce(*found).cast("int") - 1
 
+    splits = CsvSplits(spark, path)
     absent = [F.when(place(name).isNull(), name) for name in schema.names if name not in optional]
-    lacking = F.coalesce(*absent, F.lit(None))
-    headers = _headers(spark, path)
-    width, size, fault = headers.agg(
-        F.max(F.size("names")),
-        F.sum(F.octet_length(F.to_json(F.struct("*")))),
-        F.min(F.when(lacking.isNotNull(), F.format_string("%s has no column %s", "file", lacking))),
-    ).first()
-    if fault:
+    lacking = F.concat("file_path", F.lit(" has no column "), F.coalesce(*absent, F.lit(None)))
+    if fault := splits.table.agg(F.min(lacking)).first()[0]:
         raise ValueError(fault)
 
-    def cell(field: StructField) -> Column:
-        return F.get("cells", place(field.name)).try_cast(field.dataType).alias(field.name)
-
-    texts = ", ".join(f"cell_{place} string" for place in range(width or 1))
-    records = read_by_position(spark, path, texts, recursiveFileLookup=True, **options)
-    records = records.select(_file(), F.array(*records.columns).alias("cells"))
-    headers = F.broadcast(headers) if (size or 0) <= MAX_BROADCAST_BYTES else headers.hint("merge")
-    header = [F.array_join("names", ",").alias(header_as)] if header_as else []
-    return records.join(headers, "file").select(*map(cell, schema), *header)
-
-
-def read_by_position(
-    spark: SparkSession, path: str, schema: StructType | str, **options
-) -> DataFrame:
-    """Read CSV files whose layout is known, without looking at their headers.
-
-    Cells may hold line breaks, so a file is read by one task. If none does, let Spark split large
-    files: pass `multiLine=False`, or set `spark.gleanery.csv.multiLine` to false for a whole job.
+    header = [F.array_join("names", ",").alias("header")] if header_as else []
+    records = splits.records(F.array(*map(place, schema.names)).alias("places"), *header)
+    values = [_cell(i).try_cast(field.dataType).alias(field.name) for i, field in enumerate(schema)]
+    mistyped = [
+        F.when(_cell(i).isNotNull() & value.isNull(), f"bad_{name}")
+        for i, (name, value) in enumerate(zip(schema.names, values))
+    ]
+    row = F.struct(*values, *[F.col("header").alias(header_as) for _ in header])
+    judged = records.withColumns({"row": row, "reason": F.coalesce("reason", *mistyped)})
+    if quarantine:
+        return _set_aside(stage(_with_evidence(judged, "row")), quarantine).select("row.*")
+    text = F.make_valid_utf8(F.col("record").cast("string"))
+    error = F.raise_error(F.format_string("%s: %s in record %.200s", "file_path", "reason", text))
+    checked = F.when(F.isnull("reason"), F.col("row")).otherwise(error)
+    # A generator keeps later filters from repeating the checks for each column that they name.
+    return judged.select(F.inline(F.array(checked)))
+
+
+def read_inferred_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+    """Read CSV files as one table with the union of their columns, typed by all of their cells.
+
+    Columns align by exact name. Absent and empty cells are null, and no other cell ever is. A name
+    that a table can't carry, being empty or another's in a different case, is numbered, and every
+    column keeps the original as its `heading` metadata. Malformed records go to `quarantine`.
     """
-    multi_line = spark.conf.get(MULTI_LINE_SETTING, "true")
-    return spark.read.csv(path, schema, **{**CSV_DIALECT, "multiLine": multi_line, **options})
-
-
-def _file() -> Column:
-    return F.col("_metadata.file_path").alias("file")
-
-
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """The column `names` of each `file`. Only the first split of a large file is read."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    lines = lines.where("_metadata.file_block_start = 0 AND value != ''")
-    numbered = lines.select(_file(), "value", F.monotonically_increasing_id().alias("line_no"))
-    first = numbered.groupBy("file").agg(F.min_by("value", "line_no").alias("line"))
-    names = F.transform(csv_fields(F.col("line")), unquote)
-    return stage(first.select("file", names.alias("names")))
+    splits = CsvSplits(spark, path)
+    headings = _headings(splits.table)
+    place = F.transform(F.lit(headings), lambda heading: F.array_position("names", heading) - 1)
+    records = splits.records(place.cast("array<int>").alias("places"))
+    cells = {f"cell_{i}": F.when(F.isnull("reason"), _cell(i)) for i in range(len(headings))}
+    # The types are found in the pass that parses the files, so those are read only once.
+    found = Observation()
+    needs = [F.max(_type_needed(F.col(name))).alias(name) for name in cells]
+    parsed = stage(_with_evidence(records.withColumns(cells), *cells).observe(found, *needs))
+    widest = map(found.get.get, cells)
+    kinds = [TYPE_OF_NOTHING if need is None else TYPE_LATTICE[need] for need in widest]
+    columns = [
+        F.col(cell).cast(kind).alias(name, metadata={HEADING: heading})
+        for cell, kind, name, heading in zip(cells, kinds, _column_names(headings), headings)
+    ]
+    return _set_aside(parsed, quarantine).select(*columns)
+
+
+def read_by_position(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read back what `write_csv` wrote, a file per task, without looking at the headers."""
+    return spark.read.csv(path, schema, multiLine=True, lineSep="\n", **CSV_DIALECT)
+
+
+def _cell(column: int) -> Column:
+    return non_empty(F.get("cells", F.col("places")[column]))
+
+
+def _with_evidence(records: DataFrame, *columns: str) -> DataFrame:
+    """The `columns`, and for a rejected record also what the quarantine says about it."""
+    evidence = [F.when(F.isnotnull("reason"), F.col(name)).alias(name) for name in _REJECTED]
+    return records.select(*columns, *evidence)
+
+
+def _set_aside(records: DataFrame, quarantine: str) -> DataFrame:
+    records.dropna(subset="reason").select(_REJECTED).write.mode("overwrite").parquet(quarantine)
+    return records.where(F.isnull("reason"))
+
+
+def _headings(splits: DataFrame) -> list[str]:
+    """The names in all headers, in the order in which they first appear in the sorted files."""
+    placed = splits.select("file_path", F.posexplode("names").alias("place", "name"))
+    firsts = placed.groupBy("name").agg(F.min(F.struct("file_path", "place")).alias("first"))
+    headings = [row.name for row in firsts.orderBy("first").take(MAX_INFERRED_COLUMNS + 1)]
+    if not 0 < len(headings) <= MAX_INFERRED_COLUMNS:
+        raise ValueError(f"the files' headers must name from 1 to {MAX_INFERRED_COLUMNS} columns")
+    return headings
+
+
+def _type_needed(cell: Column) -> Column:
+    """The place in `TYPE_LATTICE` of the first type that holds a cell; null for a null cell."""
+    is_integer = cell.rlike(r"\A[+-]?[0-9]++\z") & cell.try_cast("bigint").isNotNull()
+    is_number = cell.rlike(rf"\A{DECIMAL_NUMBER}\z")
+    return F.when(is_integer, 0).when(is_number, 1).when(cell.isNotNull(), 2)
+
+
+def _column_names(headings: Sequence[str]) -> list[str]:
+    names, taken = [], {""}
+    for number, name in enumerate(headings):
+        while name.lower() in taken:
+            name += f"_{number}"
+        names.append(name)
+        taken.add(name.lower())
+    return names

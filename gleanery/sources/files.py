@@ -1,14 +1,9 @@
 """Whole files as rows, and rows as whole files under names of their own."""
 
-import errno
-import hashlib
-import posixpath
-import re
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -17,17 +12,12 @@ from pyspark.sql.types import StructType
 from gleanery.functions.paths import matches_glob
 from gleanery.operators.partitioning import task_count
 from gleanery.sources import storage
-from gleanery.sources.tables import SCHEMAS, local_table, read_table, table_path
-from gleanery.sources.workspace import stage
+from gleanery.sources.folders import arrow_uri, list_files, write_verified
+from gleanery.sources.tables import SCHEMAS, read_table, table_path
 
 BYTES_PER_TASK = 128 * 2**20
 _BYTES_PER_BATCH = 16 * 2**20
-_ENTRY = pa.schema(
-    {"file_path": pa.string(), "is_file": pa.bool_(), "size": pa.int64(), "mtime_ns": pa.int64()}
-)
 _RECEIPT = pa.schema([("n_bytes", pa.int64()), ("sha256", pa.string()), ("failure", pa.string())])
-# What a file system says about a name that it will never accept, however often the task retries.
-_NAME_ERRORS = {errno.EEXIST, errno.EISDIR, errno.ENAMETOOLONG, errno.ENOTDIR, errno.ENOTEMPTY}
 
 
 def read_inbox(
@@ -47,43 +37,10 @@ def read_inbox(
     return identified.to(StructType.fromDDL(SCHEMAS["inbox_files"]))
 
 
-def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
-    """Relative `file_path`, `modified_at` and `size` of all files below a folder.
-
-    The executors list one level of folders at a time, and enter only those that can hold a match of
-    `pattern`. Unlike Spark's readers, this skips neither empty files nor names like `_x` and `.x`.
-    """
-    uri = _arrow_uri(spark, folder)
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(uri)
-        for parent in (name for batch in batches for name in batch[0].to_pylist()):
-            found = [
-                (posixpath.join(parent, entry.base_name), entry.is_file, entry.size, entry.mtime_ns)
-                for entry in file_system.get_file_info(FileSelector(f"{base}/{parent}"))
-                if entry.type in (FileType.File, FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_ENTRY)))
-
-    folders = local_table(spark, [("",)], "file_path string")
-    files = local_table(spark, [], from_arrow_schema(_ENTRY))
-    depth = 0
-    while not folders.isEmpty():
-        shared_out = folders.repartition(task_count(spark)) if depth else folders
-        level, depth = stage(shared_out.mapInArrow(entries, files.schema)), depth + 1
-        files = files.unionByName(level.where("is_file"))
-        folders = level.where("NOT is_file").select("file_path")
-        if pattern:
-            so_far = "/".join(pattern.split("/")[:-1][:depth])
-            folders = folders.where(matches_glob(F.col("file_path"), so_far))
-    modified_at = F.expr("timestamp_micros(mtime_ns div 1000)").cast("timestamp_ntz")
-    return files.select("file_path", modified_at.alias("modified_at"), "size")
-
-
 def with_contents(files: DataFrame, folder: str) -> DataFrame:
     """Add the `content` of listed files, which tasks read in shares of about equal size."""
     spark = files.sparkSession
-    uri = _arrow_uri(spark, folder)
+    uri = arrow_uri(spark, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
@@ -111,44 +68,19 @@ def write_files(files: DataFrame, root: str, key: str, content: str) -> DataFram
     a retry is harmless, and null content writes nothing. Files are written when the receipts are
     computed: save those first.
     """
-    uri = _arrow_uri(files.sparkSession, root)
+    uri = arrow_uri(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
         for batch in batches:
             pairs = zip(batch[key].to_pylist(), batch[content])
-            written = [_write_file(file_system, base, name, data.as_py()) for name, data in pairs]
+            written = [
+                write_verified(file_system, base, name, [data.as_buffer()]) if data.is_valid else {}
+                for name, data in pairs
+            ]
             kept = batch.drop_columns(content)
             columns = kept.columns + pa.RecordBatch.from_pylist(written, _RECEIPT).columns
             yield pa.record_batch(columns, kept.schema.names + _RECEIPT.names)
 
     schema = StructType(files.drop(content).schema.fields + from_arrow_schema(_RECEIPT).fields)
     return files.withColumn(content, F.col(content).cast("binary")).mapInArrow(write, schema)
-
-
-def _arrow_uri(spark: SparkSession, path: str) -> str:
-    return re.sub("^s3[an]:", "s3:", storage.locate(spark, path)[1].toUri().toASCIIString())
-
-
-def _write_file(file_system: FileSystem, base: str, key: str, data: bytes | None) -> dict:
-    if data is None:
-        return {}
-    segments = key.split("/")
-    if ".." in segments or segments[0] == "" or segments[-1] in ("", ".") or "\0" in key:
-        return {"failure": "unsafe_key"}
-    target = posixpath.normpath(f"{base}/{key}")
-    draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.part"
-    try:
-        file_system.create_dir(posixpath.dirname(target))
-        with file_system.open_output_stream(draft, compression=None) as stream:
-            stream.write(data)
-        with file_system.open_input_file(draft) as stream:
-            copy = stream.read()
-        if copy != data:
-            raise OSError(errno.EIO, f"the copy of {key} differs from its source")
-        file_system.move(draft, target)
-    except OSError as error:
-        if error.errno not in _NAME_ERRORS:
-            raise
-        return {"failure": "unusable_name"}
-    return {"n_bytes": len(copy), "sha256": hashlib.sha256(copy).hexdigest()}

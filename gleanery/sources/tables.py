@@ -50,6 +50,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
+# Names a folder for the bad records of CSV inputs. If it is unset, the first of them stops the job.
+QUARANTINE_SETTING = "spark.gleanery.csv.quarantine"
 # What a CSV file may lack. Its header must name every other column of the table.
 OPTIONAL_COLUMNS = {"flower_samples": ["color"], "listing_sheet": ["memo"]}
 # Other headings that CSV exports commonly give a column.
@@ -85,7 +87,9 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
             column: [column.title().replace("_", ""), *COLUMN_ALIASES.get(column, ())]
             for column in schema.names
         }
-        return read_csv(spark, path, schema, OPTIONAL_COLUMNS.get(name, []), aliases)
+        folder, optional = spark.conf.get(QUARANTINE_SETTING, None), OPTIONAL_COLUMNS.get(name, [])
+        quarantine = folder and f"{folder}/{name}"
+        return read_csv(spark, path, schema, optional, aliases, quarantine=quarantine)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -10,10 +10,16 @@ import pytest
 
 from gleanery.session import side_by_side
 from gleanery.sources import storage, workspace
-from gleanery.sources.csv_files import MULTI_LINE_SETTING, read_csv
+from gleanery.sources.csv_files import read_csv
 from gleanery.sources.files import read_inbox, write_files
 from gleanery.sources.sinks import write_csv, write_json_lines
-from gleanery.sources.tables import local_table, read_json_lines, read_saved, read_table
+from gleanery.sources.tables import (
+    QUARANTINE_SETTING,
+    local_table,
+    read_json_lines,
+    read_saved,
+    read_table,
+)
 from gleanery.sources.versions import MAX_PARTS, MergedTable, VersionedTable
 from tests.comparing import assert_same_rows, csv_records
 
@@ -30,17 +36,23 @@ def test_csv_keeps_any_text_exactly(spark, output):
     headers, records = csv_records(output)
     assert headers == {("名前", "b", "c")}
     assert_same_rows(records, [[cell or "" for cell in row] for row in rows])
-    read_back = read_csv(spark, output, "`名前` string, b string, c string", lineSep="\n")
+    read_back = read_csv(spark, output, "`名前` string, b string, c string")
     assert_same_rows(read_back, [[cell or None for cell in row] for row in rows])
 
 
-def test_csv_columns_are_picked_by_each_files_own_header(spark, tmp_path):
+def test_csv_columns_are_picked_by_each_files_own_header(spark, tmp_path, settings, output):
     folder = tmp_path / "points.csv"
     folder.mkdir()
     (folder / "a").write_text('\ufeff"lon",x,lat,pref_name,point_id\r\n139,?,35,"a,b",1\r\n')
-    (folder / "b c").write_text("point_id,pref_name,lat,lon\n2,,NaN,east\n3,short\n")
-    expected = [(1, "a,b", 35.0, 139.0), (2, None, float("nan"), None), (3, "short", None, None)]
+    (folder / "b c").write_text("point_id,pref_name,lat,lon\n2,,NaN,\n3,,1,east\n4,short\n")
+    with pytest.raises(Exception, match="b c: bad_lon in record 3,,1,east"):
+        read_table(spark, str(folder), "map_points").collect()
+
+    settings({QUARANTINE_SETTING: output})
+    expected = [(1, "a,b", 35.0, 139.0), (2, None, float("nan"), None)]
     assert_same_rows(read_table(spark, str(folder), "map_points"), expected)
+    rejected = [("b c", "bad_lon", b"3,,1,east"), ("b c", "wrong_field_count", b"4,short")]
+    assert_same_rows(spark.read.parquet(f"{output}/map_points"), rejected)
 
     (folder / "lacking").write_text("point_id,pref_name,LAT,lon\n")
     with pytest.raises(ValueError, match="lacking has no column lat"):
@@ -54,14 +66,6 @@ def test_a_flower_export_needs_no_colour_and_may_use_other_spellings(spark, tmp_
     assert_same_rows(flowers, [(1, 2.0, 3.0, 4.0, 5.0, None, "rose")])
 
 
-def test_a_large_csv_file_is_split_if_no_cell_has_a_line_break(spark, tmp_path, settings):
-    (tmp_path / "a.csv").write_text("x,id\n" + "".join(f"x,{i}\n" for i in range(5000)))
-    settings({MULTI_LINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "8k"})
-    rows = read_csv(spark, str(tmp_path), "id bigint")
-    assert rows.selectExpr("spark_partition_id()").distinct().count() > 1
-    assert_same_rows(rows, spark.range(5000))
-
-
 def test_csv_writes_nested_cells_as_json(spark, output):
     write_csv(local_table(spark, [([1, 2], True)], "a array<int>, b boolean"), output)
     assert csv_records(output)[1] == [["[1,2]", "true"]]
