@@ -7,7 +7,6 @@ from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from gleanery import streaming
-from gleanery.operators.calls import Transport
 from gleanery.plans import (
     adverts,
     chat,
@@ -24,8 +23,10 @@ from gleanery.plans import (
     web,
 )
 from gleanery.session import build_session
-from gleanery.sources.services import Endpoint
+from gleanery.sources.credentials import KeyedService, Services
+from gleanery.sources.services import Endpoint, Service
 from gleanery.sources.sinks import write_table
+from gleanery.sources.transfers import Patience
 from gleanery.streaming.runner import Pace
 
 PACKAGES = (
@@ -75,8 +76,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 def _reader(annotation: Any) -> Callable[[str], Any]:
     if annotation in (str, str | None):
         return str
-    if annotation in (Transport, Transport | None):
+    if annotation in (Service, Service | None):
         return lambda text: Endpoint(**json.loads(text))
-    if annotation is Pace:
-        return lambda text: Pace(**json.loads(text))
+    if annotation in (Services, Services | None):
+        return lambda text: {name: KeyedService(**own) for name, own in json.loads(text).items()}
+    if annotation in (Pace, Patience):
+        return lambda text: annotation(**json.loads(text))
     return json.loads

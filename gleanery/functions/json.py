@@ -42,8 +42,11 @@ NUMBER = JsonType("variant", _number)
 # Null if the key is absent; otherwise a struct whose `value` is the string or null.
 SENT_STRING = JsonType("variant", _sent_string)
 
-# Spark refuses a JSON string of more characters, so a longer text may fail to parse though valid.
-MAX_SAFE_CHARS = 20_000_000
+# Spark refuses a JSON text that holds a string of more characters.
+MAX_STRING_CHARS = 20_000_000
+# A parsed document may take 128 MiB, and up to four times its text. A longer text may not fit.
+MAX_SAFE_BYTES = 32 * 2**20
+STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
 
 INTEGER_CODE = "BIG"
 _NUMBER_CODES = (INTEGER_CODE, "DEC", "DOU")
@@ -69,6 +72,14 @@ def parse_document(text: Column) -> Column:
     return F.get(sealed, 0)
 
 
+def without_long_strings(text: Column) -> Column:
+    """JSON text with null for each string that Spark would refuse. An invalid text stays so."""
+    short = f'"{STRING_CHARACTER}{{0,{MAX_STRING_CHARS}}}+"'
+    up_to_long = rf'\G((?:[^"]++|{short})*+)"{STRING_CHARACTER}*+"'
+    may_hold_one = F.octet_length(text) > MAX_STRING_CHARS
+    return F.when(may_hold_one, F.regexp_replace(text, up_to_long, "$1null")).otherwise(text)
+
+
 def raw_at(document: Column, path: str, spark_type: str) -> Column:
     """The value at a path such as `$.choices[0]`, cast as Spark would; null if it can't be."""
     return F.try_variant_get(document, "$[0]" + path.removeprefix("$"), spark_type)

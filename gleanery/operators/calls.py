@@ -1,95 +1,183 @@
 """Calling a remote service for every row of a table, without ever paying twice for an answer.
 
-A *transport* is a function from a table of requests to the table of their answers. `per_request`
-builds one from an ordinary Python client; one that replays recorded answers is just a join.
+A *transport* is either a `Caller`, which runs an ordinary Python client inside long-lived tasks, or
+a function from the table of requests to that of their answers, such as a join with a recording.
 """
 
-import math
-from collections.abc import Callable, Iterator, Mapping
+import time
+import uuid
+from collections import OrderedDict
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import groupby
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from gleanery.operators.ordering import with_position
+from gleanery.sources.folders import arrow_uri, drafted
 from gleanery.sources.tables import read_saved
-from gleanery.sources.workspace import scratch_path, stage
+from gleanery.sources.workspace import stage
 
-Transport = Callable[[DataFrame], DataFrame]
 Client = Callable[[Mapping[str, Any]], Mapping[str, Any]]
 
-WAVE_SIZE = 200
-_ANSWERS_PER_BATCH = 64
+CHUNK_SIZE = 200
+_BYTES_PER_ROW_GROUP = 16 * 2**20
 
 
-def per_request(connect: Callable[[], Client], schema: str, concurrency: int) -> Transport:
-    """A transport with at most `concurrency` requests in flight: one in each of that many tasks.
+@dataclass(frozen=True)
+class Caller:
+    """Makes at most `concurrency` calls at a time: one in each of that many tasks.
 
     Each task calls `connect` once. The client gets a request as a dict and returns the answer's
-    columns. `schema` describes the answers: it starts with the request's key and includes
-    `error string`, where an exception of the client is kept instead of stopping the job.
+    columns. If it raises, the exception is stored as the answer's `error` and the job goes on.
+    `per_second` limits the calls of all tasks together to the host of each request's `url`.
     """
 
-    def transport(requests: DataFrame) -> DataFrame:
-        answers = to_arrow_schema(StructType.fromDDL(schema))
-        key = answers.names[0]
+    connect: Callable[[], Client]
+    concurrency: int = 8
+    per_second: float | None = None
 
-        def answer(client: Client, request: dict) -> dict:
-            try:
-                return {**client(request), key: request[key]}
-            except Exception as error:
-                return {key: request[key], "error": f"{type(error).__name__}: {error}"}
 
-        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            client = None
-            for batch in batches:
-                client = client or connect()
-                for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                    chunk = batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()
-                    yield pa.RecordBatch.from_pylist([answer(client, r) for r in chunk], answers)
+Transport = Caller | Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class AnswerLog:
+    """A Parquet table of answers. The first column of `schema` tells the requests apart.
+
+    Its other columns come from the answer or else from the request. `error` names the column for
+    why a call failed, and `answered_at` an optional one for when it ended, in UTC.
+    """
+
+    path: str
+    schema: str
+    error: str = "error"
+    answered_at: str = "answered_at"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All answers that have been committed so far."""
+        return read_saved(spark, self.path, self.schema)
+
+
+class HostLimiter:
+    """One task's share of a limit on the calls per second to each host.
+
+    Every host's requests are spread over all tasks, so the tasks need not talk to each other, and a
+    host that gets most of the requests is no hot key. The tasks' first calls are staggered.
+    """
 
-        return requests.repartition(concurrency, key).mapInArrow(call, schema)
+    def __init__(self, per_second: float | None, task: int, tasks: int):
+        pause = 1 / per_second if per_second else 0
+        self._interval = pause * tasks
+        self._opens = time.monotonic() + pause * task
+        self._due: OrderedDict[str | None, float] = OrderedDict()
 
-    return transport
+    def wait(self, url: str | None) -> None:
+        """Sleep until the host of `url` may be called. Hosts that are free again are forgotten."""
+        host = urlsplit(url or "").hostname
+        time.sleep(max(self._due.pop(host, self._opens) - time.monotonic(), 0))
+        now = time.monotonic()
+        while self._due and next(iter(self._due.values())) <= now:
+            self._due.popitem(last=False)
+        self._due[host] = now + self._interval
 
 
 def ask_missing(
     requests: DataFrame,
     transport: Transport,
-    store: str,
-    schema: str,
+    log: AnswerLog,
     retry_errors: bool = False,
-    wave_size: int | None = WAVE_SIZE,
+    chunk_size: int = CHUNK_SIZE,
 ) -> int:
-    """Append the answers that the table `store` still lacks, and return how many were asked for.
+    """Add the answers that `log` still lacks, and return how many were asked for.
 
-    Requests are told apart by the first column of `schema`, and equal ones are sent once. They go
-    out in waves of `wave_size` that are committed one by one, so a stopped run loses at most one
-    wave. None makes it a single wave, which suits a transport that costs nothing to repeat. A task
-    that is lost with its executor repeats its calls, so they must be safe to repeat.
+    Equal requests are sent once, and the number of Spark jobs does not depend on theirs. The tasks
+    of a `Caller` commit their answers themselves, `chunk_size` at a time. So a stopped run or a
+    lost executor repeats at most one chunk per task, and those calls must be safe to repeat.
     """
-    stored = read_saved(requests.sparkSession, store, schema)
+    stored = log.read(requests.sparkSession)
     key = stored.columns[0]
-    settled = stored.where(F.col("error").isNull()) if retry_errors else stored
-    pending = stage(requests.dropDuplicates([key]).join(settled.select(key), key, "left_anti"))
-    count = pending.count()
-    for wave in _waves(pending, key, count, wave_size or count):
-        transport(wave).to(stored.schema).write.mode("append").parquet(store)
+    settled = stored.where(F.isnull(log.error)) if retry_errors else stored
+    missing = requests.dropDuplicates([key]).join(settled.select(key), key, "left_anti")
+    counted = Observation()
+    pending = stage(missing.observe(counted, F.count("*").alias("requests")))
+    if count := counted.get["requests"]:
+        if isinstance(transport, Caller):
+            _call_in_tasks(pending, transport, log, chunk_size)
+        else:
+            _as_logged(pending, transport(pending), log).write.mode("append").parquet(log.path)
     return count
 
 
-def _waves(pending: DataFrame, key: str, count: int, size: int) -> Iterator[DataFrame]:
-    """Cut requests into waves that each lie in a folder of their own, so none reads another's."""
-    if count > size:
-        spark = pending.sparkSession
-        folder = scratch_path(spark, "waves")
-        numbered = with_position(pending, [key], "_wave")
-        in_waves = numbered.withColumn("_wave", F.expr(f"_wave div {size}"))
-        in_waves.write.partitionBy("_wave").parquet(folder)
-        for wave in range(math.ceil(count / size)):
-            yield spark.read.schema(pending.schema).parquet(f"{folder}/_wave={wave}")
-    elif count:
-        yield pending
+def describe_error(error: Exception) -> str:
+    """An exception as the text that is stored for it."""
+    return f"{type(error).__name__}: {error}"
+
+
+def _as_logged(requests: DataFrame, answers: DataFrame, log: AnswerLog) -> DataFrame:
+    schema = StructType.fromDDL(log.schema)
+    key, *others = schema.names
+    if echoed := set(others).intersection(requests.columns).difference(answers.columns):
+        answers = requests.select(key, *sorted(echoed)).join(answers, key, "left")
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    return answers.withColumnRenamed("error", log.error).withColumn(log.answered_at, now).to(schema)
+
+
+def _call_in_tasks(requests: DataFrame, caller: Caller, log: AnswerLog, chunk_size: int) -> None:
+    """Every task gets its requests in a fixed order, and names its chunks after their place in it.
+
+    A task that is run again thus skips the chunks that exist, and two attempts that overlap can
+    only replace a chunk by one for the same requests.
+    """
+    uri, run = arrow_uri(requests.sparkSession, log.path), uuid.uuid4().hex[:12]
+    schema = to_arrow_schema(StructType.fromDDL(log.schema))
+    key = schema.names[0]
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = FileSystem.from_uri(uri)
+        task = TaskContext.get().partitionId()
+        limiter, client = HostLimiter(caller.per_second, task, caller.concurrency), caller.connect()
+
+        def answered(request: dict) -> dict:
+            try:
+                limiter.wait(request.get("url"))
+                answer = client(request)
+            except Exception as error:
+                answer = {"error": describe_error(error)}
+            outcome = {log.error: answer.get("error"), log.answered_at: datetime.now(UTC)}
+            return {**request, **answer, **outcome, key: request[key]}
+
+        rows = enumerate(row for batch in batches for row in batch.to_struct_array())
+        for number, chunk in groupby(rows, lambda placed: placed[0] // chunk_size):
+            target = f"{folder}/{run}-{task:05d}-{number:08d}.parquet"
+            if not file_system.get_file_info(target).is_file:
+                _commit(file_system, target, schema, (answered(row.as_py()) for _, row in chunk))
+        yield from ()
+
+    in_order = requests.repartition(caller.concurrency, key).sortWithinPartitions(key)
+    in_order.mapInArrow(work, "nothing int").collect()
+
+
+def _commit(file_system: FileSystem, target: str, schema: pa.Schema, rows: Iterable[dict]) -> None:
+    """Write rows as one file that appears whole. Large answers leave memory as they come."""
+    with (
+        drafted(file_system, target) as draft,
+        pq.ParquetWriter(draft, schema, filesystem=file_system) as writer,
+    ):
+        held, size = [], 0
+        for row in rows:
+            if size >= _BYTES_PER_ROW_GROUP:
+                writer.write_table(pa.Table.from_pylist(held, schema))
+                held, size = [], 0
+            held.append(row)
+            size += sum(len(value) for value in row.values() if isinstance(value, str | bytes))
+        writer.write_table(pa.Table.from_pylist(held, schema))

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.chat import SUMMARY_MODEL, message, summary_messages
 from gleanery.functions.json import compact_json, parse_document
-from gleanery.operators.calls import WAVE_SIZE, Transport
+from gleanery.operators.calls import CHUNK_SIZE
 from gleanery.plans.chat.histories import turn_context
 from gleanery.plans.inbox.summaries import read_notes, reply_text
-from gleanery.sources.services import replay, with_answers
+from gleanery.sources.services import Service, replay, with_answers
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import read_table
 from gleanery.sources.workspace import scratch_path, stage
@@ -19,12 +19,12 @@ def chat_model_inference(
     source: str,
     output: str | None = None,
     *,
-    service: Transport | None = None,
-    wave_size: int = WAVE_SIZE,
+    service: Service | None = None,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Send the context of every user message, and every text file's summary request, to a model.
 
-    Replies are added to `answers` after every `wave_size` calls, so a stopped run resumes, and
+    Replies are added to `answers` after every `chunk_size` calls, so a stopped run resumes, and
     equal requests cost one call. Without a `service`, the replies in the chat log and the inbox are
     replayed. Writes `replies`, where `source_id` is the conversation or the file, with an `error`
     where no reply came.
@@ -47,8 +47,8 @@ def chat_model_inference(
     )
     requests = stage(chats.unionByName(summaries))
     logged = requests.join(_logged_replies(spark, source), ["kind", "source_id", "turn"])
-    transport, wave = (service, wave_size) if service else (replay(logged), None)
-    answered = with_answers(requests, transport, f"{output}/answers", wave)
+    service = service or replay(logged)
+    answered = with_answers(requests, service, f"{output}/answers", chunk_size)
     reply = reply_text(parse_document(F.col("response"))).alias("reply")
     replies = answered.select("kind", "source_id", "turn", reply, "error")
     return write_table(replies, f"{output}/replies")

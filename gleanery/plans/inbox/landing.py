@@ -4,27 +4,28 @@ Each copy is read back and compared with its source before it takes its name, so
 an earlier copy as it was.
 """
 
-from urllib.request import Request
-
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.json import compact_json
 from gleanery.functions.paths import is_plain_path
-from gleanery.operators.calls import WAVE_SIZE, Transport, ask_missing, per_request
+from gleanery.operators.calls import AnswerLog, Caller, Client, ask_missing
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.partitioning import spread
 from gleanery.operators.ranking import last_per_key
 from gleanery.sources.files import read_inbox, write_files
-from gleanery.sources.http import send
+from gleanery.sources.folders import arrow_uri
 from gleanery.sources.sinks import write_table
-from gleanery.sources.tables import read_saved, read_table
+from gleanery.sources.tables import read_table
+from gleanery.sources.transfers import FileTransport, Patience, http_files, land_file
 from gleanery.sources.workspace import scratch_path, stage
 
-DOWNLOAD_SCHEMA = "request_id string, status int, content binary, error string"
+# Downloads take long, so their receipts are committed more often than other answers.
+RECEIPTS_PER_CHUNK = 16
 ATTEMPT_SCHEMA = """
-    request_id string, error string, detail string, n_bytes bigint, sha256 string,
-    tried_at timestamp"""
+    request_id string, failure string, error string, resumed_at bigint, n_bytes bigint,
+    sha256 string, answered_at timestamp_ntz"""
 
 
 def csv_raw_landing(
@@ -38,7 +39,7 @@ def csv_raw_landing(
     output = output or scratch_path(spark, "csv_raw_landing")
     object_key = F.concat(F.lit(prefix), "file_path").alias("object_key")
     files = read_inbox(spark, source, ending=".csv").select("file_id", object_key, "content")
-    checked = _with_refusal(spread(files), "file_id")
+    checked = _with_refusal(spread(files), _contested_keys(files, "file_id"), "file_id")
     accepted = checked.withColumn("content", F.when(F.isnull("refusal"), F.col("content")))
     receipts = write_files(accepted, output, "object_key", "content")
     receipts = receipts.withColumn("failure", F.coalesce("refusal", "failure")).drop("refusal")
@@ -53,69 +54,75 @@ def download_files(
     source: str,
     output: str | None = None,
     *,
-    transport: Transport | None = None,
+    transport: FileTransport | None = None,
     timeout: float = 120.0,
     concurrency: int = 8,
-    wave_size: int = WAVE_SIZE,
+    per_second: float | None = 10.0,
+    patience: Patience = Patience(),
+    chunk_size: int = RECEIPTS_PER_CHUNK,
 ) -> DataFrame:
-    """Get each `url` of the table `downloads`, and land it at its `object_key` under `output`.
+    """Stream each `url` of the table `downloads` to its `object_key` under `output`.
 
-    Without a `transport`, GET requests go out over the network, at most `concurrency` at a time.
+    Files may be far larger than memory, and a broken transfer goes on at its first missing byte.
+    Without a `transport`, GET requests go out over the network. At most `concurrency` downloads run
+    at a time, and at most `per_second` start at each host.
     """
     output = output or scratch_path(spark, "download_files")
-
-    def get(request: dict) -> dict:
-        status, _, content = send(Request(request["url"]), timeout, follow=True)
-        return {"status": status, "content": content}
-
-    transport = transport or per_request(lambda: get, DOWNLOAD_SCHEMA, concurrency)
-    return land_downloads(read_table(spark, source, "downloads"), output, transport, wave_size)
+    downloads, transport = read_table(spark, source, "downloads"), transport or http_files(timeout)
+    limits = {"concurrency": concurrency, "per_second": per_second, "chunk_size": chunk_size}
+    return land_downloads(downloads, output, transport, patience, **limits)
 
 
 def land_downloads(
-    downloads: DataFrame, root: str, transport: Transport, wave_size: int | None = WAVE_SIZE
+    downloads: DataFrame,
+    root: str,
+    transport: FileTransport,
+    patience: Patience = Patience(),
+    concurrency: int = 8,
+    per_second: float | None = None,
+    chunk_size: int = RECEIPTS_PER_CHUNK,
 ) -> DataFrame:
     """Land each distinct pair of `url` and `object_key`, and write and return the `manifest`.
 
-    `failure` is `http` for any status but 200 and `transport` for a broken transfer, or says why
-    the key was refused. Of URLs with the same key, the first by name gets it. Bytes go from the
-    transport straight into their files. Receipts are added to `attempts` after every wave, and a
-    rerun downloads only what has not landed.
+    `resumed_at` is the offset at which a broken transfer first went on. `failure` is `http` for an
+    error status and `transport` for a download that made no progress, or says why the key was
+    refused. Of URLs with the same key, the first by name gets it. The tasks add their receipts to
+    `attempts` as they go, and a rerun downloads only what has no good receipt.
     """
+    spark = downloads.sparkSession
     pairs = downloads.select("url", "object_key").distinct()
     own_folder = F.substring_index("object_key", "/", 1).isin("attempts", "manifest")
+    checked = _with_refusal(pairs, _contested_keys(pairs, "url"), "url", own_folder)
     request_id = F.sha2(compact_json(F.array("url", "object_key")), 256)
-    wanted = stage(_with_refusal(pairs, "url", own_folder).withColumn("request_id", request_id))
-
-    def land(wave: DataFrame) -> DataFrame:
-        broken = F.isnotnull("error") | F.isnull("status")
-        problem = F.when(broken, "transport").when(F.col("status") != 200, "http")
-        keys = Lookup(wave.select("request_id", "object_key"), ["request_id"])
-        answers = transport(wave).join(keys.side, "request_id")
-        complete = answers.withColumn("content", F.when(problem.isNull(), F.col("content")))
-        return write_files(complete, root, "object_key", "content").withColumns(
-            {
-                "error": F.coalesce(problem, "failure"),
-                "detail": F.coalesce("error", F.format_string("HTTP %d", "status")),
-                "tried_at": F.current_timestamp(),
-            }
-        )
-
-    store = f"{root}/attempts"
-    allowed = wanted.where(F.isnull("refusal")).drop("refusal")
-    ask_missing(allowed, land, store, ATTEMPT_SCHEMA, retry_errors=True, wave_size=wave_size)
-    attempts = read_saved(downloads.sparkSession, store, ATTEMPT_SCHEMA)
-    newest = last_per_key(attempts, ["request_id"], ["tried_at"])
+    wanted, uri = stage(checked.withColumn("request_id", request_id)), arrow_uri(spark, root)
+
+    def connect() -> Client:
+        place = FileSystem.from_uri(uri)
+        return lambda pair: land_file(transport, pair["url"], *place, pair["object_key"], patience)
+
+    log = AnswerLog(f"{root}/attempts", ATTEMPT_SCHEMA)
+    allowed, caller = wanted.where(F.isnull("refusal")), Caller(connect, concurrency, per_second)
+    ask_missing(allowed, caller, log, retry_errors=True, chunk_size=chunk_size)
+    newest = last_per_key(log.read(spark), ["request_id"], ["answered_at"])
     outcomes = wanted.join(newest, "request_id", "left")
-    failure = F.coalesce("refusal", "error").alias("failure")
-    manifest = outcomes.select("url", "object_key", failure, "n_bytes", "sha256")
-    return write_table(manifest, f"{root}/manifest")
+    failure = F.coalesce("refusal", "failure", F.when(F.isnotnull("error"), "storage"))
+    columns = ["url", "object_key", failure.alias("failure"), "resumed_at", "n_bytes", "sha256"]
+    return write_table(outcomes.select(columns), f"{root}/manifest")
 
 
-def _with_refusal(files: DataFrame, owner: str, reserved: Column | bool = False) -> DataFrame:
-    """Add why a row may not have its `object_key`. A contested key goes to the least `owner`."""
+def _contested_keys(files: DataFrame, owner: str) -> DataFrame:
+    """Each `object_key` that several rows claim, with the `first` owner, who gets it."""
     claims = files.groupBy("object_key").agg(F.min(owner).alias("first"), F.count("*").alias("n"))
-    contested = Lookup(claims.where("n > 1").drop("n"), ["object_key"])
+    return claims.where("n > 1").drop("n")
+
+
+def _with_refusal(
+    files: DataFrame, contested: DataFrame, owner: str, reserved: Column | bool = False
+) -> DataFrame:
+    """Add why a row may not have its `object_key`. Usually no key is contested, and none joined."""
     unsafe = ~F.coalesce(is_plain_path(F.col("object_key")), F.lit(False)) | reserved
-    refusal = F.when(unsafe, "unsafe_key").when(F.col(owner) > F.col("first"), "duplicate_key")
-    return contested.join(files, [owner]).select(*files.columns, refusal.alias("refusal"))
+    judged, refusal = files, F.when(unsafe, "unsafe_key")
+    if not contested.isEmpty():
+        judged = Lookup(contested, ["object_key"]).join(files, [owner])
+        refusal = refusal.when(F.col(owner) > F.col("first"), "duplicate_key")
+    return judged.select(*files.columns, refusal.alias("refusal"))

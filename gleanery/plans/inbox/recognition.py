@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.json import compact_json, parse_document
-from gleanery.operators.calls import WAVE_SIZE, Transport
+from gleanery.operators.calls import CHUNK_SIZE
 from gleanery.plans.inbox.scans import document_texts, with_pages
 from gleanery.plans.inbox.summaries import transcript_text
 from gleanery.sources.files import read_inbox
-from gleanery.sources.services import encoded_content, replay, with_answers
+from gleanery.sources.services import Service, encoded_content, replay, with_answers
 from gleanery.sources.sinks import write_table
 from gleanery.sources.workspace import scratch_path
 
@@ -20,13 +20,13 @@ def scan_text_recognition(
     source: str,
     output: str | None = None,
     *,
-    service: Transport | None = None,
-    wave_size: int = WAVE_SIZE,
+    service: Service | None = None,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Send every scanned PDF and image to a text recognition `service`, and return the texts.
 
     A payload holds `mime_type` and the base64 `content`. Responses are added to `answers` after
-    every `wave_size` calls, so equal scans are sent once and a rerun sends only what is missing.
+    every `chunk_size` calls, so equal scans are sent once and a rerun sends only what is missing.
     Without a service, the responses that the inbox already holds are replayed. Writes `documents`,
     with an `error` where one failed.
     """
@@ -38,9 +38,9 @@ def scan_text_recognition(
     payload = compact_json(F.struct(media_type.alias("mime_type"), content))
     scans = with_pages(read_inbox(spark, source)).withColumn("payload", payload)
     recorded = scans.where(F.array_size(F.array_compact("pages")) > 0)
-    transport, wave = (service, wave_size) if service else (replay(recorded), None)
+    service = service or replay(recorded)
     requests = scans.select("file_id", "file_path", "payload")
-    answered = with_answers(requests, transport, f"{output}/answers", wave)
+    answered = with_answers(requests, service, f"{output}/answers", chunk_size)
     return write_table(document_texts(answered, "error"), f"{output}/documents")
 
 
@@ -49,20 +49,20 @@ def recording_transcription(
     source: str,
     output: str | None = None,
     *,
-    service: Transport,
-    wave_size: int = WAVE_SIZE,
+    service: Service,
+    chunk_size: int = CHUNK_SIZE,
     model: str = "small",
 ) -> DataFrame:
     """Have every WAV file transcribed by a speech recognition `service`.
 
     A payload holds `model` and the base64 `audio`. Responses are added to `answers` after every
-    `wave_size` calls. Writes `transcripts`, with an `error` where a call failed.
+    `chunk_size` calls. Writes `transcripts`, with an `error` where a call failed.
     """
     output = output or scratch_path(spark, "recording_transcription")
     audio = encoded_content(F.col("content")).alias("audio")
     payload = compact_json(F.struct(F.lit(model).alias("model"), audio)).alias("payload")
     requests = read_inbox(spark, source, ending=".wav").select("file_id", "file_path", payload)
-    answered = with_answers(requests, service, f"{output}/answers", wave_size)
+    answered = with_answers(requests, service, f"{output}/answers", chunk_size)
     transcript = transcript_text(parse_document(F.col("response"))).alias("transcript")
     transcripts = answered.select("file_id", "file_path", transcript, "error")
     return write_table(transcripts, f"{output}/transcripts")

@@ -10,6 +10,7 @@ from gleanery.plans.listings.history import (
     listing_history_update,
     listing_run_changes,
 )
+from gleanery.plans.listings.raw_pages import raw_page_scrape
 from gleanery.plans.listings.rent_model import listing_offer_ratings, listing_rent_forest
 from gleanery.plans.listings.scraping import listing_scrape
 
@@ -23,4 +24,5 @@ __all__ = [
     "listing_run_changes",
     "listing_scrape",
     "listing_search",
+    "raw_page_scrape",
 ]

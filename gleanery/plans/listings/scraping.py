@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.text import date_stamp, image_formula
@@ -58,36 +58,42 @@ SHEET_HEADERS = {
 }
 
 
-def scrape_pages(
-    pages: DataFrame, fields: Collection[str] = FIELDS, selectors: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Replace each page's HTML by the array of its `rooms`; a failed fetch has none.
-
-    Only `fields` are extracted, and `selectors` overrides any of the site's. Copies of a page stay:
-    dropping them afterwards shuffles a few fields rather than whole pages.
-    """
+def room_records(
+    html: Column, fields: Collection[str] = FIELDS, selectors: Mapping[str, str] | None = None
+) -> Column:
+    """The array of a page's rooms, with only `fields`. `selectors` overrides any of the site's."""
     site = {**BLOCK_SELECTORS, **BUILDING_SELECTORS, **ROOM_SELECTORS}
     require_columns(selectors or {}, site)
     site.update(selectors or {})
-    rooms = html_records(
-        F.when(F.col("status") == 200, F.col("html")),
+    return html_records(
+        html,
         site["building"],
         site["room"],
         {name: site[name] for name in BUILDING_SELECTORS if name in fields},
         {name: site[name] for name in ROOM_SELECTORS if name in fields},
     )
+
+
+def scrape_pages(
+    pages: DataFrame, fields: Collection[str] = FIELDS, selectors: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Replace each page's HTML by the array of its `rooms`; a failed fetch has none.
+
+    Copies of a page stay: dropping them afterwards shuffles a few fields rather than whole pages.
+    """
+    rooms = room_records(F.when(F.col("status") == 200, F.col("html")), fields, selectors)
     return spread(pages).withColumn("rooms", rooms).drop("html")
 
 
-def explode_rooms(scraped: DataFrame, origin: str = SITE_ORIGIN) -> DataFrame:
-    """One row per room, with its place `room_pos` on the page and its absolute `detail_url`."""
-    page = ["page_id", "run_date", "fetched_at"]
+def explode_rooms(scraped: DataFrame, origin: str = SITE_ORIGIN, *columns: str) -> DataFrame:
+    """One row per room, with its place `room_pos`, its `detail_url` and the page's `columns`."""
+    page = ["page_id", "run_date", "fetched_at", *columns]
     rooms = unnest(scraped, "rooms", "room_pos", "room")
     detail_url = F.concat(F.lit(origin), "room.link").alias("detail_url")
     return rooms.select(*page, "room_pos", "room.*", detail_url).drop("link")
 
 
-def in_sheet_form(rooms: DataFrame) -> DataFrame:
+def in_sheet_form(rooms: DataFrame, *columns: str) -> DataFrame:
     """Lay rooms out as the sheet does: dated, with image formulas, and not yet a favourite."""
     cells = {
         "updated_on": date_stamp(F.col("run_date")),
@@ -95,7 +101,8 @@ def in_sheet_form(rooms: DataFrame) -> DataFrame:
         "floor_plan_image": image_formula(F.col("floor_plan_image")),
         "favorite": F.lit(False),
     }
-    return rooms.withColumns(cells).select("run_date", "page_id", "room_pos", *SHEET_HEADERS)
+    place = ["run_date", "page_id", "room_pos"]
+    return rooms.withColumns(cells).select(*place, *columns, *SHEET_HEADERS)
 
 
 def failed_fetches(pages: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.geo import swap_axes
 from gleanery.functions.json import compact_json, parse_document
-from gleanery.operators.calls import WAVE_SIZE, Transport
+from gleanery.operators.calls import CHUNK_SIZE
 from gleanery.operators.ordering import range_slices, with_previous
 from gleanery.plans.maps.markers import valid_points
 from gleanery.sources.responses import ROUTE
-from gleanery.sources.services import with_answers
+from gleanery.sources.services import Service, with_answers
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import read_table
 from gleanery.sources.workspace import scratch_path
@@ -22,14 +22,14 @@ def route_requests(trips: DataFrame) -> DataFrame:
 
 
 def find_routes(
-    trips: DataFrame, service: Transport, output: str, wave_size: int = WAVE_SIZE
+    trips: DataFrame, service: Service, output: str, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Replace each trip's `stops` by geometry, distance and duration of its best route.
 
     Whole responses are kept in `answers`, so equal trips cost one call and a rerun resumes. The
     result is written to `routes`, with an `error` where the service gave no answer.
     """
-    answered = with_answers(route_requests(trips), service, f"{output}/answers", wave_size)
+    answered = with_answers(route_requests(trips), service, f"{output}/answers", chunk_size)
     best = F.get(ROUTE.records(parse_document(F.col("response"))), 0)
     routes = answered.withColumn("best", best).select("*", "best.*").drop("response", "best", "pos")
     return write_table(routes, f"{output}/routes")
@@ -52,10 +52,10 @@ def tour_routes(
     source: str,
     output: str | None = None,
     *,
-    service: Transport,
-    wave_size: int = WAVE_SIZE,
+    service: Service,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Ask a directions `service` for the road from each map point to the next one of its name."""
     output = output or scratch_path(spark, "tour_routes")
     trips = marker_tours(read_table(spark, source, "map_points"))
-    return find_routes(trips, service, output, wave_size)
+    return find_routes(trips, service, output, chunk_size)

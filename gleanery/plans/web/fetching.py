@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.urls import request_url
-from gleanery.operators.calls import WAVE_SIZE, Transport
+from gleanery.operators.calls import CHUNK_SIZE, Transport
 from gleanery.sources.http import MAX_REDIRECTS, fetch_urls, network_transport, recorded_transport
 from gleanery.sources.responses import with_document
 from gleanery.sources.tables import read_table
@@ -42,19 +42,20 @@ def http_fetch(
     live: bool = False,
     timeout: float = 30.0,
     concurrency: int = 8,
+    per_second: float | None = 1.0,
     max_redirects: int = MAX_REDIRECTS,
-    wave_size: int = WAVE_SIZE,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Fetch every listing URL, following redirects and keeping failures as rows.
 
-    By default the page log answers. With `live`, GET requests go out over the network, and any
-    other `transport` can be passed in. Bodies are stored in `responses` after every `wave_size`
-    requests, and a rerun with the same `output` only asks for what is missing there.
+    By default the page log answers. With `live`, GET requests go out over the network, at most
+    `per_second` to each host, and any other `transport` can be passed in. Each task adds its bodies
+    to `responses` after every `chunk_size` requests, and a rerun with the same `output` only asks
+    for what is missing there.
     """
     output = output or scratch_path(spark, "http_fetch")
     pages = read_table(spark, source, "listing_pages")
-    store = f"{output}/responses"
     if transport is None and not live:
-        return fetch_urls(pages, recorded_transport(pages), store, max_redirects, wave_size=None)
-    transport = transport or network_transport(timeout, concurrency)
-    return fetch_urls(pages, transport, store, max_redirects, wave_size)
+        transport = recorded_transport(pages)
+    transport = transport or network_transport(timeout, concurrency, per_second)
+    return fetch_urls(pages, transport, f"{output}/responses", max_redirects, chunk_size)

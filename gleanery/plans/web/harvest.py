@@ -2,23 +2,23 @@
 
 from urllib.request import Request
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.json import compact_json
 from gleanery.functions.urls import request_url
-from gleanery.operators.calls import WAVE_SIZE, Transport, ask_missing, per_request
+from gleanery.operators.calls import CHUNK_SIZE, AnswerLog, Caller, Client, Transport, ask_missing
 from gleanery.operators.ordering import with_position
 from gleanery.operators.ranking import last_per_key, top_per_key
 from gleanery.plans.web.fetching import requests_to_retry
+from gleanery.sources.credentials import Services, with_keys
 from gleanery.sources.http import send_for_text
-from gleanery.sources.responses import with_document
+from gleanery.sources.responses import is_whole_answer, with_document
 from gleanery.sources.sinks import write_table
-from gleanery.sources.tables import SCHEMAS, read_saved, read_table, table_path
+from gleanery.sources.tables import SCHEMAS, read_table, table_path
 from gleanery.sources.workspace import scratch_path, stage
 
 REQUEST = ["service", "url"]
-ANSWER_SCHEMA = "request_id string, status int, body string, error string"
 LOG_SCHEMA = f"request_id string, url string, attempt int, {SCHEMAS['api_responses']}"
 
 
@@ -31,67 +31,84 @@ def api_harvest_job(
     only_failed: bool = False,
     transport: Transport | None = None,
     live: bool = False,
+    services: Services | None = None,
     timeout: float = 30.0,
     concurrency: int = 8,
-    wave_size: int = WAVE_SIZE,
+    per_second: float | None = 1.0,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Send each distinct request, and again while its answer is unusable, up to `attempts` times.
 
     `source` is a response log, or a Parquet table of just `service`, `endpoint`, `params` and
     `search_term`. With `only_failed`, just the log's `requests_to_retry` are sent. By default the
-    log's own responses answer, oldest first. With `live`, GET requests go out over the network,
-    and any other `transport` can be passed in.
+    log's own responses answer, oldest first. With `live`, GET requests go out over the network, at
+    most `per_second` to each host, and any other `transport` can be passed in. Calls to one of
+    `services` carry its API key, which is never saved, and then no redirects are followed.
 
-    Every attempt is added to `api_responses.parquet` below `output`, wave by wave, so `output` can
-    be another job's `source` and a restart repeats no stored attempt. The requests that remain
+    Every attempt is added to `api_responses.parquet` below `output` as the tasks go, so `output`
+    can be another job's `source` and a restart repeats no stored attempt. The requests that remain
     without a usable answer are listed in `unanswered`. Returns a row per attempt.
     """
     output = output or scratch_path(spark, "api_harvest_job")
     url = request_url(F.col("endpoint"), F.col("params"))
     given = read_table(spark, source, "api_responses").withColumn("url", url)
+    if only_failed:
+        given = given.join(requests_to_retry(spark, source), REQUEST, "left_semi")
+    if services:
+        given = given.withColumn("params", _without_keys(services)).withColumn("url", url)
     details = ["search_term", "endpoint", "params"]
     requests = last_per_key(given.select(*REQUEST, *details), REQUEST, details)
-    if only_failed:
-        requests = requests.join(requests_to_retry(spark, source), REQUEST, "left_semi")
-    if transport is None and not live:
-        transport, wave_size = replayed_attempts(given, attempts), None
+
+    if transport is None and live:
+        client = json_client(timeout, follow=not services)
+        transport = Caller(lambda: client, concurrency, per_second)
+    if isinstance(transport, Caller):
+        transport = with_keys(transport, services or {})
+    transport = transport or replayed_attempts(given, attempts)
+    log = harvest(requests, table_path(output, "api_responses"), transport, attempts, chunk_size)
+    last = last_per_key(log.select(*REQUEST, "attempt", "reason", "failure"), REQUEST, ["attempt"])
+    write_table(last.dropna(subset="reason"), f"{output}/unanswered")
+    return log.select(*REQUEST, "attempt", "status", "body", is_whole_answer().alias("usable"))
+
+
+def json_client(timeout: float, follow: bool) -> Client:
+    """Sends a GET request for each `url`, and gives up after `timeout` seconds."""
 
     def get(request: dict) -> dict:
-        status, _, body = send_for_text(Request(request["url"]), timeout, follow=True)
+        status, _, body = send_for_text(Request(request["url"]), timeout, follow)
         return {"status": status, "body": body}
 
-    transport = transport or per_request(lambda: get, ANSWER_SCHEMA, concurrency)
-    log = harvest(requests, table_path(output, "api_responses"), transport, attempts, wave_size)
-    last = last_per_key(log.select(*REQUEST, "attempt", "reason", "failure"), REQUEST, ["attempt"])
-    write_table(last.dropna(subset="reason"), f"{output}/unanswered")
-    return log.select(*REQUEST, "attempt", "status", "body", F.isnull("reason").alias("usable"))
+    return get
 
 
 def harvest(
-    requests: DataFrame, log: str, transport: Transport, attempts: int, wave_size: int | None
+    requests: DataFrame, path: str, transport: Transport, attempts: int, chunk_size: int
 ) -> DataFrame:
-    """Complete the table `log` for distinct requests, and return it with a `reason` column."""
-    spark = requests.sparkSession
-
-    def logged(wave: DataFrame) -> DataFrame:
-        answers = transport(wave).selectExpr("request_id", "status", "body", "error AS failure")
-        return wave.join(answers, "request_id", "left").withColumn("fetched_at", F.localtimestamp())
-
+    """Complete the log at `path` for distinct requests, and return it with a `reason` column."""
+    spark, log = requests.sparkSession, AnswerLog(path, LOG_SCHEMA, "failure", "fetched_at")
     due = requests = stage(requests)
-    saved = read_saved(spark, log, LOG_SCHEMA)
+    saved = log.read(spark)
     for attempt in range(1, attempts + 1):
         request_id = F.sha2(compact_json(F.struct(*REQUEST, "attempt")), 256)
         named = due.withColumn("attempt", F.lit(attempt)).withColumn("request_id", request_id)
         next_id = (saved.agg(F.max("response_id")).first()[0] or 0) + 1
         numbered = with_position(named, ["request_id"], "response_id", next_id)
-        ask_missing(numbered, logged, log, LOG_SCHEMA, wave_size=wave_size)
-        saved = read_saved(spark, log, LOG_SCHEMA)
+        ask_missing(numbered, transport, log, chunk_size=chunk_size)
+        saved = log.read(spark)
         if attempt < attempts:
-            failed = with_document(saved.where(F.col("attempt") == attempt)).dropna(subset="reason")
-            due = stage(requests.join(failed, REQUEST, "left_semi"))
+            answers = with_document(saved.where(F.col("attempt") == attempt))
+            due = stage(requests.join(answers.where(~is_whole_answer()), REQUEST, "left_semi"))
     return with_document(saved)
 
 
+def _without_keys(services: Services) -> Column:
+    """A request's `params` without the key that an older log may still hold among them."""
+    pairs = [(name, service.key_parameter) for name, service in services.items()]
+    by_service = F.create_map(*[F.lit(text) for pair in pairs for text in pair])
+    key_parameter = F.try_element_at(by_service, F.col("service"))
+    return F.filter("params", lambda pair: ~pair["name"].eqNullSafe(key_parameter))
+
+
 def replayed_attempts(responses: DataFrame, attempts: int) -> Transport:
     """Answer a request's k-th attempt with its k-th logged response, or else with its last."""
     distinct = responses.dropDuplicates(["response_id"])

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gleanery.functions.json import length_at
 from gleanery.sources import storage
 from gleanery.sources.responses import (
     POSTS,
-    SERVICES,
     read_responses,
+    record_count,
     usable_responses,
     with_document,
 )
@@ -26,14 +25,10 @@ def response_validation(spark: SparkSession, source: str, output: str | None = N
     """
     output = output or scratch_path(spark, "response_validation")
     responses = read_table(spark, source, "api_responses")
-    lengths = [
-        F.when(F.col("service") == name, length_at(F.col("document"), service.records_path))
-        for name, service in SERVICES.items()
-    ]
     accepted = F.col("n_records").isNotNull()
     checked = (
         with_document(responses)
-        .withColumn("n_records", F.coalesce(*lengths))
+        .withColumn("n_records", record_count())
         .withColumn("outcome", F.coalesce("reason", F.when(accepted, "ok").otherwise("no_records")))
         .select(*responses.columns, "outcome", "n_records")
         .dropDuplicates(["response_id"])

@@ -1,6 +1,7 @@
 """Fetching a table of URLs, following redirects, with every response stored before it is used."""
 
 from email.message import Message
+from http.client import HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import urljoin, urlsplit
 from urllib.request import HTTPRedirectHandler, Request, build_opener
@@ -8,14 +9,19 @@ from urllib.request import HTTPRedirectHandler, Request, build_opener
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.calls import WAVE_SIZE, Transport, ask_missing, per_request
+from gleanery.functions.charsets import decode_page
+from gleanery.operators.calls import CHUNK_SIZE, AnswerLog, Caller, Transport, ask_missing
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ranking import last_per_key
-from gleanery.sources.tables import read_saved
 from gleanery.sources.workspace import stage
 
-RESPONSE_SCHEMA = "url string, status int, redirect_url string, body string, error string"
+# `content` keeps the bytes as they came, unless they are just the `body` in UTF-8.
+RESPONSE_SCHEMA = """
+    url string, status int, redirect_url string, body string, error string, content_type string,
+    content binary"""
 REDIRECT_STATUSES = [301, 302, 303, 307, 308]
+# Statuses with which a service says that the same request may succeed a little later.
+BUSY_STATUSES = (429, 500, 502, 503, 504)
 MAX_REDIRECTS = 30
 
 
@@ -24,39 +30,48 @@ class _KeepRedirects(HTTPRedirectHandler):
         return None
 
 
-def send(request: Request, timeout: float, follow: bool = False) -> tuple[int, Message, bytes]:
-    """Status, headers and raw body of one HTTP exchange. A transfer that breaks off raises.
-
-    Error statuses are answers, and so are redirects unless they are to be followed.
-    """
+def open_response(request: Request, timeout: float, follow: bool) -> HTTPResponse | HTTPError:
+    """Start an exchange. Error statuses are answers, and so are redirects that aren't followed."""
     if urlsplit(request.full_url).scheme not in ("http", "https"):
         raise ValueError("only http and https URLs are fetched")
     opener = build_opener() if follow else build_opener(_KeepRedirects)
     try:
-        response = opener.open(request, timeout=timeout)
+        return opener.open(request, timeout=timeout)
     except HTTPError as answer:
-        response = answer
-    with response:
+        return answer
+
+
+def send(request: Request, timeout: float, follow: bool = False) -> tuple[int, Message, bytes]:
+    """Status, headers and raw body of one HTTP exchange. A transfer that breaks off raises."""
+    with open_response(request, timeout, follow) as response:
         return response.status, response.headers, response.read()
 
 
 def send_for_text(
     request: Request, timeout: float, follow: bool = False
 ) -> tuple[int, Message, str]:
-    """Like `send`, with the body decoded by the charset that its headers name."""
+    """Like `send`, with the body decoded by the charset that it or its headers declare."""
     status, headers, content = send(request, timeout, follow)
-    return status, headers, content.decode(headers.get_content_charset("utf-8"), "replace")
+    return status, headers, decode_page(content, headers["Content-Type"]).text
 
 
-def network_transport(timeout: float = 30.0, concurrency: int = 8) -> Transport:
-    """Send GET requests, at most `concurrency` at a time, giving up after `timeout` seconds."""
+def network_transport(
+    timeout: float = 30.0, concurrency: int = 8, per_second: float | None = None
+) -> Caller:
+    """Send GET requests within the limits of a `Caller`, giving up after `timeout` seconds."""
 
     def get(request: dict) -> dict:
-        status, headers, body = send_for_text(Request(request["url"]), timeout)
-        target = headers["Location"] and urljoin(request["url"], headers["Location"])
-        return {"status": status, "redirect_url": target, "body": body}
+        status, headers, content = send(Request(request["url"]), timeout)
+        body = decode_page(content, headers["Content-Type"]).text
+        return {
+            "status": status,
+            "redirect_url": headers["Location"] and urljoin(request["url"], headers["Location"]),
+            "body": body,
+            "content_type": headers["Content-Type"],
+            "content": None if content == body.encode() else content,
+        }
 
-    return per_request(lambda: get, RESPONSE_SCHEMA, concurrency)
+    return Caller(lambda: get, concurrency, per_second)
 
 
 def recorded_transport(pages: DataFrame) -> Transport:
@@ -82,7 +97,7 @@ def fetch_urls(
     transport: Transport,
     store: str,
     max_redirects: int = MAX_REDIRECTS,
-    wave_size: int | None = WAVE_SIZE,
+    chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Fetch every distinct `url`, and say where it ended up and how.
 
@@ -90,12 +105,12 @@ def fetch_urls(
     again, whether it was stored by an earlier run or reached through another redirect. `failure`
     is `transport` if the last request got no answer, and `redirects` if there were too many.
     """
-    spark = urls.sparkSession
+    log = AnswerLog(store, RESPONSE_SCHEMA)
     requested = stage(urls.select("url").dropna().distinct())
     frontier = seen = requested
     for hops in range(max_redirects + 1):
-        ask_missing(frontier, transport, store, RESPONSE_SCHEMA, wave_size=wave_size)
-        responses = read_saved(spark, store, RESPONSE_SCHEMA)
+        ask_missing(frontier, transport, log, chunk_size=chunk_size)
+        responses = log.read(urls.sparkSession)
         redirects = responses.where(_is_redirect())
         targets = redirects.join(frontier, "url", "left_semi").selectExpr("redirect_url AS url")
         frontier = stage(targets.distinct().join(seen, "url", "left_anti"))

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.json import (
     INTEGER,
-    MAX_SAFE_CHARS,
+    MAX_SAFE_BYTES,
     NUMBER,
     SENT_STRING,
     STRING,
     Fields,
+    length_at,
     parse_document,
     records_at,
     value_at,
+    without_long_strings,
 )
 from gleanery.operators.nesting import unnest
 from gleanery.operators.partitioning import spread
@@ -115,22 +117,39 @@ SERVICES: Mapping[str, Service] = {
 def with_document(responses: DataFrame) -> DataFrame:
     """Add the parsed body as `document`, or else a `reason` and the `rejected_body`.
 
-    A response is usable if its status is 200 and its whole body is valid JSON. A body that can't
-    be parsed is `too_large` if its size may be the cause, and otherwise `bad_json`.
+    A response is usable if its status is 200 and its whole body is valid JSON. A string that is
+    too long for Spark is read as null and costs nothing else, but `rejected_body` is then kept too.
+    A body that can't be parsed is `too_large` if it is enclosed in brackets and may be too large
+    as a whole. Any other is `bad_json`.
     """
-    status, body = F.col("status"), F.col("body")
-    document = F.when(status == 200, parse_document(body))
-    parsed = spread(responses).withColumn("document", document)
+    status, body, unparsed = F.col("status"), F.col("body"), F.isnull("document")
+    text = without_long_strings(body)
+    parsed = spread(responses).withColumn("document", F.when(status == 200, parse_document(text)))
+    is_enclosed = body.rlike(r"(?s)\A\s*+(\[.*\]|\{.*\})\s*+\z")
     reason = (
         F.when(status.isNull(), "no_answer")
         .when(status != 200, "http_error")
-        .when(F.col("document").isNull() & (F.length(body) > MAX_SAFE_CHARS), "too_large")
-        .when(F.col("document").isNull(), "bad_json")
+        .when(unparsed & (F.octet_length(text) > MAX_SAFE_BYTES) & is_enclosed, "too_large")
+        .when(unparsed, "bad_json")
     )
-    rejected_body = F.when(F.col("document").isNull(), body)
+    rejected_body = F.when(unparsed | (F.octet_length(text) < F.octet_length(body)), body)
     return parsed.withColumns({"reason": reason, "rejected_body": rejected_body})
 
 
+def is_whole_answer() -> Column:
+    """After `with_document`: whether the service did its part, even if the body is `too_large`."""
+    return F.isnull("reason") | (F.col("reason") == "too_large")
+
+
+def record_count() -> Column:
+    """After `with_document`: the length of the service's array of records; null without one."""
+    lengths = [
+        F.when(F.col("service") == name, length_at(F.col("document"), service.records_path))
+        for name, service in SERVICES.items()
+    ]
+    return F.coalesce(*lengths)
+
+
 def parse_responses(responses: DataFrame, service: Service) -> DataFrame:
     """One service's responses, copies included, with typed `records` in place of usable bodies.
 
@@ -154,11 +173,15 @@ def read_responses(spark: SparkSession, source: str, service: Service) -> DataFr
 
 
 def usable_responses(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
-    """Each usable response once. The others go to the table `quarantine`, with their reason."""
+    """Each usable response once. The others go to the table `quarantine`, with their reason.
+
+    One in which a `long_string` was read as null is both used and kept there whole.
+    """
     distinct = parsed.dropDuplicates(["response_id"])
     if quarantine:
         distinct = stage(distinct)
-        rejected = distinct.where(F.col("reason").isNotNull())
+        rejected = distinct.dropna("all", subset=["reason", "rejected_body"])
+        rejected = rejected.fillna({"reason": "long_string"})
         body = F.col("rejected_body").alias("body")
         write_table(rejected.select("response_id", "fetched_at", "reason", body), quarantine)
     return distinct.where(F.col("reason").isNull()).drop("reason", "rejected_body")

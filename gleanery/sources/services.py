@@ -8,20 +8,17 @@ from urllib.request import Request
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gleanery.operators.calls import WAVE_SIZE, Client, Transport, ask_missing, per_request
+from gleanery.operators.calls import CHUNK_SIZE, AnswerLog, Caller, Client, Transport, ask_missing
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ranking import first_per_key
-from gleanery.sources.http import send_for_text
-from gleanery.sources.tables import read_saved
+from gleanery.sources.http import BUSY_STATUSES, send_for_text
 
 ANSWER_SCHEMA = "request_id string, response string, error string"
-# Statuses with which a service says that the same request may succeed a little later.
-BUSY_STATUSES = (429, 500, 502, 503, 504)
 
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A transport that posts each payload to a URL.
+    """A service to post each payload to, at most `per_second` times a second if that is set.
 
     `token_variable` names an environment variable of the executors that holds a bearer token, which
     keeps the token itself out of plans and logs.
@@ -33,9 +30,7 @@ class Endpoint:
     concurrency: int = 8
     attempts: int = 4
     first_pause: float = 1.0
-
-    def __call__(self, requests: DataFrame) -> DataFrame:
-        return per_request(self.connect, ANSWER_SCHEMA, self.concurrency)(requests)
+    per_second: float | None = None
 
     def connect(self) -> Client:
         """The client for one task. While the service is busy, it waits ever longer and retries."""
@@ -55,6 +50,9 @@ class Endpoint:
         return post
 
 
+Service = Endpoint | Transport
+
+
 def replay(recorded: DataFrame) -> Transport:
     """A transport that answers from a table of `payload` and `response`, and fails for the rest.
 
@@ -72,17 +70,19 @@ def replay(recorded: DataFrame) -> Transport:
 
 
 def with_answers(
-    requests: DataFrame, transport: Transport, store: str, wave_size: int | None = WAVE_SIZE
+    requests: DataFrame, service: Service, store: str, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Replace each row's `payload` by the service's `response` to it, or else by an `error`.
 
-    Equal payloads are sent once. Answers are added to the table `store` after every `wave_size`
-    calls, so a later run sends only what has failed or is still missing.
+    Equal payloads are sent once. Each task adds its answers to the table `store` after every
+    `chunk_size` calls, so a later run sends only what has failed or is still missing.
     """
+    if isinstance(service, Endpoint):
+        service = Caller(service.connect, service.concurrency, service.per_second)
     identified = requests.withColumn("request_id", _request_id())
-    payloads = identified.select("request_id", "payload")
-    ask_missing(payloads, transport, store, ANSWER_SCHEMA, retry_errors=True, wave_size=wave_size)
-    attempts = read_saved(requests.sparkSession, store, ANSWER_SCHEMA)
+    payloads, log = identified.select("request_id", "payload"), AnswerLog(store, ANSWER_SCHEMA)
+    ask_missing(payloads, service, log, retry_errors=True, chunk_size=chunk_size)
+    attempts = log.read(requests.sparkSession)
     answers = Lookup(first_per_key(attempts, ["request_id"], ["error"]), ["request_id"])
     rows = identified.drop("payload")
     own = rows.drop("request_id").columns

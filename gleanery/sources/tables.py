@@ -18,6 +18,9 @@ SCHEMAS = {
     "listing_pages": """
         page_id bigint, run_date date, fetched_at timestamp_ntz, url string, status int,
         redirect_url string, html string""",
+    "raw_pages": """
+        page_id bigint, run_date date, fetched_at timestamp_ntz, url string, content_type string,
+        content binary""",
     "listing_sheet": """
         sheet_row bigint, updated_on string, building_image string, address string,
         station_walk string, building_age string, floors string, floor_plan_image string,

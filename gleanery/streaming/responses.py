@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.plans.products.statistics import REVIEW_THRESHOLD
-from gleanery.sources.responses import PRODUCT, explode_records, parse_responses, with_document
+from gleanery.sources.responses import (
+    PRODUCT,
+    explode_records,
+    is_whole_answer,
+    parse_responses,
+    with_document,
+)
 from gleanery.sources.versions import VersionedTable
 from gleanery.sources.workspace import scratch_path
 from gleanery.streaming.runner import Pace, TableStream, first_arrivals
@@ -46,7 +52,7 @@ def fetch_health_stream(
     counts = {
         "n_requests": F.count("*"),
         **{f"n_{reason}": F.count_if(F.col("reason") == reason) for reason in reasons},
-        "n_usable": F.count_if(F.col("reason").isNull()),
+        "n_usable": F.count_if(is_whole_answer()),
     }
     hours = (
         first_arrivals(checked, "response_id")

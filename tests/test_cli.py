@@ -3,6 +3,7 @@
 import pytest
 
 from gleanery import cli
+from gleanery.sources.credentials import KeyedService
 from gleanery.sources.services import Endpoint
 from gleanery.streaming.runner import Pace
 
@@ -26,6 +27,9 @@ def test_structured_options_are_written_as_json():
     assert paced.pace == Pace(files_per_batch=5)
     routed = parse('tour_routes --source s --output o --service {"url":"https://r.example"}')
     assert routed.service == Endpoint("https://r.example")
+    shop = '{"shop":{"endpoint":"e","key_parameter":"k","key_name":"N"}}'
+    keyed = parse(f"search_services --source s --output o --services {shop}")
+    assert keyed.services == {"shop": KeyedService("e", "k", "N")}
 
 
 def test_a_job_that_saves_needs_an_output(capsys):

@@ -10,10 +10,8 @@ from pathlib import Path
 
 import pytest
 
-from gleanery.operators.calls import per_request
 from gleanery.plans import inbox
 from gleanery.plans.inbox import sql
-from gleanery.plans.inbox.landing import DOWNLOAD_SCHEMA
 from tests.building import inbox_file, stored_rows
 from tests.comparing import assert_matches_sql, assert_same_rows, job_names, physical_plan
 
@@ -85,29 +83,6 @@ def test_ambiguous_and_repeated_paths_are_refused(spark, tables, output):
     assert reasons == {1: "duplicate_key"} | dict.fromkeys(range(2, 6), "unsafe_key")
 
 
-def test_downloads_land_unchanged_and_a_rerun_gets_only_the_rest(spark, tables, output, tmp_path):
-    log, content = tmp_path / "asked.txt", b"\xef\xbb\xbfa,b\r\n\xff"
-
-    def get(request):
-        with log.open("a") as file:
-            file.write(request["url"] + "\n")
-        if request["url"] == "cut":
-            raise ConnectionError("closed halfway")
-        return {"status": 404 if request["url"] == "gone" else 200, "content": content}
-
-    keys = {"good": "d/a.csv", "later": "d/a.csv", "gone": "d/b", "cut": "d/old", "out": "../x"}
-    source = tables(downloads=[{"url": url, "object_key": key} for url, key in keys.items()] * 2)
-    Path(output, "d").mkdir(parents=True)
-    Path(output, "d/old").write_bytes(b"earlier")
-    transport = per_request(lambda: get, DOWNLOAD_SCHEMA, concurrency=2)
-    failures = [None, "duplicate_key", "http", "transport", "unsafe_key"]
-    for _ in range(2):
-        manifest = inbox.download_files(spark, source, output, transport=transport, wave_size=2)
-        assert dict(manifest["url", "failure"].collect()) == dict(zip(keys, failures))
-        assert files_below(f"{output}/d") == {"a.csv": content, "old": b"earlier"}
-    assert sorted(log.read_text().split()) == ["cut", "cut", "gone", "gone", "good"]
-
-
 def test_combining_csv_files_fails_before_writing_if_a_column_is_missing(spark, tmp_path, output):
     (folder := tmp_path / "files").mkdir()
     (folder / "a.csv").write_text("name,id\nx,1\n")

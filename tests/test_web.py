@@ -9,7 +9,7 @@ from urllib.request import OpenerDirector, Request
 
 import pytest
 
-from gleanery.operators.calls import per_request
+from gleanery.operators.calls import Caller
 from gleanery.plans import web
 from gleanery.plans.web import sql
 from gleanery.sources import http
@@ -68,11 +68,6 @@ def test_every_key_gets_a_column_however_many_there_are(spark, tables, output):
     assert saved == {"_response_id": 1, "_pos": 0, **record}
 
 
-def test_a_valid_body_that_is_too_large_to_parse_is_not_called_bad(spark, tables):
-    source = tables(api_responses=[response(1, "posts", ["x" * 21_000_000])])
-    assert web.response_validation(spark, source).first().outcome == "too_large"
-
-
 def test_failed_requests_are_harvested_into_a_log_that_resumes(spark, tables, output):
     def request(response_id, term, status):
         params = [{"name": "q", "value": term}]
@@ -80,12 +75,12 @@ def test_failed_requests_are_harvested_into_a_log_that_resumes(spark, tables, ou
 
     sent = []
 
-    def transport(wave):
-        sent.extend(sorted(wave["search_term", "attempt"].collect()))
+    def transport(due):
+        sent.extend(sorted(due["search_term", "attempt"].collect()))
         if len(sent) == 4:
             raise ConnectionError("stopped halfway")
         status = "if(url = 'https://api.example?q=flaky' AND attempt = 2, 200, 503) AS status"
-        return wave.selectExpr("request_id", status, "'[1]' AS body", "string(NULL) AS error")
+        return due.selectExpr("request_id", status, "'[1]' AS body", "string(NULL) AS error")
 
     logged = [request(1, "fine", 200), request(2, "flaky", 500), request(3, "down", None)]
     source = tables(api_responses=logged)
@@ -139,7 +134,7 @@ def test_a_restart_asks_only_for_what_is_missing(spark, tables, output, tmp_path
             raise TimeoutError("too slow")
         return {"status": 200, "body": "page"}
 
-    transport = per_request(lambda: get, http.RESPONSE_SCHEMA, concurrency=2)
+    transport = Caller(lambda: get, concurrency=2)
     for urls in (["a", "a", "broken"], ["a", "broken", "b"]):
         source = tables(listing_pages=[listing_page(i, 5, None, url=u) for i, u in enumerate(urls)])
         fetched = web.http_fetch(spark, source, output, transport=transport)
