@@ -55,6 +55,14 @@ def write_json(spark: SparkSession, path: str, value: Any) -> None:
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Like `write_json`, but the file appears whole or not at all. It must not exist yet."""
+    write_json(spark, f"{path}.draft", value)
+    file_system, draft = locate(spark, f"{path}.draft")
+    if not file_system.rename(draft, locate(spark, path)[1]):
+        raise OSError(f"{path} could not be written")
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a value saved by `write_json`."""
     file_system, location = locate(spark, path)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gleanery.session import side_by_side
 from gleanery.sources import storage
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import local_table
@@ -13,10 +14,42 @@ from gleanery.sources.tables import local_table
 MARKER = "_COMMITTED"
 MAX_PARTS = 8
 MAX_LISTED_KEYS = 1000
+# Part of the layout on storage: tables that exist must be rewritten if either of them changes.
+KEY_BITS_PER_RUN = 12
+BUCKETS = 256
 
+Action = Callable[[], object]
 
-class VersionedTable:
-    """Readers see the newest version that has its marker file, which is written last.
+
+class Versions:
+    """Numbered folders below a path. One counts once it has its marker, which is written last."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    def versions(self) -> list[int]:
+        """The numbers of all committed versions, oldest first."""
+        markers = storage.glob(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
+        return sorted(int(marker.split("/")[-2][1:]) for marker in markers)
+
+    def version(self) -> int:
+        """The number of the current version, or -1 if nothing was ever committed."""
+        return max(self.versions(), default=-1)
+
+    def folder(self, version: int) -> str:
+        """Where a version's files lie."""
+        return f"{self.path}/v{version:08d}"
+
+    def _mark(self, version: int, **details) -> None:
+        marker = f"{self.folder(version)}/{MARKER}"
+        storage.publish_json(self.spark, marker, {"version": version, **details})
+
+    def _details(self, version: int) -> dict:
+        return storage.read_json(self.spark, f"{self.folder(version)}/{MARKER}")
+
+
+class VersionedTable(Versions):
+    """A table of which readers see the newest committed version.
 
     An update that stops halfway therefore changes nothing for them and can simply be rerun. There
     is one writer at a time. It removes what it wrote itself once neither the current version nor
@@ -25,24 +58,19 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self.spark = spark
-        self.path = path
+        super().__init__(spark, path)
         self.schema = schema
         self._written: list[int] = []
 
     def version(self) -> int:
         """The number of the current version, or -1 if nothing was ever committed."""
-        if self._written:
-            return self._written[-1]
-        markers = storage.glob(self.spark, f"{self.path}/v[0-9]*/{MARKER}")
-        return max((int(marker.split("/")[-2][1:]) for marker in markers), default=-1)
+        return self._written[-1] if self._written else super().version()
 
     def parts(self) -> list[int]:
         """The versions whose folders hold the current rows, oldest first."""
         if (version := self.version()) < 0:
             return []
-        marker = storage.read_json(self.spark, f"{self.folder(version)}/{MARKER}")
-        return marker.get("parts", [version])
+        return self._details(version).get("parts", [version])
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
@@ -52,21 +80,24 @@ class VersionedTable:
         """Commit `rows`, which may be computed from `read()`, as the given or the next version."""
         self._commit(rows, [], version)
 
-    def folder(self, version: int) -> str:
-        """Where a version's files lie."""
-        return f"{self.path}/v{version:08d}"
-
     def _rows_of(self, parts: Sequence[int]) -> DataFrame:
-        if not parts:
+        return self._rows_in([self.folder(part) for part in parts])
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return local_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self.folder, parts))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        write_table(rows, folder)
 
-    def _commit(self, rows: DataFrame, kept: Sequence[int], version: int | None) -> None:
+    def _commit(
+        self, rows: DataFrame, kept: Sequence[int], version: int | None, *alongside: Action
+    ) -> None:
         before = self.parts()
         version = self.version() + 1 if version is None else version
-        write_table(rows, self.folder(version))
-        marker = {"version": version, "parts": [*kept, version]}
-        storage.write_json(self.spark, f"{self.folder(version)}/{MARKER}", marker)
+        side_by_side(rows.sparkSession, lambda: self._save(rows, self.folder(version)), *alongside)
+        self._mark(version, parts=[*kept, version])
         for expired in set(self._written) - {*before, version}:
             file_system, location = storage.locate(self.spark, self.folder(expired))
             file_system.delete(location, True)
@@ -97,26 +128,48 @@ class MergedTable(VersionedTable):
         parts = self.parts()
         return self.merge(self._rows_of(parts)) if len(parts) > 1 else self._rows_of(parts)
 
-    def stored_near(self, wanted: DataFrame) -> DataFrame:
-        """The unmerged rows of at least the keys in `wanted`.
+    def append(self, changes: DataFrame, version: int | None = None, *alongside: Action) -> None:
+        """Commit `changes`, which are merged among themselves, as the given or the next version.
 
-        Files are sorted by key, so the scan skips the stretches that hold none of them.
+        The actions `alongside` run while the changes are written, and must succeed for the commit.
         """
-        parts, key = self.parts(), F.col(self.key)
-        stored = self._rows_of(parts)
-        if not parts:
-            return stored
-        keys = [row[0] for row in wanted.select(key).distinct().take(MAX_LISTED_KEYS + 1)]
-        if len(keys) <= MAX_LISTED_KEYS:
-            return stored.where(key.isin(keys))
-        return stored.where(key.between(*wanted.agg(F.min(key), F.max(key)).first()))
-
-    def append(self, changes: DataFrame, version: int | None = None) -> None:
-        """Commit `changes`, which are merged among themselves, as the given or the next version."""
         parts = self.parts()
         kept = len(parts)
         if kept >= MAX_PARTS:
             sizes = [storage.size_in_bytes(self.spark, self.folder(part)) for part in parts]
             kept = next((i for i in range(kept) if sizes[i] <= sum(sizes[i + 1 :])), kept - 1)
             changes = self.merge(self._rows_of(parts[kept:]).unionByName(changes))
-        self._commit(changes.sortWithinPartitions(self.key), parts[:kept], version)
+        self._commit(changes, parts[:kept], version, *alongside)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        write_table(rows.sortWithinPartitions(self.key), folder)
+
+
+class BucketedTable(MergedTable):
+    """A merged table with integer keys, whose parts have a folder for each bucket of keys.
+
+    Runs of consecutive keys are dealt to the buckets in turn. Ids that rise with time thus keep the
+    active keys in a few buckets, while any set of ids gives at most `BUCKETS` folders.
+    """
+
+    def stored_near(self, wanted: DataFrame) -> DataFrame:
+        """The unmerged rows of at least the keys in `wanted`. Other buckets are not even listed.
+
+        Files are sorted by key, so for a few keys the scan also skips most of each bucket.
+        """
+        named = wanted.select(self.key, self._bucket()).coalesce(1).take(MAX_LISTED_KEYS + 1)
+        are_few = len(named) <= MAX_LISTED_KEYS
+        touched = named if are_few else wanted.select(self._bucket()).distinct().collect()
+        choice = ",".join({str(row.bucket) for row in touched})
+        patterns = [f"{self.folder(part)}/bucket={{{choice}}}" for part in self.parts()]
+        folders = [folder for pattern in patterns for folder in storage.glob(self.spark, pattern)]
+        stored = self._rows_in(folders)
+        return stored.where(F.col(self.key).isin([key for key, _ in named])) if are_few else stored
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.shiftright(self.key, KEY_BITS_PER_RUN), F.lit(BUCKETS)).alias("bucket")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        # Rebalancing gives a small bucket one file, and shares a hot one among many tasks.
+        placed = rows.select("*", self._bucket()).hint("rebalance", "bucket")
+        placed.sortWithinPartitions("bucket", self.key).write.parquet(folder, "overwrite", "bucket")

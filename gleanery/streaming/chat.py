@@ -1,34 +1,34 @@
 """Chat histories that are kept up while events arrive in any order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gleanery.operators.lookup import Lookup
-from gleanery.operators.ordering import with_running_totals
-from gleanery.plans.chat.histories import clears, in_slices, with_context
-from gleanery.session import side_by_side
+from gleanery.operators.ordering import SLICE
+from gleanery.plans.chat.histories import SLICE_BITS, clears, in_slices, with_context
 from gleanery.sources.tables import read_saved
-from gleanery.sources.versions import MergedTable
+from gleanery.sources.versions import BucketedTable
 from gleanery.sources.workspace import scratch_path, stage
 from gleanery.streaming.runner import Pace, TableStream, save_batch
 
 # The state is a table of events: those of each open history, and those that wait for earlier turns.
-# Once applied, a history's first event stands for all the `turns` and `clears` up to itself.
-STATE_SCHEMA = """
-    conv_id bigint, turn int, role string, text string,
-    turns bigint, clears bigint, applied boolean"""
+# Only a clear that has opened a history has its `epoch`. It makes all earlier events obsolete.
+STATE_SCHEMA = "conv_id bigint, turn int, role string, text string, clears int, epoch int"
 CONTEXT_SCHEMA = """
     conv_id bigint, turn int, epoch int, n_messages int,
     messages array<struct<role: string, content: string>>"""
 
 
-def session_state(spark: SparkSession, output: str) -> MergedTable:
+def session_state(spark: SparkSession, output: str) -> BucketedTable:
     """The open histories and waiting events that `chat_session_stream` keeps below `output`."""
 
     def merge(stored: DataFrame) -> DataFrame:
-        return _current(stored, _cursors(stored, stored)).distinct()
+        openings = stored.dropna(subset="epoch").groupBy("conv_id").agg(F.max("turn").alias("open"))
+        marked = Lookup(openings, ["conv_id"]).join(stored, ["turn"])
+        current = marked.where("open IS NULL OR turn > open OR (turn = open AND epoch IS NOT NULL)")
+        return current.select(*stored.columns)
 
-    return MergedTable(spark, f"{output}/state", STATE_SCHEMA, "conv_id", merge)
+    return BucketedTable(spark, f"{output}/state", STATE_SCHEMA, "conv_id", merge)
 
 
 def chat_session_stream(
@@ -40,8 +40,8 @@ def chat_session_stream(
     resets the history to the greeting.
 
     The `state` is a table with a row per event rather than one value per conversation. A very long
-    conversation is thus spread over many tasks, just as in the batch jobs. A batch reads the
-    conversations that it touches, and writes only the events that are new or have become ready.
+    conversation is thus spread over many tasks, just as in the batch jobs. A batch reads only the
+    buckets of the conversations that it touches, once, and writes only their new events.
     """
     output = output or scratch_path(spark, "chat_session_stream")
     stream = TableStream(spark, source, "chat_events", output, pace)
@@ -51,17 +51,14 @@ def chat_session_stream(
         # The state is committed last, so a batch that got this far has written its contexts.
         if state.version() >= batch_id:
             return
-        known = state.stored_near(arrivals)
-        cursors = _cursors(known, arrivals)
-        events = _in_order(known, arrivals, cursors)
-        is_new_request = ~F.col("applied") & (F.col("role") == "user")
-        contexts = with_context(events.where("ready"), is_new_request)
-        _, kept = side_by_side(
-            arrivals.sparkSession,
-            lambda: save_batch(contexts, f"{output}/contexts", batch_id),
-            lambda: _still_needed(events).select(*known.columns),
-        )
-        state.append(kept.join(known, ["conv_id", "turn", "applied"], "left_anti"), batch_id)
+        events = _placed_events(stage(_slices(_with_stored(arrivals, state))))
+        is_new_request = ~F.col("was_ready") & (F.col("role") == "user")
+
+        def save_contexts() -> None:
+            contexts = with_context(events.where("is_ready"), is_new_request)
+            save_batch(contexts, f"{output}/contexts", batch_id)
+
+        state.append(_additions(events), batch_id, save_contexts)
 
     arrivals = stream.rows.where(F.col("turn") >= 0).select(
         "conv_id", "turn", "role", "text", clears().alias("clears")
@@ -70,57 +67,96 @@ def chat_session_stream(
     return read_saved(spark, f"{output}/contexts", CONTEXT_SCHEMA)
 
 
-def _cursors(known: DataFrame, arrivals: DataFrame) -> Lookup:
-    """The conversations that have an arrival, with two turns each, or -1 if none was applied yet.
+def _with_stored(arrivals: DataFrame, state: BucketedTable) -> DataFrame:
+    """The arrivals, each of which `is_new`, and the stored events of their conversations."""
+    new = arrivals.withColumns({"epoch": F.lit(None).cast("int"), "is_new": F.lit(True)})
+    if state.version() < 0:
+        return new
+    touched = Lookup(arrivals.select("conv_id").distinct(), ["conv_id"])
+    stored = touched.join(state.stored_near(touched.table), ["turn"], "inner")
+    return new.unionByName(stored.withColumn("is_new", F.lit(False)))
 
-    They are `last_applied`, and `opened`, at which the open history starts.
+
+def _slices(events: DataFrame) -> DataFrame:
+    """Per slice of a conversation: its `events` from `start` on, each once, and a summary of them.
+
+    `start` is the slice's newest opening, or else its first turn number. No turn is missing from
+    there up to `ready_until`, and none was before this batch up to `was_ready_until`.
     """
-    applied = known.where("applied").withColumn("opened", F.when(_opens_history(), F.col("turn")))
-    touched = arrivals.selectExpr("conv_id", "-1 AS turn", "-1 AS opened", "true AS touched")
-    marks = applied.selectExpr("conv_id", "turn", "opened", "false AS touched").unionByName(touched)
-    cursors = marks.groupBy("conv_id").agg(
-        F.max("turn").alias("last_applied"),
-        F.max("opened").alias("opened"),
-        F.bool_or("touched").alias("touched"),
+    # Of the copies of a turn, an opening sorts first, and then a stored one.
+    is_plain = F.isnull("epoch").alias("is_plain")
+    event = F.struct("turn", is_plain, "is_new", "role", "text", "clears")
+    gathered = in_slices(events).groupBy("conv_id", SLICE).agg(
+        F.sort_array(F.collect_set(event)).alias("copies"),
+        F.max(F.when(~is_plain, F.struct("turn", "epoch"))).alias("opening"),
+    )
+
+    def counts(copy: Column, place: Column) -> Column:
+        is_repeat = copy["turn"].eqNullSafe(F.get("copies", place - 1)["turn"])
+        return (copy["turn"] >= F.col("start")) & ~is_repeat
+
+    gapless = F.filter("events", lambda event, place: event["turn"] - place == F.col("start"))
+    first_new = F.array_min(F.filter("gapless", lambda event: event["is_new"])["turn"])
+    ready_until = F.col("start") + F.array_size("gapless")
+    return (
+        gathered.withColumn("start", F.coalesce("opening.turn", _first_turn(F.col(SLICE))))
+        .withColumn("events", F.filter("copies", counts))
+        .withColumn("gapless", gapless)
+        .select(
+            *("conv_id", SLICE, "events"),
+            (F.col("opening.epoch") - 1).alias("forgotten_clears"),
+            F.filter("gapless", lambda event: event["clears"] > 0)["turn"].alias("clearing_turns"),
+            ready_until.alias("ready_until"),
+            F.coalesce(first_new, ready_until).alias("was_ready_until"),
+        )
     )
-    return Lookup(cursors.where("touched").drop("touched"), ["conv_id"])
 
 
-def _opens_history() -> Column:
-    return (F.col("clears") > 0) | (F.col("turn") == 0)
+def _first_turn(slice_no: Column) -> Column:
+    return F.shiftleft(slice_no.cast("bigint"), SLICE_BITS)
 
 
-def _current(known: DataFrame, cursors: Lookup) -> DataFrame:
-    """The stored events of the cursors' conversations that no later row has made obsolete."""
-    own = cursors.join(known, ["turn"], "inner")
-    return own.where("turn >= opened AND (applied OR turn > last_applied)").select(*known.columns)
+def _progress(slices: DataFrame) -> DataFrame:
+    """What the slices before each one mean for it. The windows see no events, only summaries."""
+    conversation = Window.partitionBy("conv_id")
+    earlier = conversation.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    has_opening = F.isnotnull("forgotten_clears")
+    first = F.max(F.when(has_opening, F.col(SLICE)).otherwise(0)).over(conversation)
 
+    def is_reached(until: str) -> Column:
+        n_full = F.count_if(F.col(until) == _first_turn(F.col(SLICE) + 1)).over(earlier)
+        return n_full == F.col(SLICE) - F.col("first")
 
-def _in_order(known: DataFrame, arrivals: DataFrame, cursors: Lookup) -> DataFrame:
-    """Each event of the touched conversations once, with its `epoch` and whether it is `ready`."""
-    fresh = (
-        cursors.join(arrivals.distinct(), ["turn"], "inner")
-        .where(F.col("turn") > F.col("last_applied"))
-        .withColumns({"turns": F.lit(1), "applied": F.lit(False)})
-        .drop("last_applied", "opened")
+    forgotten = F.zeroifnull("forgotten_clears")
+    clears_before = F.zeroifnull(F.sum(forgotten + F.array_size("clearing_turns")).over(earlier))
+    current = slices.withColumn("first", first).where(F.col(SLICE) >= F.col("first"))
+    reached = current.select(
+        *("conv_id", SLICE, "clearing_turns"),
+        is_reached("ready_until").alias("is_reached"),
+        is_reached("was_ready_until").alias("was_reached"),
+        (forgotten + clears_before).alias("clears_before"),
     )
-    events = _current(known, cursors).unionByName(fresh).distinct()
-    totals = {"turns_so_far": F.col("turns"), "epoch": F.col("clears")}
-    counted = with_running_totals(in_slices(events), ["conv_id"], ["turn"], totals)
-    none_missing = F.col("turns_so_far") - 1 == F.col("turn")
-    return stage(counted.withColumns({"epoch": F.col("epoch").cast("int"), "ready": none_missing}))
-
-
-def _still_needed(events: DataFrame) -> DataFrame:
-    """The events from the start of each conversation's open history on, as rows of the state."""
-    openings = events.where(F.col("ready") & _opens_history())
-    starts = openings.groupBy("conv_id").agg(F.max("turn").alias("start"))
-    marked = Lookup(starts, ["conv_id"]).join(events, ["turn"])
-    is_first = F.col("turn") == F.col("start")
-    return marked.where(F.col("turn") >= F.coalesce("start", F.lit(0))).withColumns(
+    opened = F.max(F.when(F.col("is_reached"), F.array_max("clearing_turns"))).over(conversation)
+    return reached.withColumn("opened", opened).drop("clearing_turns")
+
+
+def _placed_events(slices: DataFrame) -> DataFrame:
+    """The events that aren't obsolete, with their `epoch` and whether they are and were ready."""
+    placed = slices.join(Lookup(_progress(slices), ["conv_id", SLICE]).side, ["conv_id", SLICE])
+    cleared = F.array_size(F.filter("clearing_turns", lambda turn: turn <= F.col("turn")))
+    return placed.select("*", F.inline("events")).withColumns(
         {
-            "turns": F.when(is_first, F.col("turns_so_far")).otherwise(F.col("turns")),
-            "clears": F.when(is_first, F.col("epoch")).otherwise(F.col("clears")),
-            "applied": F.col("ready"),
+            "epoch": (F.col("clears_before") + cleared).cast("int"),
+            "is_ready": F.expr("is_reached AND turn < ready_until"),
+            "was_ready": F.expr("was_reached AND turn < was_ready_until"),
         }
     )
+
+
+def _additions(events: DataFrame) -> DataFrame:
+    """The rows that the state lacks: new events that are still needed, and new openings."""
+    opens = F.col("turn").eqNullSafe(F.col("opened"))
+    is_needed = F.col("is_new") & (F.col("turn") >= F.zeroifnull("opened"))
+    epoch = F.when(opens, F.col("epoch")).alias("epoch")
+    added = events.where(is_needed | (opens & F.col("is_plain")))
+    return added.select("conv_id", "turn", "role", "text", "clears", epoch)

@@ -20,7 +20,7 @@ from gleanery.sources.tables import (
     read_saved,
     read_table,
 )
-from gleanery.sources.versions import MAX_PARTS, MergedTable, VersionedTable
+from gleanery.sources.versions import MAX_PARTS, BucketedTable, MergedTable, VersionedTable
 from tests.comparing import assert_same_rows, csv_records
 
 
@@ -104,13 +104,25 @@ def test_small_updates_spare_a_large_table_and_leave_few_versions(spark, output)
         writer.append(local_table(spark, [(-update,), (7,)], "id bigint"))
         assert writer.parts()[0] == 0 and len(list(Path(output).iterdir())) <= MAX_PARTS + 1
     assert table().read().count() == 200_000 + 2 * MAX_PARTS
-    assert_same_rows(table().stored_near(spark.range(8, 10)), [(8,), (9,)])
 
     for _ in range(3):
         writer.write(spark.range(1))
     assert len(list(Path(output).iterdir())) == 3 and Path(writer.folder(0)).exists()
 
 
+def test_a_bucketed_table_opens_only_the_buckets_of_the_wanted_keys(spark, output):
+    table = BucketedTable(spark, output, "id bigint", "id", lambda rows: rows.distinct())
+    table.append(spark.range(-100_000, 100_000))
+    table.append(spark.range(9, 10))
+    assert_same_rows(table.stored_near(spark.range(8, 10)), [(8,), (9,), (9,)])
+    assert table.stored_near(spark.range(0)).isEmpty()
+
+    wanted = spark.range(-100_000, -97_500).union(spark.range(97_500, 100_000))
+    near = table.stored_near(wanted)
+    assert wanted.subtract(near).isEmpty()
+    assert (len(near.inputFiles()), len(table.read().inputFiles())) == (4, 51)
+
+
 def test_files_are_written_inside_the_root_only(spark, tmp_path):
     keys = {
         "a b/é&%41.gz": None,

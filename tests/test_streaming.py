@@ -14,7 +14,8 @@ from gleanery import streaming
 from gleanery.plans.inbox.sql import DOCUMENT_TEXTS
 from gleanery.sources import versions
 from gleanery.sources.versions import MergedTable
-from gleanery.streaming import records, sql
+from gleanery.sources.workspace import stage
+from gleanery.streaming import chat, records, sql
 from gleanery.streaming.chat import session_state
 from gleanery.streaming.runner import Pace, first_arrivals
 from gleanery.streaming.timelines import saved_timelines
@@ -206,6 +207,39 @@ def test_a_batch_of_one_chat_event_writes_one_row_of_state(spark, deliver, outpu
     assert written["conv_id", "turn"].collect() == [(7, 2)]
 
 
+def test_shuffled_chats_with_gaps_and_late_copies_match_their_sql(spark, deliver, output):
+    draw = random.Random(3)
+    events = [event for i in range(40) for event in random_chat(i, range(i), clear_rate=0.3)]
+    # Whole slices without a clear, a gap of exactly one slice, and the largest turn there is.
+    events += random_chat(-1, range(600), clear_rate=0.002)
+    events += random_chat(2**62, [*range(256), *range(512, 600), 2**31 - 1], clear_rate=0.05)
+    events.sort(key=lambda event: event["turn"] * draw.uniform(0.7, 1.3))
+    for start in range(0, len(events), 450):
+        source = deliver("chat_events", events[start : start + 450] + events[:start:5])
+    contexts = streaming.chat_session_stream(spark, source, output, pace=FILE_BY_FILE)
+    assert_matches_sql(contexts, sql.GAPLESS_CONTEXTS, source)
+
+
+def test_a_large_batch_reads_only_its_buckets_and_only_once(spark, deliver, output, monkeypatch):
+    def spoil_state(pattern):
+        for file in Path(session_state(spark, output).folder(0)).glob(f"{pattern}/*.parquet"):
+            file.write_bytes(b"made unreadable for this test")
+
+    def stage_and_spoil(rows):
+        staged = stage(rows)
+        spoil_state("*")
+        return staged
+
+    opened = [chat_event(i, 0, "user", "hi") for i in range(40_000)]
+    streaming.chat_session_stream(spark, deliver("chat_events", opened), output)
+    spoil_state("bucket=[1-8]")
+    monkeypatch.setattr(chat, "stage", stage_and_spoil)
+    touched = [*range(2500), *range(37_500, 40_000)]
+    source = deliver("chat_events", [chat_event(i, 1, "user", "more") for i in touched])
+    contexts = streaming.chat_session_stream(spark, source, output).where("turn = 1")
+    assert_same_rows(contexts["conv_id", "n_messages"], [(i, 3) for i in touched])
+
+
 def test_a_batch_of_one_post_writes_only_its_readers(spark, deliver, tables, output):
     def post(post_id, author):
         return {"post_id": post_id, "user_id": author, "created_at": at(post_id)}
