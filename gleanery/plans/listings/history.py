@@ -15,14 +15,15 @@ from gleanery.plans.listings.scraping import (
     in_sheet_form,
     scrape_pages,
 )
+from gleanery.plans.listings.sheet import sheet_log
 from gleanery.session import side_by_side
 from gleanery.sources import storage
 from gleanery.sources.sinks import replace_partitions, write_table
 from gleanery.sources.tables import SCHEMAS, local_table, read_saved, read_table, table_path
-from gleanery.sources.versions import MergedTable, VersionedTable
+from gleanery.sources.versions import MergedTable
 from gleanery.sources.workspace import scratch_path
 
-# The rows of a saved run, and those of the saved sheet, are numbered consecutively in this column.
+# The rows of a saved run, and those of the sheet, are numbered consecutively in this column.
 POSITION = "_position"
 RUN_SCHEMA = ", ".join(
     ["run_date date", "page_id bigint", "room_pos int", f"{POSITION} bigint"]
@@ -45,7 +46,7 @@ def listing_history_update(
 
     Each run is a partition of `runs`. It is swapped in only once it is complete, and a retry
     replaces it, even with no rooms at all, and nothing else. If `source` has a sheet, its present
-    state is saved in `sheet`. Only what is saved gets sorted; earlier runs are left as they are.
+    state is compared with the saved one, and only the rows that differ go to `sheet_changes`.
     """
     output = output or scratch_path(spark, "listing_history_update")
     pages = read_table(spark, source, "listing_pages")
@@ -53,11 +54,11 @@ def listing_history_update(
         pages = pages.where(F.col("run_date") == F.lit(run_date).cast("date"))
     rooms = in_sheet_form(explode_rooms(scrape_pages(pages).dropDuplicates(["page_id"]), origin))
 
-    def save_sheet() -> None:
+    def save_sheet() -> DataFrame:
         path = table_path(source, "listing_sheet")
         if path != table_path(source, "listing_pages") and storage.exists(spark, path):
-            sheet = with_position(spark.read.parquet(path), ["sheet_row"], POSITION)
-            VersionedTable(spark, f"{output}/sheet", sheet.schema).write(sheet)
+            sheet_log(spark, output).save(spark.read.parquet(path))
+        return _numbered_sheet(spark, output)
 
     def save_runs() -> DataFrame:
         numbered = with_position(rooms, ["run_date", "page_id", "room_pos"], POSITION)
@@ -66,25 +67,32 @@ def listing_history_update(
 
     # There is at most one run a day, which bounds these lists.
     written, dates = Observation(), F.collect_set(F.col("run_date").cast("string")).alias("dates")
-    processed, _, saved = side_by_side(spark, pages.agg(dates).first, save_sheet, save_runs)
+    processed, sheet, saved = side_by_side(spark, pages.agg(dates).first, save_sheet, save_runs)
     for date in set(processed.dates) - set(written.get["dates"]):
         write_table(saved.drop("run_date").limit(0), f"{output}/runs/run_date={date}")
-    return read_history(spark, output)
+    return _runs_before(sheet, output)
 
 
 def read_history(spark: SparkSession, history: str) -> DataFrame:
     """All saved rows, numbered from 0: the newest run first, the sheet last.
 
     Columns are matched by name. Those that people added to the sheet stay, and are null for
-    scraped rooms. A history that does not exist yet is empty. Nothing is sorted: each run's saved
-    positions are shifted past the runs that come before it.
+    scraped rooms. A history that does not exist yet is empty.
     """
-    sheet = local_table(spark, [], SCHEMAS["listing_sheet"])
-    saved = VersionedTable(spark, f"{history}/sheet", sheet.schema)
-    if (version := saved.version()) >= 0:
-        as_edited = spark.read.parquet(saved.folder(version))
-        sheet = sheet.unionByName(as_edited, allowMissingColumns=True)
-    rows = read_saved(spark, f"{history}/runs", RUN_SCHEMA).unionByName(
+    return _runs_before(_numbered_sheet(spark, history), history)
+
+
+def _numbered_sheet(spark: SparkSession, history: str) -> DataFrame:
+    declared, log = local_table(spark, [], SCHEMAS["listing_sheet"]), sheet_log(spark, history)
+    if log.version() < 0:
+        return declared
+    as_edited = with_position(log.read(), ["sheet_row"], POSITION)
+    return declared.unionByName(as_edited, allowMissingColumns=True)
+
+
+def _runs_before(sheet: DataFrame, history: str) -> DataFrame:
+    """No run is sorted again: its saved positions are shifted past the runs that come before it."""
+    rows = read_saved(sheet.sparkSession, f"{history}/runs", RUN_SCHEMA).unionByName(
         sheet.withColumn("favorite", typed_boolean(F.col("favorite"))), allowMissingColumns=True
     )
     part = F.coalesce(F.col("run_date").cast("string"), F.lit(""))

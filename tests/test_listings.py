@@ -116,6 +116,16 @@ def test_columns_added_by_hand_stay_in_the_history(spark, tables):
     assert [(row["rent"], row["seen on 2.2."]) for row in rows] == [("new", None), ("old", "yes")]
 
 
+def test_one_edited_cell_writes_one_row_and_a_removed_mark_disappears(spark, tables, output):
+    rows = [{"sheet_row": i, "favorite": "TRUE", "memo": "call"} for i in range(100)]
+    listings.save_sheet_version(spark, tables(listing_sheet=rows, listing_pages=[]), output)
+    rows[7]["favorite"] = None
+    saved = listings.listing_history_update(spark, tables(listing_sheet=rows), output)
+    assert saved.where("favorite IS NULL")["row_no", "memo"].collect() == [(7, "call")]
+    edits = listings.save_sheet_version(spark, tables(), output).where("version > 0")
+    assert edits.collect() == [(1, 7, "update", ["favorite"], None, None, "call")]
+
+
 def test_run_changes_equal_a_plain_comparison(spark, data, rooms):
     shown = local_table(spark, {(room["rent"],) for room in rooms}, "rent string")
     in_yen = dict(shown.select("rent", yen(F.col("rent"))).collect())
