@@ -46,7 +46,10 @@ SENT_STRING = JsonType("variant", _sent_string)
 MAX_STRING_CHARS = 20_000_000
 # A parsed document may take 128 MiB, and up to four times its text. A longer text may not fit.
 MAX_SAFE_BYTES = 32 * 2**20
-STRING_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+
+# What a JSON string consists of.
+PLAIN_CHARACTER = r'[^"\\\x00-\x1f]'
+ESCAPE = r'\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4})'
 
 INTEGER_CODE = "BIG"
 _NUMBER_CODES = (INTEGER_CODE, "DEC", "DOU")
@@ -74,8 +77,8 @@ def parse_document(text: Column) -> Column:
 
 def without_long_strings(text: Column) -> Column:
     """JSON text with null for each string that Spark would refuse. An invalid text stays so."""
-    short = f'"{STRING_CHARACTER}{{0,{MAX_STRING_CHARS}}}+"'
-    up_to_long = rf'\G((?:[^"]++|{short})*+)"{STRING_CHARACTER}*+"'
+    character = f"(?:{PLAIN_CHARACTER}|{ESCAPE})"
+    up_to_long = rf'\G((?:[^"]++|"{character}{{0,{MAX_STRING_CHARS}}}+")*+)"{character}*+"'
     may_hold_one = F.octet_length(text) > MAX_STRING_CHARS
     return F.when(may_hold_one, F.regexp_replace(text, up_to_long, "$1null")).otherwise(text)
 

@@ -5,6 +5,7 @@ from gleanery.plans.web.fetching import http_fetch, request_urls, requests_to_re
 from gleanery.plans.web.harvest import api_harvest_job
 from gleanery.plans.web.pages import html_page_fields, html_page_links
 from gleanery.plans.web.responses import post_feed_titles, response_validation
+from gleanery.plans.web.salvage import response_record_salvage
 from gleanery.plans.web.searches import search_services
 
 __all__ = [
@@ -16,6 +17,7 @@ __all__ = [
     "post_feed_titles",
     "request_urls",
     "requests_to_retry",
+    "response_record_salvage",
     "response_validation",
     "search_services",
 ]
