@@ -47,11 +47,12 @@ def match_keywords(
     anchor = F.substring("keyword", 1, fitting)
     index = Lookup(distinct.withColumn("_anchor", anchor), ["_anchor"])
     lengths = index.table.agg(F.collect_set(F.length("_anchor"))).first()[0] or [1]
-    pieces = [_substrings(F.col(name), length) for name in columns for length in sorted(lengths)]
+    pieces = [substrings(F.col(name), length) for name in columns for length in sorted(lengths)]
     anchors = rows.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*pieces))))
     hits = index.join(anchors, row_id, "inner").drop("_anchor")
     return hits.where(any_contains([F.col(name) for name in columns], F.col("keyword")))
 
 
-def _substrings(text: Column, length: int) -> Column:
+def substrings(text: Column, length: int) -> Column:
+    """Every run of `length` characters of a text, in order. A null text has none."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"(?s)(?=(.{{{length}}}))."))

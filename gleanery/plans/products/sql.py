@@ -92,3 +92,17 @@ SELECT response_id, pos, item_code, fetched_at AS changed_at,
 FROM items WHERE item_code IS NOT NULL AND price IS NOT NULL
 QUALIFY old_price <> new_price
 """
+
+KEYWORD_HITS = f"""
+WITH {ITEMS},
+    keywords AS (
+        SELECT DISTINCT search_term AS keyword,
+            regexp_extract_all(replace(search_term, chr(12288), ' '), '[^ ]+') AS words
+        FROM api_responses WHERE service = 'product'
+    )
+SELECT keyword, item_code, item_name, price
+FROM keywords, (SELECT * FROM items WHERE item_code IS NOT NULL {newest("item_code")})
+WHERE list_bool_and([
+    coalesce(contains(item_name, w) OR contains(catchcopy, w) OR contains(item_caption, w), false)
+    FOR w IN words])
+"""

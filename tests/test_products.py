@@ -19,6 +19,7 @@ STATED = [
     (products.shop_price_describe, sql.SHOP_PRICE_DESCRIBE),
     (products.product_catalog_upsert, sql.PRODUCT_CATALOG),
     (products.product_price_changes, sql.PRODUCT_PRICE_CHANGES),
+    (products.product_index_search, sql.KEYWORD_HITS),
 ]
 
 
