@@ -7,8 +7,8 @@ from gleanery.llm.rows import uniform
 from gleanery.ml.moments import collect_model_rows
 from gleanery.sources.workspace import stage
 
-# The first cut keeps this many times the rows wanted, so that the exact cut rarely falls short.
-OVERDRAW = 1.25
+# A rough cut aims at more rows than are wanted, so that it rarely has to be made again.
+OVERDRAW, SPARE_ROWS = 1.25, 16
 
 
 def is_held_out(row_id: Column | str) -> Column:
@@ -18,24 +18,44 @@ def is_held_out(row_id: Column | str) -> Column:
 
 
 def bounded_sample(rows: DataFrame, limit: int, seed: int, by: str | None = None) -> DataFrame:
-    """At most `limit` distinct rows, or that many per non-null value of `by`, picked by hash.
+    """The `limit` distinct rows with the smallest hashes, or that many per non-null value of `by`.
 
     Adds `draw`, a number in [0, 1) to order or split the sample by, and `population`, the count
-    of rows that the row's class has in all. Equal rows count once, so a large group of copies
-    can't fill the sample. Only the counts and about `limit` rows per class are shuffled.
+    of rows that the row's class has in all. Equal rows count once, so copies neither fill the
+    sample nor starve it. Only the counts and about `limit` rows per class are shuffled.
     """
-    population = per_class(rows, by, F.count("*"))
-    drawn = rows.withColumns({"pick": uniform(seed, *rows.columns), "population": population})
-    likely = stage(drawn.where(F.col("pick") * F.col("population") < OVERDRAW * limit).distinct())
+    sizes = _class_values(rows, by, F.count("*"))
+    drawn = rows.withColumn("pick", uniform(seed, *rows.columns))
+    wanted = OVERDRAW * limit + SPARE_ROWS
+    cuts = {name: wanted / size for name, size in sizes.items()}
+    while True:
+        likely = stage(drawn.where(F.col("pick") < _own_value(cuts, by)).distinct())
+        found = dict.fromkeys(cuts, 0) | _class_values(likely, by, F.count("*"))
+        # A class that falls short holds many copies. What was found shows how much wider to cut.
+        short = [name for name, cut in cuts.items() if cut < 1 and found[name] < limit]
+        if not short:
+            break
+        cuts |= {name: cuts[name] * wanted / (found[name] + 1) for name in short}
     last_pick = F.array_max(F.slice(F.sort_array(F.collect_list("pick")), 1, limit))
     chosen = likely.where(F.col("pick") <= per_class(likely, by, last_pick))
-    return chosen.select(*rows.columns, uniform(seed, "pick").alias("draw"), "population")
+    population = _own_value(sizes, by).alias("population")
+    return chosen.select(*rows.columns, uniform(seed, "pick").alias("draw"), population)
 
 
 def per_class(rows: DataFrame, by: str | None, aggregate: Column) -> Column:
     """A row's class's `aggregate`, as a constant. Too many classes to collect are an error."""
-    if by is None:
-        return F.lit(rows.agg(aggregate).first()[0]).cast("double")
-    found = collect_model_rows(rows.groupBy(F.col(by).cast("string")).agg(aggregate).dropna())
-    by_name = F.create_map(*[F.lit(value) for row in found for value in row])
-    return F.try_element_at(by_name.cast("map<string, double>"), F.col(by).cast("string"))
+    return _own_value(_class_values(rows, by, aggregate), by)
+
+
+def _class_name(by: str | None) -> Column:
+    return F.col(by).cast("string") if by else F.lit("")
+
+
+def _class_values(rows: DataFrame, by: str | None, aggregate: Column) -> dict[str, float]:
+    by_class = rows.groupBy(_class_name(by).alias("name")).agg(aggregate.alias("value"))
+    return dict(collect_model_rows(by_class.dropna()))
+
+
+def _own_value(values: dict[str, float], by: str | None) -> Column:
+    by_name = F.create_map(*[F.lit(part) for entry in values.items() for part in entry])
+    return F.try_element_at(by_name.cast("map<string, double>"), _class_name(by))

@@ -1,5 +1,8 @@
 """Language identification, and the learner and sampler behind it."""
 
+import math
+from collections import Counter
+from dataclasses import replace
 from zlib import crc32
 
 import numpy as np
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm import language_id, queries
-from gleanery.llm.language_id import CharGrams, fit_languages, identify_languages
+from gleanery.llm.language_id import CharGrams, LanguageModel, fit_languages, identify_languages
 from gleanery.llm.linear import Ftrl, logits, softmax
 from gleanery.llm.sampling import bounded_sample, is_held_out
 from tests.comparing import assert_same_rows
@@ -59,14 +62,52 @@ def test_a_long_text_is_counted_in_slices_without_losing_a_gram(monkeypatch):
     assert whole[1].sum() == 3 * (len(text) + 2) - 3
 
 
-def test_a_sample_is_bounded_repeatable_and_counts_copies_once(spark):
+def test_a_sample_is_full_repeatable_and_counts_copies_once(spark):
     rows = spark.range(9000).selectExpr("greatest(id, 3000) AS x", "id > 8990 AS rare")
     sample = bounded_sample(rows, 100, seed=1, by="rare")
     sizes = dict(sample.groupBy("rare").agg(F.count_distinct("x")).collect())
-    assert sizes[True] == 9 and 50 < sizes[False] <= 100 and sample.count() == sum(sizes.values())
+    assert sizes == {True: 9, False: 100} and sample.count() == 109
     assert_same_rows(bounded_sample(rows.repartition(7), 100, 1, "rare"), sample.collect())
 
 
+def test_a_million_copies_count_as_one_row_of_the_sample(spark):
+    rows = spark.range(1_001_000).selectExpr("least(id, 1000) AS x")
+    assert bounded_sample(rows, 5000, seed=0).count() == 1001
+    without_copies = bounded_sample(rows.distinct(), 50, seed=0).select("x")
+    assert_same_rows(bounded_sample(rows, 50, seed=0).select("x"), without_copies)
+
+
+def test_a_few_texts_with_many_copies_still_teach_their_language(spark):
+    common, rare = Prose(1), Prose(2, "あいうえおかきくけこ")
+    copied = documents(spark, [(i, rare.text(8), "ja") for i in range(5)])
+    copies = copied.withColumn("doc_id", F.expr("explode(sequence(1L, 20000L))"))
+    docs = documents(spark, [(i, common.text(30)) for i in range(300)]).union(copies)
+    model = fit_languages(docs, max_rows_per_language=20)
+    assert {row.lang_pred for row in identify_languages(copied, model).collect()} == {"ja"}
+
+
+def test_scores_equal_a_plain_sum_over_character_grams_and_ties_go_by_name(spark):
+    def slot(gram):
+        value = 0
+        for character in gram:
+            value = (value ^ value >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+        return value >> 16
+
+    draws, texts = np.random.default_rng(0), ["a", "Aa aa İx", Prose(1, "aßç東").text(300)]
+    idf, weights = draws.uniform(1, 5, 2**16), draws.normal(size=(2**16, 3))
+    model = LanguageModel(["de", "en", "ja"], CharGrams(idf=idf), weights, temperature=0.7)
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        text = f" {row.text.lower()} "
+        counts = Counter(slot(text[i : i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
+        vector = {at: (1 + math.log(count)) * idf[at] for at, count in counts.items()}
+        scores = sum(value * weights[at] for at, value in vector.items())
+        odds = np.exp(scores / math.hypot(*vector.values()) / 0.7)
+        assert row.lang_pred == model.languages[odds.argmax()]
+        assert row.score == pytest.approx(odds.max() / odds.sum(), rel=1e-5)
+    tied = identify_languages(documents(spark, [(1, "a")]), replace(model, weights=0 * weights))
+    assert tied.first().lang_pred == "de"
+
+
 def test_odd_rows_and_clashing_columns(spark):
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (1, "12 ½ 🙂 _", "xx")]))
     rows = identify_languages(docs, fit_languages(docs)).collect()
