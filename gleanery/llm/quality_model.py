@@ -26,33 +26,36 @@ from gleanery.llm.words import Words, map_texts
 
 JUNK, CLEAN, ABSTAIN = range(3)
 N_FEATURES = 2**18
-# Shares of fewer words are mostly noise, so every heuristic abstains on them.
-MIN_VOTING_WORDS = 20
+# Every text is judged as if it had this many more words, which say nothing either way. The shorter
+# it is, the plainer its defects thus have to be for a vote.
+NEUTRAL_WORDS = 8
 
 
 class Heuristic(NamedTuple):
-    """The ranges of a share in which it votes junk and clean. Anywhere else it abstains."""
+    """The ranges of a share in which it votes junk and clean, and a `neutral` share in neither."""
 
+    neutral: float
     junk: tuple[float, float]
     clean: tuple[float, float] = (inf, inf)
 
-    def vote(self, shares: np.ndarray) -> np.ndarray:
-        """`JUNK`, `CLEAN` or `ABSTAIN` for each share."""
-        inside = [(low <= shares) & (shares <= high) for low, high in self]
+    def vote(self, shares: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """`JUNK`, `CLEAN` or `ABSTAIN` for the share of each text."""
+        shrunk = (n_words * shares + NEUTRAL_WORDS * self.neutral) / (n_words + NEUTRAL_WORDS)
+        inside = [(low <= shrunk) & (shrunk <= high) for low, high in (self.junk, self.clean)]
         return np.select(inside, [JUNK, CLEAN], ABSTAIN)
 
 
 # Lacking one narrow defect says little, so the detectors of such defects never vote clean. If they
 # did, they would together outvote the evidence of any other defect.
 HEURISTICS = {
-    "symbols": Heuristic(junk=(0.25, inf)),
-    "letters": Heuristic(junk=(0, 0.8)),
-    "capitals": Heuristic(junk=(0.5, 1)),
-    "plain_words": Heuristic(junk=(0, 0.55)),
-    "stutter": Heuristic(junk=(0.2, 1)),
-    "full_stops": Heuristic(junk=(0, 0.02), clean=(0.05, 1)),
-    "repeated_phrases": Heuristic(junk=(0.5, 1), clean=(0, 0.15)),
-    "commonest_word": Heuristic(junk=(0.25, 1), clean=(0, 0.1)),
+    "symbols": Heuristic(0, junk=(0.25, inf)),
+    "letters": Heuristic(0.95, junk=(0, 0.8)),
+    "capitals": Heuristic(0, junk=(0.5, 1)),
+    "plain_words": Heuristic(0.8, junk=(0, 0.55)),
+    "stutter": Heuristic(0, junk=(0.2, 1)),
+    "full_stops": Heuristic(0.045, junk=(0, 0.02), clean=(0.05, 1)),
+    "repeated_phrases": Heuristic(0.2, junk=(0.5, 1), clean=(0, 0.15)),
+    "commonest_word": Heuristic(0.11, junk=(0.25, 1), clean=(0, 0.1)),
 }
 
 
@@ -168,8 +171,8 @@ def heuristic_votes(texts: pa.Array) -> np.ndarray:
     }
     shares = {name: count / np.maximum(words.counts, 1) for name, count in per_word.items()}
     shares["letters"] = words.total(letters) / np.maximum(counts["word_chars"], 1)
-    votes = np.column_stack([rule.vote(shares[name]) for name, rule in HEURISTICS.items()])
-    return np.where(words.counts[:, None] < MIN_VOTING_WORDS, ABSTAIN, votes)
+    votes = [rule.vote(shares[name], words.counts) for name, rule in HEURISTICS.items()]
+    return np.column_stack(votes)
 
 
 def word_features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -55,6 +55,16 @@ def test_raking_keeps_the_odds_ratio_and_is_the_same_on_the_cluster(spark):
     assert_same_rows(rake(cells, even, 0.1, Raking(max_local_cells=0)), raked.collect())
 
 
+def test_probabilities_equal_raking_document_by_document(spark, data):
+    table = queries.balanced_mix(spark, data).toPandas().assign(plain=0.5)
+    for dimension, exponent in (("topic", 0.5), ("lang", 0.7), ("source", 0.5)) * 50:
+        wanted = shares(table, dimension, 1) ** exponent
+        goal = table[dimension].map(wanted / wanted.sum()) * table.n_tokens.sum() / 2
+        expected = (table.n_tokens * table.plain).groupby(table[dimension]).transform("sum")
+        table["plain"] = (table.plain * goal / expected).clip(upper=1)
+    assert table.probability.values == pytest.approx(table.plain.values, abs=1e-4)
+
+
 def test_a_scarce_value_gives_all_that_it_has(spark):
     cells = local_table(spark, [("big", "", 990), ("small", "", 10)], CELLS)
     raked = rake(cells, {"x": Target(exponent=0)}, 0.5)

@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, one after the other."""
 
+import pytest
+
 import corpus_pipeline
 from gleanery.sources.workspace import stage
 from tests.llm.corpus import Prose, documents, odd_rows, with_clashing_columns
@@ -27,6 +29,25 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark):
         assert row.n_chars == len(row.text) and set(row[5:]) == {"theirs"}
 
 
+@pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES[1:])
+def test_each_later_stage_alone_takes_the_rows_that_the_first_would_drop(spark, name, apply):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+    result = apply(spark, docs, "unused")
+    rows, given = result.collect(), {row[:2] for row in odd_rows()}
+    if name == "packing":
+        assert {row.doc_id for row in rows} == {doc_id for doc_id, _ in given}
+        assert [row.doc_tokens for row in rows if row.doc_id in (900, 901)] == [1, 1]
+        return
+    texts = {row.doc_id: row.text for row in rows}
+    assert result.dtypes == docs.dtypes and all(set(row[5:]) == {"theirs"} for row in rows)
+    if name == "line_dedup":
+        assert {row[:2] for row in rows} == given
+    else:
+        assert {row[:2] for row in rows} < given
+    if name == "simhash_near_dedup":
+        assert 900 in texts and texts.keys().isdisjoint({901, 902}) and len(set(rows)) == len(rows)
+
+
 def test_an_empty_corpus_gives_an_empty_manifest(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     manifest = corpus_pipeline.run(spark, str(tmp_path))

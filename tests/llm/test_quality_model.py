@@ -1,5 +1,9 @@
 """The weak-label quality classifier."""
 
+import math
+import re
+from zlib import crc32
+
 import numpy as np
 import pytest
 
@@ -30,6 +34,39 @@ def test_scores_agree_with_labels_that_the_model_never_saw(spark, data):
     assert kept[1] >= 0.98 and kept[0] <= 0.05
 
 
+def test_the_label_model_is_a_fixed_point_of_a_plain_step():
+    rows = [(0, 0, 2)] * 30 + [(1, 1, 1)] * 50 + [(1, 0, 1), (2, 1, 0), (0, 2, 0)] * 7
+    model = fit_label_model(*np.unique(rows, axis=0, return_counts=True))
+
+    def belief(votes, label):
+        chances = [[model.chances[h, vote, c] for h, vote in enumerate(votes)] for c in (0, 1)]
+        joint = [prior * math.prod(own) for prior, own in zip(model.prior, chances)]
+        return joint[label] / sum(joint)
+
+    for (heuristic, vote, label), chance in np.ndenumerate(model.chances):
+        mass = sum(belief(votes, label) for votes in rows)
+        seen = sum(belief(votes, label) for votes in rows if votes[heuristic] == vote)
+        imagined = {label: 1.0, ABSTAIN: 0.5}.get(vote, 0.1)
+        assert chance == pytest.approx((seen + imagined) / (mass + 1.6))
+        assert model.prior[label] == pytest.approx((mass + 1) / (len(rows) + 2))
+
+
+def test_short_junk_trains_the_scorer_which_equals_a_plain_sum_over_words(spark):
+    prose = Prose(4)
+    junk = [f"{word} " * count for word in ("$$$", "buy now", "CLICK") for count in range(5, 10)]
+    docs = documents(spark, enumerate(junk + [prose.text(3 + i % 15) for i in range(100)]))
+    model = fit_quality(docs)
+    for row in score_quality(docs, model).collect():
+        words, total = row.text.split(), 0
+        for i, word in enumerate(words):
+            shape = re.sub("[A-Z]+", "A", re.sub("[a-z]+", "a", word))
+            echo = sum(back for back in (1, 2) if i >= back and words[i - back] == word)
+            slots = [crc32(word.encode(), 1) % 2**18, crc32(shape.encode(), 2) % 2**18, echo]
+            total += model.weights[slots].sum(axis=0) / len(words)
+        assert row.score == pytest.approx(1 / (1 + math.exp(total[0] - total[1])), rel=1e-4)
+        assert row.kept == (row.doc_id >= len(junk))
+
+
 def test_a_corpus_without_junk_is_kept(spark):
     prose = Prose(3)
     docs = documents(spark, [(i, prose.text(60 + i)) for i in range(200)])
