@@ -1,14 +1,15 @@
 """Keeping every state of a table that is handed over whole, by saving only what has changed."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from gleanery.functions.json import compact_json
 from gleanery.operators.lookup import Lookup
+from gleanery.operators.partitioning import spread
 from gleanery.operators.ranking import last_per_key
+from gleanery.session import side_by_side
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import local_table
 from gleanery.sources.versions import Versions
@@ -18,6 +19,7 @@ from gleanery.sources.versions import Versions
 LOG_SCHEMA = """
     version int, key bigint, change string, changed_columns array<string>, row_hash binary,
     cells map<string, string>"""
+_NO_CHANGED_COLUMNS = "CAST(array() AS array<string>) AS changed_columns"
 _WITH_MICROSECONDS = {
     "timeZone": "UTC",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -43,26 +45,28 @@ class ChangeLog(Versions):
         Without a `version`, the next is used, and none if nothing has changed. Saving a version
         again does nothing. Rewriting history is an error, as is a null or repeated key.
         """
-        versions = self.versions()
+        versions, schema = self.versions(), rows.schema.toNullable()
         latest = max(versions, default=-1)
-        if version is not None and version < max(latest, 0) and version not in versions:
-            raise ValueError(f"version {version} can't follow version {latest}")
-        base = version if version in versions else latest
-        encoded, log, before = self._encoded(rows), self.changes(base), self._schema(base)
-        differences, counts = self._differences(encoded, log)
-        is_same = not counts["changes"] and before == rows.schema.toNullable()
-        if version in versions and not is_same:
-            raise ValueError(f"version {version} was saved before, with other rows")
-        if is_same and version in (base, None):
-            return base
-
-        version = latest + 1 if version is None else version
-        columns = list(dict.fromkeys([*rows.columns, *before.names]))
-        changes = _with_cells(differences, encoded, log if counts["updates"] else None, columns)
-        numbered = changes.withColumn("version", F.lit(version)).to(StructType.fromDDL(LOG_SCHEMA))
-        write_table(numbered if counts["changes"] else numbered.limit(0), self.folder(version))
-        self._mark(version, schema=rows.schema.toNullable().jsonValue())
-        return version
+        number = latest + 1 if version is None else version
+        if number <= latest and number not in versions:
+            raise ValueError(f"version {number} can't follow version {latest}")
+        changes = self._encoded(spread(rows))
+        if versions:
+            base = min(number, latest)
+            log, before = self.changes(base), self._schema(base)
+            differences, kinds = _differences(changes, log)
+            if not kinds and before == schema and version in (base, None):
+                return base
+            if number in versions:
+                raise ValueError(f"version {number} was saved before, with other rows")
+            columns = list(dict.fromkeys([*schema.names, *before.names]))
+            changes = _with_cells(differences, kinds, changes, log, columns)
+
+        numbered = changes.withColumn("version", F.lit(number)).to(StructType.fromDDL(LOG_SCHEMA))
+        write = partial(write_table, numbered, self.folder(number))
+        side_by_side(self.spark, write, partial(self._require_unique_keys, rows))
+        self._mark(number, schema=schema.jsonValue())
+        return number
 
     def changes(self, up_to: int | None = None) -> DataFrame:
         """The log itself, with the columns of `LOG_SCHEMA`, by default of all versions."""
@@ -89,56 +93,50 @@ class ChangeLog(Versions):
         return rows.select(*[restored(field).alias(field.name) for field in self._schema(version)])
 
     def _schema(self, version: int) -> StructType:
-        if version < 0:
-            return StructType()
         return StructType.fromJson(self._details(version)["schema"])
 
+    def _require_unique_keys(self, rows: DataFrame) -> None:
+        counted = rows.groupBy(F.col(self.key).alias("key")).count()
+        if not counted.where("key IS NULL OR count > 1").isEmpty():
+            raise ValueError(f"{self.key} must be unique and never null")
+
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        """`key`, `cells` and `row_hash`. Cells are sorted, so the columns' order plays no role."""
-        row = F.col("row")
+        """Each row as an insert. Cells are sorted, so the order of the columns plays no role."""
         kinds = sorted((field.name, field.dataType) for field in rows.schema)
-        entries = [(F.lit(name), _as_text(row[name], kind)) for name, kind in kinds]
-        cells = F.create_map(*[part for entry in entries for part in entry])
-        cells = F.map_filter(cells, lambda name, text: text.isNotNull() & (name != self.key))
-        keyed = rows.select(F.struct("*").alias("row")).select(
-            row[self.key].cast("bigint").alias("key"), cells.alias("cells")
-        )
-        return keyed.withColumn("row_hash", F.unhex(F.sha2(compact_json(F.col("cells")), 256)))
-
-    def _differences(self, encoded: DataFrame, log: DataFrame) -> tuple[Lookup, dict]:
-        """Each differing `key`, with its `change` and the `version` that last saved it."""
-        given = encoded.select("key", F.lit(None).cast("int").alias("version"), "row_hash")
-        is_given = F.isnull("version")
-        both = log.select(*given.columns).unionByName(given)
-        compared = both.groupBy("key").agg(
-            F.count_if(is_given).alias("n_given"),
-            F.max(F.when(is_given, F.col("row_hash"))).alias("given"),
-            F.max_by("row_hash", "version").alias("saved"),
-            F.max("version").alias("version"),
-        )
-        is_bad_key = F.isnull("key") | (F.col("n_given") > 1)
-        change = F.when(F.isnull("saved"), "insert").when(F.isnull("given"), "delete")
-        differing = compared.where(~F.equal_null("given", "saved") | is_bad_key)
-        counts = Observation()
-        counted = differing.withColumn("change", change.otherwise("update")).observe(
-            counts,
-            F.count("*").alias("changes"),
-            F.count_if(F.col("change") == "update").alias("updates"),
-            F.count_if(is_bad_key).alias("bad_keys"),
-        )
-        differences = Lookup(counted.select("key", "change", "version"), ["key"])
-        if counts.get["bad_keys"]:
-            raise ValueError(f"{self.key} must be unique and never null")
-        return differences, counts.get
+        cells = {name: _as_text(rows[f"`{name.replace('`', '``')}`"], kind) for name, kind in kinds}
+        by_name = F.create_map(*[part for name in cells for part in (F.lit(name), cells[name])])
+        filled = F.map_filter(by_name, lambda name, text: text.isNotNull() & (name != self.key))
+        keyed = rows.select(F.col(self.key).cast("bigint").alias("key"), filled.alias("cells"))
+        row_hash = "unhex(sha2(to_json(cells), 256)) AS row_hash"
+        return keyed.selectExpr("*", row_hash, "'insert' AS change", _NO_CHANGED_COLUMNS)
+
+
+def _differences(encoded: DataFrame, log: DataFrame) -> tuple[Lookup, set[str]]:
+    """Each differing `key` with its `change` and last saved `version`, and the kinds of change."""
+    given = encoded.selectExpr("key", "int(NULL) AS version", "row_hash")
+    both = log.select(*given.columns).unionByName(given)
+    compared = both.groupBy("key").agg(
+        F.max(F.when(F.isnull("version"), F.col("row_hash"))).alias("given"),
+        F.max_by("row_hash", "version").alias("saved"),
+        F.max("version").alias("version"),
+    )
+    change = F.when(F.isnull("saved"), "insert").when(F.isnull("given"), "delete")
+    differing = compared.where(~F.equal_null("given", "saved"))
+    differing = differing.select("key", change.otherwise("update").alias("change"), "version")
+    seen, kinds = Observation(), ("insert", "update", "delete")
+    counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in kinds]
+    return Lookup(differing.observe(seen, *counts), ["key"]), set(filter(seen.get.get, kinds))
 
 
 def _with_cells(
-    differences: Lookup, encoded: DataFrame, log: DataFrame | None, columns: Sequence[str]
+    differences: Lookup, kinds: set[str], encoded: DataFrame, log: DataFrame, columns: list[str]
 ) -> DataFrame:
-    """The rows to log. The `log` so far is only needed if some are updates."""
-    names, nothing = F.lit(columns), F.array().cast("array<string>")
-    written = encoded.join(differences.side, "key").withColumn("changed_columns", nothing)
-    if log is not None:
+    """The rows to log. Neither the new nor the old cells are read unless some change needs them."""
+    deleted = differences.table.where("change = 'delete'").selectExpr("*", _NO_CHANGED_COLUMNS)
+    if kinds <= {"delete"}:
+        return deleted
+    written = encoded.drop("change").join(differences.side, "key")
+    if "update" in kinds:
         replaced = log.drop("change").join(differences.side, ["key", "version"])
         old = Lookup(replaced.where("change = 'update'").selectExpr("key", "cells AS old"), ["key"])
 
@@ -147,8 +145,7 @@ def _with_cells(
             return F.isnotnull("old") & ~is_same
 
         written = written.join(old.side, "key", "left")
-        written = written.withColumn("changed_columns", F.filter(names, differs))
-    deleted = differences.table.where("change = 'delete'").withColumn("changed_columns", nothing)
+        written = written.withColumn("changed_columns", F.filter(F.lit(columns), differs))
     return written.unionByName(deleted, allowMissingColumns=True)
 
 

@@ -14,7 +14,6 @@ from gleanery.sources.tables import local_table
 MARKER = "_COMMITTED"
 MAX_PARTS = 8
 MAX_LISTED_KEYS = 1000
-# Part of the layout on storage: tables that exist must be rewritten if either of them changes.
 KEY_BITS_PER_RUN = 12
 BUCKETS = 256
 
@@ -57,6 +56,9 @@ class VersionedTable(Versions):
     writers left is never touched.
     """
 
+    # How rows are arranged below a version's folder. A table with another layout is refused.
+    layout: str | None = None
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         super().__init__(spark, path)
         self.schema = schema
@@ -70,7 +72,10 @@ class VersionedTable(Versions):
         """The versions whose folders hold the current rows, oldest first."""
         if (version := self.version()) < 0:
             return []
-        return self._details(version).get("parts", [version])
+        details = self._details(version)
+        if details.get("layout") != self.layout:
+            raise ValueError(f"{self.path} was written with another layout")
+        return details.get("parts", [version])
 
     def read(self) -> DataFrame:
         """The current rows; none before the first commit."""
@@ -97,7 +102,7 @@ class VersionedTable(Versions):
         before = self.parts()
         version = self.version() + 1 if version is None else version
         side_by_side(rows.sparkSession, lambda: self._save(rows, self.folder(version)), *alongside)
-        self._mark(version, parts=[*kept, version])
+        self._mark(version, parts=[*kept, version], layout=self.layout)
         for expired in set(self._written) - {*before, version}:
             file_system, location = storage.locate(self.spark, self.folder(expired))
             file_system.delete(location, True)
@@ -152,6 +157,8 @@ class BucketedTable(MergedTable):
     active keys in a few buckets, while any set of ids gives at most `BUCKETS` folders.
     """
 
+    layout = f"runs of {2**KEY_BITS_PER_RUN} keys in {BUCKETS} buckets"
+
     def stored_near(self, wanted: DataFrame) -> DataFrame:
         """The unmerged rows of at least the keys in `wanted`. Other buckets are not even listed.
 
@@ -172,4 +179,5 @@ class BucketedTable(MergedTable):
     def _save(self, rows: DataFrame, folder: str) -> None:
         # Rebalancing gives a small bucket one file, and shares a hot one among many tasks.
         placed = rows.select("*", self._bucket()).hint("rebalance", "bucket")
-        placed.sortWithinPartitions("bucket", self.key).write.parquet(folder, "overwrite", "bucket")
+        writer = placed.sortWithinPartitions("bucket", self.key).write.partitionBy("bucket")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")

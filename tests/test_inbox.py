@@ -74,13 +74,14 @@ def test_landing_copies_bytes_and_a_rerun_repairs_them(spark, tables, output):
 
 
 def test_ambiguous_and_repeated_paths_are_refused(spark, tables, output):
-    paths = ["a.csv", "a.csv", "x//b.csv", "./c.csv", "../d.csv", "/e.csv"]
+    paths = ["a.csv", "a.csv", "x//b.csv", "./c.csv", "../d.csv", "/e.csv", "f" * 300 + ".csv"]
     source = tables(inbox_files=[inbox_file(i, path, b"%d" % i) for i, path in enumerate(paths)])
     sizes = dict(inbox.csv_raw_landing(spark, source, output)["file_id", "n_bytes"].collect())
-    assert sizes == {0: 1} | dict.fromkeys(range(1, 6))
+    assert sizes == {0: 1} | dict.fromkeys(range(1, 7))
     assert files_below(f"{output}/data") == {"a.csv": b"0"}
     reasons = dict(spark.read.parquet(f"{output}/quarantine")["file_id", "reason"].collect())
-    assert reasons == {1: "duplicate_key"} | dict.fromkeys(range(2, 6), "unsafe_key")
+    unsafe = dict.fromkeys(range(2, 6), "unsafe_key")
+    assert reasons == {1: "duplicate_key", **unsafe, 6: "unusable_name"}
 
 
 def test_combining_csv_files_fails_before_writing_if_a_column_is_missing(spark, tmp_path, output):
