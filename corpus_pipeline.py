@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
 input tables. All but the last return the columns that they were given, whatever those are called.
-Null, empty and repeated rows are treated as each stage's operator describes.
+Every stage reads texts whole, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,13 +18,21 @@ from gleanery.sources.workspace import stage
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule or come from a source that mostly does."""
+    """Drop the documents that break a quality rule or come from a source that mostly does.
+
+    Null and empty texts are too short, and go. A null source is never blocked. Repeated rows are
+    judged alike, and a value exactly at a limit passes.
+    """
     judged = apply_quality_rules(_beside_row(docs, "text", "source"), keep=["row"])
     return judged.where("kept").select("row.*")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines, and bring `n_chars` up to date."""
+    """Keep the first of each group of similar lines, and bring `n_chars` up to date.
+
+    Null and empty texts stay as they are. Rows that repeat id and text become one. First means by
+    id, with nulls last, then by a hash of the text, and then by place in the text.
+    """
     # The text travels beside the row only, so that it is not shuffled twice.
     hollow = F.col("row").withField("text", F.lit(""))
     shortened = dedup_lines(_beside_row(docs, "doc_id", "text").withColumn("row", hollow))
@@ -35,18 +43,30 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose three-word SimHashes are within three bits."""
+    """Keep one document of each group whose three-word SimHashes are within three bits.
+
+    Null, empty and blank texts are one group, as are repeated rows. The smallest id stays, with
+    nulls last, and a hash of the text breaks ties.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep about half the tokens, with sources, languages and topics evened out."""
+    """Keep about half the tokens, with sources, languages and topics evened out.
+
+    A null source or language is an empty one. A text without words is drawn like the others of its
+    source and language, and repeated rows stay or go together.
+    """
     mixed = mix_documents(_beside_row(docs, "doc_id", "text", "source", "lang"), keep=["row"])
     return mixed.where("kept").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every document in a training sequence, and return the manifest."""
+    """Place every token of every document in a training sequence, and return the manifest.
+
+    A null or empty text is the end token alone. Every row is packed, also a repeated one or one
+    without an id.
+    """
     return manifest_of(docs)
 
 

@@ -5,8 +5,10 @@ then rakes each cell's probability until the tokens that are expected in the sam
 dimension's targets, and each document is drawn with the probability of its cell.
 """
 
+import warnings
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -57,6 +59,11 @@ class Raking:
     max_sweeps: int = 200
     max_local_cells: int = 200_000
 
+    def give_up(self) -> None:
+        """Say that the sweeps have run out. The last probabilities are used as they are."""
+        message = f"raking has not converged in {self.max_sweeps} sweeps; see margin_report"
+        warnings.warn(message, stacklevel=2)
+
 
 BALANCED = {
     "source": Target(exponent=0.5),
@@ -112,6 +119,31 @@ def mix_documents(
     return unpacked(drawn.select(CARRIED, *derived, "n_tokens", "probability", kept))
 
 
+def margin_report(
+    mixed: DataFrame, targets: Mapping[str, Target] = BALANCED, token_fraction: float = 0.5
+) -> DataFrame:
+    """Show how near `mix_documents` came to the `targets` and `token_fraction` that it was given.
+
+    Returns, per `dimension` and `value`, the tokens that were `available` and `wanted`, those that
+    the probabilities lead one to expect, as `expected`, and those that were `drawn`.
+    """
+    tokens = F.col("n_tokens")
+
+    def margin(name: str, target: Target) -> DataFrame:
+        value = F.coalesce(F.col(name).cast("string"), F.lit("")).alias("value")
+        sums = mixed.groupBy(F.lit(name).alias("dimension"), value).agg(
+            F.sum(tokens).alias("available"),
+            F.sum(tokens * F.col("probability")).alias("expected"),
+            F.sum(tokens * F.col("kept").cast("int")).alias("drawn"),
+        )
+        sums = stage(sums.withColumn("wanted", target.weight(F.col("value"), F.col("available"))))
+        total, weight = sums.agg(F.sum("available"), F.sum("wanted")).first()
+        scale = token_fraction * total / weight if weight else 0.0
+        return sums.withColumn("wanted", F.col("wanted") * scale)
+
+    return reduce(DataFrame.unionByName, map(margin, targets, targets.values()))
+
+
 def rake(
     cells: DataFrame,
     targets: Mapping[str, Target],
@@ -144,6 +176,8 @@ def _rake_in_memory(cells: DataFrame, axes: Sequence[str], raking: Raking) -> Da
             probability = np.minimum(probability * factor, 1.0)
         if np.abs(probability - before).max(initial=0) <= raking.tolerance:
             break
+    else:
+        raking.give_up()
     table = table.drop_columns("probability").append_column("probability", pa.array(probability))
     return cells.sparkSession.createDataFrame(table)
 
@@ -162,6 +196,8 @@ def _rake_on_cluster(cells: DataFrame, axes: Sequence[str], raking: Raking) -> D
             cells, moving = stage_and_count(scaled.drop("expected"), changed)
         if not moving:
             break
+    else:
+        raking.give_up()
     return cells
 
 

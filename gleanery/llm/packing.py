@@ -124,6 +124,9 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> Dat
 
     `pieces` gives the boundaries for attention masks. The ids are padded to `capacity`, unless
     their number is a power of two, which batches well as it is.
+
+    Every row is a piece, so a repeated one is laid out twice. A piece with null `ids` makes those
+    of its sequence null, and no pieces give no sequences.
     """
     piece = F.struct("offset", "doc_id", "start", "length", "ids")
     sequences = packed.groupBy("sequence_id").agg(

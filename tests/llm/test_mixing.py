@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries
-from gleanery.llm.mixing import Raking, Target, mix_documents, rake
+from gleanery.llm.mixing import Raking, Target, margin_report, mix_documents, rake
 from gleanery.sources.tables import local_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
@@ -71,6 +71,17 @@ def test_a_scarce_value_gives_all_that_it_has(spark):
     assert_same_rows(raked["x", "probability"], [("big", 250 / 990), ("small", 1.0)])
 
 
+def test_missed_targets_are_reported_and_so_is_raking_that_runs_out(spark):
+    docs = documents(spark, [(i, "word", "en", "big" if i else "small") for i in range(100)])
+    even = {"source": Target(exponent=0)}
+    report = margin_report(mix_documents(docs, even), even)["value", "wanted", "expected"]
+    assert_same_rows(report, [("big", 25.0, 25.0), ("small", 25.0, 1.0)])
+
+    cells = local_table(spark, [("a", "c", 900), ("a", "d", 300), ("b", "c", 200)], CELLS)
+    with pytest.warns(UserWarning, match="not converged in 2 sweeps"):
+        rake(cells, dict.fromkeys("xy", Target(exponent=0)), 0.1, Raking(max_sweeps=2))
+
+
 def test_texts_with_the_same_keyword_share_a_topic(spark):
     texts = ["the the the gardens gardens roses", "gardens", "zebras gardens", "roses", "a b", None]
     mixed = mix_documents(documents(spark, enumerate(texts)), n_topics=10**6).orderBy("doc_id")

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 from gleanery.llm import queries
 from gleanery.llm.packing import assemble_sequences, pack_pieces, plan_runs
 from gleanery.llm.tokenizing import Encoder, token_pieces
+from gleanery.sources.tables import local_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import Prose, documents, odd_rows, with_clashing_columns
 
@@ -115,3 +116,11 @@ def test_odd_rows_and_clashing_columns(spark, tokenizer, as_if_large):
     assert_same_rows([piece[:5] for piece in pieces], expected_pieces(tokenizer, rows))
     assert max(sequence_fills(pieces)) == 4096
     assert queries.manifest_of(documents(spark, [])).collect() == []
+
+
+def test_assembling_repeated_pieces_null_ids_and_nothing(spark):
+    columns = "sequence_id long, offset long, doc_id long, start long, length long, ids binary"
+    pieces = [(0, 0, None, 0, 1, b"\7\0\0\0")] * 2 + [(1, 0, 5, 0, 3, None)]
+    sequences = assemble_sequences(local_table(spark, pieces, columns), 8)
+    assert_same_rows(sequences["n_tokens", "ids"], [(2, b"\7\0\0\0" * 2), (3, None)])
+    assert assemble_sequences(local_table(spark, [], columns), 8).collect() == []

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from fractions import Fraction
+from statistics import mean, pvariance
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,21 @@ def test_a_bad_record_blocks_a_large_host_but_not_a_tiny_one(spark, as_if_large)
     assert 0 < rates["good0"] < rates["tiny"] < 0.5 < rates["farm"] < 50 / 60
 
 
+def test_host_rates_equal_the_method_of_moments_in_fractions(spark):
+    records = {"a": (1, 10), "b": (6, 12), "c": (2, 4), "d": (1, 20)}
+    good = Prose(5).text(60)
+    pages = [(i < bad, host) for host, (bad, total) in records.items() for i in range(total)]
+    docs = documents(spark, [(0, "short" if bad else good, "en", host) for bad, host in pages])
+
+    rates = [Fraction(*record) for record in records.values()]
+    centre, chance = mean(rates), mean(Fraction(1, total) for _, total in records.values())
+    correlation = (pvariance(rates) / (centre * (1 - centre)) - chance) / (1 - chance)
+    strength = 1 / correlation - 1
+    expected = [(bad + centre * strength) / (total + strength) for bad, total in records.values()]
+    found = apply_quality_rules(docs)["source", "host_failure_rate"].distinct()
+    assert_same_rows(found, zip(records, map(float, expected)))
+
+
 def test_the_prior_recovers_the_distribution_that_the_rates_came_from(spark):
     draws = np.random.default_rng(0)
     sizes = draws.integers(1, 40, 20_000)

@@ -1,6 +1,11 @@
 """Toxicity by compression distance. The insults here are nonsense words made up for the test."""
 
+import math
+import re
+from collections import Counter
+
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from gleanery.llm import queries
@@ -19,6 +24,27 @@ def insulting(prose, count):
     return " ".join(prose.random.sample(words, len(words)))
 
 
+def plain_score(text, model):
+    """A text's score from compressing its windows one by one."""
+
+    def packed(window, dictionary):
+        settings = zstandard.ZstdCompressionParameters.from_level(
+            6, source_size=256, dict_size=len(dictionary), min_match=5, write_dict_id=0
+        )
+        content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
+        compressor = zstandard.ZstdCompressor(dict_data=content, compression_params=settings)
+        return len(compressor.compress(window + bytes(24)))
+
+    overhead, evidence = packed(model.toxic[-16:], model.toxic) - 1, []
+    for word, count in Counter(re.findall("[a-z]+", text.lower())).items():
+        toxic, ordinary = (packed(f"\t {word} ".encode(), d) for d in (model.toxic, model.ordinary))
+        saved = min(max((ordinary - toxic) / max(ordinary - overhead, 1), 0), 1)
+        evidence += [model.calibration.evidence[int(8 * saved)]] * min(count, 2)
+    slope, offset = model.calibration.curve
+    excess = math.log((1 + sum(evidence)) / (1 + len(evidence) * model.calibration.chance))
+    return 1 / (1 + math.exp(-slope * excess - offset))
+
+
 @pytest.fixture(scope="module")
 def scored(spark, data):
     return queries.toxicity_scores(spark, data).collect()
@@ -55,6 +81,8 @@ def test_an_insult_is_found_anywhere_and_a_copied_rant_taints_no_words(spark):
     docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
     expected = [(i, label) for i, (_, label) in enumerate(cases)]
     assert_same_rows(score_toxicity(docs, model)["doc_id", "predicted"], expected)
+    for row in score_toxicity(docs.where("doc_id IN (1, 3, 4, 5)"), model).collect():
+        assert row.score == pytest.approx(plain_score(row.text, model))
 
 
 def test_odd_rows_and_clashing_columns(spark):
