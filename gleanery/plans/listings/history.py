@@ -86,8 +86,7 @@ def _numbered_sheet(spark: SparkSession, history: str) -> DataFrame:
     declared, log = local_table(spark, [], SCHEMAS["listing_sheet"]), sheet_log(spark, history)
     if log.version() < 0:
         return declared
-    as_edited = with_position(log.read(), ["sheet_row"], POSITION)
-    return declared.unionByName(as_edited, allowMissingColumns=True)
+    return declared.unionByName(log.read(position=POSITION), allowMissingColumns=True)
 
 
 def _runs_before(sheet: DataFrame, history: str) -> DataFrame:

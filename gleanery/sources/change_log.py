@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from gleanery.operators.lookup import Lookup
-from gleanery.operators.partitioning import spread
+from gleanery.operators.ordering import with_position
 from gleanery.operators.ranking import last_per_key
 from gleanery.session import side_by_side
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import local_table
 from gleanery.sources.versions import Versions
 
-# `cells` holds all non-null cells of a row by column, so columns may come and go between versions.
-# A deleted row has neither cells nor a hash.
+# `cells` holds all the cells of a row by column, so columns may come and go between versions.
+# A deleted row has neither cells nor a hash. Only the first version, which is whole, has positions.
 LOG_SCHEMA = """
     version int, key bigint, change string, changed_columns array<string>, row_hash binary,
-    cells map<string, string>"""
+    cells map<string, string>, position bigint"""
 _NO_CHANGED_COLUMNS = "CAST(array() AS array<string>) AS changed_columns"
 _WITH_MICROSECONDS = {
     "timeZone": "UTC",
@@ -50,7 +50,7 @@ class ChangeLog(Versions):
         number = latest + 1 if version is None else version
         if number <= latest and number not in versions:
             raise ValueError(f"version {number} can't follow version {latest}")
-        changes = self._encoded(spread(rows))
+        changes = self._encoded(rows)
         if versions:
             base = min(number, latest)
             log, before = self.changes(base), self._schema(base)
@@ -61,6 +61,8 @@ class ChangeLog(Versions):
                 raise ValueError(f"version {number} was saved before, with other rows")
             columns = list(dict.fromkeys([*schema.names, *before.names]))
             changes = _with_cells(differences, kinds, changes, log, columns)
+        else:
+            changes = with_position(changes, ["key"], "position")
 
         numbered = changes.withColumn("version", F.lit(number)).to(StructType.fromDDL(LOG_SCHEMA))
         write = partial(write_table, numbered, self.folder(number))
@@ -75,22 +77,29 @@ class ChangeLog(Versions):
             return local_table(self.spark, [], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(*folders)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it was handed over in a version, by default the newest."""
+    def read(self, version: int | None = None, position: str | None = None) -> DataFrame:
+        """The table as it was handed over in a version, by default the newest.
+
+        `position` names an extra column that numbers the rows by key from 0. That takes a sort,
+        except in the first version, which was saved with its numbers.
+        """
         versions = self.versions()
         version = max(versions, default=-1) if version is None else version
         if version not in versions:
             raise LookupError(f"{self.path} has no version {version}")
-        rows = self.changes(version).select("key", "version", "cells")
+        rows = self.changes(version)
         if version != versions[0]:
-            rows = last_per_key(rows, ["key"], ["version"]).dropna(subset="cells")
+            rows = last_per_key(rows.select("key", "version", "cells"), ["key"], ["version"])
+            rows = rows.dropna(subset="cells")
+            rows = with_position(rows, ["key"], "position") if position else rows
 
         def restored(field: StructField) -> Column:
             if field.name == self.key:
                 return F.col("key").cast(field.dataType)
             return _from_text(F.try_element_at("cells", F.lit(field.name)), field.dataType)
 
-        return rows.select(*[restored(field).alias(field.name) for field in self._schema(version)])
+        columns = [restored(field).alias(field.name) for field in self._schema(version)]
+        return rows.select(*columns, *([F.col("position").alias(position)] if position else []))
 
     def _schema(self, version: int) -> StructType:
         return StructType.fromJson(self._details(version)["schema"])
@@ -101,14 +110,23 @@ class ChangeLog(Versions):
             raise ValueError(f"{self.key} must be unique and never null")
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
-        """Each row as an insert. Cells are sorted, so the order of the columns plays no role."""
-        kinds = sorted((field.name, field.dataType) for field in rows.schema)
-        cells = {name: _as_text(rows[f"`{name.replace('`', '``')}`"], kind) for name, kind in kinds}
-        by_name = F.create_map(*[part for name in cells for part in (F.lit(name), cells[name])])
-        filled = F.map_filter(by_name, lambda name, text: text.isNotNull() & (name != self.key))
-        keyed = rows.select(F.col(self.key).cast("bigint").alias("key"), filled.alias("cells"))
-        row_hash = "unhex(sha2(to_json(cells), 256)) AS row_hash"
-        return keyed.selectExpr("*", row_hash, "'insert' AS change", _NO_CHANGED_COLUMNS)
+        """Each row as an insert. Its hash covers name, length and text of the non-null cells."""
+        renamed = rows.toDF(*[f"cell_{place}" for place in range(len(rows.columns))])
+        fields = dict(sorted(zip(rows.columns, renamed.schema)))
+        key = fields.pop(self.key).name
+        texts = {name: _as_text(field) for name, field in fields.items()}
+        cells = F.expr(f"CAST(array({', '.join(texts.values())}) AS array<string>)")
+        labelled = "".join(
+            f", concat('{name.encode().hex()}:', octet_length({text}), ':', {text})"
+            for name, text in texts.items()
+        )
+        return renamed.select(
+            F.col(key).cast("bigint").alias("key"),
+            F.lit("insert").alias("change"),
+            F.expr(_NO_CHANGED_COLUMNS),
+            F.expr(f"unhex(sha2(concat_ws(''{labelled}), 256)) AS row_hash"),
+            F.map_from_arrays(F.lit(list(texts)).cast("array<string>"), cells).alias("cells"),
+        )
 
 
 def _differences(encoded: DataFrame, log: DataFrame) -> tuple[Lookup, set[str]]:
@@ -149,11 +167,12 @@ def _with_cells(
     return written.unionByName(deleted, allowMissingColumns=True)
 
 
-def _as_text(cell: Column, kind: DataType) -> Column:
-    """Text as it is, and any other value as a JSON array of just that value."""
-    if isinstance(kind, StringType):
-        return cell
-    return F.when(cell.isNotNull(), F.to_json(F.array(cell), _WITH_MICROSECONDS))
+def _as_text(field: StructField) -> str:
+    """SQL for a column as text: itself if it is text, else a JSON array of just its value."""
+    if isinstance(field.dataType, StringType):
+        return field.name
+    options = ", ".join(repr(part) for option in _WITH_MICROSECONDS.items() for part in option)
+    return f"nvl2({field.name}, to_json(array({field.name}), map({options})), NULL)"
 
 
 def _from_text(text: Column, kind: DataType) -> Column:

@@ -1,5 +1,6 @@
 """Reading CSV files with a header as a typed table, against a declared schema or without one."""
 
+import warnings
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -37,15 +38,19 @@ def read_csv(
     aliases: Mapping[str, Sequence[str]] | None = None,
     header_as: str | None = None,
     quarantine: str | None = None,
+    lenient: bool = False,
+    split_bytes: int | None = None,
 ) -> DataFrame:
     """Read the columns of `schema` from CSV files, each by the exact names in its own header.
 
     Other columns are ignored. A file that lacks a column is an error, unless it is `optional`.
     Absent and empty cells are null. `aliases` lists further names that a column may go by, and
-    `header_as` names an extra column for each record's header.
+    `header_as` names an extra column for each record's header. A file of more than `split_bytes` is
+    read by several tasks, whatever its cells hold.
 
     A record that is malformed or has a cell of the wrong type goes to the table `quarantine`, with
-    its file and the reason. Without such a table it is an error, so nothing is lost unnoticed.
+    its file and the reason. Without such a table it is an error, unless the reader is `lenient`:
+    then it stays, with null for what can't be read, and a warning says how many such records exist.
     """
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -54,7 +59,7 @@ def read_csv(
         found = [F.nullif(F.array_position("names", name), F.lit(0)) for name in known_as]
         return F.coalesce(*found).cast("int") - 1
 
-    splits = CsvSplits(spark, path)
+    splits = CsvSplits(spark, path, split_bytes)
     absent = [F.when(place(name).isNull(), name) for name in schema.names if name not in optional]
     lacking = F.concat("file_path", F.lit(" has no column "), F.coalesce(*absent, F.lit(None)))
     if fault := splits.table.agg(F.min(lacking)).first()[0]:
@@ -72,8 +77,14 @@ def read_csv(
     if quarantine:
         return _set_aside(stage(_with_evidence(judged, "row")), quarantine).select("row.*")
     text = F.make_valid_utf8(F.col("record").cast("string"))
-    error = F.raise_error(F.format_string("%s: %s in record %.200s", "file_path", "reason", text))
-    checked = F.when(F.isnull("reason"), F.col("row")).otherwise(error)
+    complaint = F.format_string("%s: %s in record %.200s", "file_path", "reason", text)
+    if lenient:
+        seen, first = Observation(), F.min(F.when(F.isnotnull("reason"), complaint)).alias("first")
+        rows = stage(judged.observe(seen, F.count("reason").alias("count"), first).select("row.*"))
+        if seen.get["count"]:
+            warnings.warn("{count} bad CSV records, as {first}".format(**seen.get), stacklevel=2)
+        return rows
+    checked = F.when(F.isnull("reason"), F.col("row")).otherwise(F.raise_error(complaint))
     # A generator keeps later filters from repeating the checks for each column that they name.
     return judged.select(F.inline(F.array(checked)))
 

@@ -49,7 +49,7 @@ _RECORD = re.compile(rb'(?:[^"\r\n]++|%s"?|")++' % _OPENED_CELL)
 _BALANCED = re.compile(rb'(?:[^"]++|%s"|(?<=[^,\r\n])")*+' % _OPENED_CELL)
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
-_SURVEY = pa.schema(
+_FINDINGS = pa.schema(
     {"file_path": pa.string(), "names": pa.list_(pa.string())}
     | dict.fromkeys(("offset", "header_end", "first_if_outside", "first_if_inside"), pa.int64())
     | dict.fromkeys(("open_if_outside", "open_if_inside"), pa.bool_())
@@ -62,13 +62,14 @@ class CsvSplits:
 
     The path is a file, a pattern with `*`, or a folder, of which all files count, however they are
     named. `table` has a row per split, with its `file_path` and the `names` in that file's header.
-    A repeated name is numbered, as in `a`, `a.1`. A file without any record has no row.
+    A repeated name is numbered, as in `a`, `a.1`. A file without any record has no row. Splits
+    hold about `split_bytes`, by default the value of `spark.gleanery.csv.splitBytes`.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, split_bytes: int | None = None):
         folder, files = _files_at(spark, path)
         self._uri = arrow_uri(spark, folder)
-        step = int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
+        step = split_bytes or int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
         packed = has_ending(F.col("file_path"), *PACKED_ENDINGS)
         last_byte = F.when(packed, 0).otherwise(F.col("size") - 1).alias("last_byte")
         offset = F.explode(F.sequence(F.lit(0), "last_byte", F.lit(step))).alias("offset")
@@ -76,8 +77,8 @@ class CsvSplits:
         count, size = ranges.agg(F.count("*"), F.expr("sum(if(offset = 0, size, 0))")).first()
         needed = math.ceil((size or 0) / step + count / _FILES_PER_TASK)
         self._tasks = min(max(needed, spark.sparkContext.defaultParallelism), count or 1, MAX_TASKS)
-        surveyed = _surveyed(ranges.repartition(self._tasks), self._uri, step)
-        self.table = stage(_cut_at_records(surveyed))
+        inspected = _inspected(ranges.repartition(self._tasks), self._uri, step)
+        self.table = stage(_cut_at_records(inspected))
 
     def records(self, *columns: Column) -> DataFrame:
         """A row per record below a header: `file_path`, its bytes as `record`, and its `cells`.
@@ -122,8 +123,8 @@ def _files_at(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     return folder, list_files(spark, folder, pattern).where(wanted)
 
 
-def _surveyed(ranges: DataFrame, uri: str, step: int) -> DataFrame:
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _inspected(ranges: DataFrame, uri: str, step: int) -> DataFrame:
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
         for rows in (batch.to_pylist() for batch in batches):
             for row in rows:
@@ -134,9 +135,9 @@ def _surveyed(ranges: DataFrame, uri: str, step: int) -> DataFrame:
                 if row["offset"] == 0:
                     with file_system.open_input_stream(path) as stream:
                         row |= {"first_if_outside": 0, **_header(stream)}
-            yield pa.RecordBatch.from_pylist(rows, _SURVEY)
+            yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
 
-    return ranges.mapInArrow(survey, from_arrow_schema(_SURVEY))
+    return ranges.mapInArrow(inspect, from_arrow_schema(_FINDINGS))
 
 
 def _cut_at_records(ranges: DataFrame) -> DataFrame:
@@ -171,7 +172,10 @@ def _lines_from(file: pa.NativeFile, offset: int, length: int) -> tuple[int, byt
     start = line_start(offset, limit) if offset else 0
     if start >= limit:
         return start, b""
-    lines = file.read_at(line_start(limit, file.size()) - start, start)
+    end = line_start(limit, file.size())
+    if end - limit > MAX_RECORD_BYTES:
+        raise ValueError(f"a CSV file has a line of more than {MAX_RECORD_BYTES} bytes")
+    lines = file.read_at(end - start, start)
     return start, lines if start else lines.removeprefix(BOM_UTF8)
 
 

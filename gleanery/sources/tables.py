@@ -53,7 +53,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
-# Names a folder for the bad records of CSV inputs. If it is unset, the first of them stops the job.
+# Names a folder for the bad records of CSV inputs. If it is unset, a warning counts them, and the
+# jobs treat their unreadable cells like any other null.
 QUARANTINE_SETTING = "spark.gleanery.csv.quarantine"
 # What a CSV file may lack. Its header must name every other column of the table.
 OPTIONAL_COLUMNS = {"flower_samples": ["color"], "listing_sheet": ["memo"]}
@@ -92,7 +93,7 @@ def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
         }
         folder, optional = spark.conf.get(QUARANTINE_SETTING, None), OPTIONAL_COLUMNS.get(name, [])
         quarantine = folder and f"{folder}/{name}"
-        return read_csv(spark, path, schema, optional, aliases, quarantine=quarantine)
+        return read_csv(spark, path, schema, optional, aliases, quarantine=quarantine, lenient=True)
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -6,10 +6,12 @@ from operator import itemgetter
 
 import pytest
 
-from gleanery.functions.charsets import decode_page
+from gleanery.functions.charsets import decode_page, decoded_page
+from gleanery.operators.html import html_fields
 from gleanery.plans import listings
 from gleanery.plans.listings.scraping import SHEET_HEADERS
 from gleanery.sources import http
+from gleanery.sources.tables import local_table
 from tests.building import listing_html, listing_page, stored_rows
 from tests.comparing import assert_same_rows
 from tests.trees import scraped_rooms
@@ -80,6 +82,13 @@ def test_doubtful_pages_are_scraped_and_listed(spark, tables, output):
     assert_same_rows(doubtful, [(0, "unknown_charset"), (1, "undecodable_bytes")])
 
 
+def test_fields_can_be_read_from_any_table_of_bytes(spark):
+    rows = [(f"{EQUIV}<title>駅</title>".encode("euc-jp"), None), (None, None)]
+    pages = local_table(spark, rows, "content binary, header string")
+    fields = html_fields(decoded_page(pages.content, pages.header).text, {"title": "title"})
+    assert_same_rows(pages.select(fields.title), [("駅",), (None,)])
+
+
 def test_a_live_fetch_reads_the_meta_tag_and_keeps_the_bytes(monkeypatch):
     text = "<meta charset=Shift_JIS>賃料"
     monkeypatch.setattr(http, "send", lambda *_: (200, Message(), text.encode("shift_jis")))

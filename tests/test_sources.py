@@ -44,14 +44,16 @@ def test_csv_columns_are_picked_by_each_files_own_header(spark, tmp_path, settin
     folder = tmp_path / "points.csv"
     folder.mkdir()
     (folder / "a").write_text('\ufeff"lon",x,lat,pref_name,point_id\r\n139,?,35,"a,b",1\r\n')
-    (folder / "b c").write_text("point_id,pref_name,lat,lon\n2,,NaN,\n3,,1,east\n4,short\n")
-    with pytest.raises(Exception, match="b c: bad_lon in record 3,,1,east"):
-        read_table(spark, str(folder), "map_points").collect()
+    (folder / "b c").write_text("point_id,pref_name,lat,lon\n2,,NaN,east\n3,short\n")
+    expected = [(1, "a,b", 35.0, 139.0), (2, None, float("nan"), None), (3, "short", None, None)]
+    with pytest.warns(UserWarning, match="2 bad CSV records, as b c: bad_lon in record 2,,NaN"):
+        assert_same_rows(read_table(spark, str(folder), "map_points"), expected)
+    with pytest.raises(Exception, match="b c: bad_lon in record 2,,NaN,east"):
+        read_csv(spark, str(folder), "lon double").collect()
 
     settings({QUARANTINE_SETTING: output})
-    expected = [(1, "a,b", 35.0, 139.0), (2, None, float("nan"), None)]
-    assert_same_rows(read_table(spark, str(folder), "map_points"), expected)
-    rejected = [("b c", "bad_lon", b"3,,1,east"), ("b c", "wrong_field_count", b"4,short")]
+    assert_same_rows(read_table(spark, str(folder), "map_points"), expected[:1])
+    rejected = [("b c", "bad_lon", b"2,,NaN,east"), ("b c", "wrong_field_count", b"3,short")]
     assert_same_rows(spark.read.parquet(f"{output}/map_points"), rejected)
 
     (folder / "lacking").write_text("point_id,pref_name,LAT,lon\n")
