@@ -86,5 +86,7 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_same_rows(audit, plain_audit(rows))
 
 
-def test_no_documents_give_no_rows(spark):
+def test_no_documents_give_no_rows_and_no_terms_no_distance(spark):
     assert audit_sources(documents(spark, [])).collect() == []
+    silent = audit_sources(documents(spark, [(1, None, None, "a"), (2, "", "", None)]))
+    assert_same_rows(silent, [("", "a", "pair", "", 0, 1), ("", "", "pair", "a", 0, 1)])

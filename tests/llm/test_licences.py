@@ -102,6 +102,6 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_no_documents_give_no_rows_and_a_wording_needs_words(spark):
-    assert scanned(spark, []) == []
+    assert scanned(spark, []) == [] and scanned(spark, [None])[0].n_words == 0
     with pytest.raises(ValueError, match="needs words"):
         scanned(spark, [], Catalogue(phrases={"...": "dots"}))
