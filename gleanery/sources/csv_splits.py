@@ -37,7 +37,7 @@ MAX_RECORD_BYTES = 512 * 2**20
 # Beyond this many, each task reads several splits.
 MAX_TASKS = 100_000
 # Such files are unpacked as they are read, and can't be split.
-PACKED_ENDINGS = (".gz", ".bz2", ".zst")
+PACKED_ENDINGS = (".gz", ".bz2", ".lz4", ".zst")
 
 # What writers leave beside their data: success marks, checksums and unfinished output.
 _BOOKKEEPING = r"(^|/)(_temporary/|(_SUCCESS|\.[^/]+\.crc|\.[0-9a-f]{32}\.part)\z)"
