@@ -40,10 +40,10 @@ def csv_raw_landing(
     output = output or scratch_path(spark, "csv_raw_landing")
     object_key = F.concat(F.lit(prefix), "file_path").alias("object_key")
     files = read_inbox(spark, source, ending=".csv").select("file_id", object_key, "content")
-    checked = _with_refusal(files, "file_id")
+    checked = _with_refusal(spread(files), _contested_keys(files, "file_id"), "file_id")
     accepted = checked.withColumn("content", F.when(F.isnull("refusal"), F.col("content")))
     failures = Observation()
-    receipts = write_files(spread(accepted), output, "object_key", "content")
+    receipts = write_files(accepted, output, "object_key", "content")
     receipts = receipts.observe(failures, F.count("failure").alias("count"))
     receipts = receipts.withColumn("failure", F.coalesce("refusal", "failure")).drop("refusal")
 
@@ -105,7 +105,7 @@ def land_downloads(
     spark = downloads.sparkSession
     pairs = downloads.select("url", "object_key").distinct()
     own_folder = F.substring_index("object_key", "/", 1).isin("attempts", "manifest")
-    checked = _with_refusal(pairs, "url", own_folder)
+    checked = _with_refusal(pairs, _contested_keys(pairs, "url"), "url", own_folder)
     request_id = F.sha2(compact_json(F.array("url", "object_key")), 256)
     wanted, uri = stage(checked.withColumn("request_id", request_id)), arrow_uri(spark, root)
 
@@ -123,13 +123,16 @@ def land_downloads(
     return write_table(outcomes.select(columns), f"{root}/manifest")
 
 
-def _with_refusal(files: DataFrame, owner: str, reserved: Column | bool = False) -> DataFrame:
-    """Add why a row may not have its `object_key`. A contested key goes to the least `owner`.
-
-    Finding contests reads only keys and owners. Usually there is none, and nothing is joined.
-    """
+def _contested_keys(files: DataFrame, owner: str) -> DataFrame:
+    """Each `object_key` that several rows claim, with the `first` owner, who gets it."""
     claims = files.groupBy("object_key").agg(F.min(owner).alias("first"), F.count("*").alias("n"))
-    contested = claims.where("n > 1").drop("n")
+    return claims.where("n > 1").drop("n")
+
+
+def _with_refusal(
+    files: DataFrame, contested: DataFrame, owner: str, reserved: Column | bool = False
+) -> DataFrame:
+    """Add why a row may not have its `object_key`. Without a `contested` key, nothing is joined."""
     unsafe = ~F.coalesce(is_plain_path(F.col("object_key")), F.lit(False)) | reserved
     judged, refusal = files, F.when(unsafe, "unsafe_key")
     if not contested.isEmpty():

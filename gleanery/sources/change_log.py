@@ -137,9 +137,11 @@ def _differences(encoded: DataFrame, log: DataFrame) -> tuple[Lookup, set[str]]:
         F.max(F.when(F.isnull("version"), F.col("row_hash"))).alias("given"),
         F.max_by("row_hash", "version").alias("saved"),
         F.max("version").alias("version"),
+        F.count_if(F.isnull("version")).alias("n_given"),
     )
     change = F.when(F.isnull("saved"), "insert").when(F.isnull("given"), "delete")
-    differing = compared.where(~F.equal_null("given", "saved"))
+    # A repeated key is never taken for an unchanged row, so the save goes on and refuses it.
+    differing = compared.where(~F.equal_null("given", "saved") | (F.col("n_given") > 1))
     differing = differing.select("key", change.otherwise("update").alias("change"), "version")
     seen, kinds = Observation(), ("insert", "update", "delete")
     counts = [F.count_if(F.col("change") == kind).alias(kind) for kind in kinds]

@@ -63,6 +63,7 @@ def test_a_stopped_or_repeated_save_changes_nothing(spark, output, monkeypatch):
     assert (log.versions(), log.changes().count(), log.read().count()) == ([5, 6], 4, 2)
 
     refused = [(spark.range(9), 5, "with other rows"), (spark.range(2), 4, "can't follow")]
-    for rows, version, why in [*refused, (spark.range(2).union(spark.range(1)), 7, "unique")]:
+    refused += [(spark.range(2).union(spark.range(1)), version, "unique") for version in (7, None)]
+    for rows, version, why in refused:
         with pytest.raises(ValueError, match=why):
             log.save(rows, version)
