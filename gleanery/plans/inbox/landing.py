@@ -17,6 +17,7 @@ from gleanery.operators.ranking import last_per_key
 from gleanery.session import side_by_side
 from gleanery.sources.files import read_inbox, write_files
 from gleanery.sources.folders import arrow_uri
+from gleanery.sources.saved_parts import PART_BYTES, SavedParts
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import read_table
 from gleanery.sources.transfers import FileTransport, Patience, http_files, land_file
@@ -73,17 +74,23 @@ def download_files(
     per_second: float | None = 10.0,
     patience: Patience = Patience(),
     chunk_size: int = RECEIPTS_PER_CHUNK,
+    parts_folder: str | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Stream each `url` of the table `downloads` to its `object_key` under `output`.
 
     Files may be far larger than memory, and a broken transfer goes on at its first missing byte.
     Without a `transport`, GET requests go out over the network. At most `concurrency` downloads run
     at a time, and at most `per_second` start at each host.
+
+    A lost executor costs a download about `part_bytes` at most, since all before them is kept in
+    the shared folder. To have a later run go on from there too, give both the same `parts_folder`.
     """
     output = output or scratch_path(spark, "download_files")
     downloads, transport = read_table(spark, source, "downloads"), transport or http_files(timeout)
     limits = {"concurrency": concurrency, "per_second": per_second, "chunk_size": chunk_size}
-    return land_downloads(downloads, output, transport, patience, **limits)
+    parts = {"parts_folder": parts_folder, "part_bytes": part_bytes}
+    return land_downloads(downloads, output, transport, patience, **limits, **parts)
 
 
 def land_downloads(
@@ -94,6 +101,8 @@ def land_downloads(
     concurrency: int = 8,
     per_second: float | None = None,
     chunk_size: int = RECEIPTS_PER_CHUNK,
+    parts_folder: str | None = None,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Land each distinct pair of `url` and `object_key`, and write and return the `manifest`.
 
@@ -108,10 +117,16 @@ def land_downloads(
     checked = _with_refusal(pairs, _contested_keys(pairs, "url"), "url", own_folder)
     request_id = F.sha2(compact_json(F.array("url", "object_key")), 256)
     wanted, uri = stage(checked.withColumn("request_id", request_id)), arrow_uri(spark, root)
+    parts_uri = arrow_uri(spark, parts_folder or scratch_path(spark, "parts"))
 
     def connect() -> Client:
-        place = FileSystem.from_uri(uri)
-        return lambda pair: land_file(transport, pair["url"], *place, pair["object_key"], patience)
+        place, parts_place = FileSystem.from_uri(uri), FileSystem.from_uri(parts_uri)
+
+        def land(pair: dict) -> dict:
+            parts = SavedParts(*parts_place, pair["request_id"], part_bytes)
+            return land_file(transport, pair["url"], *place, pair["object_key"], patience, parts)
+
+        return land
 
     log = AnswerLog(f"{root}/attempts", ATTEMPT_SCHEMA)
     allowed, caller = wanted.where(F.isnull("refusal")), Caller(connect, concurrency, per_second)

@@ -1,6 +1,6 @@
 """Downloading files of any size piece by piece, and going on where a transfer broke off.
 
-No more than one piece of a file is ever in memory, and no file is ever a cell of a table.
+No more than a few pieces of a file are ever in memory, and no file is ever a cell of a table.
 """
 
 import re
@@ -16,6 +16,7 @@ from pyarrow.fs import FileSystem
 from gleanery.operators.calls import describe_error
 from gleanery.sources.folders import PIECE_BYTES, write_verified
 from gleanery.sources.http import BUSY_STATUSES, open_response
+from gleanery.sources.saved_parts import SavedParts
 
 
 class Delivery(NamedTuple):
@@ -82,22 +83,29 @@ def land_file(
     root: str,
     key: str,
     patience: Patience = Patience(),
+    parts: SavedParts | None = None,
 ) -> dict:
     """Copy a URL to `root/key`, and return `resumed_at`, `n_bytes` and `sha256` of the copy.
 
-    Otherwise nothing is left behind, and the result has an `error` and the kind of `failure`:
+    Otherwise nothing is left in the root, and the result has an `error` and the kind of `failure`:
     `http` for an error status, `transport` for transfers without progress, `changed` for a file
-    that was another one at each fresh start, or what is wrong with the key.
+    that was another one at each fresh start, or what is wrong with the key. With `parts`, the
+    download begins where an earlier one ended, even one whose process was killed.
     """
     for _ in range(patience.attempts):
         download = _Download(transport, url, patience)
         try:
-            receipt = write_verified(file_system, root, key, download)
+            pieces = download.through(parts) if parts else download
+            receipt = write_verified(file_system, root, key, pieces)
+            if parts:
+                parts.release()
             return {**receipt, "error": receipt.get("failure"), "resumed_at": download.resumed_at}
         except _GivenUp as given_up:
             failure, error = given_up.args
         if failure != "changed":
             break
+        if parts:
+            parts.start_afresh()
     return {"failure": failure, "error": error}
 
 
@@ -109,6 +117,20 @@ class _Download:
         self.received, self.resumed_at = 0, None
         self.first = Delivery()
 
+    def through(self, parts: SavedParts) -> Iterator[bytes]:
+        """The same pieces, but only those that `parts` lacks are asked for, and then saved."""
+        try:
+            for piece in parts.replay():
+                self.received += len(piece)
+                yield piece
+        except OSError as damaged:
+            raise _GivenUp("changed", describe_error(damaged)) from damaged
+        self.first, self.resumed_at = Delivery(**parts.origin), self.received or None
+        yield from parts.record(iter(self), self.received, self._origin)
+
+    def _origin(self) -> dict:
+        return {"size": self.first.size, "version": self.first.version}
+
     def __iter__(self) -> Iterator[bytes]:
         fruitless = 0
         while True:

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import os
 import tracemalloc
 from http.client import HTTPResponse
 from pathlib import Path
@@ -13,6 +14,7 @@ from pyarrow.fs import LocalFileSystem
 
 from gleanery.plans import inbox
 from gleanery.sources.folders import PIECE_BYTES
+from gleanery.sources.saved_parts import SavedParts
 from gleanery.sources.transfers import Delivery, Patience, http_files, land_file
 from tests.comparing import assert_same_rows
 
@@ -143,3 +145,79 @@ def test_downloads_land_unchanged_and_a_rerun_gets_only_the_rest(spark, tables,
         landed = {path.name: path.read_bytes() for path in Path(output, "d").iterdir()}
         assert landed == {"a.csv": content, "old": b"earlier"}
     assert sorted(log.read_text().split()) == ["cut", "cut", "gone", "gone", "good"]
+
+
+@pytest.fixture
+def land_in_parts(tmp_path):
+    """Land `content`, of which the server gives up to byte `until`; return the offsets asked."""
+
+    def run(content, until, version="1", size=None):
+        def deliver(url, offset):
+            def pieces():
+                yield from (content[at : at + 5] for at in range(offset, until, 5))
+                if until < len(content):
+                    raise TimeoutError("silence")
+
+            return Delivery(pieces(), offset, size, version)
+
+        transport, place = Mock(side_effect=deliver), (LocalFileSystem(), str(tmp_path), "copy")
+        parts = SavedParts(LocalFileSystem(), f"{tmp_path}/parts", "copy", part_bytes=20)
+        land_file(transport, "https://files.example/f", *place, Patience(2, 0), parts)
+        return [call.args[1] for call in transport.call_args_list]
+
+    return run
+
+
+@pytest.mark.parametrize("size", [None, 100])
+@pytest.mark.parametrize("until, saved", [(0, 0), (20, 0), (25, 20), (65, 60), (95, 80)])
+def test_a_later_download_asks_only_for_what_was_not_saved(
+    land_in_parts, tmp_path, size, until, saved
+):
+    content = bytes(range(100))
+    land_in_parts(content, until, size=size)
+    left = set(tmp_path.glob("parts/*"))
+    assert not (tmp_path / "copy").exists()
+    assert land_in_parts(content, 100, size=size) == [saved]
+    assert (tmp_path / "copy").read_bytes() == content and set(tmp_path.glob("parts/*")) == left
+
+
+@pytest.mark.parametrize("length", [0, 5, 20, 40, 45])
+def test_a_whole_download_leaves_no_part(land_in_parts, tmp_path, length):
+    assert land_in_parts(CONTENT[:length], length) == [0]
+    assert (tmp_path / "copy").read_bytes() == CONTENT[:length]
+    assert not list(tmp_path.glob("parts/*"))
+
+
+def test_parts_of_another_version_and_damaged_parts_are_not_used(land_in_parts, tmp_path):
+    old, new = bytes(100), bytes(range(100))
+    land_in_parts(old, 95)
+    assert land_in_parts(new, 25, version="2")[:2] == [80, 0]
+    assert land_in_parts(new, 100, version="2") == [20]
+    assert (tmp_path / "copy").read_bytes() == new
+
+    # The damage is made up for the test.
+    for part in tmp_path.glob("parts/*"):
+        if part.suffix != ".json":
+            part.write_bytes(b"?" * 20)
+    assert land_in_parts(new, 100, version="2") == [0]
+    assert (tmp_path / "copy").read_bytes() == new
+
+
+def test_a_killed_worker_costs_a_download_only_its_last_part(spark, tables, output, tmp_path):
+    content = bytes(range(100))
+
+    def transport(url, offset):
+        def pieces():
+            for at in range(offset, 100, 10):
+                if at == 70 and not offset:
+                    os._exit(1)
+                yield content[at : at + 10]
+
+        return Delivery(pieces(), offset)
+
+    source = tables(downloads=[{"url": "large", "object_key": "d/large"}])
+    options = {"transport": transport, "parts_folder": f"{tmp_path}/parts", "part_bytes": 30}
+    with pytest.raises(Exception, match="Python worker"):
+        inbox.download_files(spark, source, output, concurrency=1, **options)
+    manifest = inbox.download_files(spark, source, output, concurrency=1, **options)
+    assert manifest["resumed_at", "sha256"].collect() == [(60, hashlib.sha256(content).hexdigest())]
