@@ -12,17 +12,15 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.rows import CARRIED, carried, stage_and_count, uniform, unpacked
+from gleanery.llm.topics import Clustering, fit_topics, stratum_of, text_profile
 from gleanery.llm.words import Words, as_struct, dense_codes, map_texts
 from gleanery.operators.lookup import Lookup
 from gleanery.sources.workspace import stage
 
-KEYWORD_LETTERS = 5
-
 
 @dataclass(frozen=True)
 class Target:
@@ -80,37 +78,43 @@ def mix_documents(
     seed: int = 0,
     raking: Raking = Raking(),
     keep: Sequence[str] | None = None,
+    clustering: Clustering = Clustering(),
 ) -> DataFrame:
     """Draw about `token_fraction` of all tokens in the shares that `targets` gives per column.
 
     Returns one row per input row: the `keep` columns (by default all), `topic`, `n_tokens`,
-    `probability`, and `kept` for the rows drawn. Tokens are words. A text's keyword, its most
-    frequent long word, is hashed to one of `n_topics` topics; with `n_topics=None`, a `topic`
-    target refers to the input's own column. No row is drawn twice, so a value that can't fill its
-    share gives what it has. Where targets conflict, the first dimension prevails.
+    `probability`, and `kept` for the rows drawn. Tokens are words. Texts with similar words form
+    `n_topics` topics, which ignore what the texts of one `lang` share; with `n_topics=None`, a
+    `topic` target refers to the input's own column. No row is drawn twice, so a value that can't
+    fill its share gives what it has. Where targets conflict, the first dimension prevails.
 
-    A null value counts as the empty string. A null or empty text has no tokens and is drawn like
-    the rest of its cell. Of equally frequent keywords the first by spelling counts. The draw hashes
+    A null value counts as the empty string. A null or empty text has no tokens, is in topic 0 and
+    is drawn like the rest of its cell. Of equally near topics the first counts. The draw hashes
     `doc_id` and `text`, so repeated rows share their fate and a rerun draws the same. Result
     columns replace input columns of the same name, and no rows in give no rows out.
     """
     if not targets or not 0 <= token_fraction <= 1:
         raise ValueError("give at least one target and a token_fraction from 0 to 1")
     derived = ["topic"] if n_topics else []
-    given = {name: F.col(name) for name in targets if name not in derived}
-    profile = map_texts(_tokens_and_keyword, "n_tokens bigint, keyword string", "text")
+    given = [name for name in targets if name not in derived]
+    profile = text_profile(docs) if n_topics else map_texts(_tokens, "n_tokens bigint", "text")
     profiled = docs.select(
         carried(docs, keep),
-        F.array(*[value.cast("string") for value in given.values()]).alias("given"),
+        *[F.col(name).cast("string").alias(f"given_{i}") for i, name in enumerate(given)],
+        stratum_of(F.col("lang") if "lang" in docs.columns else F.lit("")),
         profile.alias("profile"),
         uniform(seed, "doc_id", "text").alias("draw"),
-    ).withColumn("topic", F.pmod(F.xxhash64("profile.keyword"), F.lit(n_topics or 1)).cast("int"))
+    )
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    rows = stage(profiled.select("*", "profile.*", row_no).drop("profile"))
+    if n_topics:
+        topic = fit_topics(rows, n_topics, seed, clustering).topic("sketch", "stratum")
+        rows = rows.withColumn("topic", topic).drop("sketch")
     values = {"topic": F.col("topic").cast("string")}
-    values |= {name: F.col("given")[place] for place, name in enumerate(given)}
+    values |= {name: F.col(f"given_{i}") for i, name in enumerate(given)}
     axes = {f"axis_{i}": target for i, target in enumerate(targets.values())}
-    cell = [F.coalesce(values[name], F.lit("")).alias(axis) for name, axis in zip(targets, axes)]
-    row_no = F.monotonically_increasing_id().alias("row_no")
-    rows = stage(profiled.select(CARRIED, *derived, "profile.n_tokens", "draw", row_no, *cell))
+    cell = {axis: F.coalesce(values[name], F.lit("")) for name, axis in zip(targets, axes)}
+    rows = rows.withColumns(cell)
 
     cells = rows.groupBy(*axes).agg(F.sum("n_tokens").alias("tokens"))
     raked = rake(cells, axes, token_fraction, raking).select(*axes, "probability")
@@ -201,17 +205,5 @@ def _rake_on_cluster(cells: DataFrame, axes: Sequence[str], raking: Raking) -> D
     return cells
 
 
-def _tokens_and_keyword(texts: pa.Array) -> pa.StructArray:
-    words = Words(texts)
-    is_long = pc.greater_equal(pc.utf8_length(words.distinct), KEYWORD_LETTERS)
-    eligible = np.flatnonzero(pc.and_(is_long, pc.utf8_is_alpha(words.distinct)))
-    eligible = eligible[pc.array_sort_indices(words.distinct.take(eligible), order="descending")]
-    # A merit orders words by count, then by spelling. Its remainder is 0 if none is eligible.
-    span = len(eligible) + 1
-    places = np.zeros(len(words.distinct), np.int64)
-    places[eligible] = np.arange(1, span)
-    rows, codes, counts = words.frequencies()
-    best = np.zeros(len(texts), np.int64)
-    np.maximum.at(best, rows, np.where(places[codes] > 0, counts * span + places[codes], 0))
-    spellings = pa.concat_arrays([pa.array([""]), words.distinct.take(eligible).cast(pa.string())])
-    return as_struct({"n_tokens": words.counts, "keyword": spellings.take(best % span)})
+def _tokens(texts: pa.Array) -> pa.StructArray:
+    return as_struct({"n_tokens": Words(texts).counts})

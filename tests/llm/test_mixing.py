@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from gleanery.llm import queries
 from gleanery.llm.mixing import Raking, Target, margin_report, mix_documents, rake
+from gleanery.llm.topics import Clustering
 from gleanery.sources.tables import local_table
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import Prose, documents, odd_rows, with_clashing_columns
 
 CELLS = "x string, y string, tokens bigint"
 
@@ -82,11 +83,19 @@ def test_missed_targets_are_reported_and_so_is_raking_that_runs_out(spark):
         rake(cells, dict.fromkeys("xy", Target(exponent=0)), 0.1, Raking(max_sweeps=2))
 
 
-def test_texts_with_the_same_keyword_share_a_topic(spark):
-    texts = ["the the the gardens gardens roses", "gardens", "zebras gardens", "roses", "a b", None]
-    mixed = mix_documents(documents(spark, enumerate(texts)), n_topics=10**6).orderBy("doc_id")
-    topics = [row.topic for row in mixed.collect()]
-    assert [topics.index(topic) for topic in topics] == [0, 0, 0, 3, 4, 4]
+def test_planted_topics_are_found_across_languages_and_evened_out(spark):
+    subjects, languages = [Prose(seed, size=300) for seed in range(4)], {"de": 5, "en": 6}
+    filler = {lang: Prose(seed, size=300) for lang, seed in languages.items()}
+    planted = [0] * 400 + [1] * 200 + [2] * 100 + [3] * 100
+    rows = []
+    for doc_id, subject in enumerate(planted):
+        lang = "en" if doc_id % 3 else "de"
+        rows.append((doc_id, f"{filler[lang].text(120)} {subjects[subject].text(80)}", lang))
+    even, few_seeds = {"topic": Target(exponent=0)}, Clustering(max_seed_rows=200)
+    mixed = mix_documents(documents(spark, rows), even, 0.25, n_topics=4, clustering=few_seeds)
+    table = mixed.orderBy("doc_id").toPandas().assign(planted=planted)
+    assert len(set(zip(table.topic, planted))) == table.topic.nunique() == 4
+    assert shares(table, "planted", table.probability).values == pytest.approx([0.25] * 4)
 
 
 def test_odd_rows_and_clashing_columns(spark):
