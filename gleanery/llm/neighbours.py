@@ -1,13 +1,18 @@
 """Approximate nearest neighbours under the inner product, by multi-index hashing.
 
-Every row gets a learned binary code and belongs to one shard of bounded size. Queries visit the
-shards in bounded blocks. A task probes its shard's substring tables for all codes within a Hamming
-radius, and reranks those rows by their exact inner product. The radius is calibrated: it is the
-smallest that holds the wanted share of the true neighbours of a sample of the queries.
+Every row gets a learned binary code. A query probes substring tables for all codes within a Hamming
+radius, and those rows are reranked by their exact inner product. The radius is calibrated: it is
+the smallest that holds the wanted share of the true neighbours of a sample of the queries.
+
+There are two plans with the same result. Where the radius is selective, the tables span the cluster
+and probes are joined to their postings, so the work follows the rows plus the pairs found. Where it
+is not, as on uniform vectors, those pairs would outweigh the vectors; then each shard of bounded
+size has tables of its own, and the queries visit the shards in bounded blocks.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from math import ceil
 
 import numpy as np
@@ -16,18 +21,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.binary_codes import Coder, MultiIndex, as_matrix, hamming
+from gleanery.llm.postings import Probing
 from gleanery.llm.rows import stage_and_count
 from gleanery.llm.sampling import bounded_sample
+from gleanery.operators.lookup import Lookup
 from gleanery.operators.partitioning import task_count
 from gleanery.operators.ranking import top_per_key
 from gleanery.sources.workspace import stage
 
 HITS = "query_id bigint, vec_id bigint, score double, distance int"
+# One query's visit to one shard, in units of one shuffled row.
+VISIT_COST = 100
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The shape of the index, and the bounds on the samples that it is fitted and tuned on."""
+    """The shape of the index, and the bounds on the samples that it is fitted and tuned on.
+
+    `join_postings` fixes the plan. By default, the one that is cheaper on the samples is taken.
+    """
 
     code_bits: int = 128
     substring_bits: int = 8
@@ -37,6 +49,7 @@ class IndexSettings:
     max_calibration_queries: int = 256
     target_recall: float = 0.97
     seed: int = 0
+    join_postings: bool | None = None
 
     def __post_init__(self):
         if self.code_bits % 64 or self.substring_bits not in (8, 16):
@@ -59,14 +72,9 @@ class VectorIndex:
         sample = bounded_sample(rows, settings.max_fit_rows, settings.seed).toArrow()
         points = as_matrix(sample.sort_by("vec_id")["embedding"], width)
         points = points if len(points) else np.zeros((1, width))
-        self.coder = coder = Coder.fit(points, settings.code_bits, settings.seed)
-
-        @F.arrow_udf("binary")
-        def code(embeddings: pa.Array) -> pa.Array:
-            codes = coder.encode_rows(as_matrix(embeddings, width))
-            return pa.array(map(bytes, codes), pa.binary())
-
-        self.rows = stage(rows.withColumn("code", code("embedding")))
+        self.coder = Coder.fit(points, settings.code_bits, settings.seed)
+        self.rows = self._coded(rows, self.coder.encode_rows)
+        self._sample_codes = self.coder.encode_rows(points)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The `k` nearest rows found for each query: `query_id`, `rank`, `vec_id` and `score`.
@@ -79,7 +87,10 @@ class VectorIndex:
         bits, results = self.settings.code_bits, None
         radius, step = self.calibrated_radius(pending, k), bits // 16
         while True:
-            found = stage(self._nearest(pending, count, k, radius))
+            if probing := self.planned_probing(pending, radius):
+                found = stage(self._nearest_by_postings(pending, k, probing))
+            else:
+                found = stage(self._nearest(pending, count, k, radius))
             if radius < bits:
                 full = found.where(F.col("rank") == k).select("query_id")
                 found = found.join(full, "query_id", "semi")
@@ -105,6 +116,46 @@ class VectorIndex:
             return settings.code_bits
         return int(np.quantile(distances, settings.target_recall, method="inverted_cdf"))
 
+    def planned_probing(self, queries: DataFrame, radius: int) -> Probing | None:
+        """The cheapest way to join usable queries to postings, unless visiting shards beats it."""
+        settings, visits = self.settings, self.n_shards * VISIT_COST
+        limit = {None: visits, True: np.inf, False: 0}[settings.join_postings]
+        choices = Probing.choices(settings.code_bits, radius)
+        if all(probing.n_probes >= limit for probing in choices):
+            return None
+        sample = bounded_sample(queries, settings.max_calibration_queries, settings.seed).toArrow()
+        codes = self.coder.encode_queries(as_matrix(sample["embedding"], len(self.coder.centre)))
+        costs = {one: one.cost(self._sample_codes, codes, self.size) for one in choices}
+        cheapest = min(costs, key=costs.get)
+        return cheapest if costs[cheapest] < limit else None
+
+    @cached_property
+    def _vectors(self) -> Lookup:
+        return Lookup(self.rows.select("vec_id", "embedding"), ["vec_id"])
+
+    def _coded(self, vectors: DataFrame, encode: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        width = len(self.coder.centre)
+
+        @F.arrow_udf("binary")
+        def code(embeddings: pa.Array) -> pa.Array:
+            return pa.array(map(bytes, encode(as_matrix(embeddings, width))), pa.binary())
+
+        return stage(vectors.withColumn("code", code("embedding")))
+
+    def _nearest_by_postings(self, queries: DataFrame, k: int, probing: Probing) -> DataFrame:
+        width, coded = len(self.coder.centre), self._coded(queries, self.coder.encode_queries)
+
+        @F.arrow_udf("double")
+        def product(rows: pa.Array, asked: pa.Array) -> pa.Array:
+            return pa.array(np.einsum("ij,ij->i", as_matrix(rows, width), as_matrix(asked, width)))
+
+        pairs = probing.pairs(self.rows, coded, self.settings.shard_rows)
+        asked = Lookup(queries.toDF("query_id", "asked"), ["query_id"])
+        fetched = self._vectors.join(pairs.where("query_id != vec_id"), ["query_id"], "inner")
+        both = asked.join(fetched, ["vec_id"], "inner")
+        hits = both.select("query_id", "vec_id", product("embedding", "asked").alias("score"))
+        return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+
     def _nearest(self, queries: DataFrame, count: int, k: int, radius: int | None) -> DataFrame:
         sizes = {"shard": self.n_shards, "block": max(ceil(count / self.settings.block_queries), 1)}
 

@@ -1,6 +1,7 @@
 """Multi-index hashing, against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 from gleanery.llm import queries
 from gleanery.llm.binary_codes import MultiIndex
 from gleanery.llm.neighbours import IndexSettings, VectorIndex, recall
+from gleanery.llm.postings import Probing
 from gleanery.sources.tables import local_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import with_clashing_columns
@@ -66,12 +68,14 @@ def test_clusters_of_unequal_lengths_over_many_shards_and_blocks(spark):
     assert 0.9 <= recall(found, exact) <= 1
 
 
-def test_odd_rows_ties_and_clashing_columns(spark):
+@pytest.mark.parametrize("join_postings", [None, True])
+def test_odd_rows_ties_and_clashing_columns(spark, join_postings):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 2.0]), (3, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [0.0, 9.0])]
     rows += [(1, [-4.0]), (None, [5.0, 5.0]), *zip(range(20, 140, 20), unusable)]
     vectors = with_clashing_columns(local_table(spark, rows, VECTORS))
-    found = VectorIndex(vectors).search(vectors.where("vec_id % 20 = 0"), 20)
+    index = VectorIndex(vectors, IndexSettings(join_postings=join_postings))
+    found = index.search(vectors.where("vec_id % 20 = 0"), 20)
     assert_same_rows(found, [(0, 1, 2, 3.0), (0, 2, 3, 3.0), (0, 3, 1, -4.0)])
 
 
@@ -89,3 +93,44 @@ def test_no_rows_or_no_queries_give_no_result(spark):
     some = local_table(spark, [(i, [1.0, float(i)]) for i in range(9)], VECTORS)
     assert VectorIndex(nothing).search(some, 3).collect() == []
     assert VectorIndex(some).search(nothing, 3).collect() == []
+
+
+def clustered_codes(spark, n_rows, copies=0):
+    """Random codes in clusters of twenty, of which the first rows may be copies of one."""
+    draws = np.random.default_rng(3)
+    centres = np.repeat(draws.random((n_rows // 20, 128)) < 0.5, 20, axis=0)
+    bits = centres ^ (draws.random((n_rows, 128)) < 0.03)
+    bits[:copies] = bits[0]
+    rows = enumerate(map(bytes, np.packbits(bits, axis=1)))
+    return bits, local_table(spark, rows, "vec_id bigint, code binary")
+
+
+@pytest.mark.parametrize("substring_bits, radius", [(8, 52), (16, 6), (32, 9)])
+def test_the_posting_join_gives_each_pair_within_the_radius_once(spark, substring_bits, radius):
+    bits, rows = clustered_codes(spark, 600, copies=200)
+    pairs = Probing(128, substring_bits, radius).pairs(rows, rows.where("vec_id % 30 = 0"), 16)
+    distances = (bits[::30, None] ^ bits).sum(axis=2)
+    assert_same_rows(pairs, (np.argwhere(distances <= radius) * [30, 1]).tolist())
+
+
+def test_a_query_costs_no_more_among_four_times_as_many_clusters(spark):
+    def cost(n_rows):
+        codes = np.packbits(clustered_codes(spark, n_rows)[0], axis=1)
+        return min(one.cost(codes, codes[::100], n_rows) for one in Probing.choices(128, 12))
+
+    assert cost(16_000) == pytest.approx(cost(4000), rel=0.1)
+
+
+def test_clustered_vectors_take_the_posting_join_with_the_same_result(spark):
+    draws = np.random.default_rng(4)
+    points = draws.normal(np.repeat(draws.normal(size=(100, 32)), 12, axis=0), 0.05)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = local_table(spark, enumerate(points.tolist()), VECTORS)
+    asked = vectors.where("vec_id % 20 = 0")
+    index = VectorIndex(vectors, IndexSettings(shard_rows=100))
+    assert index.planned_probing(asked, 24) and not index.planned_probing(asked, 60)
+    joined = index.search(asked, 5).collect()
+    assert "_vectors" in vars(index)
+    assert_recall(joined, true_neighbours(vectors, 5, 20), 0.9)
+    index.settings = replace(index.settings, join_postings=False)
+    assert_same_rows(index.search(asked, 5), joined)
