@@ -11,16 +11,17 @@ DICTIONARY_BYTES = 64 * 2**10
 # A window that shrinks too little would be stored as it is, which hides the bytes that it saved.
 # This tail always shrinks, and by the same amount under every dictionary.
 TAIL = bytes(24)
-MINING_PASSES = 6
 MINED_PER_PASS = 600
 
 
-def compressed_lengths(windows: Sequence[bytes], dictionary: bytes) -> np.ndarray:
+def compressed_lengths(
+    windows: Sequence[bytes], dictionary: bytes, min_match: int = MIN_MATCH, level: int = LEVEL
+) -> np.ndarray:
     """The size of each window when it is compressed on its own with `dictionary`."""
     # Only the content is used. The entropy tables would favour mere letter frequencies.
     content = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        LEVEL, source_size=256, dict_size=len(dictionary), min_match=MIN_MATCH, write_dict_id=0
+        level, source_size=256, dict_size=len(dictionary), min_match=min_match, write_dict_id=0
     )
     compress = zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
     return np.array([len(compress(window + TAIL)) for window in windows], np.int64)
@@ -43,7 +44,7 @@ def train_dictionary(windows: Sequence[bytes]) -> bytes:
             DICTIONARY_BYTES, list(windows), k=200, d=6, level=3, split_point=1.0
         )
     except zstandard.ZstdError:
-        return b"".join(windows)[:DICTIONARY_BYTES].rjust(8, b"\n")
+        return b"".join(windows).rjust(8, b"\n")
     return trained.as_bytes()
 
 
@@ -55,11 +56,11 @@ def train_rival(windows: Sequence[bytes], other: bytes) -> bytes:
     """
     to_beat = compressed_lengths(windows, other)
     dictionary, mined = train_dictionary([]), np.empty(0, np.int64)
-    for _ in range(MINING_PASSES):
+    while True:
         mistaken = np.flatnonzero(compressed_lengths(windows, dictionary) > to_beat)
-        new = np.setdiff1d(mistaken, mined)[:MINED_PER_PASS]
+        # The passes grow with what has been mined, so there are few even if every window is needed.
+        new = np.setdiff1d(mistaken, mined)[: max(MINED_PER_PASS, len(mined) // 5)]
         if not len(new):
-            break
+            return dictionary
         mined = np.concatenate([mined, new])
         dictionary = train_dictionary([windows[place] for place in mined])
-    return dictionary

@@ -7,6 +7,9 @@ curve turns into a probability.
 
 Most of a toxic document is ordinary text, and labels don't say where the rest is. So the toxic
 dictionary learns only from the windows that are far more common in toxic documents.
+
+Windows come in two sizes, each with its own dictionaries: single words here, and running text in
+`phrases`. A document gets the higher of the two probabilities.
 """
 
 from collections.abc import Sequence
@@ -15,10 +18,11 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gleanery.llm.compression import saved_shares, train_dictionary, train_rival
+from gleanery.llm.phrases import FOLDS, PhraseModel, running_windows
 from gleanery.llm.rows import carried, uniform, unpacked
 from gleanery.llm.sampling import bounded_sample
 from gleanery.llm.words import Words, map_texts, readable
@@ -40,6 +44,7 @@ class ToxicitySettings:
 
     max_rows_per_label: int = 8000
     max_dictionary_windows: int = 100_000
+    max_running_windows: int = 20_000
     false_alarm_rate: float = 0.001
     seed: int = 0
 
@@ -69,6 +74,7 @@ class ToxicityModel:
     toxic: bytes
     ordinary: bytes
     calibration: Calibration | None = None
+    phrases: PhraseModel = PhraseModel()
 
     def gain_counts(self, texts: pa.Array) -> np.ndarray:
         """For each text, how many of its windows have each gain from 0 to `MAX_GAIN`.
@@ -83,7 +89,8 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        return pa.array(self.calibration.probability(self.gain_counts(texts)))
+        by_words = self.calibration.probability(self.gain_counts(texts))
+        return pa.array(np.maximum(by_words, self.phrases.probability(texts)))
 
 
 def fit_toxicity(
@@ -93,7 +100,7 @@ def fit_toxicity(
 
     At most `max_rows_per_label` whole documents per label are used, and near copies count once.
     Threshold and curve are calibrated on a part of them, with dictionaries that have not seen it;
-    then the dictionaries are trained again on all. Null ids and labels teach nothing, and a
+    then those of words are trained again on all. Null ids and labels teach nothing, and a
     document with both labels is toxic. Without any example, every score is low.
     """
     known = labels.where(F.isnotnull("doc_id") & F.col("toxic").cast("int").isin(0, 1))
@@ -107,8 +114,10 @@ def fit_toxicity(
     found = sample.select("toxic", aside.alias("aside"), windows)
     counts = stage(found.groupBy("window", "toxic", "aside").count())
     trial = _train_dictionaries(counts.where("NOT aside"), settings)
-    calibration = _calibrate(sample.where(aside), trial, settings.false_alarm_rate)
-    return replace(_train_dictionaries(counts, settings), calibration=calibration)
+    phrases = _train_phrases(sample.where(~aside), settings)
+    trial = _calibrated(replace(trial, phrases=phrases), sample.where(aside), settings)
+    final = _train_dictionaries(counts, settings)
+    return replace(final, calibration=trial.calibration, phrases=trial.phrases)
 
 
 def score_toxicity(
@@ -153,24 +162,35 @@ def _delimited(windows: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 
 def _without_near_copies(sample: DataFrame, n_keys: int = 4) -> DataFrame:
-    """Drop a text whose smallest five-word hash, under any of some seeds, an earlier text shares.
+    """Drop a text if most of its runs of five words are also in an earlier one.
 
-    Otherwise every word of a much-copied toxic document would look toxic.
+    Otherwise every word of a much-copied toxic document would look toxic. A text is compared with
+    the first that shares its smallest hash, under each of some seeds.
     """
+
+    def shingles(text: str) -> Column:
+        def of_words(words: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
+            return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5)))
+
+        # As a lambda's argument, the text is split once rather than for every shingle.
+        return F.array_distinct(F.transform(F.array(F.split(text, r"\s+")), of_words)[0])
+
     sample = stage(top_per_key(sample, ["doc_id"], ["text"], 1).drop("position"))
-    words = F.col("words")
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - 4, F.lit(1)))
-    hashed = sample.withColumn("words", F.split("text", r"\s+")).withColumn(
-        "shingles", F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, 5)))
-    )
     seeds = F.sequence(F.lit(1), F.lit(n_keys))
     keys = F.transform(
-        seeds, lambda seed: F.array_min(F.transform("shingles", lambda one: F.xxhash64(seed, one)))
+        seeds, lambda seed: F.array_min(F.transform("own", lambda one: F.xxhash64(seed, one)))
     )
-    keyed = hashed.select("doc_id", F.explode(keys).alias("key"))
-    firsts = top_per_key(keyed, ["key"], [uniform(0, "doc_id")], 1).groupBy("doc_id").count()
-    originals = firsts.where(F.col("count") == n_keys).select("doc_id")
-    kept = sample.join(F.broadcast(originals), "doc_id")
+    hashed = sample.withColumn("own", shingles("text"))
+    keyed = stage(hashed.select("doc_id", F.explode_outer(keys).alias("key")))
+    firsts = keyed.groupBy("key").agg(F.min_by("doc_id", uniform(0, "doc_id")).alias("first"))
+    pairs = keyed.join(firsts, "key").where("doc_id != first").drop("key").distinct()
+    earlier = sample.selectExpr("doc_id AS first", "text AS earlier").hint("merge")
+    compared = sample.join(F.broadcast(pairs), "doc_id").join(earlier, "first")
+    compared = compared.withColumn("own", shingles("text"))
+    repeated = F.size(F.array_intersect("own", shingles("earlier"))) / F.size("own")
+    copies = compared.groupBy("doc_id").agg(F.max(repeated).alias("share")).where("share > 0.5")
+    kept = sample.join(F.broadcast(stage(copies)), "doc_id", "anti")
     return kept.repartition(task_count(sample.sparkSession), "doc_id")
 
 
@@ -205,19 +225,40 @@ def _train_dictionaries(counts: DataFrame, settings: ToxicitySettings) -> Toxici
     return ToxicityModel(dictionary, rival)
 
 
-def _calibrate(examples: DataFrame, model: ToxicityModel, false_alarm_rate: float) -> Calibration:
+def _train_phrases(sample: DataFrame, settings: ToxicitySettings) -> PhraseModel:
+    """Train on at most `max_running_windows` windows per label. A text's windows share a fold."""
+
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array(running_windows(texts), pa.list_(pa.binary()))
+
+    fold = F.when(F.col("toxic"), F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS))).otherwise(FOLDS)
+    window = F.explode(map_texts(cut, "array<binary>", "text"))
+    windows = sample.select("toxic", fold.alias("fold"), window.alias("window"))
+    chosen = bounded_sample(windows, settings.max_running_windows, settings.seed, by="toxic")
+    table = chosen.toArrow().sort_by("draw")
+    *toxic, ordinary = (
+        table.filter(pc.field("fold") == place)["window"].to_pylist() for place in range(FOLDS + 1)
+    )
+    return PhraseModel.trained(toxic, ordinary)
+
+
+def _calibrated(
+    model: ToxicityModel, examples: DataFrame, settings: ToxicitySettings
+) -> ToxicityModel:
     """Set the threshold at the gain that few enough ordinary windows reach, and fit the curve.
 
     From there on, a gain's evidence is the logarithm of how much commoner it is in toxic documents.
     """
 
     def gain_counts(texts: pa.Array) -> pa.Array:
-        return pa.array(model.gain_counts(texts).tolist(), pa.list_(pa.int64()))
+        both = np.column_stack([model.gain_counts(texts), model.phrases.highest_gains(texts)])
+        return pa.array(both.tolist(), pa.list_(pa.int64()))
 
     counted = examples.withColumn("text", map_texts(gain_counts, "array<bigint>", "text"))
     table = counted.toArrow().sort_by("doc_id")
-    counts = np.array(table["text"].to_pylist(), np.int64).reshape(-1, MAX_GAIN + 1)
-    toxic = table["toxic"].to_numpy()
+    both = np.array(table["text"].to_pylist(), np.int64).reshape(-1, MAX_GAIN + 2)
+    counts, phrase_gains = both[:, :-1], both[:, -1]
+    toxic, false_alarm_rate = table["toxic"].to_numpy(), settings.false_alarm_rate
 
     def shares(rows: np.ndarray) -> np.ndarray:
         """The share of each gain. One that is never seen is equally rare under both labels."""
@@ -231,7 +272,9 @@ def _calibrate(examples: DataFrame, model: ToxicityModel, false_alarm_rate: floa
     # The labels were sampled apart, so their rows are weighted back to their true proportions.
     weights = table["population"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
     weights *= len(weights) / max(weights.sum(), 1)
-    return replace(uncurved, curve=_fit_curve(uncurved.features(counts), toxic, weights))
+    curved = replace(uncurved, curve=_fit_curve(uncurved.features(counts), toxic, weights))
+    phrases = model.phrases.calibrated(phrase_gains, toxic, weights, false_alarm_rate)
+    return replace(model, calibration=curved, phrases=phrases)
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> np.ndarray:

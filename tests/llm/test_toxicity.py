@@ -98,3 +98,29 @@ def test_without_examples_nothing_is_toxic(spark):
     model = fit_toxicity(documents(spark, []), local_table(spark, [], LABELS))
     assert score_toxicity(documents(spark, []), model).collect() == []
     assert score_toxicity(documents(spark, [(1, INSULTS[0])]), model).first().predicted == 0
+
+
+@pytest.mark.parametrize("space", [" ", ""])
+def test_a_phrase_of_ordinary_words_is_caught_with_or_without_spaces(spark, space):
+    def text(inserted, count=100):
+        words, place = prose.words(count), prose.random.randrange(count)
+        return space.join(words[:place] + inserted + words[place:])
+
+    def scattered():
+        words = prose.words(100) + phrase
+        return space.join(prose.random.sample(words, len(words)))
+
+    prose = Prose(11)
+    phrase = prose.words(6)
+    texts = [text(phrase) if i % 4 == 0 else scattered() for i in range(600)]
+    labels = local_table(spark, [(i, int(i % 4 == 0)) for i in range(600)], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+
+    cases = [(text(phrase), 1) for _ in range(100)] + [(scattered(), 0) for _ in range(100)]
+    cases += [(text(phrase, 20_000), 1), (text([], 20_000), 0), (space.join(phrase).upper(), 1)]
+    docs = documents(spark, [(i, text) for i, (text, _) in enumerate(cases)])
+    rows = score_toxicity(docs, model).orderBy("doc_id").collect()
+    assert [row.predicted for row in rows] == [label for _, label in cases]
+    for row in rows[90:110]:
+        by_phrase = model.phrases.precision * (space.join(phrase) in row.text)
+        assert row.score == pytest.approx(max(plain_score(row.text, model), by_phrase))
