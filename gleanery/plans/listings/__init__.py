@@ -13,7 +13,7 @@ from gleanery.plans.listings.history import (
 from gleanery.plans.listings.raw_pages import raw_page_scrape
 from gleanery.plans.listings.rent_model import listing_offer_ratings, listing_rent_forest
 from gleanery.plans.listings.scraping import listing_scrape
-from gleanery.plans.listings.sheet import save_sheet_version
+from gleanery.plans.listings.sheet import save_sheet_version, snapshot_sheet
 
 __all__ = [
     "listing_favorites_merge",
@@ -27,4 +27,5 @@ __all__ = [
     "listing_search",
     "raw_page_scrape",
     "save_sheet_version",
+    "snapshot_sheet",
 ]

@@ -29,6 +29,15 @@ def save_sheet_version(
     return sheet_edits(log)
 
 
+def snapshot_sheet(spark: SparkSession, source: str) -> DataFrame:
+    """Merge the `sheet_changes` below the folder `source` into a snapshot, and return the sheet.
+
+    Later saves and readers start from it instead of from the first version. No edit is forgotten.
+    """
+    log = sheet_log(spark, source)
+    return log.read(log.snapshot())
+
+
 def sheet_edits(log: ChangeLog) -> DataFrame:
     """A row per saved change: the columns that an update touched, and the new link and marks."""
     cells = [F.try_element_at("cells", F.lit(name)).alias(name) for name in SHOWN_CELLS]

@@ -15,7 +15,7 @@ from gleanery.sources.tables import local_table
 from gleanery.sources.versions import Versions
 
 # `cells` holds all the cells of a row by column, so columns may come and go between versions.
-# A deleted row has neither cells nor a hash. Only the first version, which is whole, has positions.
+# A deleted row has neither cells nor a hash. Only the first version and snapshots have positions.
 LOG_SCHEMA = """
     version int, key bigint, change string, changed_columns array<string>, row_hash binary,
     cells map<string, string>, position bigint"""
@@ -33,11 +33,14 @@ class ChangeLog(Versions):
     Changes are found from a SHA-256 per row, so only keys and hashes are shuffled, and cells are
     fetched for the changed rows alone. Cells compare exactly, and an absent column is a null one.
     There is one writer at a time. A save that stops halfway is invisible and can be repeated.
+
+    Saving and reading start from the newest `snapshot`, so their work need not grow with history.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str):
         super().__init__(spark, path)
         self.key = key
+        self.snapshots = Versions(spark, f"{path}/snapshots")
 
     def save(self, rows: DataFrame, version: int | None = None) -> int:
         """Save a whole state of the table, and return the number of the version that holds it.
@@ -53,7 +56,7 @@ class ChangeLog(Versions):
         changes = self._encoded(rows)
         if versions:
             base = min(number, latest)
-            log, before = self.changes(base), self._schema(base)
+            log, before = self._entries(self._folders_of(base)), self._schema(base)
             differences, kinds = _differences(changes, log)
             if not kinds and before == schema and version in (base, None):
                 return base
@@ -73,24 +76,33 @@ class ChangeLog(Versions):
     def changes(self, up_to: int | None = None) -> DataFrame:
         """The log itself, with the columns of `LOG_SCHEMA`, by default of all versions."""
         folders = [self.folder(v) for v in self.versions() if up_to is None or v <= up_to]
-        if not folders:
-            return local_table(self.spark, [], LOG_SCHEMA)
-        return self.spark.read.schema(LOG_SCHEMA).parquet(*folders)
+        return self._entries(folders)
+
+    def snapshot(self) -> int:
+        """Save the newest version once more, merged and numbered, and return its number.
+
+        The log stays as it is, so earlier versions can still be read. A snapshot that stops halfway
+        is invisible, and none is taken of a version that is whole already.
+        """
+        version = self.version()
+        folders = self._folders_of(version)
+        if len(folders) > 1:
+            numbered = with_position(_merged(self._entries(folders)), ["key"], "position")
+            write_table(numbered, self.snapshots.folder(version))
+            self.snapshots._mark(version)
+        return version
 
     def read(self, version: int | None = None, position: str | None = None) -> DataFrame:
         """The table as it was handed over in a version, by default the newest.
 
         `position` names an extra column that numbers the rows by key from 0. That takes a sort,
-        except in the first version, which was saved with its numbers.
+        except in the first version and in snapshots, which were saved with their numbers.
         """
-        versions = self.versions()
-        version = max(versions, default=-1) if version is None else version
-        if version not in versions:
-            raise LookupError(f"{self.path} has no version {version}")
-        rows = self.changes(version)
-        if version != versions[0]:
-            rows = last_per_key(rows.select("key", "version", "cells"), ["key"], ["version"])
-            rows = rows.dropna(subset="cells")
+        version = self.version() if version is None else version
+        folders = self._folders_of(version)
+        rows = self._entries(folders)
+        if len(folders) > 1:
+            rows = _merged(rows.select("key", "version", "cells"))
             rows = with_position(rows, ["key"], "position") if position else rows
 
         def restored(field: StructField) -> Column:
@@ -101,6 +113,20 @@ class ChangeLog(Versions):
         columns = [restored(field).alias(field.name) for field in self._schema(version)]
         return rows.select(*columns, *([F.col("position").alias(position)] if position else []))
 
+    def _folders_of(self, version: int) -> list[str]:
+        """The newest whole state up to a version, and the changes from there to it."""
+        versions = self.versions()
+        if version not in versions:
+            raise LookupError(f"{self.path} has no version {version}")
+        whole = max((v for v in self.snapshots.versions() if v <= version), default=-1)
+        later = [self.folder(v) for v in versions if whole < v <= version]
+        return later if whole < 0 else [self.snapshots.folder(whole), *later]
+
+    def _entries(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return local_table(self.spark, [], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(*folders)
+
     def _schema(self, version: int) -> StructType:
         return StructType.fromJson(self._details(version)["schema"])
 
@@ -129,6 +155,11 @@ class ChangeLog(Versions):
         )
 
 
+def _merged(log: DataFrame) -> DataFrame:
+    """The last entry of each key, unless it marks a deleted row."""
+    return last_per_key(log.drop("position"), ["key"], ["version"]).dropna(subset="cells")
+
+
 def _differences(encoded: DataFrame, log: DataFrame) -> tuple[Lookup, set[str]]:
     """Each differing `key` with its `change` and last saved `version`, and the kinds of change."""
     given = encoded.selectExpr("key", "int(NULL) AS version", "row_hash")

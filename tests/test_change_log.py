@@ -3,13 +3,15 @@
 import random
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from gleanery.plans.listings.sheet import sheet_log, snapshot_sheet
 from gleanery.sources import storage
 from gleanery.sources.change_log import ChangeLog
 from gleanery.sources.tables import local_table
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, physical_plan
 
 
 def plain_changes(version, old, new):
@@ -67,3 +69,27 @@ def test_a_stopped_or_repeated_save_changes_nothing(spark, output, monkeypatch):
     for rows, version, why in refused:
         with pytest.raises(ValueError, match=why):
             log.save(rows, version)
+
+
+def test_after_a_snapshot_no_earlier_version_is_opened(spark, output):
+    def save(*rows):
+        return log.save(local_table(spark, rows, "sheet_row int, memo string"))
+
+    log = sheet_log(spark, output)
+    with pytest.raises(LookupError):
+        log.snapshot()
+    save((1, "a"), (2, "b"), (3, "c"))
+    save((2, "B"), (3, "c"), (4, None))
+    assert_same_rows(snapshot_sheet(spark, output), [(2, "B"), (3, "c"), (4, None)])
+    numbered = log.read(log.snapshot(), "place")
+    assert_same_rows(numbered["sheet_row", "place"], [(2, 0), (3, 1), (4, 2)])
+    assert "Exchange" not in physical_plan(numbered)
+    assert_same_rows(log.read(0), [(1, "a"), (2, "b"), (3, "c")])
+
+    # The damage is made up for the test.
+    for file in Path(log.path).glob("v*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    assert save((1, "a"), (2, "B"), (3, "C")) == 2
+    written = spark.read.parquet(log.folder(2))["key", "change", "changed_columns"]
+    assert_same_rows(written, [(1, "insert", []), (3, "update", ["memo"]), (4, "delete", [])])
+    assert_same_rows(log.read(position="place"), [(1, "a", 0), (2, "B", 1), (3, "C", 2)])
