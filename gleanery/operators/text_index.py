@@ -13,35 +13,91 @@ from pyspark.sql.types import StructType
 from gleanery.functions.text import SPACES, any_contains
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.partitioning import spread
-from gleanery.operators.ranking import top_per_key
+from gleanery.operators.ranking import last_per_key, top_per_key
 from gleanery.operators.search import substrings
 from gleanery.sources.sinks import write_table
-from gleanery.sources.versions import MAX_LISTED_KEYS, Versions
+from gleanery.sources.versions import MAX_LISTED_KEYS, MAX_PARTS, Versions
 from gleanery.sources.workspace import stage
 
 # Posting lists are cut into shards of 2 ** 12 rows, so even a gram that is in every row gives
 # neither a long list nor a hot key.
 SHARD_BITS = 12
+# The bits of a shard's number above these name its segment, so no two segments share a shard.
+SEGMENT_SHIFT = 44
 # More lists would hardly narrow the candidates further. The final check makes any number exact.
 LISTS_PER_KEYWORD = 4
 
 _POSTINGS = "gram string, _shard bigint, rows array<bigint>"
 _GRAMS = "gram string, n_rows bigint"
+_REPLACED = "_shard bigint, _row bigint"
+_ADDRESS = ["_shard", "_row"]
 
 
 class TextIndex(Versions):
-    """The index at a path. Each build is a version of its own, and the newest complete one counts.
+    """The index at a path. Each build or update is a version, and the newest complete one counts.
 
-    A version holds the indexed `rows`, the `postings` sorted by gram, and the frequency of `grams`.
+    A version adds a *segment*: indexed `rows`, their `postings` sorted by gram, the frequency of
+    `grams`, and which rows of earlier segments it has `replaced`. There is one writer at a time.
     """
 
     def build(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """Index the text `columns` of all rows, and return how many rows have each gram."""
+        """Index the text `columns` of all rows anew, and return how many rows have each gram."""
+        return self._add_segment(rows, columns, [])
+
+    def update(
+        self, rows: DataFrame, columns: Sequence[str], key: str, order_by: Sequence[str]
+    ) -> DataFrame:
+        """Index, and return, each non-null `key`'s last row if it sorts after the indexed one.
+
+        Late and repeated rows thus change nothing. No indexed text is read, until there are
+        `MAX_PARTS` segments; then all current rows are indexed as one again.
+        """
+        given = last_per_key(rows.dropna(subset=key), [key], order_by).select(rows.columns)
+        if self.version() < 0:
+            self.build(given, columns)
+            return self._rows(self._current()).drop(*_ADDRESS)
+        details = self._current()
+        current = self._without_replaced(self._rows(details), details)
+        if (current.drop(*_ADDRESS).dtypes, details["columns"]) != (rows.dtypes, list(columns)):
+            raise ValueError(f"the index at {self.path} has other columns; build it anew")
+
+        known = current.select(key, F.struct(*order_by).alias("_order"), *_ADDRESS)
+        is_later = F.isnull("_order") | (F.struct(*order_by) > F.col("_order"))
+        later = stage(given.join(known, key, "left").where(is_later).drop("_order"))
+        added, replaced = later.select(rows.columns), later.select(_ADDRESS).dropna()
+        if added.isEmpty():
+            return added
+        if len(details["segments"]) >= MAX_PARTS:
+            staying = current.join(replaced, _ADDRESS, "anti").select(rows.columns)
+            self.build(staying.unionByName(added), columns)
+        else:
+            write_table(replaced, f"{self.folder(details['version'] + 1)}/replaced")
+            self._add_segment(added, columns, details["segments"])
+        return added
+
+    def search(self, keywords: DataFrame) -> DataFrame:
+        """Each distinct `keyword` with every indexed row that holds all of its words.
+
+        Words are separated by spaces of either width, and each must lie within one column,
+        character for character. A keyword without words matches nothing.
+        """
+        details = self._current()
+        frequencies = self._part("grams", _GRAMS, details["segments"])
+        postings = self._part("postings", _POSTINGS, details["segments"])
+        probes = Lookup(_rarest_grams(keywords, frequencies), ["gram"])
+        candidates = Lookup(_intersections(probes, postings), _ADDRESS)
+        rows = _near(self._rows(details), candidates.table, "_shard")
+        fetched = candidates.side.join(rows, _ADDRESS)
+        texts = [F.col(name) for name in details["columns"]]
+        hits = fetched.where(F.forall(_words(), lambda word: any_contains(texts, word)))
+        return self._without_replaced(hits, details).drop(*_ADDRESS)
+
+    def _add_segment(self, rows: DataFrame, columns: Sequence[str], after: list[int]) -> DataFrame:
         version = self.version() + 1
         folder = self.folder(version)
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        sharded = numbered.withColumn("_shard", F.shiftright("_row", SHARD_BITS))
-        saved = write_table(sharded, f"{folder}/rows")
+        shard = F.shiftright("_row", SHARD_BITS) + (version << SEGMENT_SHIFT)
+        saved = write_table(numbered.withColumn("_shard", shard), f"{folder}/rows")
 
         pieces = [substrings(F.col(name), length) for name in columns for length in (1, 2)]
         gram = F.explode(F.array_distinct(F.concat(*pieces))).alias("gram")
@@ -50,29 +106,26 @@ class TextIndex(Versions):
         postings = write_table(lists.sortWithinPartitions("gram"), f"{folder}/postings")
         frequencies = postings.groupBy("gram").agg(F.sum(F.size("rows")).alias("n_rows"))
         grams = write_table(frequencies.sortWithinPartitions("gram"), f"{folder}/grams")
-        self._mark(version, columns=list(columns), schema=saved.schema.jsonValue())
+        schema = saved.schema.jsonValue()
+        self._mark(version, columns=list(columns), schema=schema, segments=[*after, version])
         return grams
 
-    def search(self, keywords: DataFrame) -> DataFrame:
-        """Each distinct `keyword` with every indexed row that holds all of its words.
-
-        Words are separated by spaces of either width, and each must lie within one column,
-        character for character. A keyword without words matches nothing.
-        """
+    def _current(self) -> dict:
         if (version := self.version()) < 0:
             raise FileNotFoundError(f"no index has been built at {self.path}")
-        details = self._details(version)
+        return {"segments": [version], **self._details(version)}
 
-        def part(name: str, schema: StructType | str) -> DataFrame:
-            return self.spark.read.schema(schema).parquet(f"{self.folder(version)}/{name}")
+    def _part(self, name: str, schema: StructType | str, segments: list[int]) -> DataFrame:
+        folders = [f"{self.folder(segment)}/{name}" for segment in segments]
+        return self.spark.read.schema(schema).parquet(*folders)
 
-        probes = Lookup(_rarest_grams(keywords, part("grams", _GRAMS)), ["gram"])
-        candidates = Lookup(_intersections(probes, part("postings", _POSTINGS)), ["_shard", "_row"])
-        rows = part("rows", StructType.fromJson(details["schema"]))
-        fetched = candidates.side.join(_near(rows, candidates.table, "_shard"), candidates.keys)
-        texts = [F.col(name) for name in details["columns"]]
-        hits = fetched.where(F.forall(_words(), lambda word: any_contains(texts, word)))
-        return hits.drop(*candidates.keys)
+    def _rows(self, details: dict) -> DataFrame:
+        return self._part("rows", StructType.fromJson(details["schema"]), details["segments"])
+
+    def _without_replaced(self, rows: DataFrame, details: dict) -> DataFrame:
+        if updates := details["segments"][1:]:
+            return rows.join(self._part("replaced", _REPLACED, updates), _ADDRESS, "anti")
+        return rows
 
 
 def _words() -> Column:
@@ -90,6 +143,7 @@ def _rarest_grams(keywords: DataFrame, frequencies: DataFrame) -> DataFrame:
     n_lists = F.least(F.size("grams"), F.lit(LISTS_PER_KEYWORD)).alias("n_lists")
     wanted = stage(distinct.select("keyword", n_lists, F.explode("grams").alias("gram")))
     known = _near(frequencies, wanted, "gram").join(wanted.select("gram").distinct(), "gram")
+    known = known.groupBy("gram").agg(F.sum("n_rows").alias("n_rows"))
     sized = Lookup(known, ["gram"]).join(wanted, ["keyword"])
     rarest = top_per_key(sized, ["keyword"], ["n_rows", "gram"], LISTS_PER_KEYWORD)
     return rarest.select("keyword", "n_lists", "gram")

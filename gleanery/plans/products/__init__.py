@@ -3,8 +3,10 @@
 from gleanery.plans.products.catalog import product_catalog_upsert, product_price_changes
 from gleanery.plans.products.index import (
     build_product_index,
+    product_index_refresh,
     product_index_search,
     search_product_index,
+    update_product_index,
 )
 from gleanery.plans.products.reports import (
     cheapest_per_keyword,
@@ -26,6 +28,7 @@ __all__ = [
     "product_catalog_upsert",
     "product_describe",
     "product_describe_approx",
+    "product_index_refresh",
     "product_index_search",
     "product_preview",
     "product_price_changes",
@@ -33,4 +36,5 @@ __all__ = [
     "product_search_report",
     "search_product_index",
     "shop_price_describe",
+    "update_product_index",
 ]

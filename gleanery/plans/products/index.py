@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from gleanery.operators.ranking import last_per_key
 from gleanery.operators.text_index import TextIndex
+from gleanery.operators.upsert import split_by_time
 from gleanery.plans.products.reports import SEARCHED_FIELDS
 from gleanery.sources.responses import PRODUCT, RECENCY, read_records
 from gleanery.sources.tables import local_table, read_table
-from gleanery.sources.workspace import scratch_path
+from gleanery.sources.workspace import scratch_path, stage
 
 HIT_COLUMNS = ("keyword", "item_code", "item_name", "price")
 
@@ -21,12 +22,19 @@ def build_product_index(spark: SparkSession, source: str, output: str) -> DataFr
     An earlier index there answers searches until the new one is complete. Returns how many items
     hold each character and pair of characters.
     """
-    service = PRODUCT.only("item_code", "price", *SEARCHED_FIELDS)
-    sightings = read_records(spark, source, service, keep_copies=True).dropna(subset="item_code")
-    items = last_per_key(sightings, ["item_code"], RECENCY).select(*service.fields)
+    items = last_per_key(_sightings(spark, source), ["item_code"], RECENCY)
     return TextIndex(spark, output).build(items, SEARCHED_FIELDS)
 
 
+def update_product_index(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Bring the index in `output` up to date from further responses, without the earlier ones.
+
+    Returns the items that were new or seen later than before. A late, older sighting never wins.
+    """
+    sightings = _sightings(spark, source)
+    return TextIndex(spark, output).update(sightings, SEARCHED_FIELDS, "item_code", RECENCY)
+
+
 def search_product_index(spark: SparkSession, source: str, *, keywords: Sequence[str]) -> DataFrame:
     """Find the items that hold all words of a keyword, from the index in the folder `source` alone.
 
@@ -43,6 +51,29 @@ def product_index_search(spark: SparkSession, source: str, output: str | None =
     """
     output = output or scratch_path(spark, "product_index_search")
     build_product_index(spark, source, output)
-    searches = read_table(spark, source, "api_responses").where(F.col("service") == PRODUCT.name)
-    hits = TextIndex(spark, output).search(searches.selectExpr("search_term AS keyword"))
-    return hits.select(*HIT_COLUMNS)
+    return _hits_of_used_keywords(TextIndex(spark, output), source)
+
+
+def product_index_refresh(
+    spark: SparkSession, source: str, output: str | None = None, *, loads: int = 2
+) -> DataFrame:
+    """Add responses to the product index in `output`, and search it for the keywords they used.
+
+    The input is committed in `loads` periods, so a rerun after a stop indexes only what is missing.
+    """
+    index = TextIndex(spark, output or scratch_path(spark, "product_index_refresh"))
+    for load in split_by_time(stage(_sightings(spark, source)), "fetched_at", loads):
+        index.update(load, SEARCHED_FIELDS, "item_code", RECENCY)
+    return _hits_of_used_keywords(index, source)
+
+
+def _sightings(spark: SparkSession, source: str) -> DataFrame:
+    fields = ("item_code", "price", *SEARCHED_FIELDS)
+    records = read_records(spark, source, PRODUCT.only(*fields), keep_copies=True)
+    return records.dropna(subset="item_code").select(*fields, *RECENCY)
+
+
+def _hits_of_used_keywords(index: TextIndex, source: str) -> DataFrame:
+    responses = read_table(index.spark, source, "api_responses")
+    searches = responses.where(F.col("service") == PRODUCT.name)
+    return index.search(searches.selectExpr("search_term AS keyword")).select(*HIT_COLUMNS)

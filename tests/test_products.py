@@ -20,6 +20,7 @@ STATED = [
     (products.product_catalog_upsert, sql.PRODUCT_CATALOG),
     (products.product_price_changes, sql.PRODUCT_PRICE_CHANGES),
     (products.product_index_search, sql.KEYWORD_HITS),
+    (products.product_index_refresh, sql.KEYWORD_HITS),
 ]
 
 
