@@ -25,6 +25,8 @@ from gleanery.llm.words import CHUNK_BYTES, Words, as_struct, chunk_bounds, map_
 N_TERMS, N_STRATA = 2**18, 2**10
 WIDTH = 256
 SKETCH_NORM, POINT_NORM = 127, 4096
+# Sketches are widened to doubles this many at a time, whatever the size of a batch.
+SLICE_ROWS = 1024
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,9 @@ class TopicModel:
 
         @F.arrow_udf("int")
         def nearest(sketches: pa.Array, strata: pa.Array) -> pa.Array:
-            return pa.array(_nearest(self.points(sketches, strata), self.centres), pa.int32())
+            slices = _slices(pa.record_batch([sketches, strata], ["sketch", "stratum"]))
+            topics = [_nearest(self.points(*some.columns), self.centres) for some in slices]
+            return pa.array(np.concatenate(topics), pa.int32())
 
         return nearest.asNondeterministic()(sketch, stratum)
 
@@ -161,7 +165,8 @@ def _total(
     """Add up an array of whole numbers over all batches, first within each task."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = sum(map(summand, batches), np.zeros(shape, np.int64)).reshape(-1)
+        summands = (summand(some) for batch in batches for some in _slices(batch))
+        own = sum(summands, np.zeros(shape, np.int64)).reshape(-1)
         places = np.flatnonzero(own)
         yield pa.record_batch([places, own[places]], ["place", "value"])
 
@@ -172,6 +177,10 @@ def _total(
     return total
 
 
+def _slices(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+    return [batch.slice(start, SLICE_ROWS) for start in range(0, max(len(batch), 1), SLICE_ROWS)]
+
+
 def _as_matrix(sketches: pa.Array | pa.ChunkedArray) -> np.ndarray:
     content = b"".join(sketches.to_numpy(zero_copy_only=False))
     return np.frombuffer(content, np.int8).reshape(-1, WIDTH).astype(np.float64)
