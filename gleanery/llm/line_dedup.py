@@ -6,7 +6,8 @@
    by a bound that needs no text. Pairs that the bound can't rule out are verified too.
 4. Union-find joins the verified pairs, and the first line of each component stays.
 
-The components are thus the same as if every pair in every bucket had been verified.
+The components are thus the same as if every pair in every bucket had been verified. A crowded
+bucket is dealt into *shares* by its known size, so no task gets all of its lines.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +23,8 @@ from gleanery.sources.workspace import short_lived_shuffles, stage
 # The fields of `document_key`, and with the line's number the order in which lines come first.
 DOCUMENT = ["unnamed", "doc_id", "text_hash"]
 PLACE = [*DOCUMENT, "line_no"]
+# Two hashes with different seeds. Among some billions of lines, one alone would confuse a few.
+DIGEST = ["digest_0", "digest_1"]
 
 
 def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), tile_lines: int = 2048) -> DataFrame:
@@ -29,7 +32,7 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), tile_lines: int =
 
     Returns the documents with all their columns, the shortened `text`, and `n_removed_lines`, which
     replaces a column of that name. Lines end at line feeds and are compared whole and as they are,
-    also within one document; equal lines are recognised by a 64-bit hash. Blank lines always stay,
+    also within one document; equal lines are recognised by a 128-bit hash. Blank lines always stay,
     and so does a document that loses every line. `tile_lines` bounds a task's share of a bucket.
 
     A null text stays null and an empty one empty. Rows that repeat both id and text are one
@@ -37,18 +40,18 @@ def dedup_lines(docs: DataFrame, minhash: MinHash = MinHash(), tile_lines: int =
     give no rows out.
     """
     with short_lived_shuffles(docs.sparkSession):
-        lines = stage(minhash.with_buckets(_distinct_lines(docs), PLACE))
-        members = stage(_bucket_members(lines))
+        lines = _identified(minhash.with_buckets(_distinct_lines(docs), PLACE, DIGEST))
+        members = stage(_bucket_members(lines, tile_lines))
         member_ids = Lookup(members.select("line_id").distinct(), ["line_id"])
         candidates = stage(lines.drop("buckets").join(member_ids.side, "line_id", "semi"))
         texts = stage(_texts_at(docs, candidates))
 
-        stars = members.where("line_id != pivot").selectExpr("line_id AS a", "pivot AS b")
-        forest = union_find(_verified(stars, texts, minhash))
-        unsettled, count = stage_and_count(_unsettled(members, forest))
+        stars = members.where("line_id != pivot").selectExpr("line_id AS a", "pivot AS b", "size")
+        forest = union_find(_verified(stars, texts, minhash, tile_lines))
+        unsettled, count = stage_and_count(_unsettled(members, forest, tile_lines))
         if count:
             pairs = _possible_pairs(unsettled, texts, minhash, tile_lines)
-            forest = union_find(_verified(pairs, texts, minhash), forest)
+            forest = union_find(_verified(pairs, texts, minhash, tile_lines), forest)
 
         rooted = with_root(candidates, forest, "line_id", "root")
         firsts = top_per_key(rooted, ["root"], PLACE, 1)
@@ -62,15 +65,34 @@ def _has_word(line: Column) -> Column:
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
-    """Each distinct line with the `PLACE` where it first occurs."""
+    """Each distinct line with its `DIGEST` and the `PLACE` where it first occurs."""
     keyed = docs.select(document_key(), "text")
     lines = keyed.select("document", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.where(_has_word(F.col("line")))
-    lines = lines.select(F.xxhash64("line").alias("line_id"), "document.*", "line_no", "line")
-    return top_per_key(lines, ["line_id"], PLACE, 1)
+    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(DIGEST)]
+    return top_per_key(lines.select(*digest, "document.*", "line_no", "line"), DIGEST, PLACE, 1)
 
 
-def _bucket_members(lines: DataFrame) -> DataFrame:
+def _identified(lines: DataFrame) -> DataFrame:
+    """Stage the lines with a unique `line_id`, half as wide as the `DIGEST` that it replaces."""
+    # XXH64 maps single 64-bit numbers one to one, so it scatters the ids without confusing any.
+    line_id = F.xxhash64(F.monotonically_increasing_id())
+    return stage(lines.withColumn("line_id", line_id).drop(*DIGEST))
+
+
+def _n_shares(tile_lines: int) -> Column:
+    return F.ceil(F.col("size") / tile_lines)
+
+
+def _with_bucket(members: DataFrame, buckets: DataFrame, tile_lines: int) -> DataFrame:
+    """Join lines to the one row of their `bucket`, share by share. Both sides know its `size`."""
+    n_shares = _n_shares(tile_lines)
+    dealt = members.withColumn("share", F.pmod("line_id", n_shares))
+    copies = stage(buckets).withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
+    return dealt.join(copies.drop("size"), ["bucket", "share"]).drop("share")
+
+
+def _bucket_members(lines: DataFrame, tile_lines: int) -> DataFrame:
     """The lines of every shared bucket, with its `size` and `pivot`.
 
     The pivot is the line that meets the most others over all its bands, as an original does among
@@ -78,26 +100,27 @@ def _bucket_members(lines: DataFrame) -> DataFrame:
     """
     entries = lines.select("line_id", F.explode("buckets").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(entries.join(Lookup(shared, ["bucket"]).side, "bucket"))
+    members = stage(Lookup(shared, ["bucket"]).join(entries, ["line_id"], "inner"))
     meetings = F.sum("size").over(Window.partitionBy("line_id"))
     rated = members.withColumn("merit", meetings + F.col("line_id") / float(2**64))
-    pivots = rated.groupBy("bucket").agg(F.max_by("line_id", "merit").alias("pivot"))
-    return members.join(stage(pivots), "bucket")
+    pivots = rated.groupBy("bucket", "size").agg(F.max_by("line_id", "merit").alias("pivot"))
+    return _with_bucket(members, pivots, tile_lines)
 
 
-def _by_document(places: DataFrame) -> DataFrame:
-    """The line `numbers` per `document`. They lie scattered, so a map side has nothing to merge."""
-    gathered = places.select(*PLACE).repartition(*DOCUMENT).groupBy(*DOCUMENT)
-    numbers = gathered.agg(F.collect_list("line_no").alias("numbers"))
-    return numbers.select(F.struct(*DOCUMENT).alias("document"), "numbers")
+def _by_document(places: DataFrame, value: Column, name: str) -> DataFrame:
+    """List a value of lines per `document`. They lie scattered, so no map side could merge them."""
+    gathered = places.select(*DOCUMENT, value.alias(name)).repartition(*DOCUMENT).groupBy(*DOCUMENT)
+    lists = gathered.agg(F.collect_list(name).alias(name))
+    return lists.select(F.struct(*DOCUMENT).alias("document"), name)
 
 
 def _texts_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     """Read the wanted lines from their documents, which spares storing all lines a second time."""
-    wanted = Lookup(_by_document(places), ["document"])
+    listed = _by_document(places, F.struct("line_id", "line_no"), "lines")
+    wanted = Lookup(listed.select("document", "lines.line_id", "lines.line_no"), ["document"])
     found = docs.select(document_key(), "text").join(wanted.side, "document")
-    lines = found.select(F.explode(_lines_at(F.col("text"), F.col("numbers"))).alias("line"))
-    return lines.select(F.xxhash64("line").alias("line_id"), "line").distinct()
+    found = found.withColumn("line", _lines_at(F.col("text"), F.col("line_no")))
+    return found.select(F.inline_outer(F.arrays_zip("line_id", "line"))).distinct()
 
 
 def _lines_at(text: Column, numbers: Column) -> Column:
@@ -108,31 +131,34 @@ def _lines_at(text: Column, numbers: Column) -> Column:
     return picked[0]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that reach the threshold. A line `b` is shingled once for all its partners."""
-    pairs = stage(pairs.distinct())
-    # Staged, this is a plain side of the join, so adaptive execution can split a crowd's pivot.
-    partners = stage(texts.toDF("b", "right").join(pairs, "b", "semi"))
+def _verified(pairs: DataFrame, texts: DataFrame, minhash: MinHash, tile_lines: int) -> DataFrame:
+    """The pairs that reach the threshold. Each comes with the `size` of a bucket that holds it.
+
+    A line `b` is shingled once for each share of its partners.
+    """
+    pairs = pairs.groupBy("a", "b").agg(F.max("size").alias("size"))
+    pairs = stage(pairs.select("a", "b", F.pmod("a", _n_shares(tile_lines)).alias("share")))
+    partners = stage(texts.toDF("b", "right").join(pairs.select("b", "share").distinct(), "b"))
     partners = partners.withColumn("right", minhash.shingles("right"))
-    both = pairs.join(texts.toDF("a", "left"), "a").join(partners.hint("merge"), "b")
+    both = pairs.join(texts.toDF("a", "left"), "a").join(partners.hint("merge"), ["b", "share"])
     both = both.withColumn("left", minhash.shingles("left"))
     scored = stage(minhash.with_similarity(both, "left", "right"))
     return scored.where(F.col("similarity") >= minhash.threshold).select("a", "b")
 
 
-def _unsettled(members: DataFrame, forest: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, forest: DataFrame, tile_lines: int) -> DataFrame:
     """The lines of buckets that hold several components besides their pivot.
 
     `main` is the root of the bucket's largest component, and `n_outside` counts the other lines.
     """
     others = members.where("size > 2 AND line_id != pivot").drop("pivot")
     others = stage(with_root(others, forest, "line_id", "root"))
-    parts = others.groupBy("bucket", "root").count()
-    buckets = parts.groupBy("bucket").agg(
+    parts = others.groupBy("bucket", "size", "root").count()
+    buckets = parts.groupBy("bucket", "size").agg(
         F.max_by("root", "count").alias("main"),
         (F.sum("count") - F.max("count")).alias("n_outside"),
     )
-    return others.join(stage(buckets.where("n_outside > 0")), "bucket")
+    return _with_bucket(others, buckets.where("n_outside > 0"), tile_lines)
 
 
 def _possible_pairs(
@@ -154,7 +180,7 @@ def _possible_pairs(
         outside.join(anywhere, ["bucket", "n_outside_tile", "size_tile"])
         .where(F.expr("y.root = y.main OR x.root < y.root") & minhash.may_match("x", "y"))
         .where("x.bucket = array_min(array_intersect(x.buckets, y.buckets))")
-        .selectExpr("x.line_id AS a", "y.line_id AS b")
+        .selectExpr("x.line_id AS a", "y.line_id AS b", "x.size")
     )
 
 
@@ -164,7 +190,7 @@ def _rewritten(docs: DataFrame, kept_lines: DataFrame) -> DataFrame:
     numbers = F.concat(F.coalesce("numbers", F.array()), F.array_compact(blank))
     split = (
         distinct_documents(docs)
-        .join(_by_document(kept_lines), "document", "left")
+        .join(_by_document(kept_lines, F.col("line_no"), "numbers"), "document", "left")
         .withColumn("lines", F.split(text, "\n"))
         .withColumn("kept", F.sort_array(numbers))
     )

@@ -34,10 +34,12 @@ class MinHash:
     bands: int = 10
     rows: int = 4
 
-    def with_buckets(self, lines: DataFrame, passed: Sequence[str]) -> DataFrame:
-        """For distinct rows of `line_id` and `line`: the id, the `passed` numbers and `buckets`.
+    def with_buckets(
+        self, lines: DataFrame, passed: Sequence[str], key: Sequence[str] = ("line_id",)
+    ) -> DataFrame:
+        """For rows with a distinct `key` and a `line`: the key, the `passed` numbers and `buckets`.
 
-        Nothing is shuffled if the lines are partitioned by their id.
+        Nothing is shuffled if the lines are partitioned by their key.
         """
         encoded = lines.withColumn("line", _narrow(F.col("line")))
         encoded = encoded.withColumn("last", self._last_start(F.col("line"), NARROW_BYTES))
@@ -52,7 +54,7 @@ class MinHash:
         minima = [_minimum(list(hashes), order) for order in range(self.bands * self.rows)]
         buckets = [F.xxhash64(F.lit(i), *minima[i :: self.bands]) for i in range(self.bands)]
         kept = [F.max(name).alias(name) for name in passed]
-        return hashed.groupBy("line_id").agg(*kept, F.array(*buckets).alias("buckets"))
+        return hashed.groupBy(*key).agg(*kept, F.array(*buckets).alias("buckets"))
 
     def shingles(self, line: Column | str) -> Column:
         """The set of a line's shingles."""

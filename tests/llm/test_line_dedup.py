@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from gleanery.llm import queries
-from gleanery.llm.line_dedup import dedup_lines
+from gleanery.llm.line_dedup import _with_bucket, dedup_lines
 from gleanery.llm.minhash import MinHash
 from gleanery.sources.tables import local_table
+from gleanery.sources.workspace import stage
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import (
     Prose,
@@ -91,6 +92,22 @@ def test_crowded_buckets_lose_no_link_between_their_outliers(spark, as_if_large)
     assert_same_rows(result, expected_texts(spark, rows))
 
 
+def test_unrelated_lines_with_the_same_64_bit_hash_both_stay(spark):
+    first, second = "an ordinary line", "wyzosaxe9EtVI9nx"
+    assert xxh64_intdigest(first.encode(), 42) == xxh64_intdigest(second.encode(), 42)
+    docs = documents(spark, [(1, first), (2, second), (3, f"{second}\n{first}\nend")])
+    expected = [(1, first, 0), (2, second, 0), (3, "end", 2)]
+    assert_same_rows(dedup_lines(docs["doc_id", "text"]), expected)
+
+
+def test_a_giant_bucket_is_joined_by_many_tasks(spark, as_if_large):
+    members = spark.range(8000).selectExpr("xxhash64(id) AS line_id", "7 AS bucket", "8000 AS size")
+    buckets = local_table(spark, [(7, 8000, -1)], "bucket int, size int, pivot bigint")
+    joined = _with_bucket(stage(members), buckets, tile_lines=100)
+    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 8000 and max(loads) < 2000
+
+
 def test_banding_finds_nearly_all_pairs_right_at_the_threshold(spark):
     prose, pairs = Prose(5), []
     while len(pairs) < 1500:
