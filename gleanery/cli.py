@@ -24,6 +24,7 @@ from gleanery.plans import (
 )
 from gleanery.session import build_session
 from gleanery.sources.credentials import KeyedService, Services
+from gleanery.sources.csv_dialects import Dialect
 from gleanery.sources.services import Endpoint, Service
 from gleanery.sources.sinks import write_table
 from gleanery.sources.transfers import Patience
@@ -80,6 +81,6 @@ def _reader(annotation: Any) -> Callable[[str], Any]:
         return lambda text: Endpoint(**json.loads(text))
     if annotation in (Services, Services | None):
         return lambda text: {name: KeyedService(**own) for name, own in json.loads(text).items()}
-    if annotation in (Pace, Patience):
+    if annotation in (Dialect, Pace, Patience):
         return lambda text: annotation(**json.loads(text))
     return json.loads

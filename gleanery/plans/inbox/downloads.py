@@ -17,6 +17,7 @@ from gleanery.functions.text import non_empty
 from gleanery.operators.partitioning import spread
 from gleanery.operators.profiles import profile_columns
 from gleanery.session import side_by_side
+from gleanery.sources.csv_dialects import Dialect
 from gleanery.sources.csv_files import HEADING, read_csv, read_inferred_csv
 from gleanery.sources.files import read_inbox
 from gleanery.sources.sinks import write_table
@@ -48,28 +49,31 @@ def combine_csv_files(
     *,
     columns: str,
     optional: Sequence[str] = (),
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Combine the CSV files of the folder `source`, whatever their layouts, into one typed `table`.
 
     `columns` is like `"id bigint, name string"`. They are picked by each file's own header, which
     is kept as `header`. If a file lacks one that is not `optional`, the job fails before it writes.
-    Records that are malformed or have a cell of the wrong type go to `quarantine`.
+    Records that are malformed or have a cell of the wrong type go to `quarantine`. `dialect` gives
+    the files' `delimiter` and `encoding`.
     """
     output = output or scratch_path(spark, "combine_csv_files")
-    quarantine = f"{output}/quarantine"
-    rows = read_csv(spark, source, columns, optional, header_as="header", quarantine=quarantine)
-    return write_table(rows, f"{output}/table")
+    options = {"header_as": "header", "quarantine": f"{output}/quarantine", "dialect": dialect}
+    return write_table(read_csv(spark, source, columns, optional, **options), f"{output}/table")
 
 
-def infer_csv_table(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def infer_csv_table(
+    spark: SparkSession, source: str, output: str | None = None, *, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Save the CSV files of the folder `source` as one `table`, without being told any column.
 
     Columns align by name, and each gets the first of bigint, double and string that fits all of its
     cells in all files. Malformed records go to `quarantine`. Returns a row per column, with its
-    type, counts and extremes in the saved table.
+    type, counts and extremes in the saved table. `dialect` gives `delimiter` and `encoding`.
     """
     output = output or scratch_path(spark, "infer_csv_table")
-    rows = read_inferred_csv(spark, source, f"{output}/quarantine")
+    rows = read_inferred_csv(spark, source, f"{output}/quarantine", dialect)
     headings = [field.metadata[HEADING] for field in rows.schema]
     return profile_columns(write_table(rows, f"{output}/table"), headings)
 

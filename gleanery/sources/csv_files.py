@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.csv import DECIMAL_NUMBER
 from gleanery.functions.text import non_empty
+from gleanery.sources.csv_dialects import Dialect
 from gleanery.sources.csv_splits import CsvSplits
 from gleanery.sources.workspace import stage
 
@@ -40,13 +41,14 @@ def read_csv(
     quarantine: str | None = None,
     lenient: bool = False,
     split_bytes: int | None = None,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Read the columns of `schema` from CSV files, each by the exact names in its own header.
 
     Other columns are ignored. A file that lacks a column is an error, unless it is `optional`.
     Absent and empty cells are null. `aliases` lists further names that a column may go by, and
     `header_as` names an extra column for each record's header. A file of more than `split_bytes` is
-    read by several tasks, whatever its cells hold.
+    read by several tasks, whatever its cells hold and in any `dialect`.
 
     A record that is malformed or has a cell of the wrong type goes to the table `quarantine`, with
     its file and the reason. Without such a table it is an error, unless the reader is `lenient`:
@@ -59,7 +61,7 @@ def read_csv(
         found = [F.nullif(F.array_position("names", name), F.lit(0)) for name in known_as]
         return F.coalesce(*found).cast("int") - 1
 
-    splits = CsvSplits(spark, path, split_bytes)
+    splits = CsvSplits(spark, path, split_bytes, dialect)
     absent = [F.when(place(name).isNull(), name) for name in schema.names if name not in optional]
     lacking = F.concat("file_path", F.lit(" has no column "), F.coalesce(*absent, F.lit(None)))
     if fault := splits.table.agg(F.min(lacking)).first()[0]:
@@ -89,14 +91,16 @@ def read_csv(
     return judged.select(F.inline(F.array(checked)))
 
 
-def read_inferred_csv(spark: SparkSession, path: str, quarantine: str) -> DataFrame:
+def read_inferred_csv(
+    spark: SparkSession, path: str, quarantine: str, dialect: Dialect = Dialect()
+) -> DataFrame:
     """Read CSV files as one table with the union of their columns, typed by all of their cells.
 
     Columns align by exact name. Absent and empty cells are null, and no other cell ever is. A name
     that a table can't carry, being empty or another's in a different case, is numbered, and every
     column keeps the original as its `heading` metadata. Malformed records go to `quarantine`.
     """
-    splits = CsvSplits(spark, path)
+    splits = CsvSplits(spark, path, dialect=dialect)
     headings = _headings(splits.table)
     place = F.transform(F.lit(headings), lambda heading: F.array_position("names", heading) - 1)
     records = splits.records(place.cast("array<int>").alias("places"))

@@ -3,18 +3,15 @@
 A line starts either inside a quoted cell or outside one, and its own bytes don't tell which. So
 each byte range of a file is first read under both assumptions. That shows whether it keeps, flips
 or fixes the state, and a running parity over the ranges gives the true state of each. The file is
-then cut at the first record of every range.
-
-The dialect is that of Python's `csv` module: a quote opens a cell only at the cell's start, quotes
-inside are doubled, records end at CR or LF, and empty lines are skipped.
+then cut at the first record of every range. Only whole records are decoded, by their `Dialect`.
 """
 
-import csv
 import math
 import posixpath
 import re
 from codecs import BOM_UTF8
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from gleanery.functions.paths import has_ending, matches_glob
 from gleanery.sources import storage
+from gleanery.sources.csv_dialects import Dialect
 from gleanery.sources.folders import PIECE_BYTES, arrow_uri, list_files
 from gleanery.sources.workspace import stage
 
@@ -43,14 +41,10 @@ PACKED_ENDINGS = (".gz", ".bz2", ".lz4", ".zst")
 _BOOKKEEPING = r"(^|/)(_temporary/|(_SUCCESS|\.[^/]+\.crc|\.[0-9a-f]{32}\.part)\z)"
 _PEEK_BYTES = 2**16
 _FILES_PER_TASK = 1000
-
-_OPENED_CELL = rb'(?<![^,\r\n])"(?:[^"]++|"")*+'
-_RECORD = re.compile(rb'(?:[^"\r\n]++|%s"?|")++' % _OPENED_CELL)
-_BALANCED = re.compile(rb'(?:[^"]++|%s"|(?<=[^,\r\n])")*+' % _OPENED_CELL)
 _LINE_BREAK = re.compile(rb"[\r\n]")
 
 _FINDINGS = pa.schema(
-    {"file_path": pa.string(), "names": pa.list_(pa.string())}
+    {"file_path": pa.string(), "encoding": pa.string(), "names": pa.list_(pa.string())}
     | dict.fromkeys(("offset", "header_end", "first_if_outside", "first_if_inside"), pa.int64())
     | dict.fromkeys(("open_if_outside", "open_if_inside"), pa.bool_())
 )
@@ -58,7 +52,7 @@ _RECORDS = pa.schema({"record": pa.binary(), "cells": pa.list_(pa.string()), "re
 
 
 class CsvSplits:
-    """The UTF-8 CSV files at a path, cut into stretches of whole records.
+    """The CSV files at a path, cut into stretches of whole records.
 
     The path is a file, a pattern with `*`, or a folder, of which all files count, however they are
     named. `table` has a row per split, with its `file_path` and the `names` in that file's header.
@@ -66,9 +60,15 @@ class CsvSplits:
     hold about `split_bytes`, by default the value of `spark.gleanery.csv.splitBytes`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split_bytes: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        split_bytes: int | None = None,
+        dialect: Dialect = Dialect(),
+    ):
         folder, files = _files_at(spark, path)
-        self._uri = arrow_uri(spark, folder)
+        self._uri, self._delimiter = arrow_uri(spark, folder), dialect.delimiter
         step = split_bytes or int(spark.conf.get(SPLIT_SETTING, str(DEFAULT_SPLIT_BYTES)))
         packed = has_ending(F.col("file_path"), *PACKED_ENDINGS)
         last_byte = F.when(packed, 0).otherwise(F.col("size") - 1).alias("last_byte")
@@ -77,16 +77,17 @@ class CsvSplits:
         count, size = ranges.agg(F.count("*"), F.expr("sum(if(offset = 0, size, 0))")).first()
         needed = math.ceil((size or 0) / step + count / _FILES_PER_TASK)
         self._tasks = min(max(needed, spark.sparkContext.defaultParallelism), count or 1, MAX_TASKS)
-        inspected = _inspected(ranges.repartition(self._tasks), self._uri, step)
+        inspected = _inspected(ranges.repartition(self._tasks), self._uri, step, dialect)
         self.table = stage(_cut_at_records(inspected))
 
     def records(self, *columns: Column) -> DataFrame:
         """A row per record below a header: `file_path`, its bytes as `record`, and its `cells`.
 
-        `reason` is `not_utf8`, `unclosed_quote` or `wrong_field_count` if the cells can't be used.
-        `columns` are computed from `table`, once per split, and repeated for each record.
+        If the cells can't be used, `reason` is `unclosed_quote`, `wrong_field_count` or, after the
+        file's encoding, like `not_utf8`. `columns` are computed from `table`, once per split, and
+        repeated for each record.
         """
-        uri = self._uri
+        uri, delimiter = self._uri, self._delimiter
         shared = self.table.select("file_path", *columns).schema
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,14 +95,15 @@ class CsvSplits:
             for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
                 (split,) = row.to_pylist()
                 path = f"{base}/{split['file_path']}"
+                dialect = Dialect(delimiter, split["encoding"])
                 with _opened(file_system, path, split["start"], split["end"]) as stream:
-                    for records in _record_runs(stream, path):
+                    for records in _record_runs(stream, path, dialect):
                         repeated = row.select(shared.names).take(np.zeros(len(records), np.int32))
-                        own = _parsed(records, split["width"])
+                        own = _parsed(records, split["width"], dialect)
                         yield pa.record_batch(repeated.columns + own, shared.names + _RECORDS.names)
 
         width = F.size("names").alias("width")
-        splits = self.table.select("file_path", "start", "end", width, *columns)
+        splits = self.table.select("file_path", "encoding", "start", "end", width, *columns)
         schema = StructType([*shared, *from_arrow_schema(_RECORDS)])
         return splits.repartition(self._tasks).mapInArrow(read, schema)
 
@@ -123,7 +125,7 @@ def _files_at(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     return folder, list_files(spark, folder, pattern).where(wanted)
 
 
-def _inspected(ranges: DataFrame, uri: str, step: int) -> DataFrame:
+def _inspected(ranges: DataFrame, uri: str, step: int, dialect: Dialect) -> DataFrame:
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(uri)
         for rows in (batch.to_pylist() for batch in batches):
@@ -131,10 +133,10 @@ def _inspected(ranges: DataFrame, uri: str, step: int) -> DataFrame:
                 path = f"{base}/{row['file_path']}"
                 if row["last_byte"] >= step:
                     with file_system.open_input_file(path) as file:
-                        row |= _under_both_states(*_lines_from(file, row["offset"], step))
+                        row |= _under_both_states(*_lines_from(file, row["offset"], step), dialect)
                 if row["offset"] == 0:
                     with file_system.open_input_stream(path) as stream:
-                        row |= {"first_if_outside": 0, **_header(stream)}
+                        row |= {"first_if_outside": 0, **_header(stream, dialect)}
             yield pa.RecordBatch.from_pylist(rows, _FINDINGS)
 
     return ranges.mapInArrow(inspect, from_arrow_schema(_FINDINGS))
@@ -149,13 +151,13 @@ def _cut_at_records(ranges: DataFrame) -> DataFrame:
     afresh = F.max(F.expr("if(open_if_outside = open_if_inside, opened, 0)")).over(earlier)
     is_inside = (F.col("opened") - afresh) % 2 == 1
     first = F.when(is_inside, F.col("first_if_inside")).otherwise(F.col("first_if_outside"))
-    header = {name: F.first(name).over(file) for name in ("names", "header_end")}
+    header = {name: F.first(name).over(file) for name in ("encoding", "names", "header_end")}
     return (
         ranges.withColumns({"opened": opened, **header})
         .withColumn("first", first)
         .dropna(subset=["names", "first"])
         .withColumn("start", F.greatest("first", "header_end"))
-        .select("file_path", "names", "start", F.lead("start").over(file).alias("end"))
+        .select("file_path", "encoding", "names", "start", F.lead("start").over(file).alias("end"))
     )
 
 
@@ -179,32 +181,33 @@ def _lines_from(file: pa.NativeFile, offset: int, length: int) -> tuple[int, byt
     return start, lines if start else lines.removeprefix(BOM_UTF8)
 
 
-def _under_both_states(start: int, lines: bytes) -> dict:
+def _under_both_states(start: int, lines: bytes, dialect: Dialect) -> dict:
     """Where the first record starts, and whether a quote is left open, by the state before."""
     if not lines:
         return {}
     continued = b'"' + lines
-    rest = _RECORD.match(continued).end() - 1
+    rest = dialect.record.match(continued).end() - 1
     return {
         "first_if_outside": start,
         "first_if_inside": start + rest if rest < len(lines) else None,
-        "open_if_outside": not _BALANCED.fullmatch(lines),
-        "open_if_inside": not _BALANCED.fullmatch(continued),
+        "open_if_outside": dialect.leaves_quote_open(lines),
+        "open_if_inside": dialect.leaves_quote_open(continued),
     }
 
 
-def _header(stream: pa.NativeFile) -> dict:
-    """The `names` in a file's first record, which may span lines, and where that record ends."""
+def _header(stream: pa.NativeFile, dialect: Dialect) -> dict:
+    """A file's `encoding`, the `names` in its first record, which may span lines, and its end."""
     head, record = b"", None
     while len(head) <= MAX_RECORD_BYTES and (more := stream.read(max(_PEEK_BYTES, len(head)))):
         head += more
         # The byte-order mark is read as empty lines, which keeps the offsets right.
-        record = _RECORD.search(head.removeprefix(BOM_UTF8).rjust(len(head), b"\n"))
+        record = dialect.record.search(head.removeprefix(BOM_UTF8).rjust(len(head), b"\n"))
         if record and record.end() < len(head):
             break
     if not record:
         return {}
-    given = _cells(record[0].decode(errors="replace"))
+    encoding = "utf-8" if head.startswith(BOM_UTF8) else dialect.encoding
+    given = dialect.cells(record[0].decode(encoding, "replace"))
     names, taken = {}, set(given)
     for name in given:
         numbered, number = name, 0
@@ -212,7 +215,7 @@ def _header(stream: pa.NativeFile) -> dict:
             number += 1
             numbered = f"{name}.{number}"
         names[numbered] = name
-    return {"names": list(names), "header_end": record.end()}
+    return {"encoding": encoding, "names": list(names), "header_end": record.end()}
 
 
 def _opened(file_system: FileSystem, path: str, start: int, end: int | None) -> pa.NativeFile:
@@ -224,12 +227,14 @@ def _opened(file_system: FileSystem, path: str, start: int, end: int | None) ->
     return file.get_stream(start, (file.size() if end is None else end) - start)
 
 
-def _record_runs(stream: pa.NativeFile, path: str) -> Iterator[list[bytes]]:
+def _record_runs(
+    stream: pa.NativeFile, path: str, dialect: Dialect = Dialect()
+) -> Iterator[list[bytes]]:
     """The records of a stream, a few megabytes at a time."""
     unfinished = b""
     while more := stream.read(max(PIECE_BYTES, len(unfinished))):
         text = unfinished + more
-        records = _RECORD.findall(text)
+        records = dialect.record.findall(text)
         unfinished = records.pop() if records and text.endswith(records[-1]) else b""
         if len(unfinished) > MAX_RECORD_BYTES:
             raise ValueError(f"{path} has a record of more than {MAX_RECORD_BYTES} bytes")
@@ -239,25 +244,17 @@ def _record_runs(stream: pa.NativeFile, path: str) -> Iterator[list[bytes]]:
         yield [unfinished]
 
 
-def _parsed(records: list[bytes], width: int) -> list[pa.Array]:
+def _parsed(records: list[bytes], width: int, dialect: Dialect) -> list[pa.Array]:
     """The columns of `_RECORDS`. Records without quotes, usually most, are split in bulk."""
     raw, reasons = pa.array(records, pa.binary()), np.full(len(records), None)
-    try:
-        texts = raw.cast(pa.string())
-    except pa.ArrowInvalid:
-        texts = pa.array([record.decode(errors="replace") for record in records])
+    texts, damaged = dialect.decoded(raw)
     quoted = np.flatnonzero(pc.match_substring(texts, '"'))
-    unquoted = pa.array(map(_cells, texts.take(quoted).to_pylist()), pa.list_(pa.string()))
+    unquoted = pa.array(map(dialect.cells, texts.take(quoted).to_pylist()), pa.list_(pa.string()))
     sources = np.arange(len(records))
     sources[quoted] = len(records) + np.arange(len(quoted))
-    cells = pa.concat_arrays([pc.split_pattern(texts, ","), unquoted]).take(sources)
+    cells = pa.concat_arrays([pc.split_pattern(texts, dialect.delimiter), unquoted]).take(sources)
     reasons[pc.list_value_length(cells).to_numpy() != width] = "wrong_field_count"
-    reasons[np.asarray(pc.not_equal(texts.cast(pa.binary()), raw))] = "not_utf8"
-    if not _BALANCED.fullmatch(records[-1]):
+    reasons[damaged] = dialect.undecodable
+    if dialect.leaves_quote_open(records[-1]):
         reasons[-1] = "unclosed_quote"
     return [raw, cells, pa.array(reasons, pa.string())]
-
-
-def _cells(record: str) -> list[str]:
-    csv.field_size_limit(4 * MAX_RECORD_BYTES)
-    return next(csv.reader([record]))

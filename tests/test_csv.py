@@ -9,6 +9,7 @@ import pytest
 
 from gleanery.plans import inbox
 from gleanery.sources import csv_splits
+from gleanery.sources.csv_dialects import Dialect
 from gleanery.sources.csv_files import read_csv
 from gleanery.sources.csv_splits import SPLIT_SETTING, CsvSplits
 from tests.comparing import assert_same_rows
@@ -56,6 +57,37 @@ def test_any_text_cut_anywhere_reads_as_in_plain_python(spark, folder, settings,
         assert_same_rows(CsvSplits(spark, folder(files)).records()["file_path", "cells"], expected)
 
 
+@pytest.mark.parametrize("dialect", [Dialect(";", "cp932"), Dialect("\t", "euc-jp")], ids=str)
+def test_other_dialects_cut_anywhere_read_as_in_plain_python(spark, folder, monkeypatch, dialect):
+    monkeypatch.setattr(csv_splits, "MAX_TASKS", 8)
+    # In cp932, the second bytes of these characters are those of a backslash and a bar.
+    pieces = ['"', '"', '""', ",", ";", "\t", "\n", "\r\n", "a", "表", "ポ", "ｱ"]
+    draw, files, expected = random.Random(3), {}, []
+    for size in range(100):
+        name, text = f"{size}.csv", "".join(draw.choices(pieces, k=size))
+        records = filter(None, csv.reader(io.StringIO(text, ""), delimiter=dialect.delimiter))
+        expected += [(name, cells) for cells in list(records)[1:]]
+        files[name] = text.encode(dialect.encoding)
+    splits = CsvSplits(spark, folder(files), 3, dialect)
+    assert_same_rows(splits.records()["file_path", "cells"], expected)
+
+
+def test_a_byte_order_mark_overrules_the_encoding_and_damage_is_quarantined(spark, folder, output):
+    files = {"old.csv": '県;数\n"東京;都";1\n'.encode("cp932") + b"\x82;2\n"}
+    source = folder({**files, "new.csv": "\ufeff数;県\n3;大阪府\n"})
+    profile = inbox.infer_csv_table(spark, source, output, dialect=Dialect(";", "cp932"))
+    assert_same_rows(profile["column_name", "data_type"], [("数", "bigint"), ("県", "string")])
+    assert_same_rows(spark.read.parquet(f"{output}/table"), [(1, "東京;都"), (3, "大阪府")])
+    rejected = spark.read.parquet(f"{output}/quarantine")
+    assert_same_rows(rejected, [("old.csv", "not_cp932", b"\x82;2")])
+
+
+@pytest.mark.parametrize("delimiter, encoding", [("|", "cp932"), (",", "utf-16"), ("", "utf-8")])
+def test_dialects_in_which_records_could_be_cut_wrongly_are_refused(delimiter, encoding):
+    with pytest.raises(ValueError):
+        Dialect(delimiter, encoding)
+
+
 def test_records_are_put_together_across_the_pieces_of_a_stream(monkeypatch):
     monkeypatch.setattr(csv_splits, "PIECE_BYTES", 3)
     records = [b'a,"b\n\n""c"', b'""', b'x"y,"\r"z', b'"open\n']
