@@ -39,7 +39,8 @@ class Caller:
 
     Each task calls `connect` once. The client gets a request as a dict and returns the answer's
     columns. If it raises, the exception is stored as the answer's `error` and the job goes on.
-    `per_second` limits the calls of all tasks together to the host of each request's `url`.
+    `per_second` limits the calls of all tasks together to the host of each request's `url`. After
+    an answer with `retry_after`, the task leaves that host alone for as many seconds.
     """
 
     connect: Callable[[], Client]
@@ -90,6 +91,11 @@ class HostLimiter:
             self._due.popitem(last=False)
         self._due[host] = now + self._interval
 
+    def hold(self, url: str | None, seconds: float) -> None:
+        """Put off the next call to the host of `url`, which has asked for a pause."""
+        host, until = urlsplit(url or "").hostname, time.monotonic() + seconds
+        self._due[host] = max(self._due.pop(host, until), until)
+
 
 def ask_missing(
     requests: DataFrame,
@@ -151,6 +157,8 @@ def _call_in_tasks(requests: DataFrame, caller: Caller, log: AnswerLog, chunk_si
             try:
                 limiter.wait(request.get("url"))
                 answer = client(request)
+                if pause := answer.get("retry_after"):
+                    limiter.hold(request.get("url"), pause)
             except Exception as error:
                 answer = {"error": describe_error(error)}
             outcome = {log.error: answer.get("error"), log.answered_at: datetime.now(UTC)}

@@ -12,7 +12,7 @@ from gleanery.operators.ordering import with_position
 from gleanery.operators.ranking import last_per_key, top_per_key
 from gleanery.plans.web.fetching import requests_to_retry
 from gleanery.sources.credentials import Services, with_keys
-from gleanery.sources.http import send_for_text
+from gleanery.sources.http import asked_pause, send_for_text
 from gleanery.sources.responses import is_whole_answer, with_document
 from gleanery.sources.sinks import write_table
 from gleanery.sources.tables import SCHEMAS, read_table, table_path
@@ -75,8 +75,8 @@ def json_client(timeout: float, follow: bool) -> Client:
     """Sends a GET request for each `url`, and gives up after `timeout` seconds."""
 
     def get(request: dict) -> dict:
-        status, _, body = send_for_text(Request(request["url"]), timeout, follow)
-        return {"status": status, "body": body}
+        status, headers, body = send_for_text(Request(request["url"]), timeout, follow)
+        return {"status": status, "body": body, "retry_after": asked_pause(status, headers)}
 
     return get
 

@@ -1,6 +1,8 @@
 """Fetching a table of URLs, following redirects, with every response stored before it is used."""
 
+import time
 from email.message import Message
+from email.utils import mktime_tz, parsedate_tz
 from http.client import HTTPResponse
 from urllib.error import HTTPError
 from urllib.parse import urljoin, urlsplit
@@ -23,6 +25,8 @@ REDIRECT_STATUSES = [301, 302, 303, 307, 308]
 # Statuses with which a service says that the same request may succeed a little later.
 BUSY_STATUSES = (429, 500, 502, 503, 504)
 MAX_REDIRECTS = 30
+# A host that asks for a longer pause gets this one, so that no single answer can stall a job.
+MAX_PAUSE_SECONDS = 300
 
 
 class _KeepRedirects(HTTPRedirectHandler):
@@ -55,6 +59,18 @@ def send_for_text(
     return status, headers, decode_page(content, headers["Content-Type"]).text
 
 
+def asked_pause(status: int, headers: Message) -> float:
+    """The seconds that a busy service names in `Retry-After`, as a number or a date; else 0."""
+    if status not in BUSY_STATUSES:
+        return 0
+    asked = str(headers.get("Retry-After", "")).strip()
+    try:
+        seconds = int(asked) if asked.isdigit() else mktime_tz(parsedate_tz(asked)) - time.time()
+    except (OverflowError, TypeError, ValueError):
+        return 0
+    return min(max(seconds, 0), MAX_PAUSE_SECONDS)
+
+
 def network_transport(
     timeout: float = 30.0, concurrency: int = 8, per_second: float | None = None
 ) -> Caller:
@@ -69,6 +85,7 @@ def network_transport(
             "body": body,
             "content_type": headers["Content-Type"],
             "content": None if content == body.encode() else content,
+            "retry_after": asked_pause(status, headers),
         }
 
     return Caller(lambda: get, concurrency, per_second)

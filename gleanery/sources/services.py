@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gleanery.operators.calls import CHUNK_SIZE, AnswerLog, Caller, Client, Transport, ask_missing
 from gleanery.operators.lookup import Lookup
 from gleanery.operators.ranking import first_per_key
-from gleanery.sources.http import BUSY_STATUSES, send_for_text
+from gleanery.sources.http import BUSY_STATUSES, asked_pause, send_for_text
 
 ANSWER_SCHEMA = "request_id string, response string, error string"
 
@@ -40,11 +40,11 @@ class Endpoint:
 
         def post(request: dict) -> dict:
             message = Request(self.url, request["payload"].encode(), headers, method="POST")
-            status, _, body = send_for_text(message, self.timeout)
+            status, received, body = send_for_text(message, self.timeout)
             for retry in range(self.attempts - 1):
                 if status in BUSY_STATUSES:
-                    time.sleep(self.first_pause * 2**retry)
-                    status, _, body = send_for_text(message, self.timeout)
+                    time.sleep(max(self.first_pause * 2**retry, asked_pause(status, received)))
+                    status, received, body = send_for_text(message, self.timeout)
             return {"response": body} if status == 200 else {"error": f"HTTP {status}: {body}"}
 
         return post

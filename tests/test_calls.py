@@ -15,6 +15,7 @@ import pytest
 from gleanery.operators import calls
 from gleanery.operators.calls import AnswerLog, Caller, HostLimiter, ask_missing
 from gleanery.plans import products, web
+from gleanery.sources import http
 from gleanery.sources.credentials import KeyedService
 from gleanery.sources.workspace import scratch_path, scratch_scope
 from tests.building import response
@@ -91,6 +92,33 @@ def test_waiting_for_one_host_does_not_hold_up_the_others(monkeypatch):
     assert pauses == [0.5, 0, 2, 0, 0, 2]
 
 
+@pytest.mark.parametrize(
+    "status, header, seconds",
+    [
+        (429, " 7", 7),
+        (503, "Thu, 01 Jan 1970 00:02:00 GMT", 20),
+        (503, "Thu, 01 Jan 1970 00:01:00 GMT", 0),
+        (429, "86400", http.MAX_PAUSE_SECONDS),
+        *[(429, unreadable, 0) for unreadable in ("", "soon", "-3", "²")],
+        (200, "7", 0),
+    ],
+)
+def test_the_pause_that_a_busy_service_asks_for(monkeypatch, status, header, seconds):
+    monkeypatch.setattr(http, "time", Mock(time=lambda: 100))
+    assert http.asked_pause(status, {"Retry-After": header}) == seconds
+
+
+def test_a_host_that_asks_for_a_pause_gets_it_and_no_other_waits(spark, output):
+    def call(request):
+        return {"at": time.monotonic(), "retry_after": 2 * (request["id"] == 0)}
+
+    requests = spark.range(3).selectExpr("id", "if(id = 1, 'https://b/', 'https://a/') AS url")
+    log = AnswerLog(output, "id bigint, at double, error string")
+    ask_missing(requests, Caller(lambda: call, concurrency=1), log)
+    busy, other, again = (row.at for row in sorted(log.read(spark).collect()))
+    assert other - busy < 2 <= again - busy
+
+
 @pytest.fixture
 def keyed(tmp_path, monkeypatch):
     """Two services, and a client for them that echoes what it is sent and notes each URL."""
