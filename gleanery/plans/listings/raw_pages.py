@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.charsets import decoded_page
-from gleanery.operators.partitioning import spread
+from gleanery.operators.partitioning import spread_pages
 from gleanery.plans.listings.scraping import SITE_ORIGIN, explode_rooms, in_sheet_form, room_records
 from gleanery.session import side_by_side
 from gleanery.sources.sinks import write_table
@@ -39,7 +39,7 @@ def scrape_bytes(
     selectors: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """`raw_page_scrape` for a table at hand. Copies of a page count once."""
-    stored = spread(write_table(pages, f"{output}/pages"))
+    stored = spread_pages(write_table(pages, f"{output}/pages"))
     page = decoded_page(F.col("content"), F.col("content_type"))
     decoded = stored.withColumn("page", page).drop("content").select("*", "page.*").drop("page")
     scraped = decoded.withColumn("rooms", room_records(F.col("text"), selectors=selectors))

@@ -2,9 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
+from types import ModuleType
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gleanery.operators.lookup import BROADCAST_SETTING, HOT_KEY_SETTING
 from gleanery.session import build_session
@@ -77,3 +80,21 @@ def as_if_large(settings) -> None:
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
+
+
+@pytest.fixture
+def refuse_large_batches(spark, monkeypatch) -> Callable[[ModuleType, str, str], None]:
+    """Make a module's column function fail if over 5 MiB of its pages reach Python at once."""
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+
+    def guard(module: ModuleType, name: str, page_type: str) -> None:
+        @F.arrow_udf(page_type)
+        def checked(pages: pa.Array) -> pa.Array:
+            if pages.nbytes > 5 * 2**20:
+                raise ValueError(f"a batch of {pages.nbytes} bytes")
+            return pages
+
+        function = getattr(module, name)
+        monkeypatch.setattr(module, name, lambda pages, *rest: function(checked(pages), *rest))
+
+    return guard

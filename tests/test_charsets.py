@@ -82,6 +82,21 @@ def test_doubtful_pages_are_scraped_and_listed(spark, tables, output):
     assert_same_rows(doubtful, [(0, "unknown_charset"), (1, "undecodable_bytes")])
 
 
+def test_pages_are_decoded_a_few_megabytes_at_a_time(spark, tables, refuse_large_batches):
+    refuse_large_batches(listings.raw_pages, "decoded_page", "binary")
+    content = listing_html(("/a", "5万円")).ljust(100_000).encode()
+    source = tables(raw_pages=[listing_page(i, 5, None, content=content) for i in range(120)])
+    rooms = listings.raw_page_scrape(spark, source)
+    assert_same_rows(rooms["page_id", "rent"], [(i, "5万円") for i in range(120)])
+
+
+def test_a_page_larger_than_a_batch_is_read_whole(spark, tables):
+    content = listing_html(("/a", "5万円")).rjust(6 * 2**20).encode()
+    source = tables(raw_pages=[listing_page(i, 5, None, content=content) for i in range(2)])
+    rooms = listings.raw_page_scrape(spark, source)
+    assert_same_rows(rooms["page_id", "rent"], [(0, "5万円"), (1, "5万円")])
+
+
 def test_fields_can_be_read_from_any_table_of_bytes(spark):
     rows = [(f"{EQUIV}<title>駅</title>".encode("euc-jp"), None), (None, None)]
     pages = local_table(spark, rows, "content binary, header string")
