@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gleanery.functions.text import date_stamp, image_formula
 from gleanery.operators.html import html_records
 from gleanery.operators.nesting import unnest
-from gleanery.operators.partitioning import spread
+from gleanery.operators.partitioning import spread_pages
 from gleanery.operators.search import require_columns
 from gleanery.session import side_by_side
 from gleanery.sources.sinks import write_csv, write_table
@@ -82,7 +82,7 @@ def scrape_pages(
     Copies of a page stay: dropping them afterwards shuffles a few fields rather than whole pages.
     """
     rooms = room_records(F.when(F.col("status") == 200, F.col("html")), fields, selectors)
-    return spread(pages).withColumn("rooms", rooms).drop("html")
+    return spread_pages(pages).withColumn("rooms", rooms).drop("html")
 
 
 def explode_rooms(scraped: DataFrame, origin: str = SITE_ORIGIN, *columns: str) -> DataFrame:

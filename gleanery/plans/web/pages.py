@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gleanery.functions.urls import absolute_url, origin_of
 from gleanery.operators.html import html_fields, html_records
-from gleanery.operators.partitioning import spread
+from gleanery.operators.partitioning import spread_pages
 from gleanery.sources.tables import read_table
 
 PAGE_FIELDS = {
@@ -24,14 +24,14 @@ def html_page_fields(
     spark: SparkSession, source: str, *, fields: Mapping[str, str] = PAGE_FIELDS
 ) -> DataFrame:
     """One row per page and one column per selector in `fields`; null where a page lacks it."""
-    pages = spread(read_table(spark, source, "pages"))
+    pages = spread_pages(read_table(spark, source, "pages"))
     extracted = pages.select("page_id", html_fields(F.col("html"), fields).alias("fields"))
     return extracted.select("page_id", "fields.*")
 
 
 def html_page_links(spark: SparkSession, source: str, *, container: str = "nav") -> DataFrame:
     """One row per link inside a page's `container` elements, with its absolute address."""
-    pages = spread(read_table(spark, source, "pages"))
+    pages = spread_pages(read_table(spark, source, "pages"))
     links = html_records(F.col("html"), container, "a", {}, {"link_text": "", "href": "@href"})
     rows = pages.withColumn("origin", origin_of(F.col("url"))).select(
         "page_id", "origin", F.posexplode(links).alias("link_pos", "link")

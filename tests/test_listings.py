@@ -1,6 +1,7 @@
 """Scraping rental listings, their history and their analysis. Small pages are made up."""
 
 import json
+import tracemalloc
 from collections import defaultdict
 from datetime import date
 from itertools import pairwise
@@ -14,8 +15,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gleanery.functions.display import yen
+from gleanery.operators.html import html_fields
 from gleanery.plans import listings
-from gleanery.plans.listings import history, sql
+from gleanery.plans.listings import history, scraping, sql
 from gleanery.plans.listings.scraping import SHEET_HEADERS
 from gleanery.sources.tables import local_table
 from tests.building import listing_html, listing_page, stored_rows
@@ -173,6 +175,29 @@ def test_a_mark_taken_out_of_the_sheet_goes_away(spark, tables, output):
         assert (merged.rent, merged.favorite) == ("new", bool(favorite))
 
 
+def test_pages_are_scraped_a_few_megabytes_at_a_time(spark, tables, refuse_large_batches):
+    refuse_large_batches(scraping, "html_records", "string")
+    html = listing_html(("/a", "5万円")).ljust(100_000)
+    pages = [listing_page(i, 5 + i // 119, html) for i in range(120)]
+    merged = listings.listing_favorites_merge(spark, tables(listing_pages=pages, listing_sheet=[]))
+    assert_same_rows(merged["rent", "last_scraped"], [("5万円", date(2024, 2, 6))])
+
+
+def test_the_links_of_earlier_pages_do_not_pile_up_in_memory(monkeypatch):
+    # The extraction runs in this process, where its memory can be traced.
+    monkeypatch.setattr(F, "arrow_udf", lambda extract, _: extract)
+    pages = [listing_html(*[(f"/{i}/{room}", "1円") for room in range(50)]) for i in range(600)]
+    batch = pa.array(pages)
+    tracemalloc.start()
+    try:
+        found = html_fields(batch, {"link": "a[49]@href"})
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found.to_pylist() == [{"link": f"/{i}/49"} for i in range(600)]
+    assert peak < 5 * 2**20
+
+
 def test_unreadable_cells_are_counted_per_column(spark, tables, output):
     rows = [{"sheet_row": 1, "rent": "5万円", "deposit": "-"}, {"sheet_row": 2, "deposit": "1円"}]
     listings.listing_numeric_values(spark, tables(listing_sheet=rows), output)
