@@ -5,6 +5,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from gleanery.ml.features import labelled_examples
 from gleanery.ml.forest import Forest, ForestSettings
@@ -148,6 +149,25 @@ def test_a_narrow_band_of_one_class_is_told_apart(spark):
     assert_same_rows(found["id", "predicted"], [(1510, "out"), (1545, "in"), (1580, "out")])
 
 
+def test_a_classifier_grows_in_few_tasks_whatever_the_partitions(spark, settings, monkeypatch):
+    def recording_fit(learner, examples):
+        layouts.append((examples.rdd.getNumPartitions(), examples.count()))
+        return fit(learner, examples)
+
+    layouts, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", recording_fit)
+    rows = spark.range(120_000).selectExpr(
+        "id", "array(double(id % 10)) AS features", "if(id % 7 < 3, 'a', 'b') AS kind"
+    )
+    scores = []
+    for partitions in ("4", "200"):
+        settings({"spark.sql.shuffle.partitions": partitions})
+        forest = Forest.classifier(rows, "kind", ForestSettings(trees=1))
+        scores.append(sorted(forest.predict(rows.where("id < 10")).collect()))
+    assert layouts == [(3, 120_000)] * 2
+    assert scores[0] == scores[1]
+
+
 def test_a_regressor_learns_from_every_row_whatever_the_bound(spark):
     rows = spark.range(45_000).selectExpr("id", "id < 20 AS y", "array(double(y)) AS features")
     forest = Forest.regressor(rows, "y", ForestSettings(trees=4, max_training_rows=10))
