@@ -77,7 +77,7 @@ def _identified(lines: DataFrame) -> DataFrame:
     """Stage the lines with a unique `line_id`, half as wide as the `DIGEST` that it replaces."""
     # XXH64 maps single 64-bit numbers one to one, so it scatters the ids without confusing any.
     line_id = F.xxhash64(F.monotonically_increasing_id())
-    return stage(lines.withColumn("line_id", line_id).drop(*DIGEST))
+    return stage(lines.withColumn("line_id", line_id).drop(*DIGEST), dictionaries=False)
 
 
 def _n_shares(tile_lines: int) -> Column:
@@ -109,7 +109,9 @@ def _bucket_members(lines: DataFrame, tile_lines: int) -> DataFrame:
 
 def _by_document(places: DataFrame, value: Column, name: str) -> DataFrame:
     """List a value of lines per `document`. They lie scattered, so no map side could merge them."""
-    gathered = places.select(*DOCUMENT, value.alias(name)).repartition(*DOCUMENT).groupBy(*DOCUMENT)
+    # The groups are sorted, which is quick if the first field tells them apart, as the hash does.
+    fields = DOCUMENT[::-1]
+    gathered = places.select(*fields, value.alias(name)).repartition(*fields).groupBy(*fields)
     lists = gathered.agg(F.collect_list(name).alias(name))
     return lists.select(F.struct(*DOCUMENT).alias("document"), name)
 

@@ -41,7 +41,7 @@ class MinHash:
 
         Nothing is shuffled if the lines are partitioned by their key.
         """
-        encoded = lines.withColumn("line", _narrow(F.col("line")))
+        encoded = _narrowed(lines)
         encoded = encoded.withColumn("last", self._last_start(F.col("line"), NARROW_BYTES))
         firsts = F.sequence(F.lit(1), "last", F.lit(NARROW_BYTES * SHINGLES_PER_ROW))
         # These bits of `at` are all zero, so this adds the offset without a check for overflow.
@@ -50,8 +50,12 @@ class MinHash:
             f"hash_{i}": self._hash_at(F.col("line"), F.least(start, "last"), NARROW_BYTES)
             for i, start in enumerate(starts)
         }
-        hashed = encoded.withColumn("at", F.explode(firsts)).withColumns(hashes)
-        minima = [_minimum(list(hashes), order) for order in range(self.bands * self.rows)]
+        # Plain columns are copied to every aggregate, while an expression that all of them share is
+        # kept in one place. So the hashes arrive complemented, and the aggregation restores them.
+        complements = {name: F.bitwise_not(value) for name, value in hashes.items()}
+        hashed = encoded.withColumn("at", F.explode(firsts)).withColumns(complements)
+        restored = [f"~{name}" for name in complements]
+        minima = [_minimum(restored, order) for order in range(self.bands * self.rows)]
         buckets = [F.xxhash64(F.lit(i), *minima[i :: self.bands]) for i in range(self.bands)]
         kept = [F.max(name).alias(name) for name in passed]
         return hashed.groupBy(*key).agg(*kept, F.array(*buckets).alias("buckets"))
@@ -68,7 +72,8 @@ class MinHash:
 
     def with_similarity(self, pairs: DataFrame, left: str, right: str) -> DataFrame:
         """Replace two columns of `shingles` by their exact Jaccard `similarity`."""
-        counted = pairs.withColumn("common", F.size(F.array_intersect(left, right)))
+        # Between similar lines the difference is small, and far quicker to build than the overlap.
+        counted = pairs.withColumn("common", F.size(left) - F.size(F.array_except(left, right)))
         union = F.size(left) + F.size(right) - F.col("common")
         return counted.withColumn("similarity", F.col("common") / union).drop(left, right, "common")
 
@@ -103,15 +108,18 @@ class MinHash:
         return F.xxhash64(F.substring(encoded, start, char_bytes * self.shingle_chars))
 
 
-def _narrow(line: Column) -> Column:
-    """The low 16 bits of each code point. For most lines that is UTF-16, which is quick to make."""
-    units = F.encode(line, "UTF-16BE")
+def _narrowed(lines: DataFrame) -> DataFrame:
+    """Each `line` as the low 16 bits of its code points: mostly UTF-16, which is quick to make."""
+    line, n_units = F.col("line"), F.length("units") / NARROW_BYTES
     halves = F.unhex(F.regexp_replace(F.hex(F.encode(line, "UTF-32")), "....(....)", "$1"))
-    return F.when(F.length(units) == NARROW_BYTES * F.length(line), units).otherwise(halves)
+    # Its size in bytes settles an ASCII line without counting its characters.
+    is_narrow = (n_units == F.octet_length(line)) | (n_units == F.length(line))
+    encoded = lines.withColumn("units", F.encode(line, "UTF-16BE"))
+    return encoded.withColumn("line", F.when(is_narrow, F.col("units")).otherwise(halves))
 
 
 def _minimum(hashes: Sequence[str], order: int) -> Column:
-    """Aggregate the columns `hashes` to their first value in one of many orders.
+    """Aggregate the expressions `hashes` to their first value in one of many orders.
 
     Each order shifts the hashes one bit further. The smallest signed number starts with a one and
     then zeros, a pattern that can't overlap itself, so neighbouring orders pick different shingles.

@@ -1,5 +1,6 @@
 """Fuzzy line dedup, against comparing all pairs of lines."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -126,6 +127,20 @@ def test_signatures_are_the_true_minima_at_every_length_and_in_every_plane(spark
     assert buckets_of(spark, lines) == {line: plain_buckets(line) for line in lines}
 
 
+def test_a_line_is_encoded_once_for_its_signature(spark, capsys):
+    lines = spark.range(3).selectExpr("id AS line_id", "repeat(string(id), 50) AS line")
+    MinHash().with_buckets(lines, []).explain()
+    assert capsys.readouterr().out.count("UTF-16BE") == 1
+
+
+def test_the_minima_share_their_hashes_instead_of_getting_copies(spark, settings, capsys):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    lines = spark.range(3).selectExpr("id AS line_id", "repeat(string(id), 50) AS line")
+    MinHash().with_buckets(lines, []).explain("codegen")
+    parameters = re.findall(r"void \w+_doAggregate_m\w+\((.*)\)", capsys.readouterr().out)
+    assert len(parameters) >= 40 and max(own.count("long ") for own in parameters) <= 1
+
+
 def test_banding_finds_short_lines_right_at_the_threshold(spark):
     prose = Prose(2)
     texts = [(prose.text(25), 1 + i % 8) for i in range(4000)]
