Add up marker clusters within tiles to shuffle less

Symptom: map_marker_clusters shuffled 123 MB written and 163 MB read for a 4 MB table of 200,000 points.
Evidence: After the cells were expanded to 19 zoom levels, over a million rows crossed three shuffles: to add them up (44 MB), to join the names (40 MB) and to sort them (34 MB).
Fix: Names travel with their cells, and five zoom levels at a time are added up inside tiles of at most 256 cells, so the expanded rows are never shuffled. Each file is sorted by cell instead of each whole layer. Tables with repeated or null ids keep the join and their rows.
Effect: at 1 GB of input CPU 317 -> 337 s, shuffle 1.00 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 176 -> 134 MB; at 6 GB of input CPU 877 -> 654 s, shuffle 4.63 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.58 -> 1.59 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 638 -> 570 MB; with hot keys, at 1 GB of input CPU 376 -> 320 s, shuffle 1.00 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.33 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 176 -> 134 MB.

@@ -1,6 +1,6 @@
 """Marker layers for a map, with nearby points grouped."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gleanery.functions.geo import is_on_earth, pixel_x, pixel_y
@@ -11,6 +11,9 @@ from gleanery.sources.tables import read_table
 from gleanery.sources.workspace import scratch_path
 
 CLUSTER_PIXELS = 80
+# Zoom levels that are added up together. More levels shuffle less, but a task holds each of its
+# cells once per level.
+BAND_ZOOMS = 5
 
 
 def valid_points(points: DataFrame) -> DataFrame:
@@ -19,23 +22,60 @@ def valid_points(points: DataFrame) -> DataFrame:
 
 
 def grid_clusters(markers: DataFrame, min_zoom: int, max_zoom: int, pixels: int) -> DataFrame:
-    """Count and centre of the markers in each square of the screen, at every zoom level."""
+    """Count and centre of the markers in each square of the screen, at every zoom level.
+
+    Where ids repeat or are null, a square comes once for each marker that has its lowest id.
+    """
     if not 0 <= min_zoom <= max_zoom <= 30:
         raise ValueError("zoom levels must ascend and lie from 0 to 30")
-    # Zooming out halves every coordinate exactly, so the finest cells add up to all the others.
-    # Names are joined on afterwards: with only numbers to keep, the aggregates need not sort.
-    totals = [F.sum(name).alias(name) for name in ("n_points", "lat", "lon")]
-    totals.append(F.min("point_id").alias("point_id"))
     x = F.floor(pixel_x(F.col("lon"), max_zoom) / pixels).alias("x")
     y = F.floor(pixel_y(F.col("lat"), max_zoom) / pixels).alias("y")
-    finest = markers.withColumn("n_points", F.lit(1)).groupBy(x, y).agg(*totals)
-    levels = finest.withColumn("zoom", F.explode(F.lit(list(range(min_zoom, max_zoom + 1)))))
-    cell = [F.expr(f"shiftright({axis}, {max_zoom} - zoom)").alias(f"cell_{axis}") for axis in "xy"]
-    centre = {axis: F.col(axis) / F.col("n_points") for axis in ("lat", "lon")}
-    clusters = levels.groupBy("zoom", *cell).agg(*totals).withColumns(centre)
-    named = clusters.join(markers.select("point_id", "pref_name"), "point_id")
-    label = F.when(F.col("n_points") == 1, F.col("pref_name"))
-    return named.withColumn("label", label).drop("point_id", "pref_name")
+    finest = _add_up(markers.withColumn("n_points", F.lit(1)), x, y)
+    finest = finest.withColumn("base", F.lit(max_zoom))
+    if _has_unique_ids(markers):
+        # A lone marker's name is the one its cell carries, so nothing is looked up.
+        clusters = _zoom_out_by_tile(finest, min_zoom, max_zoom)
+    else:
+        names = markers.select("point_id", "pref_name")
+        named = _zoom_out(finest, F.lit(min_zoom)).drop("pref_name").join(names, "point_id")
+        clusters = named.repartitionByRange("zoom", "cell_x", "cell_y")
+    centre = [(F.col(axis) / F.col("n_points")).alias(axis) for axis in ("lat", "lon")]
+    label = F.when(F.col("n_points") == 1, F.col("pref_name")).alias("label")
+    return clusters.select("zoom", "cell_x", "cell_y", "n_points", *centre, label)
+
+
+def _has_unique_ids(markers: DataFrame) -> bool:
+    return markers.agg(F.count_distinct("point_id") == F.count("*")).first()[0]
+
+
+def _add_up(cells: DataFrame, *keys: Column | str) -> DataFrame:
+    """Per key: the count, the sums of the coordinates, and the lowest id and name."""
+    sums = [F.sum(name).alias(name) for name in ("n_points", "lat", "lon")]
+    lowest = [F.min(name).alias(name) for name in ("point_id", "pref_name")]
+    return cells.groupBy(*keys).agg(*sums, *lowest)
+
+
+def _zoom_out(cells: DataFrame, coarsest: Column, *keys: str) -> DataFrame:
+    """Totals at every zoom level from `coarsest` to the cells' own level, their `base`."""
+    # Zooming out halves every coordinate exactly, so finer cells add up to all the others.
+    levels = cells.withColumn("zoom", F.explode(F.sequence(coarsest, "base")))
+    cell = [F.expr(f"shiftright({axis}, base - zoom)").alias(f"cell_{axis}") for axis in "xy"]
+    return _add_up(levels, "zoom", *cell, *keys)
+
+
+def _zoom_out_by_tile(finest: DataFrame, min_zoom: int, max_zoom: int) -> DataFrame:
+    """`_zoom_out` in bands of levels, shuffling only the cells of each band's finest level."""
+    cells = finest
+    if bases := list(range(max_zoom - BAND_ZOOMS, min_zoom - 1, -BAND_ZOOMS)):
+        bands = finest.withColumn("base", F.explode(F.lit(bases)))
+        coarser = [F.expr(f"shiftright({axis}, {max_zoom} - base)").alias(axis) for axis in "xy"]
+        cells = finest.unionByName(_add_up(bands, *coarser, "base"))
+    # A tile is a cell of a band's coarsest level: at most 4 ** (BAND_ZOOMS - 1) rows, however
+    # crowded. No cell of the band crosses its edge, so each task can finish its tiles by itself.
+    tile = F.hash("base", *(F.shiftright(axis, BAND_ZOOMS - 1) for axis in "xy"))
+    tiles = cells.withColumn("tile", tile).repartition("tile")
+    coarsest = F.greatest(F.col("base") - (BAND_ZOOMS - 1), F.lit(min_zoom))
+    return _zoom_out(tiles, coarsest, "tile")
 
 
 def map_marker_clusters(
@@ -50,12 +90,13 @@ def map_marker_clusters(
     """Prepare a map's layers from a table or CSV of points.
 
     Writes one row per valid point to `markers`, invalid coordinates to `quarantine`, and the
-    `clusters` of a fixed screen grid, partitioned by zoom and sorted by cell.
+    `clusters` of a fixed screen grid, partitioned by zoom, each file sorted by cell.
     """
     output = output or scratch_path(spark, "map_marker_clusters")
     points = read_table(spark, source, "map_points")
     markers = valid_points(points)
-    clusters = grid_clusters(markers, min_zoom, max_zoom, pixels).sort("zoom", "cell_x", "cell_y")
+    clusters = grid_clusters(markers, min_zoom, max_zoom, pixels)
+    clusters = clusters.sortWithinPartitions("zoom", "cell_x", "cell_y")
     invalid = points.where(~is_on_earth(F.col("lat"), F.col("lon")))
     rejected = invalid.withColumn("reason", F.lit("invalid_coordinates"))
     saved, *_ = side_by_side(

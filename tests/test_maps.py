@@ -6,15 +6,17 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from gleanery.operators.proximity import points_near_paths
 from gleanery.operators.radius_clusters import radius_clusters
 from gleanery.plans import maps
 from gleanery.plans.maps import sql
-from gleanery.sources.tables import local_table
+from gleanery.plans.maps.markers import grid_clusters, valid_points
+from gleanery.sources.tables import local_table, read_table
 from tests.building import response, stored_rows
-from tests.comparing import assert_matches_sql, assert_same_rows, job_names
+from tests.comparing import assert_matches_sql, assert_same_rows, job_names, physical_plan
 
 STATED = [
     (maps.route_summary, sql.ROUTE_SUMMARIES),
@@ -65,6 +67,44 @@ def test_layers_can_be_built_from_csv_and_read_by_zoom(spark, tmp_path, output):
     assert spark.read.parquet(f"{output}/quarantine").first().point_id == 3
 
 
+def test_clusters_are_not_shuffled_once_there_is_a_row_per_zoom(spark, data):
+    markers = valid_points(read_table(spark, data, "map_points"))
+    plan = physical_plan(grid_clusters(markers, 0, 18, 80))
+    after_explode, _ = plan.split("Generate", 1)
+    assert "Exchange" not in after_explode
+    assert "Join" not in plan
+
+
+@pytest.mark.parametrize("low, high", [(0, 18), (7, 7), (4, 9), (2, 11)])
+def test_layers_from_many_tasks_are_whole_and_sorted(spark, data, output, as_if_large, low, high):
+    clusters = maps.map_marker_clusters(spark, data, output, min_zoom=low, max_zoom=high)
+    statement = f"SELECT * FROM ({sql.GRID_CLUSTERS}) WHERE zoom BETWEEN {low} AND {high}"
+    assert_matches_sql(clusters, statement, data)
+    for path in Path(output, "clusters").glob("zoom=*/*.parquet"):
+        cells = [(row["cell_x"], row["cell_y"]) for row in pq.read_table(path).to_pylist()]
+        assert cells == sorted(cells)
+
+
+@pytest.mark.parametrize(
+    "points, expected",
+    [
+        ([], []),
+        ([(1, "a", None)], []),
+        ([(1, None, 0.0), (2, "", 90.0)], [(1, 1, None), (2, 1, "")]),
+        ([(1, None, 0.0), (2, "b", 0.0)], [(1, 2, None)]),
+        ([(1, "a", 0.0), (1, "b", None)], [(1, 1, "a")]),
+        ([(1, "a", 0.0), (1, "a", 0.0)], [(1, 2, None)] * 2),
+        ([(1, "a", 0.0), (1, "b", 90.0)], [(x, 1, name) for x in (1, 2) for name in "ab"]),
+        ([(None, "a", 0.0), (None, "b", 90.0), (3, "c", 90.0)], [(2, 2, None)]),
+    ],
+    ids=["empty", "invalid", "no name", "one name", "invalid twin", "copy", "same id", "no id"],
+)
+def test_clusters_of_odd_ids_and_names(spark, tables, points, expected):
+    rows = [{"point_id": i, "pref_name": name, "lat": 0.0, "lon": lon} for i, name, lon in points]
+    clusters = maps.map_marker_clusters(spark, tables(map_points=rows), max_zoom=5)
+    assert_same_rows(clusters.where("zoom = 0").select("cell_x", "n_points", "label"), expected)
+
+
 def added_one_by_one(points, radius):
     founders, clusters = [], {}
     for point_id, x, y in sorted(points):
